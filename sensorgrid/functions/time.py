@@ -119,12 +119,13 @@ def slot_of_day(ts: ColumnOrName, every: int = BUCKET_MINUTES) -> Column:
 
 def epoch_to_local(epoch: ColumnOrName, zone: Column | str) -> Column:
     """Epoch seconds on the wall clock of a zone, given by name or as a column."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), from_wall_seconds(epoch))
+    # Unlike convert_timezone, this looks a named zone up once and not for every row.
+    return from_wall_seconds(F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch), F.lit(zone))))
 
 
 def local_to_epoch(ts: ColumnOrName, zone: Column | str) -> Column:
     """A wall-clock time in epoch seconds. A repeated or skipped hour takes the offset before the change."""
-    return wall_seconds(F.convert_timezone(F.lit(zone), F.lit("UTC"), ts))
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_seconds(ts)), F.lit(zone)))
 
 
 def storage_delay(stored_at: ColumnOrName, sent_epoch: ColumnOrName, zone: str = SITE_ZONE) -> Column:

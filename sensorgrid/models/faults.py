@@ -54,7 +54,7 @@ _CHANNEL = ["bron", "device_id", "room", "measure_name"]
 def detect_sensor_faults(
     spark: SparkSession, tables: Tables, *, output: str | None = None, training: Period = TRAINING
 ) -> DataFrame:
-    """Judge every device and measure, month by month, against what its room says that it should read.
+    """Check every device and measure, month by month, against what its room says that it should read.
 
     That is the median of the room's instruments for the same quantity, or the other one if there are two, in
     which case a fault shows on both. Radiators and windows differ legitimately, so they are held against their
@@ -114,7 +114,7 @@ def _device_buckets(data: SensorData, source: Source) -> DataFrame:
     readings = data.table(source.name).withColumnsRenamed({source.device: "device_id", "tijdstip": "ts"})
     buckets = resample(readings, {"summaries": F.array(*summaries)}, ["device_id"])
     if source is WEATHER:
-        linked = share_across_rooms(buckets.withColumn("site", F.col("device_id")), data.rooms)
+        linked = share_across_rooms(buckets.withColumn("site", F.col("device_id")), data.site_rooms())
     elif source is WINDOWS:
         linked = attach_room(buckets, data.contact_links(readings))
     else:

@@ -66,7 +66,12 @@ def fit_least_squares(samples: DataFrame, inputs: Sequence[str], target: str, ke
 
 
 def fit_room_thermal_model(
-    spark: SparkSession, tables: Tables, *, output: str | None = None, training: Period = TRAINING, min_samples: int = 30
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    output: str | None = None,
+    training: Period = TRAINING,
+    min_samples: int = 30,
 ) -> DataFrame:
     """Per room, how the outside air, its radiators and its people change its temperature in ten minutes.
 

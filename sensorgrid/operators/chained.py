@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from sensorgrid.operators.chained_solver import PatternMoments, stopping_candidates
 from sensorgrid.operators.lookup import Lookup
 from sensorgrid.operators.series import ROOM
-from sensorgrid.runtime import materialize
+from sensorgrid.runtime import checkpoint, materialize
 
 MAX_SWEEPS = 10
 TOLERANCE = 1e-3
@@ -117,7 +117,7 @@ def fit_chained(
     )
     settled = candidates.rows.join(unsettled, [*keys, "_sweep"], "left_anti")
     maps = settled.groupBy(*keys, "_pattern").agg(F.min_by("_map", "_sweep").alias("_map"))
-    return ChainedFill(Lookup(materialize(maps), candidates.fits_broadcast), features, keys)
+    return ChainedFill(Lookup(checkpoint(maps), candidates.fits_broadcast), features, keys)
 
 
 def _with_pattern(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -127,12 +127,16 @@ def _with_pattern(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _mapped_values(matrix: str, features: Sequence[str]) -> list[Column]:
-    """A flattened matrix, one row per feature, times the row's observed values followed by a 1."""
-    inputs = [*(f"coalesce(`{name}`, 0D)" for name in features), "1D"]
-    return [
-        F.expr(" + ".join(f"{matrix}[{row * len(inputs) + place}] * {value}" for place, value in enumerate(inputs)))
+    """A flattened matrix, one row per feature, times the row's observed values followed by a 1.
+
+    Written out term by term, the products would make the generated code too long for the JVM to compile.
+    """
+    inputs, width = "".join(f"coalesce(`{name}`, 0D), " for name in features) + "1D", len(features) + 1
+    products = (
+        f"zip_with(slice({matrix}, {row * width + 1}, {width}), array({inputs}), (weight, value) -> weight * value)"
         for row in range(len(features))
-    ]
+    )
+    return [F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)") for terms in products]
 
 
 def _pattern_moments(rows: DataFrame, features: Sequence[str], keys: Sequence[str], length: Column) -> DataFrame:

@@ -50,13 +50,13 @@ def match_by_containment(names: DataFrame, column: str, rooms: DataFrame, ignore
 
 
 def match_longest_room(names: DataFrame, column: str, rooms: DataFrame) -> DataFrame:
-    """For each distinct text, the longest room that it contains (ties: the greatest) and their ``similarity``.
+    """For each distinct row, the longest room that its text contains (ties: the greatest) and their ``similarity``.
 
     Texts that contain no room give no row. The similarity is the share of both texts that matches.
     """
     best = F.max_by(F.struct(*rooms.columns), F.struct(F.length("room"), "room"))
-    matches = match_by_containment(names.select(column).distinct(), column, rooms)
-    longest = matches.groupBy(column).agg(best.alias("best")).select(column, "best.*")
+    matches = match_by_containment(names, column, rooms)
+    longest = matches.groupBy(*names.columns).agg(best.alias("best")).select(*names.columns, "best.*")
     return longest.withColumn("similarity", 2 * F.length("room") / (F.length("room") + F.length(column)))
 
 
@@ -95,9 +95,9 @@ def attach_room(readings: DataFrame, links: Lookup, on: str = "device_id") -> Da
     return links.attach(readings, [on])
 
 
-def share_across_rooms(site_rows: DataFrame, rooms: DataFrame) -> DataFrame:
+def share_across_rooms(site_rows: DataFrame, rooms: Lookup) -> DataFrame:
     """Give every room the rows of its site, such as the weather."""
-    return Lookup.of(rooms.select("site", "room")).attach(site_rows, ["site"])
+    return rooms.attach(site_rows, ["site"])
 
 
 def mark_covered_rooms(rooms: DataFrame, df: DataFrame) -> DataFrame:

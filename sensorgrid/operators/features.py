@@ -100,7 +100,7 @@ def last_observed(readings: DataFrame, features: Sequence[str], keys: Sequence[s
     arrivals = summary.select(
         *keys, bucket_time("_visible").alias("ts"), *(value.alias(name) for name, value in columns.items())
     )
-    return carry(densify(arrivals, keys, spans=spans), keys, forward=list(columns))
+    return densify(arrivals, keys, spans=spans, fill=lambda grid: carry(grid, keys, forward=list(columns)))
 
 
 def forecast_metrics(df: DataFrame, actual: str, predicted: str, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorgrid.runtime import materialize
+from sensorgrid.runtime import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.sensorgrid.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -30,7 +30,7 @@ class Lookup:
     @classmethod
     def of(cls, df: DataFrame) -> "Lookup":
         """Compute and measure a frame."""
-        rows = materialize(df)
+        rows = checkpoint(df)
         limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         size = rows.select(F.sum(_row_bytes(rows.schema))).first()[0] or 0
         return cls(rows, size <= limit)

@@ -69,7 +69,8 @@ def carry(
 
     days = buckets.withColumn("_day", bucket_number("ts", DAY_MINUTES))
     closings = days.groupBy(*keys, "_day").agg(*map(handed_on, directions))
-    openings = closings.select(*keys, "_day", *(latest(name, keys, "_day", -1).alias(f"_{name}") for name in directions))
+    inherited = (latest(name, keys, "_day", -1).alias(f"_{name}") for name in directions)
+    openings = closings.select(*keys, "_day", *inherited)
     filled = {name: F.coalesce(latest(name, [*keys, "_day"], "ts", 0), f"_{name}") for name in directions}
     return days.join(openings, [*keys, "_day"], "left").withColumns(filled).select(*buckets.columns)
 

@@ -1,6 +1,6 @@
 """Put irregular readings on a regular grid. `every` is the bucket width in minutes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,12 +12,13 @@ from sensorgrid.functions.time import (
     bucket_start,
     bucket_time,
     check_width,
-    whole_minutes_between,
+    minutes,
 )
 from sensorgrid.functions.values import floor_div
-from sensorgrid.operators.ordered import with_previous
 from sensorgrid.operators.series import ROOM, series_extents
 
+_BITS_PER_WORD = 60
+
 
 def _named(aggregates: Mapping[str, Column]) -> list[Column]:
     return [aggregate.alias(name) for name, aggregate in aggregates.items()]
@@ -68,6 +69,7 @@ def densify(
     keys: Sequence[str] = ROOM,
     every: int = BUCKET_MINUTES,
     spans: DataFrame | None = None,
+    fill: Callable[[DataFrame], DataFrame] | None = None,
     labels: Sequence[str] = (),
 ) -> DataFrame:
     """Exactly one row for every bucket of every span; buckets that were absent have null values.
@@ -75,55 +77,82 @@ def densify(
     `spans` defaults to each series' own extent. A series may have several that do not overlap, and its rows
     outside them are dropped. `labels` are further columns of a span to copy to its buckets.
 
-    Only the present buckets and a marker per day are shuffled. Each then emits the empty buckets that follow
-    it, so an outage of months costs little and is shared between tasks.
+    Only the present buckets and a marker per day are shuffled. Up to the last step, a day's consecutive empty
+    buckets are a single row, so an outage of months costs little. `fill` is applied in that form, and must
+    be one that gives consecutive empty buckets the same values.
     """
     check_width(every)
     per_day = DAY_MINUTES // every
     values = [name for name in buckets.columns if name not in (*keys, "ts")]
-    spans = series_extents(buckets, keys) if spans is None else spans
-
-    numbered = spans.withColumns({"_first": bucket_number("first_ts", every), "_last": bucket_number("last_ts", every)})
-    days = F.sequence(floor_div("_first", per_day), floor_div("_last", per_day))
-    midnight = F.col("_day") * per_day
-    markers = numbered.withColumn("_day", F.explode(F.when(F.col("_first") <= F.col("_last"), days))).select(
-        *keys,
-        *labels,
-        F.greatest("_first", midnight).alias("_slot"),
-        F.least(F.col("_last") + 1, midnight + per_day).alias("_stop"),
-    )
+    markers = _day_markers(series_extents(buckets, keys) if spans is None else spans, [*keys, *labels], every)
     present = buckets.select(*keys, bucket_number("ts", every).alias("_slot"), *values)
 
     in_day = Window.partitionBy(*keys, "_day").orderBy("_slot", F.asc_nulls_last("_stop"))
     so_far = in_day.rowsBetween(Window.unboundedPreceding, 0)
     from_marker = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("_stop", *labels)}
+    slot, until, is_gap = F.col("_slot"), F.least("_stop", "_next"), F.col("_is_gap")
     stretches = (
         markers.unionByName(present, allowMissingColumns=True)
-        .withColumn("_day", floor_div("_slot", per_day))
-        .withColumns(from_marker | {"_next": F.lead("_slot").over(in_day)})
-        .where(F.col("_stop").isNotNull() & (F.col("_slot") < F.least("_stop", "_next")))
+        .withColumn("_day", floor_div(slot, per_day))
+        .withColumns(from_marker | {"_next": F.lead(slot).over(in_day)})
+        .withColumn("_is_gap", F.explode(F.lit([False, True])))
+        .where(F.col("_stop").isNotNull() & (slot + is_gap.cast("int") < until))
+        .select(
+            *keys,
+            bucket_time(slot + is_gap.cast("int"), every).alias("ts"),
+            *(F.when(~is_gap, F.col(name)).alias(name) for name in values),
+            *labels,
+            F.when(is_gap, bucket_time(until - 1, every)).alias("_gap_end"),
+        )
     )
-    grid = stretches.withColumn("_bucket", F.explode(F.sequence("_slot", F.least("_stop", "_next") - 1)))
-    is_present = F.col("_bucket") == F.col("_slot")
-    return grid.select(
-        *keys,
-        bucket_time("_bucket", every).alias("ts"),
-        *(F.when(is_present, F.col(name)).alias(name) for name in values),
-        *labels,
+    times = F.coalesce(F.sequence("ts", "_gap_end", minutes(every)), F.array("ts"))
+    return (stretches if fill is None else fill(stretches)).withColumn("ts", F.explode(times)).drop("_gap_end")
+
+
+def _day_markers(spans: DataFrame, columns: Sequence[str], every: int) -> DataFrame:
+    """For each day of each span, its first bucket ``_slot`` and the first one after it, ``_stop``."""
+    per_day = DAY_MINUTES // every
+    numbered = spans.withColumns({"_first": bucket_number("first_ts", every), "_last": bucket_number("last_ts", every)})
+    days = F.sequence(floor_div("_first", per_day), floor_div("_last", per_day))
+    midnight = F.col("_day") * per_day
+    return numbered.withColumn("_day", F.explode(F.when(F.col("_first") <= F.col("_last"), days))).select(
+        *columns,
+        F.greatest("_first", midnight).alias("_slot"),
+        F.least(F.col("_last") + 1, midnight + per_day).alias("_stop"),
     )
 
 
 def grid_gaps(df: DataFrame, keys: Sequence[str] = ROOM, every: int = BUCKET_MINUTES) -> DataFrame:
-    """Per series, its present buckets, the absent ones between them, and the number and longest of its gaps."""
-    present = df.select(*keys, bucket_start("ts", every).alias("ts")).distinct()
-    skipped = F.coalesce(floor_div(whole_minutes_between("previous.ts", "ts"), every) - 1, F.lit(0))
-    steps = with_previous(present, ["ts"], keys, chunk_minutes=DAY_MINUTES).withColumn("skipped", skipped)
-    return steps.groupBy(*keys).agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count("*").alias("n_present"),
-        F.sum("skipped").alias("n_missing"),
-        F.count_if(F.col("skipped") > 0).alias("n_bad_steps"),
-        F.max("skipped").alias("longest_gap"),
-        (F.max("skipped") == 0).alias("is_regular"),
+    """Per series, its rows and present buckets, the absent ones between, and the number and longest of its gaps.
+
+    Presence is kept as one bit per bucket, so a series shrinks to a few words a day before it is shuffled.
+    """
+    check_width(every)
+    word, origin = floor_div("_slot", _BITS_PER_WORD), F.col("_word") * _BITS_PER_WORD
+    words = (
+        df.withColumn("_slot", bucket_number("ts", every))
+        .groupBy(*keys, word.alias("_word"))
+        .agg(F.count("*").alias("_rows"), F.expr(f"bit_or(shiftleft(1L, pmod(_slot, {_BITS_PER_WORD}))) AS _mask"))
+    )
+    last = origin + F.length(F.bin("_mask")) - 1
+    from_first_to_last = F.btrim(F.bin("_mask"), F.lit("0"))
+    first = last - F.length(from_first_to_last) + 1
+    before = first - F.lag(last).over(Window.partitionBy(*keys).orderBy("_word")) - 1
+    inside = F.transform(F.split(from_first_to_last, "1+"), lambda zeros: F.length(zeros).cast("long"))
+    gaps = F.filter(F.array_append(inside, before), lambda length: length > 0)
+
+    n_missing = F.max("_last") - F.min("_first") + 1 - F.sum(F.bit_count("_mask"))
+    return (
+        words.withColumns({"_first": first, "_last": last, "_gaps": gaps})
+        .groupBy(*keys)
+        .agg(
+            F.sum("_rows").alias("n_rows"),
+            bucket_time(F.min("_first"), every).alias("first_ts"),
+            bucket_time(F.max("_last"), every).alias("last_ts"),
+            F.sum(F.bit_count("_mask")).alias("n_present"),
+            n_missing.alias("n_missing"),
+            F.sum(F.size("_gaps")).alias("n_bad_steps"),
+            F.coalesce(F.max(F.array_max("_gaps")), F.lit(0)).alias("longest_gap"),
+            (n_missing == 0).alias("is_regular"),
+        )
     )

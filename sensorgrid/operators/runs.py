@@ -36,35 +36,39 @@ def constant_runs(
 
     Readings are ordered by ``ts``, then ``id``; a pause of more than `gap_minutes` ends a run.
     """
-    aggregates = {
-        "n_readings": F.sum("n_readings"),
-        "_values": F.first("_values"),
-        "_place": F.min("_place"),
-        "_closes": F.max("_closes"),
-    }
-
-    def continues(ordered: WindowSpec) -> Column:
-        in_time = F.col("run_start") <= F.lag("run_end").over(ordered) + minutes(gap_minutes)
-        return in_time & (F.col("_values") == F.lag("_values").over(ordered))
-
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("run_start", "id")
-    singles = readings.select(
-        *keys,
-        "id",
-        bucket_number("ts", HOUR_MINUTES).alias("_chunk"),
-        F.col("ts").alias("run_start"),
-        F.col("ts").alias("run_end"),
-        F.struct(*values).alias("_values"),
-        F.lit(1).alias("n_readings"),
-    ).withColumns({"_place": F.row_number().over(in_chunk), "_closes": F.lead("id").over(in_chunk).isNull()})
-    pieces = _gather(singles, [*keys, "_chunk"], in_chunk, continues(in_chunk), aggregates)
+    same_values, own_values = {name: F.first(name) for name in values}, F.struct(*values)
+
+    def follows(start: Column, end: Column, other_values: Column) -> Column:
+        return F.coalesce((start <= end + minutes(gap_minutes)) & (own_values == other_values), F.lit(False))
+
+    # Inside a chunk, only the readings at which a run starts or ends are kept; their places give its length.
+    ts, in_chunk = F.col("ts"), Window.partitionBy(*keys, "_chunk").orderBy("ts", "id")
+    opens, joins, goes_on = F.col("_place") == 1, F.col("_joins"), F.col("_goes_on")
+    ends = (
+        readings.withColumn("_chunk", bucket_number(ts, HOUR_MINUTES))
+        .withColumns(
+            {
+                "_place": F.row_number().over(in_chunk),
+                "_closes": F.lead(ts).over(in_chunk).isNull(),
+                "_joins": follows(ts, F.lag(ts).over(in_chunk), F.lag(own_values).over(in_chunk)),
+                "_goes_on": follows(F.lead(ts).over(in_chunk), ts, F.lead(own_values).over(in_chunk)),
+                "run_start": ts,
+                "run_end": ts,
+            }
+        )
+        .where((joins != goes_on) | opens | F.col("_closes"))
+    )
+    length = F.max("_place") - F.min("_place") + 1
+    extent = {"n_readings": length, "_place": F.min("_place"), "_closes": F.max("_closes")}
+    pieces = _gather(ends, [*keys, "_chunk"], in_chunk, joins, same_values | extent)
 
     # A short piece in the middle of a chunk can neither grow nor qualify.
     is_long = F.col("run_end") >= F.col("run_start") + minutes(min_minutes)
-    opens = F.col("_place") == 1
     across = Window.partitionBy(*keys).orderBy("_chunk", "_place")
-    runs = _gather(pieces.where(opens | F.col("_closes") | is_long), keys, across, opens & continues(across), aggregates)
-    return runs.where(is_long).select(*keys, "run_start", "run_end", "n_readings", "_values.*")
+    continues = opens & follows(F.col("run_start"), F.lag("run_end").over(across), F.lag(own_values).over(across))
+    candidates = pieces.where(opens | F.col("_closes") | is_long)
+    runs = _gather(candidates, keys, across, continues, same_values | {"n_readings": F.sum("n_readings")})
+    return runs.where(is_long).select(*keys, "run_start", "run_end", "n_readings", *values)
 
 
 def _gather(

@@ -5,7 +5,7 @@ A span is a row of key columns with ``first_ts`` and ``last_ts``, both inclusive
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.time import BUCKET_MINUTES, minute_of_day, minutes
@@ -48,10 +48,27 @@ def common_window(df: DataFrame, keys: Sequence[str] = ROOM, within: Sequence[st
     return intersect_spans(series_extents(df, [*within, *keys]), within)
 
 
+def narrow_to_common_window(
+    spans: DataFrame, keys: Sequence[str] = ROOM, within: Sequence[str] = ("site",)
+) -> DataFrame:
+    """Replace the spans of a series' parts, such as a room's devices, by the `common_window` of its group."""
+    series, group = Window.partitionBy(*within, *keys), Window.partitionBy(*within)
+    return (
+        spans.repartition(*within)
+        .withColumns({"first_ts": F.min("first_ts").over(series), "last_ts": F.max("last_ts").over(series)})
+        .withColumns({"first_ts": F.max("first_ts").over(group), "last_ts": F.min("last_ts").over(group)})
+    )
+
+
+def in_span() -> Column:
+    """Whether a row's ``ts`` lies in the span that it has been joined to."""
+    return F.col("ts").between(F.col("first_ts"), F.col("last_ts"))
+
+
 def crop_to_window(df: DataFrame, spans: Lookup, on: Sequence[str] = ("site",)) -> DataFrame:
     """Keep the rows that lie in their group's span."""
     bounded = spans.narrowed(lambda rows: rows.select(*on, "first_ts", "last_ts")).attach(df, on)
-    return bounded.where(F.col("ts").between(F.col("first_ts"), F.col("last_ts"))).select(*df.columns)
+    return bounded.where(in_span()).select(*df.columns)
 
 
 def aligned_extents(

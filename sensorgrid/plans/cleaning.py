@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 from sensorgrid.functions.time import BUCKET_MINUTES, whole_minutes_between
 from sensorgrid.functions.values import floor_div
 from sensorgrid.operators.chained import fit_chained
-from sensorgrid.operators.entities import mark_covered_rooms
+from sensorgrid.operators.entities import attach_room, mark_covered_rooms
 from sensorgrid.operators.impute import Fill, fit_mean, fit_mode
 from sensorgrid.operators.lookup import Lookup
 from sensorgrid.operators.resample import collapse, densify, resample
-from sensorgrid.operators.series import aligned_extents, common_window, crop_to_window, intersect_spans, prefix_columns
+from sensorgrid.operators.series import (
+    aligned_extents,
+    in_span,
+    intersect_spans,
+    narrow_to_common_window,
+    prefix_columns,
+    series_extents,
+)
 from sensorgrid.runtime import concurrently, materialize, output_folder
 from sensorgrid.sources.catalog import CLIMATE, COUNTERS, RADIATORS, VENTILATION, WEATHER, WINDOWS, Source
 from sensorgrid.sources.sensor_data import SensorData, Tables
@@ -92,8 +99,7 @@ class BucketedSource:
     def fit_fill(self, fit_filter: Column | None = None) -> Fill:
         """Learn how to fill each series from its whole history, or from the buckets that pass `fit_filter`."""
         keys, features = [self.recipe.key], self.recipe.features
-        bounds = self.spans.narrowed(lambda spans: spans.select(*keys, "first_ts", "last_ts"))
-        rows = bounds.attach(self.buckets, keys).where(F.col("ts") >= F.col("first_ts"))
+        rows = self.spans.attach(self.buckets, keys).where(in_span())
         # A lone feature has nothing to be regressed on, so its chained fill is its mean.
         if self.recipe.imputer == "chained" and len(features) > 1:
             length = floor_div(whole_minutes_between("first_ts", "last_ts"), BUCKET_MINUTES) + 1
@@ -103,11 +109,12 @@ class BucketedSource:
 
     def series(self) -> DataFrame:
         """The gap-free series."""
-        return self.fit_fill().apply(densify(self.buckets, [self.recipe.key], spans=self.spans.rows))
+        return densify(self.buckets, [self.recipe.key], spans=self.spans.rows, fill=self.fit_fill().apply)
 
-    def coverage(self) -> DataFrame:
+    def coverage(self, data: SensorData) -> DataFrame:
         """Per site, the first and last bucket that all its series cover."""
-        return intersect_spans(self.spans.rows, ["site"])
+        spans = self.spans.rows
+        return spans if self.recipe.key == "site" else intersect_spans(spans.join(data.rooms, "room"), ["site"])
 
     def uncovered_rooms(self, rooms: DataFrame) -> DataFrame:
         """The rooms without a series, in room-list order."""
@@ -118,11 +125,14 @@ class BucketedSource:
 def bucket_source(data: SensorData, recipe: Recipe) -> BucketedSource:
     """Reduce a source's readings to buckets. Everything after this works on the much smaller result."""
     pooled = {name: F.max(name) if name in FLAGS else F.avg(name) for name in recipe.measures}
+    keys = [recipe.key]
     if recipe.source is WEATHER:
-        keys, rows = ["site"], data.weather(recipe.measures)
+        rows = data.weather(recipe.measures)
     else:
-        keys, rows = ["site", "room"], data.room_readings(recipe.source, recipe.measures)
-        rows = crop_to_window(rows, Lookup.of(common_window(rows)))
+        # A first pass over two columns finds each device's extent, and so each site's common window.
+        readings = data.readings(recipe.source, recipe.measures).drop("id")
+        devices = data.link_devices(recipe.source, series_extents(readings, ["device_id"]))
+        rows = attach_room(readings, Lookup.of(narrow_to_common_window(devices))).where(in_span())
         # A maximum of maxima needs no first stage.
         if not set(recipe.measures) <= set(FLAGS):
             rows = collapse(rows, pooled, keys)
@@ -141,7 +151,7 @@ def clean_source(data: SensorData, recipe: Recipe, output: str | None = None) ->
     """
     folder = output_folder(data.spark, output, f"clean-{recipe.source.name}")
     source = bucket_source(data, recipe)
-    steps = [source.series, lambda: write_table(source.coverage(), f"{folder}/coverage")]
+    steps = [source.series, lambda: write_table(source.coverage(data), f"{folder}/coverage")]
     if recipe.key == "room":
         steps.append(lambda: write_table(source.uncovered_rooms(data.rooms), f"{folder}/uncovered_rooms"))
     return concurrently(data.spark, steps)[0]

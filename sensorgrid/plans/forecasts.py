@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.stats import mean_absolute, root_mean_square
@@ -19,20 +19,24 @@ from sensorgrid.operators.forecast import (
 from sensorgrid.operators.steps import average_steps, sample_steps
 from sensorgrid.runtime import concurrently, output_folder
 from sensorgrid.sources.catalog import FORECAST_BLOCKS, FORECAST_VARIABLES
-from sensorgrid.sources.forecast_blocks import forecast_steps, malformed_blocks
+from sensorgrid.sources.forecast_blocks import (
+    forecast_steps,
+    local_time,
+    malformed_blocks,
+    unpack_blocks,
+    well_formed_blocks,
+)
 from sensorgrid.sources.sensor_data import SensorData, Tables
 from sensorgrid.sources.sinks import write_table
 
 _SAME_PLACE_DEGREES = 1e-4
 
 
-def _local_time(epoch: str) -> Column:
-    return epoch_to_local(epoch, F.col("timezone")).alias("ts")
-
-
-def _opening_midnight() -> Column:
-    """The epoch of the local midnight that opens the day of a block's first step."""
-    return local_to_epoch(date_of(_local_time("start_epoch")).cast("timestamp_ntz"), F.col("timezone"))
+def _steps_with_midnight(blocks: DataFrame) -> DataFrame:
+    """The blocks' steps, with the epoch of the local ``midnight`` that opens the day on which their block starts."""
+    zone = F.col("timezone")
+    midnight = local_to_epoch(date_of(epoch_to_local("start_epoch", zone)).cast("timestamp_ntz"), zone)
+    return unpack_blocks(well_formed_blocks(blocks).withColumn("midnight", midnight))
 
 
 def prepare_forecast(
@@ -61,10 +65,12 @@ def prepare_forecast(
     write_table(malformed_blocks(blocks), f"{output_folder(spark, output, 'forecast')}/malformed_blocks")
 
     # Wider buckets follow the local clock, and still begin where a sensor bucket does.
-    origin = floor_div(_opening_midnight(), BUCKET_MINUTES * 60) * (BUCKET_MINUTES * 60)
-    steps = select_forecast(forecast_steps(blocks), horizon_minutes, start)
-    buckets = average_steps(steps, FORECAST_VARIABLES, ["forecast_id", "site", "timezone"], every, origin)
-    return buckets.select("forecast_id", "bucket_epoch", "site", _local_time("bucket_epoch"), *FORECAST_VARIABLES)
+    origin = floor_div("midnight", BUCKET_MINUTES * 60) * (BUCKET_MINUTES * 60)
+    steps = select_forecast(_steps_with_midnight(blocks), horizon_minutes, start)
+    keys = ["forecast_id", "site", "timezone", "utc_offset"]
+    return average_steps(steps, FORECAST_VARIABLES, keys, every, origin).select(
+        "forecast_id", "bucket_epoch", "site", local_time("bucket_epoch").alias("ts"), *FORECAST_VARIABLES
+    )
 
 
 def land_forecast_steps(spark: SparkSession, tables: Tables, *, output: str | None = None) -> DataFrame:
@@ -72,7 +78,7 @@ def land_forecast_steps(spark: SparkSession, tables: Tables, *, output: str | No
     blocks = SensorData.open(spark, tables).table(FORECAST_BLOCKS)
     folder = output_folder(spark, output, "forecast-steps")
     steps = forecast_steps(blocks).select(
-        "forecast_id", "step_no", "site", "step_epoch", _local_time("step_epoch"), *FORECAST_VARIABLES
+        "forecast_id", "step_no", "site", "step_epoch", local_time("step_epoch").alias("ts"), *FORECAST_VARIABLES
     )
     stored, _ = concurrently(
         spark,
@@ -88,7 +94,7 @@ def upsample_forecast_minutes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Repeat every forecast minute by minute up to its last point, to line it up with raw readings."""
     steps = end_at_last_point(forecast_steps(SensorData.open(spark, tables).table(FORECAST_BLOCKS)))
     return sample_steps(steps, "minute_epoch").select(
-        "forecast_id", "minute_epoch", _local_time("minute_epoch"), *FORECAST_VARIABLES
+        "forecast_id", "minute_epoch", local_time("minute_epoch").alias("ts"), *FORECAST_VARIABLES
     )
 
 
@@ -96,13 +102,10 @@ def regrid_forecasts(spark: SparkSession, tables: Tables, *, widths: Sequence[in
     """Time-weighted means of whole forecasts on grids of several widths, counted from local midnight."""
     for width in widths:
         check_width(width)
-    steps = (
-        end_at_last_point(forecast_steps(SensorData.open(spark, tables).table(FORECAST_BLOCKS)))
-        .withColumn("midnight", _opening_midnight())
-        .withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
-    )
+    steps = end_at_last_point(_steps_with_midnight(SensorData.open(spark, tables).table(FORECAST_BLOCKS)))
+    per_width = steps.withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
     keys = ["forecast_id", "width_minutes"]
-    return average_steps(steps, FORECAST_VARIABLES, keys, F.col("width_minutes"), F.col("midnight"))
+    return average_steps(per_width, FORECAST_VARIABLES, keys, F.col("width_minutes"), F.col("midnight"))
 
 
 def attach_forecast(spark: SparkSession, tables: Tables, *, steps_ahead: int = HORIZON_STEPS) -> DataFrame:

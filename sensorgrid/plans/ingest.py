@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.operators.align import stack
-from sensorgrid.runtime import concurrently, output_folder, stage_by
+from sensorgrid.operators.lookup import Lookup
+from sensorgrid.runtime import concurrently, materialize, output_folder
 from sensorgrid.sources.catalog import BRIDGED_SOURCES, CLIMATE, CSV_EXPORTS, SOURCES, Source, bridge_export_name
 from sensorgrid.sources.csv_exports import (
     BRIDGE_KINDS,
@@ -34,7 +35,8 @@ def load_sensor_exports(spark: SparkSession, tables: Tables, *, output: str | No
     earlier load. Returns what was stored, as one row per record and declared measure.
     """
     folder = output_folder(spark, output, "loaded-exports")
-    records = stage_by(parse_records(SensorData.open(spark, tables).table(CSV_EXPORTS), list(READING_KINDS)), "bron")
+    exports = SensorData.open(spark, tables).table(CSV_EXPORTS)
+    records = materialize(parse_records(exports, list(READING_KINDS)), ["bron"])
 
     def load(source: Source) -> DataFrame:
         return _one_row_per_measure(write_table(typed_records(records, source.name), f"{folder}/{source.name}"), source)
@@ -96,7 +98,7 @@ def merge_device_map_exports(spark: SparkSession, tables: Tables, *, output: str
     """
     data = SensorData.open(spark, tables)
     folder = output_folder(spark, output, "bridges")
-    records = stage_by(parse_records(data.table(CSV_EXPORTS), list(BRIDGE_KINDS)), "bron")
+    records = materialize(parse_records(data.table(CSV_EXPORTS), list(BRIDGE_KINDS)))
     delivered = (
         typed_records(records, bridge_export_name(source)).selectExpr(
             f"'{source.name}' AS bron", "lokaal_naam", f"STRING({source.device}) AS device_id", "export_id"
@@ -122,16 +124,28 @@ def upsert_climate_exports(spark: SparkSession, tables: Tables, *, output: str |
     data = SensorData.open(spark, tables)
     stored = SlicedTable(spark, f"{output_folder(spark, output, 'climate')}/{CLIMATE.name}", _ID_SLICES)
     records = typed_records(parse_records(data.table(CSV_EXPORTS), [CLIMATE.name]), CLIMATE.name)
-    updates = records.withColumn("was_stored", F.lit(False))
-    if not stored.exists:
+    winners = Lookup.of(_newest_per_id(records.withColumn("was_stored", F.lit(False))))
+    if stored.exists:
+        touched = stored.slices_of(winners.rows)
+        current = stored.read_slices(touched)
+    else:
         without_nan = {name: F.when(~F.isnan(name), F.col(name)) for name in CLIMATE.measures}
-        updates = stack([updates, data.table(CLIMATE.name).withColumns(without_nan | {"was_stored": F.lit(True)})])
-    stored.merge(updates, _newest_per_id)
+        touched, current = set(), data.table(CLIMATE.name).withColumns(without_nan | {"was_stored": F.lit(True)})
+    stored.replace_slices(_upserted(current, winners), touched)
 
     origin = F.when(F.col("export_id").isNull(), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
     return stored.read().select(*CLIMATE.columns, origin.alias("origin"), "export_id")
 
 
+def _upserted(current: DataFrame, winners: Lookup) -> DataFrame:
+    """While the delivered ids are few enough to broadcast, the rows that they leave alone bypass the shuffle."""
+    if not winners.fits_broadcast:
+        return _newest_per_id(stack([winners.rows, current]))
+    ids = winners.narrowed(lambda rows: rows.select("id"))
+    contested, left_alone = (ids.attach(current, ["id"], how) for how in ("left_semi", "left_anti"))
+    return stack([_newest_per_id(stack([winners.rows, contested])), left_alone])
+
+
 def _newest_per_id(rows: DataFrame) -> DataFrame:
     """Original rows have no export, and nulls sort first, so any record wins over them."""
     precedence = ["exported_at", "export_id", "line_no"]

@@ -11,7 +11,7 @@ from sensorgrid.operators import entities
 from sensorgrid.operators.align import stack
 from sensorgrid.operators.fuzzy import match_fuzzy
 from sensorgrid.operators.lookup import Lookup
-from sensorgrid.runtime import materialize
+from sensorgrid.runtime import checkpoint
 from sensorgrid.sources.catalog import (
     BRIDGED_SOURCES,
     CLIMATE,
@@ -45,7 +45,7 @@ def device_rooms(data: SensorData, devices: DataFrame) -> DataFrame:
     links = stack(
         [
             _bridge_matches(data).where(F.col("bron").isin([source.name for source in BRIDGED_SOURCES])),
-            contacts.withColumn("bron", F.lit(WINDOWS.name)),
+            contacts,
             data.rooms.withColumns({"bron": F.lit(WEATHER.name), "device_id": F.col("site")}),
         ]
     )
@@ -63,7 +63,7 @@ def room_activity(linked_devices: DataFrame) -> DataFrame:
 
 
 def _all_series(data: SensorData) -> DataFrame:
-    return room_activity(device_rooms(data, materialize(device_activity(data, SOURCES))))
+    return room_activity(device_rooms(data, checkpoint(device_activity(data, SOURCES))))
 
 
 def _bridge_matches(data: SensorData) -> DataFrame:
@@ -102,7 +102,7 @@ def match_window_ids_fuzzy(
     """The most similar listed room for every window-contact id. An id that resembles none resolves to itself."""
     data = SensorData.open(spark, tables)
     contacts = device_activity(data, [WINDOWS]).groupBy(values.normalize_id("device_id").alias("raam_id"))
-    ids = materialize(contacts.agg(F.sum("n_readings").alias("n_readings")))
+    ids = checkpoint(contacts.agg(F.sum("n_readings").alias("n_readings")))
     return ids.join(match_fuzzy(ids, "raam_id", data.rooms, cutoff), "raam_id", "left").select(
         "raam_id",
         F.coalesce("room", "raam_id").alias("resolved_name"),
@@ -146,7 +146,7 @@ def strip_device_suffix(spark: SparkSession, tables: Tables) -> DataFrame:
 def unlinked_devices(spark: SparkSession, tables: Tables) -> DataFrame:
     """The reporting devices that lead to no listed room, and why. The cleaners drop their readings."""
     data = SensorData.open(spark, tables)
-    devices = materialize(device_activity(data, ROOM_SOURCES))
+    devices = checkpoint(device_activity(data, ROOM_SOURCES))
     is_contact = F.col("bron") == WINDOWS.name
 
     registered = data.bridges().select(*DEVICE, F.lit("room_not_listed").alias("reason")).distinct()
@@ -158,7 +158,7 @@ def unlinked_devices(spark: SparkSession, tables: Tables) -> DataFrame:
     )
     contacts = (
         devices.where(is_contact)
-        .join(data.contact_rooms(devices.where(is_contact)), "device_id", "left")
+        .join(data.contact_rooms(devices.where(is_contact).select("device_id")), "device_id", "left")
         .where(~F.col("is_close").eqNullSafe(True))
         .withColumn("reason", F.when(F.col("room").isNull(), "no_room_in_id").otherwise("below_cutoff"))
     )

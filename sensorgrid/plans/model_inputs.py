@@ -9,7 +9,6 @@ from sensorgrid.functions.stats import correlation
 from sensorgrid.functions.time import BUCKET_MINUTES, check_width, minute_of_day, minutes, whole_seconds_between
 from sensorgrid.operators.features import HORIZON_STEPS, forecast_metrics, last_observed, with_calendar, with_targets
 from sensorgrid.operators.forecast import with_known_forecast
-from sensorgrid.operators.lookup import Lookup
 from sensorgrid.operators.ordered import running_totals
 from sensorgrid.operators.resample import collapse, resample
 from sensorgrid.operators.series import split_by_period
@@ -142,7 +141,7 @@ def split_drift(
         F.struct(F.lit(period.name).alias("split"), F.count_if(F.col("split") == period.name).alias("valid"))
         for period in validation
     )
-    histogram = (
+    histogram = materialize(
         values.groupBy("room", "measure_name", "value")
         .agg(F.count_if(F.col("split") == training.name).alias("train"), F.array(*per_period).alias("periods"))
         .select("room", "measure_name", "value", "train", F.inline("periods"))
@@ -183,7 +182,7 @@ def model_input_table(
         [
             lambda: FeatureSet.prepare(data).splits(periods).select("room", "ts", "split", *inputs),
             lambda: materialize(_outdoor_conditions(data, periods)),
-            lambda: Lookup.of(data.rooms.select("room", "site")),
+            data.site_rooms,
         ],
     )
     rows = with_targets(features, ["klimaat_temperatuur", "klimaat_co2"], ["room", "split"], [HORIZON_STEPS])

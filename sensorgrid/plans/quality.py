@@ -11,9 +11,9 @@ from sensorgrid.operators.lookup import Lookup
 from sensorgrid.operators.ordered import with_previous
 from sensorgrid.operators.resample import grid_gaps, resample, resample_mean
 from sensorgrid.operators.runs import constant_runs
-from sensorgrid.operators.series import aligned_extents, intersect_spans
+from sensorgrid.operators.series import aligned_extents, in_span, intersect_spans
 from sensorgrid.plans.linking import DEVICE, device_activity, device_rooms, room_activity
-from sensorgrid.runtime import materialize
+from sensorgrid.runtime import checkpoint, materialize
 from sensorgrid.sources.catalog import (
     CLIMATE,
     COUNTERS,
@@ -24,6 +24,7 @@ from sensorgrid.sources.catalog import (
     WEATHER,
     WINDOWS,
     Source,
+    source_named,
 )
 from sensorgrid.sources.sensor_data import SensorData, Tables
 
@@ -45,7 +46,8 @@ OUTAGE_MINUTES = 30
 
 def check_grid(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per device, the 10-minute buckets that are missing between its first and last reading, and how they cluster."""
-    return grid_gaps(SensorData.open(spark, tables).all_readings().where(F.col("device_id").isNotNull()), DEVICE)
+    readings = SensorData.open(spark, tables).all_readings().where(F.col("device_id").isNotNull())
+    return grid_gaps(readings, DEVICE).drop("n_rows")
 
 
 def clock_skew(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -65,16 +67,17 @@ def clock_skew(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
-def missing_patterns(spark: SparkSession, tables: Tables, *, source: Source = VENTILATION) -> DataFrame:
+def missing_patterns(spark: SparkSession, tables: Tables, *, source: str = VENTILATION.name) -> DataFrame:
     """Which measures go missing together in each device. A pattern has a '1' per missing measure, in table order."""
-    values = (finite(name) if kind == "float" else F.col(name) for name, kind in source.measures.items())
+    declared = source_named(source)
+    values = (finite(name) if kind == "float" else F.col(name) for name, kind in declared.measures.items())
     pattern = F.concat(*(F.when(value.isNull(), "1").otherwise("0") for value in values))
-    readings = SensorData.open(spark, tables).table(source.name).where(F.col(source.device).isNotNull())
-    patterns = readings.groupBy(source.device, pattern.alias("missing_pattern")).agg(
+    readings = SensorData.open(spark, tables).table(source).where(F.col(declared.device).isNotNull())
+    patterns = readings.groupBy(declared.device, pattern.alias("missing_pattern")).agg(
         F.count("*").alias("n_readings"), F.min("tijdstip").alias("first_ts"), F.max("tijdstip").alias("last_ts")
     )
-    share = F.col("n_readings") / F.sum("n_readings").over(Window.partitionBy(source.device))
-    return patterns.select(source.device, "missing_pattern", "n_readings", share.alias("share"), "first_ts", "last_ts")
+    share = (F.col("n_readings") / F.sum("n_readings").over(Window.partitionBy(declared.device))).alias("share")
+    return patterns.select(declared.device, "missing_pattern", "n_readings", share, "first_ts", "last_ts")
 
 
 def profile_measures(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -143,8 +146,8 @@ def _violations(data: SensorData, source: Source) -> DataFrame:
 def cleaning_row_accounting(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per room source, the readings that cleaning loses to unknown devices, the common window and the aligned start."""
     data = SensorData.open(spark, tables)
-    devices = materialize(device_activity(data, ROOM_SOURCES, keep_unnamed=True))
-    linked = materialize(device_rooms(data, devices))
+    devices = checkpoint(device_activity(data, ROOM_SOURCES, keep_unnamed=True))
+    linked = checkpoint(device_rooms(data, devices))
     every_source = spark.range(1).select(F.explode(F.lit([source.name for source in ROOM_SOURCES])).alias("bron"))
     parts = stack(
         [
@@ -172,8 +175,7 @@ def _surviving_readings(data: SensorData, linked_devices: DataFrame) -> DataFram
     series, site = ["bron", "room"], ["bron", "site"]
     windows = intersect_spans(room_activity(linked_devices), site)
     links = Lookup.of(linked_devices.select(*DEVICE, "site", "room").join(windows, site))
-    readings = links.attach(data.all_readings(ROOM_SOURCES).drop("msg_timestamp"), DEVICE)
-    inside = readings.where(F.col("ts").between(F.col("first_ts"), F.col("last_ts")))
+    inside = links.attach(data.all_readings(ROOM_SOURCES).drop("msg_timestamp"), DEVICE).where(in_span())
     buckets = materialize(resample(inside, {"n_inside": F.count("*"), "first_reading": F.min("ts")}, series))
     starts = Lookup.of(aligned_extents(buckets, series, observed_at="first_reading"))
     kept = F.when(F.col("ts") >= F.col("first_ts"), F.col("n_inside"))

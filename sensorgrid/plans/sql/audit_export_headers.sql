@@ -11,7 +11,8 @@ WITH files AS (
 SELECT export_id, bron, n_records,
        coalesce(array_to_string(list_sort([c FOR c IN declared IF NOT list_contains(found, c)]), ','), '')
            AS missing_columns,
-       coalesce(array_to_string(list_sort([c FOR c IN list_distinct(found) IF NOT list_contains(declared, c)]), ','), '')
+       coalesce(array_to_string(list_sort([c FOR c IN list_distinct(found)
+                                           IF NOT list_contains(declared, c)]), ','), '')
            AS extra_columns,
        places <> list_sort(places) AS is_reordered
 FROM placed

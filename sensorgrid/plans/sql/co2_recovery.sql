@@ -4,7 +4,8 @@ WITH stuffy AS (
     WHERE ts < lesson_end AND ts + INTERVAL 10 MINUTE >= lesson_end AND co2 > 1000
 ), followed_up AS (
     SELECT *, (SELECT min(ts) FROM climate_buckets AS b
-               WHERE b.room = stuffy.room AND co2 <= 1000 AND ts BETWEEN ended AND ended + INTERVAL 4 HOUR) AS recovered_ts,
+               WHERE b.room = stuffy.room AND co2 <= 1000
+                 AND ts BETWEEN ended AND ended + INTERVAL 4 HOUR) AS recovered_ts,
            EXISTS (FROM timetable AS t
                    WHERE t.room = stuffy.room AND lesson_start BETWEEN ended AND ended + INTERVAL 4 HOUR) AS is_followed
     FROM stuffy

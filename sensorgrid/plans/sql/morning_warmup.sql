@@ -4,4 +4,5 @@ WITH mornings AS (
            (min(hour(ts) * 60 + minute(ts)) FILTER (temperatuur >= 20) - 420)::INT AS warmup_minutes
     FROM climate_buckets WHERE hour(ts) BETWEEN 7 AND 18 GROUP BY room, day_date
 )
-SELECT *, max(warmup_minutes) OVER (PARTITION BY room) AS worst_minutes FROM mornings WHERE start_temperatuur IS NOT NULL
+SELECT *, max(warmup_minutes) OVER (PARTITION BY room) AS worst_minutes
+FROM mornings WHERE start_temperatuur IS NOT NULL

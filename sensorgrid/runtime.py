@@ -5,7 +5,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -29,29 +29,32 @@ def shared_folder(spark: SparkSession) -> str:
             if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sensorgrid-"))
-    return configured or context.getCheckpointDir()
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """The caller's output folder, or else a new one inside the shared folder."""
-    folder = chosen or f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = chosen or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     _log.info("Writing %s to %s", label, folder)
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a frame once, as a Parquet table in the shared folder, where it outlives any executor.
 
-
-def stage_by(df: DataFrame, column: str) -> DataFrame:
-    """Like `materialize`, for a frame whose consumers each read the rows of one value of `column`."""
-    folder = output_folder(df.sparkSession, None, "staged")
-    df.write.partitionBy(column).parquet(folder)
+    Its readers skip the columns, and the values of `partition_by`, that they do not need.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/intermediate-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but quicker to write and slower to read, which suits small frames."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent steps at the same time, so that one's tail does not leave the cluster idle."""
     with ThreadPoolExecutor(thread_name_prefix="sensorgrid") as pool:

@@ -101,6 +101,14 @@ TABLE_COLUMNS = {source.name: source.columns for source in SOURCES} | {
 }
 
 
+def source_named(name: str) -> Source:
+    """The source whose table has this name."""
+    for source in SOURCES:
+        if source.name == name:
+            return source
+    raise ValueError(f"Unknown source: {name}. Choose from {', '.join(source.name for source in SOURCES)}")
+
+
 def bridge_export_name(source: Source) -> str:
     """What a source's own bridge is called when it is exported on its own."""
     return f"{ROOM_LIST}_{source.name}"

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorgrid.functions.time import DAY_MINUTES, epoch_to_local, from_wall_seconds, wall_seconds
 from sensorgrid.functions.values import finite
 from sensorgrid.sources.catalog import FORECAST_VARIABLES
 
@@ -45,21 +46,35 @@ def malformed_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def forecast_steps(blocks: DataFrame, variables: Sequence[str] = FORECAST_VARIABLES) -> DataFrame:
-    """One row per array position ``step_no`` of each well-formed block, from ``step_epoch`` to ``until_epoch``.
+    """The steps of all well-formed blocks, each block once; see `unpack_blocks`."""
+    return unpack_blocks(well_formed_blocks(blocks), variables)
 
-    Values that are not finite become null.
+
+def unpack_blocks(blocks: DataFrame, variables: Sequence[str] = FORECAST_VARIABLES) -> DataFrame:
+    """One row per array position ``step_no`` of well-formed blocks, from ``step_epoch`` to ``until_epoch``.
+
+    Values that are not finite become null. ``utc_offset`` is set unless the clocks may change during the block.
     """
-    details = [name for name in blocks.columns if name not in FORECAST_VARIABLES]
-    entries = F.posexplode(F.arrays_zip(*variables)).alias("step_no", "entry")
+    usable = blocks.withColumn("utc_offset", _constant_offset())
+    details = [name for name in usable.columns if name not in FORECAST_VARIABLES]
     begin = F.col("start_epoch") + F.col("step_no").cast("long") * F.col("step_seconds")
-    return (
-        well_formed_blocks(blocks)
-        .select(*details, entries)
-        .select(
-            *details,
-            "step_no",
-            begin.alias("step_epoch"),
-            (begin + F.col("step_seconds")).alias("until_epoch"),
-            *(finite(F.col("entry")[name]).alias(name) for name in variables),
-        )
+    return usable.select(*details, F.posexplode(F.arrays_zip(*variables)).alias("step_no", "entry")).select(
+        *details,
+        "step_no",
+        begin.alias("step_epoch"),
+        (begin + F.col("step_seconds")).alias("until_epoch"),
+        *(finite(F.col("entry")[name]).alias(name) for name in variables),
     )
+
+
+def local_time(epoch: str) -> Column:
+    """An instant in or just before a block, on the clock of its place. Zone rules are consulted only if needed."""
+    return F.coalesce(from_wall_seconds(F.col(epoch) + F.col("utc_offset")), epoch_to_local(epoch, F.col("timezone")))
+
+
+def _constant_offset() -> Column:
+    """No zone changes its clocks and back within a week, so equal offsets that close together hold in between."""
+    day = DAY_MINUTES * 60
+    ends = [F.col("start_epoch") - day, F.col("end_epoch")]
+    before, after = (wall_seconds(epoch_to_local(epoch, F.col("timezone"))) - epoch for epoch in ends)
+    return F.when((before == after) & (ends[1] - ends[0] < 7 * day), before)

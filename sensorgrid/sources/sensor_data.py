@@ -99,6 +99,10 @@ class SensorData:
         """The chosen part of the room list: ``room``, ``site`` and ``room_order``."""
         return self._only_chosen(self._all_rooms())
 
+    def site_rooms(self) -> Lookup:
+        """``site`` and ``room`` of the chosen rooms."""
+        return Lookup.of(self.rooms.select("site", "room"))
+
     def _all_rooms(self) -> DataFrame:
         return self.table(ROOM_LIST).withColumnRenamed("naam", "room")
 
@@ -118,24 +122,32 @@ class SensorData:
 
     def bridge_links(self, source: Source) -> Lookup:
         """``device_id``, ``site`` and ``room`` for every listed room that a device's bridge names contain."""
-        name = RADIATOR_BRIDGE if source is RADIATORS else SENSOR_BRIDGE
+        name = _bridge_name(source)
         with self._bridge_locks[name]:
             if name not in self._bridge_links:
                 matches = match_by_containment(self.bridge(name), "lokaal_naam", self.rooms)
                 self._bridge_links[name] = Lookup.of(matches.select("bron", "device_id", "site", "room").distinct())
-        device = F.col("device_id").try_cast(source.device_type).alias("device_id")
-        return self._bridge_links[name].narrowed(
-            lambda links: links.where(F.col("bron") == source.name).select(device, "site", "room")
-        )
+        return self._bridge_links[name].narrowed(lambda links: _of_source(links, source))
 
     def contact_rooms(self, contacts: DataFrame) -> DataFrame:
-        """For each ``device_id`` that contains a room: ``site``, ``room`` and whether it ``is_close`` enough."""
+        """The rows whose ``device_id`` contains a room, with ``site``, ``room`` and whether it ``is_close`` enough."""
         matches = self._only_chosen(match_longest_room(contacts, "device_id", self._all_rooms().drop("room_order")))
-        return matches.select("device_id", "site", "room", (F.col("similarity") >= SIMILARITY_CUTOFF).alias("is_close"))
+        return matches.withColumn("is_close", F.col("similarity") >= SIMILARITY_CUTOFF).drop("similarity")
 
-    def contact_links(self, contacts: DataFrame) -> Lookup:
+    def contact_links(self, readings: DataFrame) -> Lookup:
         """Like `bridge_links`, for the window contacts whose ``device_id`` occurs in a frame."""
-        return Lookup.of(self.contact_rooms(contacts).where("is_close").drop("is_close"))
+        return Lookup.of(self.link_devices(WINDOWS, readings.select("device_id").distinct()))
+
+    def link_devices(self, source: Source, devices: DataFrame) -> DataFrame:
+        """Repeat a frame with one row per ``device_id`` for each ``site`` and ``room`` that the device serves."""
+        if source is WINDOWS:
+            linked = self.contact_rooms(devices).where("is_close")
+        elif source is WEATHER:
+            linked = devices.join(self.rooms, F.col("device_id") == F.col("site"))
+        else:
+            named = devices.join(_of_source(self.bridge(_bridge_name(source)), source), "device_id")
+            linked = match_by_containment(named, "lokaal_naam", self.rooms).drop("lokaal_naam").distinct()
+        return linked.select(*devices.columns, "site", "room")
 
     def readings(self, source: Source, measures: Sequence[str] = (), rows: DataFrame | None = None) -> DataFrame:
         """``id``, ``device_id``, ``ts`` and the measures as finite doubles, from the table or from given `rows`."""
@@ -170,7 +182,7 @@ class SensorData:
 
         def rows_of(source: Source, names: Sequence[str]) -> DataFrame:
             if source is WEATHER:
-                return share_across_rooms(resample_mean(self.weather(names), names, ["site"]), self.rooms)
+                return share_across_rooms(resample_mean(self.weather(names), names, ["site"]), self.site_rooms())
             return self.room_readings(source, names).drop("device_id")
 
         return stack(concurrently(self.spark, (partial(rows_of, *item) for item in measures.items())))
@@ -194,5 +206,15 @@ class SensorData:
         return matches.select("room", "lesson_start", "lesson_end").distinct()
 
 
+def _bridge_name(source: Source) -> str:
+    return RADIATOR_BRIDGE if source is RADIATORS else SENSOR_BRIDGE
+
+
+def _of_source(bridge: DataFrame, source: Source) -> DataFrame:
+    """One source's rows of a bridge, with ids of the type that its readings have."""
+    rows = bridge.where(F.col("bron") == source.name).drop("bron")
+    return rows.withColumn("device_id", F.col("device_id").try_cast(source.device_type))
+
+
 # What every job accepts as its input: a folder of Parquet tables, frames by table name, or a `SensorData`.
 Tables = str | os.PathLike | Mapping[str, DataFrame] | SensorData

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorgrid.functions.time import DAY_MINUTES, date_of
 from sensorgrid.operators.align import stack
-from sensorgrid.runtime import concurrently, stage_by
+from sensorgrid.runtime import concurrently, materialize
 from sensorgrid.sources.catalog import CSV_EXPORTS, FORECAST_BLOCKS, FORECAST_VARIABLES
 from sensorgrid.sources.csv_exports import READING_KINDS, parse_records, rejected_records, typed_records
 from sensorgrid.sources.forecast_blocks import forecast_steps, malformed_blocks
@@ -28,7 +28,7 @@ def stream_export_ingest(
     stored = {name: job.table(name) for name in (*READING_KINDS, "quarantine", "files")}
 
     def apply(batch: DataFrame, number: int) -> None:
-        records = stage_by(parse_records(batch, list(READING_KINDS)), "bron")
+        records = materialize(parse_records(batch, list(READING_KINDS)), ["bron"])
         additions = {kind: typed_records(records, kind) for kind in READING_KINDS}
         additions |= {"quarantine": rejected_records(records), "files": batch.drop("csv_text")}
         concurrently(spark, (partial(stored[name].append, rows, number) for name, rows in additions.items()))

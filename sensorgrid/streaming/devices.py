@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.time import CREDIBLE_EPOCHS, DAY_MINUTES, minutes, whole_seconds_between
+from sensorgrid.functions.time import (
+    CREDIBLE_EPOCHS,
+    DAY_MINUTES,
+    minutes,
+    whole_minutes_between,
+    whole_seconds_between,
+)
 from sensorgrid.functions.values import finite, normalize_id
 from sensorgrid.operators.align import stack
 from sensorgrid.operators.ordered import with_previous
 from sensorgrid.operators.resample import resample
 from sensorgrid.operators.runs import merge_runs
+from sensorgrid.plans.linking import DEVICE, device_activity
 from sensorgrid.plans.quality import OUTAGE_MINUTES
-from sensorgrid.runtime import materialize
-from sensorgrid.sources.catalog import CLIMATE, RADIATORS, WINDOWS
+from sensorgrid.runtime import checkpoint, materialize
+from sensorgrid.sources.catalog import CLIMATE, RADIATORS, SOURCES, WINDOWS
 from sensorgrid.sources.sensor_data import Tables
 from sensorgrid.sources.stored_table import SlicedTable, time_slices
 from sensorgrid.streaming.live import LiveJob, Pace
@@ -94,6 +101,33 @@ def _merge_sessions(sessions: DataFrame) -> DataFrame:
     return runs.withColumnsRenamed({"run_start": "session_start", "run_end": "session_end"})
 
 
+def stream_silent_devices(
+    spark: SparkSession, tables: Tables, *, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep ``devices`` current: when each device of the six feeds last reported, and whether it has fallen silent.
+
+    Silence is measured against the newest reading of any device, so a feed that stops altogether shows too.
+    The state is one row per device however long the job runs, so Spark's own state store holds it.
+    """
+    job = LiveJob(spark, tables, output, pace, "live-devices")
+    devices = job.table("devices")
+
+    def apply(changed: DataFrame, number: int) -> None:
+        # Spark needs every batch of a stateful stream to be computed once, even one that is replayed.
+        known = checkpoint(changed)
+        if devices.has_applied(number):
+            return
+        if devices.exists:
+            known = known.unionByName(devices.read().join(known, DEVICE, "left_anti").select(*known.columns))
+        silence = whole_minutes_between("last_ts", known.select(F.max("last_ts")).scalar())
+        rows = known.withColumn("silent_minutes", silence)
+        devices.replace(rows.withColumn("is_silent", F.col("silent_minutes") > OUTAGE_MINUTES), progress=number)
+
+    feeds = job.data.with_tables({source.name: job.feed(source.name) for source in SOURCES})
+    job.run(device_activity(feeds, SOURCES), apply)
+    return devices.read()
+
+
 def stream_window_changes(
     spark: SparkSession, tables: Tables, *, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

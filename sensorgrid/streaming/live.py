@@ -1,8 +1,9 @@
 """What all live jobs share: file feeds with declared schemas, and exactly-once updates of stored tables.
 
-Readings may be hours late and must still count, so no watermark could ever release streaming state. The jobs
-therefore keep their state in stored tables and fold each micro-batch into the slices that it touches. Every
-table records the last batch that it holds, so a batch that Spark replays after a stop changes nothing.
+Readings may be hours late and must still count, so no watermark could ever release streaming state. Jobs
+whose state grows with time therefore keep it in stored tables, and fold each micro-batch into the slices that
+it touches. Every table records the last batch that it holds, so a batch that Spark replays after a stop
+changes nothing.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,11 +24,11 @@ _BEFORE_ALL_BATCHES = -1
 class Pace:
     """How a live job runs. By default it takes in all files that have landed, and then returns.
 
-    With `every`, such as '10 minutes', it keeps running. `files_per_batch` limits a micro-batch, and
+    With `trigger_every`, such as '10 minutes', it keeps running. `files_per_batch` limits a micro-batch, and
     `slice_days` is the stretch of time that a table rewrites as a unit; it is fixed on the first run.
     """
 
-    every: str | None = None
+    trigger_every: str | None = None
     files_per_batch: int | None = None
     slice_days: int = SLICE_DAYS
 
@@ -64,7 +65,10 @@ class LiveJob:
         return SlicedTable(self.spark, f"{self.folder}/{name}", time_slices(column, self.pace.slice_days))
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Pass every micro-batch and its number to `apply`, until the stream has caught up or is stopped."""
+        """Pass every micro-batch and its number to `apply`, until the stream has caught up or is stopped.
+
+        The batch of a stream that aggregates holds the groups that have changed.
+        """
         has_run = False
 
         def apply_batch(batch: DataFrame, number: int) -> None:
@@ -72,9 +76,10 @@ class LiveJob:
             apply(batch, number)
             has_run = True
 
-        trigger = {"availableNow": True} if self.pace.every is None else {"processingTime": self.pace.every}
-        writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{self.folder}/stream")
-        writer.trigger(**trigger).start().awaitTermination()
+        interval = self.pace.trigger_every
+        trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
+        writer.start(checkpointLocation=f"{self.folder}/stream").awaitTermination()
         if not has_run:
             # An empty batch creates the tables of a feed without files; existing tables skip it.
             apply(self.spark.createDataFrame([], stream.schema).limit(0), _BEFORE_ALL_BATCHES)

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.time import BUCKET_MINUTES, bucket_start, minutes
+from sensorgrid.functions.time import DAY_MINUTES, bucket_start, minutes
 from sensorgrid.models.ridge import RoomModel
 from sensorgrid.models.short_term import CO2_FROM_OWN_HISTORY, with_co2_history
 from sensorgrid.operators.align import stack
-from sensorgrid.operators.entities import attach_room, share_across_rooms
 from sensorgrid.operators.features import HORIZON_STEPS, with_targets
 from sensorgrid.operators.impute import count_gaps
+from sensorgrid.operators.lookup import Lookup
 from sensorgrid.operators.ordered import carry
 from sensorgrid.operators.resample import densify, resample
 from sensorgrid.periods import TRAINING, Period
 from sensorgrid.plans.bucket_store import add_totals, as_totals, mean_of_totals
 from sensorgrid.plans.cleaning import FLAGS, RECIPES, Recipe
-from sensorgrid.runtime import materialize
+from sensorgrid.plans.linking import DEVICE
+from sensorgrid.runtime import checkpoint, materialize
 from sensorgrid.sources.catalog import BRIDGED_SOURCES, CLIMATE, VENTILATION, WEATHER, WINDOWS
 from sensorgrid.sources.sensor_data import SensorData, Tables
 from sensorgrid.sources.stored_table import SlicedTable
@@ -50,7 +51,7 @@ def stream_score_co2(
         totals.merge(batch, add_totals, number)
         predictions.derive_from(totals, score, look_back=1)
 
-    needed = job.room_feed(CLIMATE, ["co2"]).where(F.col("ts") >= training.end - F.expr("INTERVAL 1 DAY"))
+    needed = job.room_feed(CLIMATE, ["co2"]).where(F.col("ts") >= training.end - minutes(DAY_MINUTES))
     job.run(as_totals(needed, ["co2"]).withColumn("ts", bucket_start("ts")), apply)
     return predictions.read()
 
@@ -89,6 +90,9 @@ def _feed_totals(job: LiveJob, recipe: Recipe) -> DataFrame:
         key, readings = "room", job.room_feed(source, recipe.measures)
     else:
         key, readings = "device_id", job.data.readings(source, recipe.measures, job.feed(source.name))
+    if source is WEATHER:
+        # The weather is a plain mean per bucket, as if all its readings shared one instant.
+        readings = readings.withColumn("ts", bucket_start("ts"))
     totals = []
     for name, feature in zip(recipe.measures, recipe.features):
         if _IS_FLAG[feature]:
@@ -99,15 +103,11 @@ def _feed_totals(job: LiveJob, recipe: Recipe) -> DataFrame:
 
 
 def _link_remaining(data: SensorData, batch: DataFrame) -> DataFrame:
-    """Find the rooms of window contacts and of the weather, which is averaged per bucket and not per instant."""
-    contacts, weather = (batch.where(F.col("bron") == each.name).drop("bron", "room") for each in (WINDOWS, WEATHER))
-    site_totals = add_totals(weather.withColumnRenamed("device_id", "site").withColumn("ts", bucket_start("ts")), "site")
-    linked = [
-        batch.where(F.col("room").isNotNull()),
-        attach_room(contacts, data.contact_links(contacts)),
-        share_across_rooms(site_totals, data.rooms),
-    ]
-    return stack(linked).drop("bron", "device_id", "site")
+    """Find the rooms of the batch's window contacts and weather stations."""
+    devices = checkpoint(batch.select(*DEVICE).dropna().distinct())
+    links = stack(data.link_devices(each, devices.where(F.col("bron") == each.name)) for each in (WINDOWS, WEATHER))
+    linked = Lookup.of(links.select(*DEVICE, F.col("room").alias("found"))).attach(batch, DEVICE, "left")
+    return linked.withColumn("room", F.coalesce("room", "found")).dropna(subset="room").drop(*DEVICE, "found")
 
 
 def _serve(totals: SlicedTable, closings: SlicedTable, features: SlicedTable) -> None:
@@ -122,14 +122,7 @@ def _serve(totals: SlicedTable, closings: SlicedTable, features: SlicedTable) ->
     closings.replace_slices(_last_known(by_slice, ["room", "slice"]).drop("slice"), stale)
 
     seeds = _last_known(closings.read_slices(set(closings.slices).difference(stale)), ["room"])
-    grid = densify(stack([buckets, seeds.withColumn("is_seed", F.lit(True))]))
-    gaps = count_gaps(FEATURES)
-    rows = (
-        carry(grid.withColumn("n_gaps", gaps), ["room"], forward=FEATURES)
-        .where(F.col("is_seed").isNull())
-        .dropna(subset=[name for name in FEATURES if name not in RECIPES[VENTILATION].features])
-        .select("room", "ts", *FEATURES, (F.col("n_gaps") - gaps).alias("n_filled"))
-    )
+    rows = densify(stack([buckets, seeds.withColumn("is_seed", F.lit(True))]), fill=_carry_latest)
     if features.slices and stale:
         # A room that returns after a silence also gets rows in slices that were settled without it.
         rows = materialize(rows)
@@ -138,6 +131,17 @@ def _serve(totals: SlicedTable, closings: SlicedTable, features: SlicedTable) ->
     features.replace_slices(rows, stale, totals.version)
 
 
+def _carry_latest(grid: DataFrame) -> DataFrame:
+    gaps = count_gaps(FEATURES)
+    return (
+        carry(grid.withColumn("n_filled", gaps), ["room"], forward=FEATURES)
+        .withColumn("n_filled", F.col("n_filled") - gaps)
+        .dropna(subset=[name for name in FEATURES if name not in RECIPES[VENTILATION].features])
+        .where(F.col("is_seed").isNull())
+        .drop("is_seed")
+    )
+
+
 def _last_known(buckets: DataFrame, keys: list[str]) -> DataFrame:
     latest = (F.expr(f"max_by({name}, if({name} IS NULL, NULL, ts))").alias(name) for name in FEATURES)
     return buckets.groupBy(*keys).agg(F.max("ts").alias("ts"), *latest)

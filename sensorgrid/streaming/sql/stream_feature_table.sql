@@ -3,7 +3,8 @@ WITH observed AS (
     SELECT room, ts, bron || '_' || measure_name AS feature, value FROM instant_buckets
     WHERE bron = 'klimaat' OR measure_name IN ('delta_t', 'aanvoersnelheid', 'afvoersnelheid', 'aantal_personen')
     UNION ALL
-    SELECT room, ts, bron || '_' || measure_name, if(measure_name IN ('raamopen', 'precipitation'), max(value), avg(value))
+    SELECT room, ts, bron || '_' || measure_name,
+           if(measure_name IN ('raamopen', 'precipitation'), max(value), avg(value))
     FROM room_values
     WHERE measure_name IN
         ('air_temperature', 'housing_temperature', 'global_radiation', 'brightness_east', 'precipitation', 'raamopen')
@@ -13,7 +14,8 @@ WITH observed AS (
 ), carried AS (
     SELECT room, ts, feature, value AS seen,
            last_value(value IGNORE NULLS) OVER (PARTITION BY room, feature ORDER BY ts) AS latest
-    FROM grid JOIN (SELECT DISTINCT room, feature FROM observed) USING (room) LEFT JOIN observed USING (room, ts, feature)
+    FROM grid JOIN (SELECT DISTINCT room, feature FROM observed) USING (room)
+    LEFT JOIN observed USING (room, ts, feature)
 ), complete AS (
     SELECT room, ts, feature, latest, (count(latest) OVER bucket - count(seen) OVER bucket)::INT AS n_filled
     FROM carried WINDOW bucket AS (PARTITION BY room, ts)
