@@ -11,7 +11,16 @@ from zoneinfo import ZoneInfo
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from sensorgrid.sources.catalog import CLIMATE, COUNTERS, RADIATORS, TABLE_COLUMNS, VENTILATION, WEATHER, WINDOWS, Source
+from sensorgrid.sources.catalog import (
+    CLIMATE,
+    COUNTERS,
+    RADIATORS,
+    TABLE_COLUMNS,
+    VENTILATION,
+    WEATHER,
+    WINDOWS,
+    Source,
+)
 
 NAN, INF = float("nan"), float("inf")
 BRUSSELS = ZoneInfo("Europe/Brussels")
@@ -82,6 +91,7 @@ DEVICES = {
 }
 
 CLIMATE_HEADER = "id,sensor_id,tijdstip,msg_timestamp,temperatuur,relatieve_vochtigheid,co2"
+LONG_EXPORT = "id,tijdstip\n" + "".join(f"{number * 3},2023-05-01 00:00:00\n" for number in range(4, 4500))
 EXPORTS = [
     (
         "klimaat",
@@ -112,7 +122,7 @@ EXPORTS = [
     ),
     ("klimaat", "2024-02-01 10:00", 'co2,note,tijdstip,id\n1,"a,b",2023-01-01 00:00:00,1\n2,,2023-01-01 00:00:00,-7\n'),
     ("klimaat", "2024-02-02 10:00", '"id","tijdstip","co2","x","x"\n2,2023-03-26 04:00:00,700,,'),
-    ("klimaat", "2024-02-03 00:00", "id,tijdstip\n" + "".join(f"{n * 3},2023-05-01 00:00:00\n" for n in range(4, 4500))),
+    ("klimaat", "2024-02-03 00:00", LONG_EXPORT),
     ("klimaat", "2024-02-03 10:00", "ID,tijdstip\n11,2023-03-26 04:00:00"),
     ("klimaat", "2024-02-04 10:00", ""),
     ("ventilatie", "2024-02-04 10:00", None),
@@ -133,12 +143,17 @@ EXPORTS = [
 ]
 
 
+def as_arrow(name: str, rows: list[tuple]) -> pa.Table:
+    """Rows of a raw table with its declared types. Columns that a row leaves off at the end are null."""
+    columns = TABLE_COLUMNS[name]
+    schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in columns.items())
+    return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema)
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> Path:
     """Write every raw table; those not given are empty."""
-    for name, columns in TABLE_COLUMNS.items():
-        schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in columns.items())
-        records = [dict(zip(columns, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    for name in TABLE_COLUMNS:
+        pq.write_table(as_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
     return folder
 
 
@@ -203,7 +218,8 @@ def _readings(source: Source, chance: random.Random) -> list[tuple]:
 
 
 def _lessons(chance: random.Random) -> list[tuple]:
-    rows = [("a101", None, STRETCHES[0], None), (None, STRETCHES[0], STRETCHES[1], "x"), ("c300", STRETCHES[0], None, "x")]
+    first, second = STRETCHES[:2]
+    rows = [("a101", None, first, None), (None, first, second, "course"), ("c300", first, None, "course")]
     for stretch in STRETCHES:
         for name in ["d_a101", "A1012", "b.2+ en c300", "c301", "É12", "aula", "z999"] * 2:
             start = stretch + timedelta(minutes=chance.randrange(-60, 720, 5), seconds=chance.choice([0, 0, 0, 30.5]))
@@ -223,7 +239,8 @@ def _forecasts(chance: random.Random) -> list[tuple]:
         )
         step, length = chance.choice([900, 900, 900, 60, 420, 3600, 10800]), chance.choice([1, 4, 9, 30])
         start = int(issued.timestamp()) // 900 * 900 + chance.choice([0, 0, -1800, 60, 9000])
-        felt, rain = ([chance.choice([None, NAN, INF] + [chance.random() * 9] * 20) for _ in range(length)] for _ in "ab")
+        values = [chance.choice([None, NAN, INF] + [chance.random() * 9] * 20) for _ in range(2 * length)]
+        felt, rain = values[:length], values[length:]
         block = {"zone": chance.choice(zones), "start": start, "end": start + step * length, "step": step}
         block |= {"felt": felt, "rain": rain} | (defects[number] if number < len(defects) else {})
         site = chance.choice(["north", "north", "south", None])
