@@ -43,7 +43,10 @@ WATCHED = {
     WEATHER: {"air_temperature": _OUTSIDE},
 }
 
+# A verdict needs six hours of comparisons, and for some faults two hours in which the room changed.
 MIN_BUCKETS = 36
+MIN_MOVING = 12
+
 IMPLAUSIBLE_SHARE = 0.05
 MISWIRED_BELOW = 0.3
 DRIFT_DEVIATIONS = 3
@@ -73,7 +76,7 @@ def detect_sensor_faults(
 
     drift = F.col("offset") - F.col("normal_offset")
     is_compared = F.col("n_compared") >= MIN_BUCKETS
-    room_moved = is_compared & (F.col("expected_spread") > F.col("tolerance"))
+    room_moved = is_compared & (F.col("expected_spread") > F.col("tolerance")) & (F.col("n_moving") >= MIN_MOVING)
     fault = (
         F.when(F.col("n_implausible") > IMPLAUSIBLE_SHARE * F.col("n_readings"), "implausible")
         .when(room_moved & ~F.col("changes"), "frozen")
@@ -145,6 +148,8 @@ def _monthly_evidence(buckets: DataFrame, training: Period) -> DataFrame:
         F.avg(offset).alias("offset"),
         varies(value).alias("changes"),
         F.stddev_pop("expected").alias("expected_spread"),
+        # About how many buckets make up that spread, which is 1 if it all comes from a spike.
+        (F.count(offset) / (F.kurtosis("expected") + 3)).alias("n_moving"),
         correlation(value, "expected").alias("correlation"),
         F.count(learned).alias("n_learned"),
         F.sum(learned).alias("learned_sum"),

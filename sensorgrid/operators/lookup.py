@@ -15,6 +15,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _SALTS = 16
 _WORD_BYTES = 8
 
+# A row must get the same salt when its task is rerun, which a recomputed floating-point sum would not ensure.
+_EXACT_TYPES = (T.IntegralType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -45,7 +48,8 @@ class Lookup:
             raise ValueError("A lookup needs at least one key column")
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(on), how)
-        spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(_SALTS)))
+        exact = [field.name for field in facts.schema if isinstance(field.dataType, _EXACT_TYPES)]
+        spread = facts.withColumn("_salt", F.pmod(F.hash(*on, *exact), F.lit(_SALTS)))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 

@@ -10,44 +10,59 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.time import BUCKET_MINUTES, DAY_MINUTES, HOUR_MINUTES, bucket_number
+from sensorgrid.functions.time import BUCKET_MINUTES, DAY_MINUTES, HOUR_MINUTES, bucket_number, bucket_start
 from sensorgrid.functions.values import ColumnOrName, floor_div
+from sensorgrid.operators.lookup import Lookup
+
+CHUNK_ROWS_SETTING = "spark.sensorgrid.chunkRows"
+DEFAULT_CHUNK_ROWS = 100_000
+
+# The columns that `with_chunks` adds. Sorting by them puts a series' chunks in order.
+CHUNK = ("_hour", "_instant", "_id_range")
 
 _CHUNK_BUCKETS = 512
 
 
-def with_previous(
-    df: DataFrame,
-    columns: Sequence[str],
-    keys: Sequence[str],
-    tie_break: Sequence[str] = (),
-    chunk_minutes: int = HOUR_MINUTES,
-) -> DataFrame:
-    """Add the struct ``previous``: the `columns` of the series' preceding row, however long ago, or null."""
-    order = [F.asc(name) for name in ("ts", *tie_break)]
-    return _with_adjacent(df, "previous", columns, keys, order, chunk_minutes)
+def with_chunks(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each series of readings, ordered by ``ts`` and then ``id``, into consecutive chunks of modest size.
 
+    A chunk is normally an hour. A first, narrow pass finds the hours that hold a burst, and those are cut
+    further by instant and range of ids, so that even endless copies of one message are shared between tasks.
+    """
+    limit = int(readings.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
+    hours = readings.withColumn("_hour", bucket_start("ts", HOUR_MINUTES))
+    ids_per_chunk = (F.max("id").cast("double") - F.min("id") + 1) * limit / F.count("*")
+    sizes = hours.groupBy(*keys, "_hour").agg(F.when(F.count("*") > limit, ids_per_chunk).alias("_ids_per_chunk"))
+    marked = Lookup.of(sizes.dropna(subset="_ids_per_chunk")).attach(hours, [*keys, "_hour"], "left")
+    in_burst = {
+        "_instant": F.when(F.col("_ids_per_chunk").isNotNull(), F.col("ts")),
+        "_id_range": F.floor(F.col("id") / F.col("_ids_per_chunk")),
+    }
+    return marked.withColumns(in_burst).drop("_ids_per_chunk")
 
-def with_next(
-    df: DataFrame, columns: Sequence[str], keys: Sequence[str], chunk_minutes: int = HOUR_MINUTES
-) -> DataFrame:
-    """Add the struct ``next``: the `columns` of the series' following row, however much later, or null."""
-    return _with_adjacent(df, "next", columns, keys, [F.desc("ts")], chunk_minutes)
+
+def with_previous(readings: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Add the struct ``previous``: the `columns` of the series' preceding reading, however long ago, or null."""
+    chunked = with_chunks(readings, keys)
+    return _with_adjacent(chunked, "previous", columns, keys, CHUNK, [F.asc("ts"), F.asc("id")])
+
+
+def with_next(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Add the struct ``next``: the `columns` of the following row, or null. A series has one row per ``ts``."""
+    days = df.withColumn("_day", bucket_number("ts", DAY_MINUTES))
+    return _with_adjacent(days, "next", columns, keys, ["_day"], [F.desc("ts")])
 
 
 def _with_adjacent(
-    df: DataFrame, name: str, columns: Sequence[str], keys: Sequence[str], order: list[Column], chunk_minutes: int
+    df: DataFrame, name: str, columns: Sequence[str], keys: Sequence[str], chunk: Sequence[str], order: list[Column]
 ) -> DataFrame:
     adjacent = F.lag(F.struct(*columns))
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    marked = (
-        df.withColumn("_chunk", bucket_number("ts", chunk_minutes))
-        .withColumns({name: adjacent.over(in_chunk), "_closes": F.lead("ts").over(in_chunk).isNull()})
-        .withColumn("_opens", F.col(name).isNull())
-    )
+    in_chunk = Window.partitionBy(*keys, *chunk).orderBy(*order)
+    linked = df.withColumns({name: adjacent.over(in_chunk), "_closes": F.lead("ts").over(in_chunk).isNull()})
+    marked = linked.withColumn("_opens", F.col(name).isNull())
     edges = marked.where(F.col("_opens") | F.col("_closes"))
     openers = edges.withColumn(name, adjacent.over(Window.partitionBy(*keys).orderBy(*order))).where("_opens")
-    return marked.where(~F.col("_opens")).unionByName(openers).select(*df.columns, name)
+    return marked.where(~F.col("_opens")).unionByName(openers).drop(*chunk, "_opens", "_closes")
 
 
 def carry(

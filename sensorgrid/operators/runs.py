@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.time import DAY_MINUTES, HOUR_MINUTES, bucket_number, minutes
+from sensorgrid.functions.time import DAY_MINUTES, bucket_number, minutes
+from sensorgrid.operators.ordered import CHUNK, with_chunks
 
 
 def merge_runs(
@@ -42,10 +43,10 @@ def constant_runs(
         return F.coalesce((start <= end + minutes(gap_minutes)) & (own_values == other_values), F.lit(False))
 
     # Inside a chunk, only the readings at which a run starts or ends are kept; their places give its length.
-    ts, in_chunk = F.col("ts"), Window.partitionBy(*keys, "_chunk").orderBy("ts", "id")
+    ts, in_chunk = F.col("ts"), Window.partitionBy(*keys, *CHUNK).orderBy("ts", "id")
     opens, joins, goes_on = F.col("_place") == 1, F.col("_joins"), F.col("_goes_on")
     ends = (
-        readings.withColumn("_chunk", bucket_number(ts, HOUR_MINUTES))
+        with_chunks(readings, keys)
         .withColumns(
             {
                 "_place": F.row_number().over(in_chunk),
@@ -60,11 +61,11 @@ def constant_runs(
     )
     length = F.max("_place") - F.min("_place") + 1
     extent = {"n_readings": length, "_place": F.min("_place"), "_closes": F.max("_closes")}
-    pieces = _gather(ends, [*keys, "_chunk"], in_chunk, joins, same_values | extent)
+    pieces = _gather(ends, [*keys, *CHUNK], in_chunk, joins, same_values | extent)
 
     # A short piece in the middle of a chunk can neither grow nor qualify.
     is_long = F.col("run_end") >= F.col("run_start") + minutes(min_minutes)
-    across = Window.partitionBy(*keys).orderBy("_chunk", "_place")
+    across = Window.partitionBy(*keys).orderBy(*CHUNK, "_place")
     continues = opens & follows(F.col("run_start"), F.lag("run_end").over(across), F.lag(own_values).over(across))
     candidates = pieces.where(opens | F.col("_closes") | is_long)
     runs = _gather(candidates, keys, across, continues, same_values | {"n_readings": F.sum("n_readings")})

@@ -229,7 +229,7 @@ def energy_counter_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """
     measures = ["vermogen", "energieteller"]
     readings = SensorData.open(spark, tables).readings(RADIATORS, measures).dropna()
-    steps = with_previous(readings, ["ts", *measures], ["device_id"], tie_break=["id"])
+    steps = with_previous(readings, ["ts", *measures], ["device_id"])
     rise = F.col("energieteller") - F.col("previous.energieteller")
     delivered = F.col("previous.vermogen") * seconds_between("previous.ts", "ts") / 3600
     return (

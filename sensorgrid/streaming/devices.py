@@ -163,10 +163,10 @@ def _latest_states(events: DataFrame) -> DataFrame:
 
 
 def _changes(reports: DataFrame) -> DataFrame:
-    compared = with_previous(reports, ["is_open"], ["raam_id"], tie_break=["id"])
+    compared = with_previous(reports, ["is_open"], ["raam_id"])
     turns = materialize(compared.where(~F.col("is_open").eqNullSafe(F.col("previous.is_open"))).drop("previous"))
     name = F.when(F.col("previous").isNull(), "first_seen").when(F.col("is_open"), "opened").otherwise("closed")
-    return with_previous(turns, ["ts"], ["raam_id"], tie_break=["id"]).select(
+    return with_previous(turns, ["ts"], ["raam_id"]).select(
         "id",
         "raam_id",
         F.col("ts").alias("tijdstip"),

@@ -7,7 +7,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sensorgrid.operators.intervals import explode_range, summarise_intervals
-from sensorgrid.operators.ordered import Frame, carry, running_totals, with_neighbours, with_next, with_previous
+from sensorgrid.operators.ordered import (
+    CHUNK,
+    CHUNK_ROWS_SETTING,
+    Frame,
+    carry,
+    running_totals,
+    with_chunks,
+    with_neighbours,
+    with_next,
+    with_previous,
+)
 from sensorgrid.operators.runs import constant_runs, merge_runs
 from tests.support.compare import after, frame, rows
 
@@ -29,10 +39,23 @@ def buckets() -> list[tuple]:
     return random_series(1, [10] * 30 + [20, 130, 4000], [None] * 6 + [1.0, 2.0, 3.0])
 
 
-def test_previous_and_next_cross_chunks_and_outages(spark, buckets):
-    with_ties = frame(spark, READINGS, random_series(2, [0, 0, 1, 7, 60, 5000], [1.0, None]))
+@pytest.fixture(params=[4, 100_000], ids=["most hours are bursts", "no bursts"])
+def chunking(request, spark):
+    session = spark.newSession()
+    session.conf.set(CHUNK_ROWS_SETTING, str(request.param))
+    return session
+
+
+def test_copies_of_one_message_are_cut_into_several_chunks(spark):
+    copies = spark.range(500_000).selectExpr("id * 7 AS id", "'a' AS room", "TIMESTAMP_NTZ '2024-01-01' AS ts")
+    sizes = [size for (size,) in rows(with_chunks(copies, ["room"]).groupBy(*CHUNK).count(), "count")]
+    assert sum(sizes) == 500_000 and max(sizes) <= 100_000
+
+
+def test_previous_and_next_cross_chunks_and_outages(spark, chunking, buckets):
+    with_ties = frame(chunking, READINGS, random_series(2, [0] * 8 + [1, 7, 60, 5000], [1.0, None]))
     whole = Window.partitionBy("room").orderBy("ts", "id")
-    found = with_previous(with_ties, ["id", "value"], ["room"], tie_break=["id"])
+    found = with_previous(with_ties, ["id", "value"], ["room"])
     assert rows(found, "id", "previous.id") == rows(with_ties.select("id", F.lag("id").over(whole)))
 
     regular = frame(spark, READINGS, buckets)
@@ -85,7 +108,7 @@ def test_runs_merge_over_midnight_and_inside_longer_ones(spark):
 
 
 @pytest.mark.parametrize("min_minutes", [1, 30, 200])
-def test_constant_runs_match_a_scan_in_order(spark, min_minutes):
+def test_constant_runs_match_a_scan_in_order(chunking, min_minutes):
     readings = random_series(3, [0, 0, 1, 5, 9, 9, 20, 30] * 4 + [31], [1.0] * 14 + [2.0])
     runs = []
     for _, room, ts, value in readings:
@@ -95,7 +118,7 @@ def test_constant_runs_match_a_scan_in_order(spark, min_minutes):
             runs.append((room, ts, ts, 1, value))
     expected = [run for run in runs if (run[2] - run[1]).total_seconds() >= min_minutes * 60]
     assert expected
-    assert rows(constant_runs(frame(spark, READINGS, readings), ["value"], ["room"], 30, min_minutes)) == expected
+    assert rows(constant_runs(frame(chunking, READINGS, readings), ["value"], ["room"], 30, min_minutes)) == expected
 
 
 def test_ranges_of_any_length_are_unrolled(spark):
