@@ -130,10 +130,9 @@ def _with_expected(buckets: DataFrame) -> DataFrame:
     """Add what each device should have read. A group is one bucket of the few instruments in one room."""
     peers = Window.partitionBy("room", "ts", "quantity")
     shared = F.when(F.col("quantity").isNotNull(), F.col("value"))
-    votes, count = F.col("votes"), F.size("votes")
-    median = (F.get(votes, ((count - 1) / 2).cast("int")) + F.get(votes, (count / 2).cast("int"))) / 2
-    consensus = F.when(count > 2, median).when(count == 2, 2 * median - F.col("value"))
-    polled = buckets.withColumn("votes", F.sort_array(F.collect_list(shared).over(peers)))
+    polled = buckets.withColumns({"median": F.median(shared).over(peers), "votes": F.count(shared).over(peers)})
+    median, votes = F.col("median"), F.col("votes")
+    consensus = F.when(votes > 2, median).when(votes == 2, 2 * median - F.col("value"))
     return polled.withColumn("expected", F.when(F.col("value").isNotNull(), F.coalesce("witness", consensus)))
 
 

@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sensorgrid.functions.stats import root_mean_square, varies
 from sensorgrid.models.holdout import Holdout
@@ -39,7 +38,6 @@ def _solve_one(means: np.ndarray, triangle: np.ndarray) -> list[float] | None:
     return [means[-1] - weights @ means[:-1], *weights, unexplained**0.5]
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _solve(means: pd.Series, covariances: pd.Series) -> pd.Series:
     return pd.Series([_solve_one(*moments) for moments in zip(means, covariances)], dtype=object)
 
@@ -60,7 +58,8 @@ def fit_least_squares(samples: DataFrame, inputs: Sequence[str], target: str, ke
             F.array(*(F.covar_pop(*pair) for pair in combinations_with_replacement(columns, 2))).alias("covariances"),
         )
     )
-    solved = moments.withColumn("fit", F.when(F.col("all_vary"), _solve("means", "covariances")))
+    solve = F.pandas_udf(_solve, "array<double>")
+    solved = moments.withColumn("fit", F.when(F.col("all_vary"), solve("means", "covariances")))
     names = ["intercept", *(f"coef_{name}" for name in inputs), "rmse"]
     return solved.select(*keys, "n_samples", *(F.col("fit")[place].alias(name) for place, name in enumerate(names)))
 

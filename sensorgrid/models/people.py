@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sensorgrid.functions.time import BUCKET_MINUTES, bucket_number, bucket_time, minutes, seconds_between
 from sensorgrid.models.holdout import Holdout, store_scored
 from sensorgrid.models.ridge import Design
-from sensorgrid.models.short_term import OUTDOOR_CO2, PLAUSIBLE, WORKDAY_SHAPE, plausible, with_time_of_week
+from sensorgrid.models.short_term import OUTDOOR_CO2, PLAUSIBLE, WORKDAY_SHAPE, plausible, with_workday_shape
 from sensorgrid.operators.features import CO2_LIMIT
 from sensorgrid.operators.intervals import buckets_starting_in
 from sensorgrid.operators.ordered import Frame, with_neighbours
@@ -59,7 +59,7 @@ def estimate_occupancy_from_climate(
     buckets = SensorData.open(spark, tables).room_buckets(measures, holdout.periods)
     climate = plausible(buckets.where(F.col("co2").isNotNull()).withColumnRenamed("aantal_personen", "actual"))
     lags = {f"{name}_{lag}": Frame.at(name, -lag) for name in CLIMATE.measures for lag in _LAGS}
-    history = with_time_of_week(with_neighbours(climate, lags, ["room"])).withColumn("horizon", F.lit(0))
+    history = with_workday_shape(with_neighbours(climate, lags, ["room"])).withColumn("horizon", F.lit(0))
 
     folder = output_folder(spark, output, "occupancy-estimate")
     predictions = holdout.predict(materialize(split_by_period(history, holdout.periods)), OCCUPANCY_DESIGN, folder)

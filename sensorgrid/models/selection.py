@@ -15,7 +15,7 @@ from sensorgrid.models.holdout import Holdout
 from sensorgrid.models.ridge import Design, as_matrix, gram_matrices, solve_ridge
 from sensorgrid.operators.align import stack
 from sensorgrid.operators.lookup import Lookup
-from sensorgrid.runtime import concurrently, materialize, output_folder
+from sensorgrid.runtime import concurrently, materialize, output_folder, over_all_cores
 from sensorgrid.sources.sensor_data import SensorData, Tables
 from sensorgrid.sources.sinks import write_table
 
@@ -79,7 +79,7 @@ def select_forecast_models(
         candidates += [Candidate(*size, penalty) for size in sizes.items() for penalty in sorted(penalties)[::-1]]
 
         samples = _with_folds(make_samples(data, holdout), holdout, folds)
-        grams = gram_matrices(samples, design, ["room", "horizon", "fold"])
+        grams = over_all_cores(gram_matrices(samples, design, ["room", "horizon", "fold"]), ["room"])
         scores = materialize(grams.groupBy("room").applyInPandas(lambda rows: _backtest(rows, candidates), _SCORES))
         write_table(_winning_weights(scores, design), f"{folder}/{target}_model")
         return scores.select("room", F.lit(target).alias("target_name"), *scores.columns[1:-2])

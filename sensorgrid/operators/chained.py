@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from sensorgrid.operators.chained_solver import PatternMoments, stopping_candidates
 from sensorgrid.operators.lookup import Lookup
 from sensorgrid.operators.series import ROOM
-from sensorgrid.runtime import checkpoint, materialize
+from sensorgrid.runtime import checkpoint, materialize, over_all_cores
 
 MAX_SWEEPS = 10
 TOLERANCE = 1e-3
@@ -104,7 +104,7 @@ def fit_chained(
         return pd.DataFrame(found, columns=schema.names)
 
     length = series_length if series_length is not None and fit_filter is None else F.lit(0)
-    moments = _pattern_moments(rows, features, keys, length)
+    moments = over_all_cores(_pattern_moments(rows, features, keys, length), keys)
     candidates = Lookup.of(moments.groupBy(*keys).applyInPandas(solve, schema))
 
     undecided = candidates.narrowed(lambda sweeps: sweeps.dropna(subset="_allowed_change").drop("_map"))

@@ -5,7 +5,6 @@ from difflib import SequenceMatcher
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from sensorgrid.functions.values import normalize_id
 from sensorgrid.operators.entities import SIMILARITY_CUTOFF
@@ -16,7 +15,6 @@ from sensorgrid.operators.lookup import Lookup
 _ROUNDING_SLACK = 1e-9
 
 
-@F.pandas_udf(DoubleType())
 def _ratio(rooms: pd.Series, names: pd.Series) -> pd.Series:
     scores = [SequenceMatcher(None, room, name, autojunk=False).ratio() for room, name in zip(rooms, names)]
     return pd.Series(scores, dtype="float64")
@@ -46,7 +44,7 @@ def match_fuzzy(names: DataFrame, column: str, rooms: DataFrame, cutoff: float =
         .select(column, "_name", "room", "_room")
         .distinct()
     )
-    scored = candidates.withColumn("score", _ratio("_room", "_name"))
+    scored = candidates.withColumn("score", F.pandas_udf(_ratio, "double")("_room", "_name"))
     best = scored.groupBy(column).agg(F.max(F.struct("score", "room")).alias("best"))
     return best.select(column, "best.room", "best.score").where(F.col("score") >= cutoff)
 

@@ -10,7 +10,7 @@ from sensorgrid.operators.resample import resample
 from sensorgrid.runtime import output_folder
 from sensorgrid.sources.catalog import RADIATORS
 from sensorgrid.sources.sensor_data import SensorData, Tables
-from sensorgrid.sources.stored_table import SLICE_DAYS, SlicedTable, time_slices
+from sensorgrid.sources.stored_table import SLICE_HOURS, SlicedTable, time_slices
 
 _BEFORE_ALL_IDS = -(2**63)
 
@@ -45,9 +45,9 @@ class BucketStore:
     So totals are kept per instant in ``instants``, and ``buckets`` is recomputed where those have changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, measures: Sequence[str], slice_days: int = SLICE_DAYS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, measures: Sequence[str], slice_hours: int = SLICE_HOURS) -> None:
         self.measures = measures
-        self.instants = SlicedTable(spark, f"{folder}/instants", time_slices("ts", slice_days))
+        self.instants = SlicedTable(spark, f"{folder}/instants", time_slices("ts", slice_hours))
         self.buckets = SlicedTable(spark, f"{folder}/buckets", self.instants.slice_by)
 
     def add(self, readings: DataFrame, progress: int) -> None:
@@ -61,7 +61,7 @@ class BucketStore:
 
 
 def refresh_room_buckets(
-    spark: SparkSession, tables: Tables, *, output: str | None = None, loads: int = 3, slice_days: int = SLICE_DAYS
+    spark: SparkSession, tables: Tables, *, output: str | None = None, loads: int = 3, slice_hours: int = SLICE_HOURS
 ) -> DataFrame:
     """Bring the stored radiator buckets up to date without rebuilding their history.
 
@@ -71,7 +71,7 @@ def refresh_room_buckets(
     if loads < 1:
         raise ValueError("At least one load is needed")
     data = SensorData.open(spark, tables)
-    store = BucketStore(spark, output_folder(spark, output, "radiator-buckets"), ["delta_t"], slice_days)
+    store = BucketStore(spark, output_folder(spark, output, "radiator-buckets"), ["delta_t"], slice_hours)
     pending = data.table(RADIATORS.name)
     if store.instants.progress is not None:
         pending = pending.where(F.col("id") > store.instants.progress)

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from sensorgrid.functions.time import BUCKET_MINUTES, whole_minutes_between
 from sensorgrid.functions.values import floor_div
 from sensorgrid.operators.chained import fit_chained
-from sensorgrid.operators.entities import attach_room, mark_covered_rooms
+from sensorgrid.operators.entities import (
+    SIMILARITY_CUTOFF,
+    apply_name_mapping,
+    attach_room,
+    mark_covered_rooms,
+    match_by_containment,
+)
+from sensorgrid.operators.fuzzy import match_fuzzy
 from sensorgrid.operators.impute import Fill, fit_mean, fit_mode
 from sensorgrid.operators.lookup import Lookup
 from sensorgrid.operators.resample import collapse, densify, resample
@@ -27,7 +34,7 @@ from sensorgrid.operators.series import (
     prefix_columns,
     series_extents,
 )
-from sensorgrid.runtime import concurrently, materialize, output_folder
+from sensorgrid.runtime import checkpoint, concurrently, materialize, output_folder
 from sensorgrid.sources.catalog import CLIMATE, COUNTERS, RADIATORS, VENTILATION, WEATHER, WINDOWS, Source
 from sensorgrid.sources.sensor_data import SensorData, Tables
 from sensorgrid.sources.sinks import write_table
@@ -197,3 +204,15 @@ def clean_window_contacts(
 ) -> DataFrame:
     """Whether any window of a room was open in a bucket. Gaps take the room's most frequent state."""
     return clean_source(SensorData.open(spark, tables, rooms), RECIPES[WINDOWS].choosing(measures), output)
+
+
+def clean_window_contacts_fuzzy(
+    spark: SparkSession, tables: Tables, *, cutoff: float = SIMILARITY_CUTOFF, output: str | None = None
+) -> DataFrame:
+    """Like `clean_window_contacts`, but a mistyped id that contains no room counts for the room that it resembles."""
+    data = SensorData.open(spark, tables)
+    contacts = data.table(WINDOWS.name)
+    ids = checkpoint(contacts.select(WINDOWS.device).distinct())
+    mistyped = ids.join(match_by_containment(ids, WINDOWS.device, data.rooms), WINDOWS.device, "left_anti")
+    repaired = apply_name_mapping(contacts, WINDOWS.device, match_fuzzy(mistyped, WINDOWS.device, data.rooms, cutoff))
+    return clean_window_contacts(spark, data.with_tables({WINDOWS.name: repaired}), output=output)

@@ -55,6 +55,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def over_all_cores(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread small groups that each take long to process. Going by their size, Spark would pack them in one task."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent steps at the same time, so that one's tail does not leave the cluster idle."""
     with ThreadPoolExecutor(thread_name_prefix="sensorgrid") as pool:

@@ -58,8 +58,7 @@ def parse_records(exports: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """
     lines = _record_lines(exports.where(F.col("bron").isin(*kinds)))
     lines = _compute_once(lines, "fields", split_fields("raw_line"))
-    in_declared_order = F.transform("places", lambda place: F.get("fields", place))
-    lines = _compute_once(lines, "texts", F.transform(in_declared_order, null_if_missing))
+    lines = _compute_once(lines, "texts", F.transform("places", lambda place: null_if_missing(F.get("fields", place))))
 
     declared = declared_columns()
     misfits = F.zip_with("texts", declared, lambda text, column: text.isNotNull() & ~fits_type(text, column["type"]))

@@ -21,7 +21,7 @@ from sensorgrid.sources.filesystem import FileSystem
 Progress = int | str | None
 Transform = Callable[[DataFrame], DataFrame]
 
-SLICE_DAYS = 7
+SLICE_HOURS = 7 * 24
 
 _SLICE = "slice_no"
 _WHOLE = "all"
@@ -211,6 +211,8 @@ class SlicedTable(StoredTable):
         return {name.removeprefix(f"{_SLICE}="): [f"{folder}/{name}"] for name in names}
 
 
-def time_slices(column: str, days: int = SLICE_DAYS) -> str:
-    """A `slice_by` expression for consecutive stretches of wall-clock days."""
-    return f"floor(unix_date(CAST({column} AS DATE)) / {days})"
+def time_slices(column: str, hours: int = SLICE_HOURS) -> str:
+    """A `slice_by` expression for consecutive stretches of wall-clock time."""
+    if hours < 1:
+        raise ValueError("A slice lasts at least an hour")
+    return f"floor((unix_date(CAST({column} AS DATE)) * 24 + hour({column})) / {hours})"

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.time import DAY_MINUTES, date_of
+from sensorgrid.functions.time import date_of
 from sensorgrid.operators.align import stack
 from sensorgrid.runtime import concurrently, materialize
 from sensorgrid.sources.catalog import CSV_EXPORTS, FORECAST_BLOCKS, FORECAST_VARIABLES
@@ -61,8 +61,7 @@ def stream_latest_forecast(
     Blocks that cannot be used are kept, with their reason, in ``malformed_blocks``.
     """
     job = LiveJob(spark, tables, output, pace, "live-forecast")
-    width = pace.slice_days * DAY_MINUTES * 60
-    forecast = SlicedTable(spark, f"{job.folder}/forecast", f"step_epoch DIV {width}")
+    forecast = SlicedTable(spark, f"{job.folder}/forecast", f"step_epoch DIV {pace.slice_hours * 3600}")
     malformed = job.table("malformed_blocks")
 
     def set_aside(batch: DataFrame, number: int) -> None:

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.time import (
-    CREDIBLE_EPOCHS,
-    DAY_MINUTES,
-    minutes,
-    whole_minutes_between,
-    whole_seconds_between,
-)
+from sensorgrid.functions.time import CREDIBLE_EPOCHS, minutes, whole_minutes_between, whole_seconds_between
 from sensorgrid.functions.values import finite, normalize_id
 from sensorgrid.operators.align import stack
 from sensorgrid.operators.ordered import with_previous
@@ -33,7 +27,7 @@ def stream_dedupe_messages(
     either is a message of its own.
     """
     job = LiveJob(spark, tables, output, pace, "live-radiator-messages")
-    messages = SlicedTable(spark, f"{job.folder}/messages", _message_slices(pace.slice_days))
+    messages = SlicedTable(spark, f"{job.folder}/messages", _message_slices(pace.slice_hours))
     copies = job.feed(RADIATORS.name).select(
         "id",
         "radiator_id",
@@ -46,11 +40,11 @@ def stream_dedupe_messages(
     return messages.read()
 
 
-def _message_slices(days: int) -> str:
+def _message_slices(hours: int) -> str:
     """Slice by the device's clock, which all copies share, even if it counts milliseconds or has been reset."""
-    credible, width = "BETWEEN {} AND {}".format(*CREDIBLE_EPOCHS), days * DAY_MINUTES * 60
+    credible, width = "BETWEEN {} AND {}".format(*CREDIBLE_EPOCHS), hours * 3600
     return f"""CASE
-        WHEN radiator_id IS NULL OR msg_timestamp IS NULL THEN {time_slices("tijdstip", days)}
+        WHEN radiator_id IS NULL OR msg_timestamp IS NULL THEN {time_slices("tijdstip", hours)}
         WHEN msg_timestamp {credible} THEN msg_timestamp DIV {width}
         WHEN msg_timestamp DIV 1000 {credible} THEN msg_timestamp DIV 1000 DIV {width}
         ELSE 0 END"""

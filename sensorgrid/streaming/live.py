@@ -15,7 +15,7 @@ from sensorgrid.runtime import output_folder
 from sensorgrid.sources.catalog import TABLE_COLUMNS, Source, ddl
 from sensorgrid.sources.filesystem import FileSystem
 from sensorgrid.sources.sensor_data import SensorData, Tables
-from sensorgrid.sources.stored_table import SLICE_DAYS, SlicedTable, StoredTable, time_slices
+from sensorgrid.sources.stored_table import SLICE_HOURS, SlicedTable, StoredTable, time_slices
 
 _BEFORE_ALL_BATCHES = -1
 
@@ -25,12 +25,13 @@ class Pace:
     """How a live job runs. By default it takes in all files that have landed, and then returns.
 
     With `trigger_every`, such as '10 minutes', it keeps running. `files_per_batch` limits a micro-batch, and
-    `slice_days` is the stretch of time that a table rewrites as a unit; it is fixed on the first run.
+    `slice_hours` is the stretch of time that a table rewrites as a unit, and is fixed on the first run: a
+    week suits catching up on history, an hour a large feed that is followed closely.
     """
 
     trigger_every: str | None = None
     files_per_batch: int | None = None
-    slice_days: int = SLICE_DAYS
+    slice_hours: int = SLICE_HOURS
 
 
 class LiveJob:
@@ -62,7 +63,7 @@ class LiveJob:
 
     def table_by_time(self, name: str, column: str = "ts") -> SlicedTable:
         """One of this job's tables, sliced by a wall-clock column."""
-        return SlicedTable(self.spark, f"{self.folder}/{name}", time_slices(column, self.pace.slice_days))
+        return SlicedTable(self.spark, f"{self.folder}/{name}", time_slices(column, self.pace.slice_hours))
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Pass every micro-batch and its number to `apply`, until the stream has caught up or is stopped.

@@ -26,7 +26,7 @@ def stream_room_buckets(
 ) -> DataFrame:
     """Keep ``buckets`` current: each room's 10-minute climate, averaged per instant first, as the cleaners do."""
     job = LiveJob(spark, tables, output, pace, "live-climate")
-    store = BucketStore(spark, job.folder, list(CLIMATE.measures), pace.slice_days)
+    store = BucketStore(spark, job.folder, list(CLIMATE.measures), pace.slice_hours)
     job.run(job.room_feed(CLIMATE, store.measures), store.add)
     return store.buckets.read().drop("n_instants")
 

@@ -186,6 +186,13 @@ class BruteForce:
             found.append((name, room, score, True, count) if score >= 0.6 else (name, name, np.nan, False, count))
         return pd.DataFrame(found, columns=["raam_id", "resolved_name", "score", "is_matched", "n_readings"])
 
+    def clean_window_contacts_fuzzy(self) -> pa.Table:
+        rooms, repaired = self._rooms()["room"].str.lower(), BruteForce(self.folder)
+        for name, room, _, is_matched, _ in self.match_window_ids_fuzzy().itertuples(index=False):
+            if is_matched and not any(each in name for each in rooms):
+                repaired._database.execute("UPDATE ramen SET raam_id = ? WHERE lower(raam_id) = ?", [room, name])
+        return repaired.expected("clean_window_contacts")
+
     def fit_room_thermal_model(self) -> pd.DataFrame:
         fits = []
         for room, samples in self._view("thermal_samples").groupby("room"):

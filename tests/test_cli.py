@@ -20,7 +20,7 @@ def test_options_reach_the_job_and_its_result_is_stored(spark, awkward, tmp_path
 
 
 def test_a_live_job_takes_its_pace_from_options(spark, awkward, tmp_path):
-    main(f"stream_sensor_sessions {awkward.folder} --output {tmp_path} --files-per-batch 1 --slice-days 1".split())
+    main(f"stream_sensor_sessions {awkward.folder} --output {tmp_path} --files-per-batch 1 --slice-hours 6".split())
     sessions = StoredTable(spark, tmp_path / "sessions")
-    assert sessions.slice_by.endswith("/ 1)")
+    assert sessions.slice_by.endswith("/ 6)")
     assert_same_rows(sessions.read(), awkward.expected("stream_sensor_sessions"))

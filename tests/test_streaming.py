@@ -45,7 +45,7 @@ def interrupted(request, spark, tmp_path_factory):
 
     def run(name):
         feeds, output = root / name / "feeds", root / name / "output"
-        catch_up = partial(STREAMS[name], spark, feeds, output=str(output), pace=Pace(slice_days=14))
+        catch_up = partial(STREAMS[name], spark, feeds, output=str(output), pace=Pace(slice_hours=14 * 24))
         for number, delivery in enumerate(parts):
             for table, rows in delivery.items():
                 (feeds / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
