@@ -52,7 +52,6 @@ _OPTIONS = {
     "penalties": {"type": float, "nargs": "+"},
     "source": {"choices": [source.name for source in SOURCES]},
     "trigger_every": {"metavar": "INTERVAL", "help": "keep running, with a batch at this interval"},
-    "files_per_batch": {"type": int},
 }
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from sensorgrid.functions.time import BUCKET_MINUTES, DAY_MINUTES, HOUR_MINUTES, date_of, minutes, slot_of_day
 from sensorgrid.functions.values import clip
 from sensorgrid.models.holdout import Holdout, store_scored
+from sensorgrid.models.inputs import PLAUSIBLE, TYPICAL_INDOORS, TYPICAL_OUTDOORS, plausible, with_time_of_week
 from sensorgrid.models.ridge import Design
-from sensorgrid.models.short_term import PLAUSIBLE, plausible, with_time_of_week
 from sensorgrid.operators.features import HEATING_HOURS
 from sensorgrid.operators.forecast import with_known_forecast
 from sensorgrid.operators.intervals import buckets_starting_in
@@ -22,16 +22,17 @@ _EVENING_FROM_HOUR = 22
 
 # Until the heating has taken hold, and all through an unheated day, a room drifts from where it was last night.
 _DRIFTING = f"(1 - workday * least(1D, greatest(0D, (hour_of_day - {HEATING_HOURS[0] + 1}) / 4)))"
+_DRIFT_CAUSES = (
+    "1",
+    f"(evening - {TYPICAL_INDOORS})",
+    f"(coalesce(apparent_temperature, air_temperature) - {TYPICAL_OUTDOORS})",
+)
 
 DAY_AHEAD_DESIGN = Design(
-    baseline="18D",
+    baseline=str(TYPICAL_INDOORS),
     inputs=(
         *(f"workday * DOUBLE(hour_of_day = {hour})" for hour in range(HEATING_HOURS[0], 24)),
-        *(
-            f"{_DRIFTING} * {state} * {elapsed}"
-            for state in ("1", "(evening - 17.5)", "(coalesce(apparent_temperature, air_temperature) - 6)")
-            for elapsed in ("1", "sqrt(hour_of_day)")
-        ),
+        *(f"{_DRIFTING} * {cause} * {elapsed}" for cause in _DRIFT_CAUSES for elapsed in ("1", "sqrt(hour_of_day)")),
         "lesson_buckets",
     ),
     bounds=PLAUSIBLE["temperatuur"],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sensorgrid.functions.stats import correlation, varies
 from sensorgrid.functions.time import month_start
 from sensorgrid.functions.values import as_measure, temperature_drop, window_state_flag
+from sensorgrid.models.inputs import PLAUSIBLE
 from sensorgrid.operators.align import stack
 from sensorgrid.operators.entities import attach_room, share_across_rooms
 from sensorgrid.operators.resample import resample
@@ -28,18 +29,21 @@ class Quantity(NamedTuple):
     tolerance: float
 
 
-_AIR = Quantity("room air", 0.0, 45.0, 0.5)
-_HUMIDITY = Quantity("humidity", 0.0, 100.0, 3.0)
-_CO2 = Quantity("co2", 300.0, 5000.0, 50.0)
-_OUTSIDE = Quantity("outside air", -40.0, 50.0, 1.0)
+_AIR = Quantity("room air", *PLAUSIBLE["temperatuur"], tolerance=0.5)
+_HUMIDITY = Quantity("humidity", *PLAUSIBLE["relatieve_vochtigheid"], tolerance=3.0)
+_CO2 = Quantity("co2", *PLAUSIBLE["co2"], tolerance=50.0)
+_OUTSIDE = Quantity("outside air", *PLAUSIBLE["air_temperature"], tolerance=1.0)
+_PEOPLE = Quantity("people", *PLAUSIBLE["aantal_personen"], tolerance=2.0)
+_DROP = Quantity("temperature drop", *PLAUSIBLE["delta_t"], tolerance=1.0)
+_OPEN = Quantity("open window", *PLAUSIBLE["raamopen"], tolerance=0.1)
 
 # The measures that are checked. Those of one quantity should agree within a room.
 WATCHED = {
     CLIMATE: {"temperatuur": _AIR, "relatieve_vochtigheid": _HUMIDITY, "co2": _CO2},
     VENTILATION: {"afvoer_temp": _AIR, "rel_vochtigheid": _HUMIDITY, "co2": _CO2, "buiten_temp": _OUTSIDE},
-    COUNTERS: {"temperatuur": _AIR, "vochtigheid": _HUMIDITY, "aantal_personen": Quantity("people", 0.0, 500.0, 2.0)},
-    RADIATORS: {"delta_t": Quantity("temperature drop", -5.0, 60.0, 1.0)},
-    WINDOWS: {"raamopen": Quantity("window", 0.0, 1.0, 0.1)},
+    COUNTERS: {"temperatuur": _AIR, "vochtigheid": _HUMIDITY, "aantal_personen": _PEOPLE},
+    RADIATORS: {"delta_t": _DROP},
+    WINDOWS: {"raamopen": _OPEN},
     WEATHER: {"air_temperature": _OUTSIDE},
 }
 

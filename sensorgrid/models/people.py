@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from sensorgrid.functions.time import BUCKET_MINUTES, bucket_number, bucket_time, minutes, seconds_between
 from sensorgrid.models.holdout import Holdout, store_scored
+from sensorgrid.models.inputs import OUTDOOR_CO2, PLAUSIBLE, WORKDAY_SHAPE, plausible, with_workday_shape
 from sensorgrid.models.ridge import Design
-from sensorgrid.models.short_term import OUTDOOR_CO2, PLAUSIBLE, WORKDAY_SHAPE, plausible, with_workday_shape
 from sensorgrid.operators.features import CO2_LIMIT
 from sensorgrid.operators.intervals import buckets_starting_in
 from sensorgrid.operators.ordered import Frame, with_neighbours

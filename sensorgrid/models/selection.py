@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.time import HOUR_MINUTES, bucket_start
-from sensorgrid.models import short_term
+from sensorgrid.models import co2, temperature
 from sensorgrid.models.holdout import Holdout
 from sensorgrid.models.ridge import Design, as_matrix, gram_matrices, solve_ridge
 from sensorgrid.operators.align import stack
@@ -23,12 +23,8 @@ PENALTIES = (1e-4, 1e-2, 1.0)
 
 # Per target: how its samples are made, the design on its own history, and the full design that extends it.
 _TARGETS = {
-    "co2": (short_term.co2_samples, short_term.CO2_FROM_OWN_HISTORY, short_term.CO2_DESIGN),
-    "temperatuur": (
-        short_term.temperature_samples,
-        short_term.TEMPERATURE_FROM_OWN_HISTORY,
-        short_term.TEMPERATURE_DESIGN,
-    ),
+    "co2": (co2.make_samples, co2.OWN_HISTORY, co2.ALL_SENSORS),
+    "temperatuur": (temperature.make_samples, temperature.OWN_HISTORY, temperature.ALL_SENSORS),
 }
 _VALIDATION_FOLD = -1
 _SCORES = """room string, model_name string, penalty double, n_backtest bigint, backtest_mse double, n_valid bigint,

@@ -37,39 +37,51 @@ def constant_runs(
 
     Readings are ordered by ``ts``, then ``id``; a pause of more than `gap_minutes` ends a run.
     """
-    same_values, own_values = {name: F.first(name) for name in values}, F.struct(*values)
+    pieces = _constant_pieces(readings, values, keys, gap_minutes)
+    is_long = F.col("run_end") >= F.col("run_start") + minutes(min_minutes)
+    opens_chunk = F.col("_place") == 1
+    # A short piece in the middle of a chunk can neither grow nor qualify.
+    candidates = pieces.where(opens_chunk | F.col("_closes") | is_long)
+
+    across = Window.partitionBy(*keys).orderBy(*CHUNK, "_place")
+    earlier_end, earlier_values = (F.lag(each).over(across) for each in ("run_end", F.struct(*values)))
+    continues = opens_chunk & _same_run(earlier_end, F.col("run_start"), earlier_values, values, gap_minutes)
+    totals = {name: F.first(name) for name in values} | {"n_readings": F.sum("n_readings")}
+    runs = _gather(candidates, keys, across, continues, totals)
+    return runs.where(is_long).select(*keys, "run_start", "run_end", "n_readings", *values)
+
 
-    def follows(start: Column, end: Column, other_values: Column) -> Column:
-        return F.coalesce((start <= end + minutes(gap_minutes)) & (own_values == other_values), F.lit(False))
+def _constant_pieces(readings: DataFrame, values: Sequence[str], keys: Sequence[str], gap_minutes: int) -> DataFrame:
+    """The runs inside each chunk, with the ``_place`` of their first reading and whether their last ``_closes`` it.
 
-    # Inside a chunk, only the readings at which a run starts or ends are kept; their places give its length.
+    A run is built from its first and last reading alone, whose places give its length. Lone readings are
+    dropped unless they stand at the chunk's edge.
+    """
     ts, in_chunk = F.col("ts"), Window.partitionBy(*keys, *CHUNK).orderBy("ts", "id")
-    opens, joins, goes_on = F.col("_place") == 1, F.col("_joins"), F.col("_goes_on")
-    ends = (
-        with_chunks(readings, keys)
-        .withColumns(
-            {
-                "_place": F.row_number().over(in_chunk),
-                "_closes": F.lead(ts).over(in_chunk).isNull(),
-                "_joins": follows(ts, F.lag(ts).over(in_chunk), F.lag(own_values).over(in_chunk)),
-                "_goes_on": follows(F.lead(ts).over(in_chunk), ts, F.lead(own_values).over(in_chunk)),
-                "run_start": ts,
-                "run_end": ts,
-            }
-        )
-        .where((joins != goes_on) | opens | F.col("_closes"))
+    earlier_ts, earlier_values = (F.lag(each).over(in_chunk) for each in (ts, F.struct(*values)))
+    later_ts, later_values = (F.lead(each).over(in_chunk) for each in (ts, F.struct(*values)))
+    marked = with_chunks(readings, keys).withColumns(
+        {
+            "run_start": ts,
+            "run_end": ts,
+            "_place": F.row_number().over(in_chunk),
+            "_closes": later_ts.isNull(),
+            "_continues": _same_run(earlier_ts, ts, earlier_values, values, gap_minutes),
+            "_is_continued": _same_run(ts, later_ts, later_values, values, gap_minutes),
+        }
     )
-    length = F.max("_place") - F.min("_place") + 1
-    extent = {"n_readings": length, "_place": F.min("_place"), "_closes": F.max("_closes")}
-    pieces = _gather(ends, [*keys, *CHUNK], in_chunk, joins, same_values | extent)
-
-    # A short piece in the middle of a chunk can neither grow nor qualify.
-    is_long = F.col("run_end") >= F.col("run_start") + minutes(min_minutes)
-    across = Window.partitionBy(*keys).orderBy(*CHUNK, "_place")
-    continues = opens & follows(F.col("run_start"), F.lag("run_end").over(across), F.lag(own_values).over(across))
-    candidates = pieces.where(opens | F.col("_closes") | is_long)
-    runs = _gather(candidates, keys, across, continues, same_values | {"n_readings": F.sum("n_readings")})
-    return runs.where(is_long).select(*keys, "run_start", "run_end", "n_readings", *values)
+    ends = marked.where((F.col("_continues") != F.col("_is_continued")) | (F.col("_place") == 1) | F.col("_closes"))
+    summary = {name: F.first(name) for name in values} | {
+        "n_readings": F.max("_place") - F.min("_place") + 1,
+        "_place": F.min("_place"),
+        "_closes": F.max("_closes"),
+    }
+    return _gather(ends, [*keys, *CHUNK], in_chunk, F.col("_continues"), summary)
+
+
+def _same_run(earlier: Column, later: Column, neighbour: Column, values: Sequence[str], gap_minutes: int) -> Column:
+    """Whether two times are close enough and a row has its `neighbour`'s values; false without a neighbour."""
+    return F.coalesce((later <= earlier + minutes(gap_minutes)) & (F.struct(*values) == neighbour), F.lit(False))
 
 
 def _gather(

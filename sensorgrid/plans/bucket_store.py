@@ -45,7 +45,7 @@ class BucketStore:
     So totals are kept per instant in ``instants``, and ``buckets`` is recomputed where those have changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, measures: Sequence[str], slice_hours: int = SLICE_HOURS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, measures: Sequence[str], slice_hours: int) -> None:
         self.measures = measures
         self.instants = SlicedTable(spark, f"{folder}/instants", time_slices("ts", slice_hours))
         self.buckets = SlicedTable(spark, f"{folder}/buckets", self.instants.slice_by)

@@ -68,7 +68,7 @@ class StoredTable:
     @property
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now, for readers that do not use this library."""
-        return [f"{self.path}/{folder}" for folders in self._commit.folders.values() for folder in folders]
+        return self._paths(self._commit.folders.values())
 
     def superseded_folders(self) -> list[str]:
         """Written folders that the table no longer uses, which a retention policy may remove between writes."""
@@ -91,10 +91,10 @@ class StoredTable:
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Make `df` the whole table and return it as stored. `check` sees the written rows and may refuse them."""
-        folder = self._write(df, partition_by)
+        written = self._write_slices(df, partition_by)
         if check is not None:
-            check(self._scan([f"{self.path}/{folder}"], df.schema))
-        self._publish(df, {key: [] for key in self._commit.folders} | {_WHOLE: [folder]}, progress)
+            check(self._scan(self._paths(written.values()), df.schema))
+        self._publish(df, {key: [] for key in self._commit.folders} | written, progress)
         return self.read()
 
     def append(self, df: DataFrame, progress: int | None = None) -> None:
@@ -103,6 +103,9 @@ class StoredTable:
             grown = {key: self._commit.folders.get(key, []) + new for key, new in self._write_slices(df).items()}
             self._publish(df, grown, progress)
 
+    def _paths(self, slices: Iterable[list[str]]) -> list[str]:
+        return [f"{self.path}/{folder}" for folders in slices for folder in folders]
+
     def _scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         if schema is None and not self.exists:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
@@ -116,8 +119,8 @@ class StoredTable:
         gathered.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
-    def _write_slices(self, df: DataFrame) -> dict[str, list[str]]:
-        return {_WHOLE: [self._write(df, ())]}
+    def _write_slices(self, df: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, list[str]]:
+        return {_WHOLE: [self._write(df, partition_by)]}
 
     def _publish(self, df: DataFrame, changes: dict[str, list[str]], progress: Progress) -> None:
         version = self.version + 1
@@ -171,8 +174,7 @@ class SlicedTable(StoredTable):
 
     def read_slices(self, slices: Iterable[int]) -> DataFrame:
         """The rows of some slices; the others are not opened."""
-        folders = (folder for number in sorted(slices) for folder in self._commit.folders.get(str(number), []))
-        return self._scan([f"{self.path}/{folder}" for folder in folders])
+        return self._scan(self._paths(self._commit.folders.get(str(number), []) for number in sorted(slices)))
 
     def replace_slices(self, df: DataFrame, slices: Iterable[int], progress: Progress = None) -> None:
         """Make `df` the whole content of `slices`, and of any other slice in which its rows fall."""
@@ -205,7 +207,9 @@ class SlicedTable(StoredTable):
         rows = compute(base.read_slices({number - step for number in stale for step in steps}))
         self.replace_slices(rows.where(self.slice_number.isin(stale)) if look_back else rows, stale, base.version)
 
-    def _write_slices(self, df: DataFrame) -> dict[str, list[str]]:
+    def _write_slices(self, df: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, list[str]]:
+        if partition_by:
+            raise ValueError("A sliced table is partitioned by its slices only")
         folder = self._write(df.withColumn(_SLICE, self.slice_number), [_SLICE])
         names = self._files.names(f"{self.path}/{folder}")
         return {name.removeprefix(f"{_SLICE}="): [f"{folder}/{name}"] for name in names}

@@ -30,7 +30,7 @@ class Pace:
     """
 
     trigger_every: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     slice_hours: int = SLICE_HOURS
 
 
@@ -48,8 +48,7 @@ class LiveJob:
         if not files.exists(path):
             raise FileNotFoundError(f"No feed at {path}")
         reader = self.spark.readStream.schema(ddl(TABLE_COLUMNS[name]))
-        if self.pace.files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
         # The file source wants a folder or a pattern, so a single file is named by a pattern that only it matches.
         return reader.parquet(path if files.is_folder(path) else path.removesuffix("parquet") + "{parquet}")
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.time import DAY_MINUTES, bucket_start, minutes
+from sensorgrid.models.co2 import OWN_HISTORY, with_co2_history
 from sensorgrid.models.ridge import RoomModel
-from sensorgrid.models.short_term import CO2_FROM_OWN_HISTORY, with_co2_history
 from sensorgrid.operators.align import stack
 from sensorgrid.operators.features import HORIZON_STEPS, with_targets
 from sensorgrid.operators.impute import count_gaps
@@ -41,8 +41,8 @@ def stream_score_co2(
     if not stored.exists:
         history = with_co2_history(job.data.room_buckets({CLIMATE: ["co2"]}, [training]))
         samples = with_targets(history, ["co2"], horizons=[HORIZON_STEPS]).withColumnRenamed("target_co2", "actual")
-        RoomModel.fit(samples, CO2_FROM_OWN_HISTORY, stored)
-    model = RoomModel.load(CO2_FROM_OWN_HISTORY, stored)
+        RoomModel.fit(samples, OWN_HISTORY, stored)
+    model = RoomModel.load(OWN_HISTORY, stored)
 
     def score(buckets: DataFrame) -> DataFrame:
         return score_co2(buckets.select("room", "ts", mean_of_totals("co2").alias("co2")), model, training)

@@ -9,9 +9,9 @@ import pytest
 
 from sensorgrid import StoredTable
 from sensorgrid.jobs import all_jobs
+from sensorgrid.models import co2
 from sensorgrid.models.least_squares import fit_least_squares
 from sensorgrid.models.ridge import Design, RoomModel
-from sensorgrid.models.short_term import CO2_DESIGN
 from sensorgrid.sources.catalog import SOURCES
 from tests.support.awkward import BRUSSELS, awkward_tables, write_tables
 from tests.support.compare import assert_same_rows, frame, rows
@@ -121,7 +121,7 @@ def test_selection_keeps_the_best_backtest_and_scores_exactly(fitted, spark, rea
         "persistence_pairs",
     ).set_index(["room", "target_name"])
     assert list(unchanged.loc[direct.index, "valid_mse"]) == pytest.approx(list(direct["mse"]))
-    winners = RoomModel.load(CO2_DESIGN, StoredTable(spark, output / "co2_model"))
+    winners = RoomModel.load(co2.ALL_SENSORS, StoredTable(spark, output / "co2_model"))
     assert winners.weights.rows.count() == 12 * len(best.xs("co2", level="target_name"))
 
 

@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from sensorgrid import SensorData, StoredTable
 from sensorgrid.jobs import all_jobs
+from sensorgrid.models import co2
 from sensorgrid.models.ridge import RoomModel
-from sensorgrid.models.short_term import CO2_FROM_OWN_HISTORY
 from sensorgrid.sources.catalog import CLIMATE, CSV_EXPORTS, FORECAST_BLOCKS, SOURCES
 from sensorgrid.streaming.live import Pace
 from sensorgrid.streaming.serving import score_co2
@@ -71,7 +71,7 @@ def test_late_rows_and_stops_do_not_change_the_result(interrupted, awkward, job)
 @pytest.mark.parametrize("job", ["stream_score_co2"])
 def test_live_scores_equal_the_stored_model_on_the_complete_table(interrupted, spark, awkward, job):
     output, result = interrupted[job].result()
-    model = RoomModel.load(CO2_FROM_OWN_HISTORY, StoredTable(spark, output / "model"))
+    model = RoomModel.load(co2.OWN_HISTORY, StoredTable(spark, output / "model"))
     buckets = SensorData.open(spark, awkward.folder).room_buckets({CLIMATE: ["co2"]})
     assert_same_rows(result, score_co2(buckets, model).toArrow())
 
