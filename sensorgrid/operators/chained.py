@@ -51,11 +51,12 @@ class ChainedFill:
     def apply(self, df: DataFrame) -> DataFrame:
         """The same rows and columns, with the gaps in the features filled."""
         mapped = self.maps.attach(_with_pattern(df, self.features), [*self.keys, "_pattern"], "left")
+        predicted = mapped.withColumn("_predicted", _times_row("_map", self.features))
         filled = {
-            name: F.coalesce(name, F.nanvl(value, F.lit(None)))
-            for name, value in zip(self.features, _mapped_values("_map", self.features))
+            name: F.coalesce(name, F.nanvl(F.get("_predicted", place), F.lit(None)))
+            for place, name in enumerate(self.features)
         }
-        return mapped.withColumns(filled).select(*df.columns)
+        return predicted.withColumns(filled).select(*df.columns)
 
 
 def impute_chained(
@@ -108,9 +109,11 @@ def fit_chained(
     candidates = Lookup.of(moments.groupBy(*keys).applyInPandas(solve, schema))
 
     undecided = candidates.narrowed(lambda sweeps: sweeps.dropna(subset="_allowed_change").drop("_map"))
-    movement = sum(F.abs(change) for change in _mapped_values("_change", features))
+    movement = F.aggregate(_times_row("_change", features), F.lit(0.0), lambda total, change: total + F.abs(change))
+    # The join drops the rows without gaps. A filter for them would name every feature, and Spark derives a
+    # constraint from such a filter for each combination of renamed columns.
     unsettled = (
-        undecided.attach(rows.where(F.col("_learns") & (F.col("_pattern") != 0)), [*keys, "_pattern"])
+        undecided.attach(rows.where("_learns"), [*keys, "_pattern"])
         .where(movement >= F.col("_allowed_change"))
         .select(*keys, "_sweep")
         .distinct()
@@ -126,17 +129,15 @@ def _with_pattern(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.withColumn("_pattern", F.expr(" + ".join(bits)))
 
 
-def _mapped_values(matrix: str, features: Sequence[str]) -> list[Column]:
-    """A flattened matrix, one row per feature, times the row's observed values followed by a 1.
+def _times_row(matrix: str, features: Sequence[str]) -> Column:
+    """A flattened matrix, one line per feature, times the row's observed values followed by a 1; null without one.
 
     Written out term by term, the products would make the generated code too long for the JVM to compile.
     """
     inputs, width = "".join(f"coalesce(`{name}`, 0D), " for name in features) + "1D", len(features) + 1
-    products = (
-        f"zip_with(slice({matrix}, {row * width + 1}, {width}), array({inputs}), (weight, value) -> weight * value)"
-        for row in range(len(features))
-    )
-    return [F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)") for terms in products]
+    products = f"zip_with(slice({matrix}, _start, {width}), array({inputs}), (weight, value) -> weight * value)"
+    starts = f"sequence(1, array_size({matrix}), {width})"
+    return F.expr(f"transform({starts}, _start -> aggregate({products}, 0D, (total, term) -> total + term))")
 
 
 def _pattern_moments(rows: DataFrame, features: Sequence[str], keys: Sequence[str], length: Column) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from sensorgrid.operators import chained_solver
 from sensorgrid.operators.chained import fit_chained, impute_chained
 from sensorgrid.operators.impute import fill_and_count, fit_mean, impute_mean
+from sensorgrid.runtime import materialize
+from sensorgrid.sources.catalog import WEATHER
 from tests.support import rowwise_imputer
 from tests.support.compare import assert_same_rows, frame, rows
 
@@ -35,8 +38,7 @@ def many_series() -> pd.DataFrame:
 
 
 def as_frame(spark, table: pd.DataFrame):
-    records = table.astype(object).where(table.notna(), None).itertuples(index=False)
-    return frame(spark, "n long, a double, b double, c double, d double, room string", list(records))
+    return spark.createDataFrame(pa.Table.from_pandas(table))
 
 
 def test_series_stop_at_the_same_sweep_as_row_by_row(spark, many_series):
@@ -53,6 +55,16 @@ def test_rows_without_values_may_be_left_out_of_the_fit(spark, many_series):
     assert_same_rows(fill.apply(everything), rowwise_imputer.fill_per_series(many_series, "room", FEATURES))
 
 
+def test_as_many_renamed_features_as_the_weather_station_has(spark):
+    chance, names = np.random.default_rng(0), [f"f{place}" for place in range(len(WEATHER.measures))]
+    values = chance.normal(size=(200, 3)) @ chance.normal(size=(3, len(names))) + chance.normal(size=(200, len(names)))
+    table = pd.DataFrame(values, columns=names).mask(chance.random(values.shape) < 0.02).assign(room="a")
+    table = table.reset_index(names="n")
+    renamed = materialize(as_frame(spark, table.add_prefix("raw_"))).toDF(*table.columns)
+    filled = fit_chained(renamed, names).apply(renamed)
+    assert_same_rows(filled, rowwise_imputer.fill_per_series(table, "room", names))
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(seed=st.integers(0, 10**6), length=st.integers(1, 60), width=st.integers(1, 5))
 def test_the_regression_needs_only_sums_of_products(seed, length, width):
