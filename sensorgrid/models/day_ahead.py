@@ -36,7 +36,7 @@ DAY_AHEAD_DESIGN = Design(
         "lesson_buckets",
     ),
     bounds=PLAUSIBLE["temperatuur"],
-    penalty=5e-3,
+    scarce_samples=10.0,
     borrowed_samples=100.0,
 )
 

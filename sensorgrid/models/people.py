@@ -34,6 +34,7 @@ OCCUPANCY_DESIGN = Design(
         *WORKDAY_SHAPE,
     ),
     bounds=PLAUSIBLE["aantal_personen"],
+    scarce_samples=25.0,
     borrowed_samples=150.0,
 )
 

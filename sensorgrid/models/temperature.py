@@ -33,6 +33,7 @@ OWN_HISTORY = Design(
         f"(1 - heated) * greatest(0D, {NIGHT_SETPOINT + 1} - level)",
     ),
     bounds=PLAUSIBLE["temperatuur"],
+    scarce_samples=20.0,
 )
 
 # Radiators, people and sun add heat. An open window, or an unheated room, loses it to the outside.

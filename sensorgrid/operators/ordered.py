@@ -15,7 +15,7 @@ from sensorgrid.functions.values import ColumnOrName, floor_div
 from sensorgrid.operators.lookup import Lookup
 
 CHUNK_ROWS_SETTING = "spark.sensorgrid.chunkRows"
-DEFAULT_CHUNK_ROWS = 100_000
+DEFAULT_CHUNK_ROWS = 10_000
 
 # The columns that `with_chunks` adds. Sorting by them puts a series' chunks in order.
 CHUNK = ("_hour", "_instant", "_id_range")
@@ -31,7 +31,9 @@ def with_chunks(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     limit = int(readings.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
     hours = readings.withColumn("_hour", bucket_start("ts", HOUR_MINUTES))
-    ids_per_chunk = (F.max("id").cast("double") - F.min("id") + 1) * limit / F.count("*")
+    # The edges of all chunks meet in one task, so a vast burst gets as many chunks as each has rows.
+    n_chunks = F.least(F.count("*") / limit, F.sqrt(F.count("*")))
+    ids_per_chunk = (F.max("id").cast("double") - F.min("id") + 1) / n_chunks
     sizes = hours.groupBy(*keys, "_hour").agg(F.when(F.count("*") > limit, ids_per_chunk).alias("_ids_per_chunk"))
     marked = Lookup.of(sizes.dropna(subset="_ids_per_chunk")).attach(hours, [*keys, "_hour"], "left")
     in_burst = {

@@ -49,7 +49,7 @@ def chunking(request, spark):
 def test_copies_of_one_message_are_cut_into_several_chunks(spark):
     copies = spark.range(500_000).selectExpr("id * 7 AS id", "'a' AS room", "TIMESTAMP_NTZ '2024-01-01' AS ts")
     sizes = [size for (size,) in rows(with_chunks(copies, ["room"]).groupBy(*CHUNK).count(), "count")]
-    assert sum(sizes) == 500_000 and max(sizes) <= 100_000
+    assert sum(sizes) == 500_000 and max(sizes) <= 10_000
 
 
 def test_previous_and_next_cross_chunks_and_outages(spark, chunking, buckets):
