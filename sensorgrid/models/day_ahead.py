@@ -11,6 +11,7 @@ from sensorgrid.models.ridge import Design
 from sensorgrid.operators.features import HEATING_HOURS
 from sensorgrid.operators.forecast import with_known_forecast
 from sensorgrid.operators.intervals import buckets_starting_in
+from sensorgrid.operators.lookup import never_broadcast
 from sensorgrid.operators.resample import resample, resample_mean
 from sensorgrid.operators.series import split_by_period
 from sensorgrid.runtime import materialize, output_folder
@@ -53,12 +54,13 @@ def forecast_temperature_day_ahead(
     readings = data.room_readings(CLIMATE, ["temperatuur"])
     hours = materialize(resample_mean(readings, ["temperatuur"], ["site", "room"], HOUR_MINUTES).dropna())
     running = buckets_starting_in(data.lessons(), "lesson_start", "lesson_end").select("room", "ts").distinct()
+    taught = resample(running, {"lesson_buckets": F.count("*")}, every=HOUR_MINUTES)
 
     known = (
         split_by_period(hours, holdout.periods)
         .withColumnRenamed("temperatuur", "actual")
         .withColumn("day", date_of("ts"))
-        .join(resample(running, {"lesson_buckets": F.count("*")}, every=HOUR_MINUTES), ["room", "ts"], "left")
+        .join(never_broadcast(taught), ["room", "ts"], "left")
         .join(_evening_before(hours, "room", "temperatuur", "evening"), ["room", "day"], "left")
         .join(_outlook(data, hours), ["site", "ts"], "left")
     )

@@ -16,6 +16,7 @@ from sensorgrid.functions.time import (
     slot_of_day,
 )
 from sensorgrid.operators.intervals import buckets_starting_in
+from sensorgrid.operators.lookup import never_broadcast
 from sensorgrid.operators.ordered import Frame, carry, with_neighbours
 from sensorgrid.operators.resample import densify
 from sensorgrid.operators.series import ROOM
@@ -76,7 +77,7 @@ def with_upcoming_lesson(buckets: DataFrame, lessons: DataFrame, within_minutes:
     """Add the earliest ``lesson_start`` among the room's lessons that are running or start soon; else null."""
     notice = buckets_starting_in(lessons, F.col("lesson_start") - minutes(within_minutes), "lesson_end")
     earliest = notice.groupBy("room", "ts").agg(F.min("lesson_start").alias("lesson_start"))
-    return buckets.join(earliest, ["room", "ts"], "left")
+    return buckets.join(never_broadcast(earliest), ["room", "ts"], "left")
 
 
 def last_observed(readings: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorgrid.functions.time import BUCKET_MINUTES, SITE_ZONE, epoch_to_local, local_to_epoch, seconds, wall_clock
 from sensorgrid.functions.values import ceil_div, floor_div
 from sensorgrid.operators.intervals import summarise_intervals
+from sensorgrid.operators.lookup import never_broadcast
 from sensorgrid.operators.steps import LAST_STEP_SECONDS, sample_steps
 
 _BUCKET_SECONDS = BUCKET_MINUTES * 60
@@ -66,7 +67,7 @@ def with_known_forecast(requests: DataFrame, steps: DataFrame, max_horizon: int,
     )
     wanted = requests.withColumn("_target", local_to_epoch("ts", zone) + F.col("horizon") * _BUCKET_SECONDS)
     newest = F.array_max(F.filter("_offers", lambda candidate: candidate["_notice"] >= F.col("horizon")))
-    chosen = wanted.join(offers, ["site", "_target"], "left").withColumn("_newest", newest)
+    chosen = wanted.join(never_broadcast(offers), ["site", "_target"], "left").withColumn("_newest", newest)
     return chosen.select(
         *requests.columns, "_newest.forecast_id", "_newest.apparent_temperature", "_newest.precipitation"
     )
@@ -89,5 +90,5 @@ def pair_with_measurements(steps: DataFrame, readings: DataFrame, measure: str,
     )
     intervals = entries.select("site", "ts", "_end").distinct()
     measured = summarise_intervals(intervals, "ts", "_end", readings, measure, ["site"]).where(F.col("n_values") > 0)
-    pairs = entries.join(measured, ["site", "ts", "_end"])
+    pairs = entries.join(never_broadcast(measured), ["site", "ts", "_end"])
     return pairs.select("site", "ts", "lead_hours", "forecast", F.col("mean_value").alias("actual"))

@@ -54,6 +54,11 @@ class Lookup:
         return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Make a join with this frame shuffle. Spark sizes an exploded frame by its input, and would think it small."""
+    return df.hint("merge")
+
+
 def _row_bytes(schema: T.StructType) -> Column:
     """The size of a row in memory: a word per field plus the contents of texts and nested values."""
     size = F.lit(_WORD_BYTES * (len(schema) + 1))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorgrid.functions.time import BUCKET_MINUTES, DAY_MINUTES, HOUR_MINUTES, bucket_number, bucket_start
 from sensorgrid.functions.values import ColumnOrName, floor_div
-from sensorgrid.operators.lookup import Lookup
+from sensorgrid.operators.lookup import Lookup, never_broadcast
 
 CHUNK_ROWS_SETTING = "spark.sensorgrid.chunkRows"
 DEFAULT_CHUNK_ROWS = 10_000
@@ -89,7 +89,7 @@ def carry(
     inherited = (latest(name, keys, "_day", -1).alias(f"_{name}") for name in directions)
     openings = closings.select(*keys, "_day", *inherited)
     filled = {name: F.coalesce(latest(name, [*keys, "_day"], "ts", 0), f"_{name}") for name in directions}
-    return days.join(openings, [*keys, "_day"], "left").withColumns(filled).select(*buckets.columns)
+    return days.join(never_broadcast(openings), [*keys, "_day"], "left").withColumns(filled).select(*buckets.columns)
 
 
 @dataclass(frozen=True)
@@ -145,4 +145,4 @@ def running_totals(df: DataFrame, counts: Sequence[str], keys: Sequence[str], or
     )
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_chunk) for name in counts}
-    return chunked.join(offsets, [*keys, "_chunk"]).withColumns(totals).drop("_chunk")
+    return chunked.join(never_broadcast(offsets), [*keys, "_chunk"]).withColumns(totals).drop("_chunk")

@@ -9,6 +9,7 @@ from sensorgrid.functions.stats import correlation
 from sensorgrid.functions.time import BUCKET_MINUTES, check_width, minute_of_day, minutes, whole_seconds_between
 from sensorgrid.operators.features import HORIZON_STEPS, forecast_metrics, last_observed, with_calendar, with_targets
 from sensorgrid.operators.forecast import with_known_forecast
+from sensorgrid.operators.lookup import never_broadcast
 from sensorgrid.operators.ordered import running_totals
 from sensorgrid.operators.resample import collapse, resample
 from sensorgrid.operators.series import split_by_period
@@ -186,7 +187,7 @@ def model_input_table(
         ],
     )
     rows = with_targets(features, ["klimaat_temperatuur", "klimaat_co2"], ["room", "split"], [HORIZON_STEPS])
-    table = with_calendar(sites.attach(rows, ["room"]).join(outdoors, ["site", "ts"], "left")).select(
+    table = with_calendar(sites.attach(rows, ["room"]).join(never_broadcast(outdoors), ["site", "ts"], "left")).select(
         "room",
         "ts",
         "split",
