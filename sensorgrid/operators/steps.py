@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.time import BUCKET_MINUTES, DAY_MINUTES, check_width, from_wall_seconds, wall_seconds
+from sensorgrid.functions.time import BUCKET_MINUTES, check_width, from_wall_seconds, wall_seconds
 from sensorgrid.functions.values import ceil_div, floor_div
 from sensorgrid.operators.intervals import explode_range
 from sensorgrid.operators.ordered import with_next
@@ -66,5 +66,5 @@ def regrid(df: DataFrame, features: Sequence[str], keys: Sequence[str], every: i
 def _as_steps(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     start = wall_seconds("ts")
     until = F.coalesce(wall_seconds("next.ts"), start + LAST_STEP_SECONDS)
-    steps = with_next(df, ["ts"], keys, DAY_MINUTES).withColumns({"step_epoch": start, "until_epoch": until})
+    steps = with_next(df, ["ts"], keys).withColumns({"step_epoch": start, "until_epoch": until})
     return steps.where(F.col("step_epoch") < F.col("until_epoch"))
