@@ -177,7 +177,8 @@ class SensorData:
     def stacked_readings(self, measures: Mapping[Source, Sequence[str]]) -> DataFrame:
         """``site``, ``room``, ``ts`` and the measures of several sources; a row has values from one of them.
 
-        The weather is averaged per bucket before the rooms of its site each get a copy.
+        Measures of the same name share a column. The weather is averaged per bucket before the rooms of its
+        site each get a copy.
         """
 
         def rows_of(source: Source, names: Sequence[str]) -> DataFrame:

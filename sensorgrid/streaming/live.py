@@ -53,7 +53,7 @@ class LiveJob:
         return reader.parquet(path if files.is_folder(path) else path.removesuffix("parquet") + "{parquet}")
 
     def room_feed(self, source: Source, measures: Sequence[str]) -> DataFrame:
-        """The feed of a bridged source, joined to the static rooms."""
+        """The feed of a bridged source, joined to the rooms that its devices had when the job started."""
         return self.data.room_readings(source, measures, self.feed(source.name)).select("room", "ts", *measures)
 
     def table(self, name: str) -> StoredTable:
