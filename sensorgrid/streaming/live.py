@@ -79,7 +79,11 @@ class LiveJob:
         interval = self.pace.trigger_every
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
-        writer.start(checkpointLocation=f"{self.folder}/stream").awaitTermination()
+        query = writer.start(checkpointLocation=f"{self.folder}/stream")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         if not has_run:
             # An empty batch creates the tables of a feed without files; existing tables skip it.
             apply(self.spark.createDataFrame([], stream.schema).limit(0), _BEFORE_ALL_BATCHES)

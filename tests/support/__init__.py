@@ -1 +1,5 @@
 """Test data, slow but obvious versions of the jobs, and comparisons."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")
