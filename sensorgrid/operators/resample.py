@@ -87,6 +87,8 @@ def densify(
     markers = _day_markers(series_extents(buckets, keys) if spans is None else spans, [*keys, *labels], every)
     present = buckets.select(*keys, bucket_number("ts", every).alias("_slot"), *values)
 
+    # A marker sorts before its day's buckets and hands them the span's end. Each row then stands for itself and
+    # for the gap up to the next row; a marker on a bucket that is present stands for nothing.
     in_day = Window.partitionBy(*keys, "_day").orderBy("_slot", F.asc_nulls_last("_stop"))
     so_far = in_day.rowsBetween(Window.unboundedPreceding, 0)
     from_marker = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("_stop", *labels)}

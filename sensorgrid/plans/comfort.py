@@ -64,6 +64,7 @@ def morning_warmup(spark: SparkSession, tables: Tables, *, setpoint: int = DAY_S
         F.max(F.when(elapsed == 0, F.col("temperatuur"))).alias("start_temperatuur"),
         F.min(F.when(F.col("temperatuur") >= setpoint, elapsed)).alias("warmup_minutes"),
     )
+    # A room has one row per date by now, so its whole history fits in a window.
     worst = F.max("warmup_minutes").over(Window.partitionBy("room"))
     return days.where(F.col("start_temperatuur").isNotNull()).withColumn("worst_minutes", worst)
 

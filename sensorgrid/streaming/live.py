@@ -17,14 +17,18 @@ from sensorgrid.sources.filesystem import FileSystem
 from sensorgrid.sources.sensor_data import SensorData, Tables
 from sensorgrid.sources.stored_table import SLICE_HOURS, SlicedTable, StoredTable, time_slices
 
+_CHECKPOINT = "stream"
 _BEFORE_ALL_BATCHES = -1
 
+# By default Spark ignores a file that was written over a week before the newest one, even if it lands only now.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a live job runs. By default it takes in all files that have landed, and then returns.
 
-    With `trigger_every`, such as '10 minutes', it keeps running. `files_per_batch` limits a micro-batch, and
+    With `trigger_every`, such as '10 minutes', it keeps running. `files_per_batch` limits a micro-batch.
     `slice_hours` is the stretch of time that a table rewrites as a unit, and is fixed on the first run: a
     week suits catching up on history, an hour a large feed that is followed closely.
     """
@@ -41,6 +45,10 @@ class LiveJob:
         self.spark, self.pace = spark, pace
         self.data = SensorData.open(spark, tables)
         self.folder = output_folder(spark, output, label)
+        # Without its checkpoint a stream numbers its batches anew, and the tables would skip them as replays.
+        stored = FileSystem(spark).names(self.folder)
+        if _CHECKPOINT not in stored and any(self.table(name).progress is not None for name in stored):
+            raise FileNotFoundError(f"{self.folder} holds tables but no stream checkpoint; choose a new output folder")
 
     def feed(self, name: str) -> DataFrame:
         """A raw table as a stream of the Parquet files that land in it."""
@@ -48,7 +56,7 @@ class LiveJob:
         if not files.exists(path):
             raise FileNotFoundError(f"No feed at {path}")
         reader = self.spark.readStream.schema(ddl(TABLE_COLUMNS[name]))
-        reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        reader = reader.options(maxFilesPerTrigger=self.pace.files_per_batch, maxFileAge=_ANY_AGE)
         # The file source wants a folder or a pattern, so a single file is named by a pattern that only it matches.
         return reader.parquet(path if files.is_folder(path) else path.removesuffix("parquet") + "{parquet}")
 
@@ -79,7 +87,7 @@ class LiveJob:
         interval = self.pace.trigger_every
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
-        query = writer.start(checkpointLocation=f"{self.folder}/stream")
+        query = writer.start(checkpointLocation=f"{self.folder}/{_CHECKPOINT}")
         try:
             query.awaitTermination()
         finally:

@@ -1,5 +1,6 @@
 """Live jobs reach the batch result however their input arrives, and whenever they are stopped."""
 
+import os
 import random
 from datetime import datetime
 from functools import partial
@@ -90,6 +91,22 @@ def test_rejected_lines_are_quarantined_once(interrupted, spark, awkward, job):
     assert_same_rows(StoredTable(spark, output / "quarantine").read().drop("exported_at"), expected)
 
 
+def test_a_file_that_was_written_long_ago_but_lands_late_counts(spark, tmp_path):
+    feed = tmp_path / "klimaat.parquet"
+    feed.mkdir()
+    for number, written in enumerate([datetime(2024, 6, 1), datetime(2024, 1, 1)]):
+        pq.write_table(as_arrow("klimaat", [(number, "k", written)]), feed / f"{number}.parquet")
+        os.utime(feed / f"{number}.parquet", (written.timestamp(), written.timestamp()))
+        sessions = STREAMS["stream_sensor_sessions"](spark, tmp_path, output=str(tmp_path / "output"))
+    assert sessions.count() == 2
+
+
 def test_an_absent_feed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="klimaat"):
         STREAMS["stream_sensor_sessions"](spark, tmp_path)
+
+
+def test_tables_without_their_checkpoint_are_not_resumed(spark, awkward, tmp_path):
+    StoredTable(spark, tmp_path / "sessions").append(spark.range(1), progress=41)
+    with pytest.raises(FileNotFoundError, match="no stream checkpoint"):
+        STREAMS["stream_sensor_sessions"](spark, awkward.folder, output=str(tmp_path))
