@@ -18,29 +18,37 @@ CHUNK_ROWS_SETTING = "spark.sensorgrid.chunkRows"
 DEFAULT_CHUNK_ROWS = 10_000
 
 # The columns that `with_chunks` adds. Sorting by them puts a series' chunks in order.
-CHUNK = ("_hour", "_instant", "_id_range")
+CHUNK = ("_hour", "_minute", "_instant", "_id_range")
 
+_BURST_SHARE = 0.1
 _CHUNK_BUCKETS = 512
 
 
 def with_chunks(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each series of readings, ordered by ``ts`` and then ``id``, into consecutive chunks of modest size.
 
-    A chunk is normally an hour. A first, narrow pass finds the hours that hold a burst, and those are cut
-    further by instant and range of ids, so that even endless copies of one message are shared between tasks.
+    A chunk is normally an hour. A first, narrow pass finds the flooded hours, which are cut into minutes. A
+    minute that holds a large share of such an hour is a burst, and is cut further by instant and range of ids,
+    so that even endless copies of one message are shared between tasks.
     """
     limit = int(readings.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
-    hours = readings.withColumn("_hour", bucket_start("ts", HOUR_MINUTES))
-    # The edges of all chunks meet in one task, so a vast burst gets as many chunks as each has rows.
-    n_chunks = F.least(F.count("*") / limit, F.sqrt(F.count("*")))
-    ids_per_chunk = (F.max("id").cast("double") - F.min("id") + 1) / n_chunks
-    sizes = hours.groupBy(*keys, "_hour").agg(F.when(F.count("*") > limit, ids_per_chunk).alias("_ids_per_chunk"))
-    marked = Lookup.of(sizes.dropna(subset="_ids_per_chunk")).attach(hours, [*keys, "_hour"], "left")
-    in_burst = {
+    hour, minute, count = [*keys, "_hour"], [*keys, "_hour", "_minute"], F.count("*")
+    rows = readings.withColumn("_hour", bucket_start("ts", HOUR_MINUTES)).withColumn("_minute", F.minute("ts"))
+    floods = Lookup.of(rows.groupBy(*hour).agg(count.alias("_flood")).where(F.col("_flood") > limit))
+
+    # The edges of all chunks meet in one task, so a vast burst gets only as many chunks as each has rows.
+    ids_per_chunk = (F.max("id").cast("double") - F.min("id") + 1) / F.least(count / limit, F.sqrt(count))
+    is_burst = (count > limit) & (count > _BURST_SHARE * F.max("_flood"))
+    sizes = floods.attach(rows, hour).groupBy(*minute).agg(F.when(is_burst, ids_per_chunk).alias("_ids_per_chunk"))
+    bursts = Lookup.of(sizes.dropna(subset="_ids_per_chunk"))
+
+    cuts = {
+        "_minute": F.when(F.col("_flood").isNotNull(), F.col("_minute")),
         "_instant": F.when(F.col("_ids_per_chunk").isNotNull(), F.col("ts")),
         "_id_range": F.floor(F.col("id") / F.col("_ids_per_chunk")),
     }
-    return marked.withColumns(in_burst).drop("_ids_per_chunk")
+    marked = bursts.attach(floods.attach(rows, hour, "left"), minute, "left")
+    return marked.withColumns(cuts).drop("_flood", "_ids_per_chunk")
 
 
 def with_previous(readings: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:

@@ -52,6 +52,12 @@ def test_copies_of_one_message_are_cut_into_several_chunks(spark):
     assert sum(sizes) == 500_000 and max(sizes) <= 10_000
 
 
+def test_a_steady_flood_is_cut_into_minutes_and_no_finer(spark):
+    times = "TIMESTAMP_NTZ '2024-01-01' + INTERVAL '0.004' SECOND * id AS ts"
+    flood = spark.range(900_000).selectExpr("id", "'a' AS room", times)
+    assert rows(with_chunks(flood, ["room"]).groupBy(*CHUNK).count(), "count") == [(15_000,)] * 60
+
+
 def test_previous_and_next_cross_chunks_and_outages(spark, chunking, buckets):
     with_ties = frame(chunking, READINGS, random_series(2, [0] * 8 + [1, 7, 60, 5000], [1.0, None]))
     whole = Window.partitionBy("room").orderBy("ts", "id")
