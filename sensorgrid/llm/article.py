@@ -89,7 +89,8 @@ class _Place:
         if not self.term.is_furniture:
             return False
         *_, root = self.lineage()
-        if 2 * self.known.chars <= root.known.chars or self.known.tag not in ("article", "div", "form", "section"):
+        holds_most = 2 * self.term.chars > root.term.chars or 2 * self.known.chars > root.known.chars
+        if not holds_most or self.known.tag not in ("article", "div", "form", "section"):
             return True
         marks = ("h1", "main") if "comment" in self.term.label else ("h1", "main", "article")
         return not any(place.known.tag in marks and not place.known.repeated for place in self.walk())

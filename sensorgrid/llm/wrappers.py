@@ -136,7 +136,7 @@ def _mark_skipped_members(folded: list[Term], visits: list[int]) -> None:
 
 
 def _restates(earlier: Term, later: Term) -> bool:
-    return earlier.label == later.label and (earlier.tag in _PARAGRAPHS or _likeness(earlier, later) >= 0.5)
+    return earlier.label == later.label and (earlier.tag in _PARAGRAPHS or _likeness(earlier, later) > 0.5)
 
 
 def _likeness(one: Term, other: Term) -> float:
