@@ -86,7 +86,7 @@ def kth_largest(values: DataFrame, k: int, count: int, small: int = 10_000) -> f
     value = F.col("value")
     while k > small:
         share, slack = 1 - (k - 1) / count, 2 * _RANK_ERROR + 2 / count
-        low, high = values.approxQuantile("value", [max(share - slack, 0), min(share + slack, 1)], _RANK_ERROR)
+        low, high = values.approxQuantile("value", [max(share - slack, 0.0), min(share + slack, 1.0)], _RANK_ERROR)
         inside = (value > low) & (value < high)
         from_high, count = values.select(F.count_if(value >= high), F.count_if(inside)).first()
         if not from_high < k <= from_high + count:
