@@ -53,7 +53,7 @@ def forecast_temperature_day_ahead(
     data = SensorData.open(spark, tables)
     readings = data.room_readings(CLIMATE, ["temperatuur"])
     hours = materialize(resample_mean(readings, ["temperatuur"], ["site", "room"], HOUR_MINUTES).dropna())
-    running = buckets_starting_in(data.lessons(), "lesson_start", "lesson_end").select("room", "ts").distinct()
+    running = buckets_starting_in(data.lessons(), "lesson_start", "lesson_end", hours).select("room", "ts").distinct()
     taught = resample(running, {"lesson_buckets": F.count("*")}, every=HOUR_MINUTES)
 
     known = (

@@ -77,7 +77,9 @@ def predict_ventilation_need(
     """
     data = SensorData.open(spark, tables)
     buckets = materialize(data.room_buckets({CLIMATE: ["co2"], COUNTERS: ["aantal_personen"]}))
-    running = materialize(buckets_starting_in(data.lessons(), "lesson_start", "lesson_end"))
+    lessons = materialize(data.lessons())
+    wanted = buckets.select("room", "ts").union(lessons.select("room", "lesson_start"))
+    running = materialize(buckets_starting_in(lessons, "lesson_start", "lesson_end", wanted))
     occupied = running.select("room", F.col("ts").alias("just_before"), F.lit(1).alias("follows_lesson")).distinct()
 
     labelled = (

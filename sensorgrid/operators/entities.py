@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.values import normalize_id
-from sensorgrid.operators.lookup import Lookup
+from sensorgrid.operators.lookup import Lookup, never_broadcast
 
 # The least similarity at which an id is taken to name a room.
 SIMILARITY_CUTOFF = 0.6
@@ -46,7 +46,7 @@ def match_by_containment(names: DataFrame, column: str, rooms: DataFrame, ignore
     pieces = names.withColumn("_length", F.explode(lengths)).withColumn(
         "_piece", F.explode(F.array_distinct(F.regexp_extract_all(fold(column), overlapping)))
     )
-    return pieces.join(wanted, "_piece").drop("_piece", "_length")
+    return never_broadcast(pieces).join(wanted, "_piece").drop("_piece", "_length")
 
 
 def match_longest_room(names: DataFrame, column: str, rooms: DataFrame) -> DataFrame:

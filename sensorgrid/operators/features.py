@@ -75,7 +75,8 @@ def with_targets(
 
 def with_upcoming_lesson(buckets: DataFrame, lessons: DataFrame, within_minutes: int = AIRING_MINUTES) -> DataFrame:
     """Add the earliest ``lesson_start`` among the room's lessons that are running or start soon; else null."""
-    notice = buckets_starting_in(lessons, F.col("lesson_start") - minutes(within_minutes), "lesson_end")
+    buckets = materialize(buckets)
+    notice = buckets_starting_in(lessons, F.col("lesson_start") - minutes(within_minutes), "lesson_end", buckets)
     earliest = notice.groupBy("room", "ts").agg(F.min("lesson_start").alias("lesson_start"))
     return buckets.join(never_broadcast(earliest), ["room", "ts"], "left")
 

@@ -2,21 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.time import (
     BUCKET_MINUTES,
+    DAY_MINUTES,
     bucket_number,
     bucket_number_before,
     bucket_number_from,
-    bucket_start,
     bucket_time,
-    minutes,
+    from_wall_seconds,
+    wall_seconds,
 )
-from sensorgrid.functions.values import ColumnOrName
+from sensorgrid.functions.values import ColumnOrName, floor_div
+from sensorgrid.operators.lookup import never_broadcast
+from sensorgrid.runtime import materialize
 
 _LONGEST_ARRAY = 1024
+_BUCKET_SECONDS = BUCKET_MINUTES * 60
 
 
 def explode_range(df: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
@@ -29,9 +33,31 @@ def explode_range(df: DataFrame, name: str, first: Column, last: Column) -> Data
     return blocks.withColumn(name, F.explode(F.sequence("_block", block_end))).drop("_block")
 
 
-def buckets_starting_in(df: DataFrame, start: ColumnOrName, end: ColumnOrName) -> DataFrame:
-    """Repeat each row for every bucket start ``ts`` from `start` up to but not including `end`."""
-    numbered = explode_range(df, "_bucket", bucket_number_from(start), bucket_number_before(end))
+def _buckets_near(df: DataFrame, first: Column, last: Column, near: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `explode_range` for the numbers ``_bucket``, but only in blocks where `near` has the key within a day.
+
+    The join hands the blocks of a long range to many tasks, and drops the years that a mistyped end adds to it.
+    """
+    day = DAY_MINUTES // BUCKET_MINUTES
+
+    def blocks(first: Column, last: Column) -> Column:
+        return F.explode(F.when(first <= last, F.sequence(*(floor_div(end, _LONGEST_ARRAY) for end in (first, last)))))
+
+    wanted = near.select(*keys, blocks(bucket_number("ts") - day, bucket_number("ts") + day).alias("_block")).distinct()
+    kept = df.withColumn("_block", blocks(first, last)).join(never_broadcast(wanted), [*keys, "_block"], "left_semi")
+    opening = F.col("_block") * _LONGEST_ARRAY
+    numbers = F.sequence(F.greatest(first, opening), F.least(last, opening + _LONGEST_ARRAY - 1))
+    return kept.select(*df.columns, F.explode(numbers).alias("_bucket"))
+
+
+def buckets_starting_in(
+    df: DataFrame, start: ColumnOrName, end: ColumnOrName, near: DataFrame, keys: Sequence[str] = ("room",)
+) -> DataFrame:
+    """Repeat each row for every bucket start ``ts`` from `start` up to but not including `end`.
+
+    Buckets that lie over a day from every ``ts`` that `near` has for the same key may be left out.
+    """
+    numbered = _buckets_near(df, bucket_number_from(start), bucket_number_before(end), near, keys)
     return numbered.withColumn("ts", bucket_time("_bucket")).drop("_bucket")
 
 
@@ -40,30 +66,54 @@ def summarise_intervals(
 ) -> DataFrame:
     """Add ``n_values``, ``mean_value`` and ``max_value`` of the readings in [start, end) to distinct intervals.
 
-    Intervals may overlap and have any length. Each takes one ready total for every bucket that it covers
-    completely, and looks at single instants only in the buckets that its ends cut.
+    Intervals may overlap and have any length. Each adds up the `segment_totals` that lie inside it.
     """
-    totals = (
-        readings.where(F.col(value).isNotNull())
-        .select(*keys, "ts", value, bucket_start("ts").alias("_bucket"))
-        .withColumn("_whole", F.explode(F.lit([True, False])))
-        .groupBy(*keys, "_bucket", "_whole", F.when(~F.col("_whole"), F.col("ts")).alias("_instant"))
-        .agg(F.count(value).alias("_count"), F.sum(value).alias("_sum"), F.max(value).alias("_max"))
+    intervals = materialize(intervals)
+    ends = intervals.select(F.explode(F.array(start, end)).alias("ts"))
+    totals = materialize(segment_totals(readings, value, keys, ends))
+    by_bucket = totals.withColumn("_bucket", bucket_number("ts")).withColumnRenamed("ts", "_from")
+    inside = (
+        _buckets_near(intervals, bucket_number(start), bucket_number_before(end), totals, keys)
+        .join(never_broadcast(by_bucket), [*keys, "_bucket"])
+        .where((F.col("_from") >= F.col(start)) & (F.col("_from") < F.col(end)))
     )
-    bucket = F.col("_bucket")
-    pieces = (
-        explode_range(intervals, "_bucket", bucket_number(start), bucket_number_before(end))
-        .withColumn("_bucket", bucket_time(bucket))
-        .withColumn("_whole", (F.col(start) <= bucket) & (bucket + minutes(BUCKET_MINUTES) <= F.col(end)))
-    )
-    inside = F.col("_whole") | ((F.col("_instant") >= F.col(start)) & (F.col("_instant") < F.col(end)))
-    count, total, peak = (F.when(inside, F.col(name)) for name in ("_count", "_sum", "_max"))
     return (
-        pieces.join(totals, [*keys, "_bucket", "_whole"], "left")
+        inside.unionByName(intervals, allowMissingColumns=True)
         .groupBy(*intervals.columns)
         .agg(
-            F.coalesce(F.sum(count), F.lit(0)).alias("n_values"),
-            (F.sum(total) / F.sum(count)).alias("mean_value"),
-            F.max(peak).alias("max_value"),
+            F.coalesce(F.sum("_count"), F.lit(0)).alias("n_values"),
+            (F.sum("_sum") / F.sum("_count")).alias("mean_value"),
+            F.max("_max").alias("max_value"),
         )
     )
+
+
+def segment_totals(readings: DataFrame, value: str, keys: Sequence[str], cuts: DataFrame) -> DataFrame:
+    """Count, sum and maximum per key and stretch of time, starting at ``ts``, that no bucket edge or cut divides.
+
+    A stretch is a whole bucket, unless some cut falls inside it at that time of day. Times of day are all that the
+    tasks need to know, so readings are summed where they are read. Only a second that a cut divides keeps its instants.
+    """
+    second, is_fraction = F.col("_second"), F.col("ts") != from_wall_seconds(wall_seconds("ts"))
+    second_of_day = F.pmod(wall_seconds("ts"), F.lit(DAY_MINUTES * 60))
+    next_cut = F.lead(second).over(Window.partitionBy(floor_div(second, _BUCKET_SECONDS)).orderBy(second))
+    length = F.coalesce(next_cut - second, _BUCKET_SECONDS - second % _BUCKET_SECONDS)
+    after_cuts = (
+        cuts.groupBy(second_of_day.alias("_second"))
+        .agg(F.bool_or(is_fraction).alias("_divided"))
+        .where((second % _BUCKET_SECONDS > 0) | F.col("_divided"))
+        .withColumn("_length", length)
+        .withColumn("_elapsed", F.explode(F.sequence(F.lit(0), F.col("_length") - 1)))
+        .select((second + F.col("_elapsed")).alias("_second"), "_elapsed", "_divided")
+    )
+    # After a cut inside a second, the next stretch starts with the following second.
+    elapsed = F.coalesce(F.col("_elapsed") - F.col("_divided").cast("int"), second % _BUCKET_SECONDS)
+    stretch = F.when(elapsed < 0, F.col("ts")).otherwise(from_wall_seconds(wall_seconds("ts") - elapsed))
+    # The broadcast side has at most one row for each of the 86,400 seconds of a day.
+    return (
+        readings.where(F.col(value).isNotNull())
+        .withColumn("_second", second_of_day)
+        .join(F.broadcast(after_cuts), "_second", "left")
+        .groupBy(*keys, stretch.alias("ts"))
+        .agg(F.count(value).alias("_count"), F.sum(value).alias("_sum"), F.max(value).alias("_max"))
+    )

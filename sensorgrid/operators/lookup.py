@@ -29,6 +29,7 @@ class Lookup:
 
     rows: DataFrame
     fits_broadcast: bool
+    is_empty: bool = False
 
     @classmethod
     def of(cls, df: DataFrame) -> "Lookup":
@@ -36,7 +37,7 @@ class Lookup:
         rows = checkpoint(df)
         limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         size = rows.select(F.sum(_row_bytes(rows.schema))).first()[0] or 0
-        return cls(rows, size <= limit)
+        return cls(rows, size <= limit, size == 0)
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """A filter or projection of this lookup, which need not be measured again."""

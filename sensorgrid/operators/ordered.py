@@ -6,11 +6,13 @@ time, work inside the chunks in parallel, and pass only the chunks' edges from o
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.time import BUCKET_MINUTES, DAY_MINUTES, HOUR_MINUTES, bucket_number, bucket_start
+from sensorgrid.functions.time import BUCKET_MINUTES, DAY_MINUTES, HOUR_MINUTES, bucket_number, bucket_start, wall_clock
 from sensorgrid.functions.values import ColumnOrName, floor_div
 from sensorgrid.operators.lookup import Lookup, never_broadcast
 
@@ -27,52 +29,98 @@ _CHUNK_BUCKETS = 512
 def with_chunks(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each series of readings, ordered by ``ts`` and then ``id``, into consecutive chunks of modest size.
 
-    A chunk is normally an hour. A first, narrow pass finds the flooded hours, which are cut into minutes. A
-    minute that holds a large share of such an hour is a burst, and is cut further by instant and range of ids,
-    so that even endless copies of one message are shared between tasks.
+    A chunk is normally an hour. A first, narrow pass finds the flooded hours, which are cut into minutes. A minute that
+    holds a large share of such an hour is a burst. It is cut into as many ranges of time as its rows call for, and so
+    is any of those that is still too full. A single instant is cut into ranges of ids.
     """
     limit = int(readings.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
-    hour, minute, count = [*keys, "_hour"], [*keys, "_hour", "_minute"], F.count("*")
-    rows = readings.withColumn("_hour", bucket_start("ts", HOUR_MINUTES)).withColumn("_minute", F.minute("ts"))
-    floods = Lookup.of(rows.groupBy(*hour).agg(count.alias("_flood")).where(F.col("_flood") > limit))
-
+    hour, count = [*keys, "_hour"], F.col("_rows")
+    uncut = {name: F.lit(0).cast("long") for name in CHUNK[1:]}
+    rows = readings.withColumn("_hour", bucket_start("ts", HOUR_MINUTES)).withColumns(uncut)
+    floods = Lookup.of(rows.groupBy(*hour).agg(F.count("*").alias("_flood")).where(F.col("_flood") > limit))
+    if floods.is_empty:
+        return rows
+
+    in_flood = F.col("_flood").isNotNull()
+    rows = floods.attach(rows, hour, "left").withColumn("_minute", F.when(in_flood, F.minute("ts")).otherwise(0))
     # The edges of all chunks meet in one task, so a vast burst gets only as many chunks as each has rows.
-    ids_per_chunk = (F.max("id").cast("double") - F.min("id") + 1) / F.least(count / limit, F.sqrt(count))
-    is_burst = (count > limit) & (count > _BURST_SHARE * F.max("_flood"))
-    sizes = floods.attach(rows, hour).groupBy(*minute).agg(F.when(is_burst, ids_per_chunk).alias("_ids_per_chunk"))
-    bursts = Lookup.of(sizes.dropna(subset="_ids_per_chunk"))
+    bursts = _measured(rows.where(in_flood), keys, "_flood").where(count > _BURST_SHARE * F.col("_flood"))
+    chunks = bursts.withColumn("_allowed", F.greatest(F.sqrt(count), F.lit(limit))).drop("_flood")
+    while not (crowded := Lookup.of(_crowded(chunks))).is_empty:
+        rows = _cut(crowded.attach(rows.drop("_allowed"), [*keys, *CHUNK], "left"))
+        chunks = _measured(rows.where(F.col("_allowed").isNotNull()), keys, "_allowed")
+    return rows.select(*readings.columns, *CHUNK)
+
+
+def _microsecond() -> Column:
+    """A reading's time within its hour."""
+    return ((F.col("ts") - F.col("_hour")) * 1_000_000).cast("long")
+
+
+def _measured(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Per chunk its ``_rows``, and the range of its times or, if it has only one, of its ids."""
+    by_time = F.min("ts") < F.max("ts")
+    low, high = (F.when(by_time, pick(_microsecond())).otherwise(pick("id")) for pick in (F.min, F.max))
+    return rows.groupBy(*keys, *CHUNK, label).agg(
+        F.count("*").alias("_rows"), by_time.alias("_by_time"), low.alias("_low"), high.alias("_high")
+    )
+
+
+def _crowded(chunks: DataFrame) -> DataFrame:
+    """The `_measured` chunks that are too full and can be cut, with a ``_step`` that leaves their parts half full."""
+    n_ranges = F.ceil(2 * F.col("_rows") / F.col("_allowed"))
+    step = F.ceil((F.col("_high").cast("decimal(20)") - F.col("_low") + 1) / n_ranges).cast("long")
+    crowded = chunks.where((F.col("_rows") > F.col("_allowed")) & (F.col("_low") < F.col("_high")))
+    return crowded.withColumn("_step", step).drop("_rows", "_high")
+
+
+def _cut(rows: DataFrame) -> DataFrame:
+    """Cut `_crowded` chunks into ranges, each named by where it starts."""
+
+    def start(value: Column) -> Column:
+        return F.greatest("_low", F.try_subtract(value, F.pmod(value, "_step")))
 
     cuts = {
-        "_minute": F.when(F.col("_flood").isNotNull(), F.col("_minute")),
-        "_instant": F.when(F.col("_ids_per_chunk").isNotNull(), F.col("ts")),
-        "_id_range": F.floor(F.col("id") / F.col("_ids_per_chunk")),
+        "_instant": F.when(F.col("_by_time"), start(_microsecond())).otherwise(F.col("_instant")),
+        "_id_range": F.when(~F.col("_by_time"), start(F.col("id"))).otherwise(F.col("_id_range")),
     }
-    marked = bursts.attach(floods.attach(rows, hour, "left"), minute, "left")
-    return marked.withColumns(cuts).drop("_flood", "_ids_per_chunk")
+    return rows.withColumns(cuts).drop("_by_time", "_low", "_step")
 
 
 def with_previous(readings: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Add the struct ``previous``: the `columns` of the series' preceding reading, however long ago, or null."""
-    chunked = with_chunks(readings, keys)
-    return _with_adjacent(chunked, "previous", columns, keys, CHUNK, [F.asc("ts"), F.asc("id")])
+    # One number for time and id lets Spark find each chunk's last reading by hashing, where a struct would need a sort.
+    position = _microsecond().cast("decimal(10)") * Decimal(2**64) + F.col("id")
+    return _with_adjacent(with_chunks(readings, keys), "previous", columns, keys, CHUNK, ["ts", "id"], position)
 
 
 def with_next(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Add the struct ``next``: the `columns` of the following row, or null. A series has one row per ``ts``."""
-    days = df.withColumn("_day", bucket_number("ts", DAY_MINUTES))
-    return _with_adjacent(days, "next", columns, keys, ["_day"], [F.desc("ts")])
+    days = df.withColumn("_days_ago", -bucket_number("ts", DAY_MINUTES))
+    time_ago = wall_clock(date.max) - F.col("ts")
+    return _with_adjacent(days, "next", columns, keys, ["_days_ago"], [F.desc_nulls_first("ts")], time_ago)
 
 
 def _with_adjacent(
-    df: DataFrame, name: str, columns: Sequence[str], keys: Sequence[str], chunk: Sequence[str], order: list[Column]
+    df: DataFrame,
+    name: str,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    chunk: Sequence[str],
+    order: Sequence[ColumnOrName],
+    position: Column,
 ) -> DataFrame:
-    adjacent = F.lag(F.struct(*columns))
-    in_chunk = Window.partitionBy(*keys, *chunk).orderBy(*order)
-    linked = df.withColumns({name: adjacent.over(in_chunk), "_closes": F.lead("ts").over(in_chunk).isNull()})
-    marked = linked.withColumn("_opens", F.col(name).isNull())
-    edges = marked.where(F.col("_opens") | F.col("_closes"))
-    openers = edges.withColumn(name, adjacent.over(Window.partitionBy(*keys).orderBy(*order))).where("_opens")
-    return marked.where(~F.col("_opens")).unionByName(openers).drop(*chunk, "_opens", "_closes")
+    """Open each chunk with a copy of the row that closes the one before it, so that one sort per chunk is enough.
+
+    `position` rises along `order` inside a chunk, and `order` puts nulls first.
+    """
+    across, inside = Window.partitionBy(*keys).orderBy(*chunk), Window.partitionBy(*keys, *chunk).orderBy(*order)
+    closing = F.struct(*(F.max_by(each, position).alias(each) for each in columns))
+    closings = df.groupBy(*keys, *chunk).agg(closing.alias("_closing"))
+    handed_on = closings.select(*keys, *chunk, F.lag("_closing").over(across).alias("_handed_on"))
+    rows = df.unionByName(handed_on.where(F.col("_handed_on").isNotNull()), allowMissingColumns=True)
+    adjacent = F.lag(F.coalesce("_handed_on", F.struct(*columns))).over(inside)
+    return rows.withColumn(name, adjacent).where(F.col("_handed_on").isNull()).drop(*chunk, "_handed_on")
 
 
 def carry(

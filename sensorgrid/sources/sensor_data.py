@@ -129,6 +129,11 @@ class SensorData:
                 self._bridge_links[name] = Lookup.of(matches.select("bron", "device_id", "site", "room").distinct())
         return self._bridge_links[name].narrowed(lambda links: _of_source(links, source))
 
+    def bridged_devices(self, source: Source) -> DataFrame:
+        """The distinct ``device_id`` values that the bridge gives any listed room, chosen or not."""
+        bridge = _of_source(self.bridge(_bridge_name(source)), source)
+        return match_by_containment(bridge, "lokaal_naam", self._all_rooms()).select("device_id").distinct()
+
     def contact_rooms(self, contacts: DataFrame) -> DataFrame:
         """The rows whose ``device_id`` contains a room, with ``site``, ``room`` and whether it ``is_close`` enough."""
         matches = self._only_chosen(match_longest_room(contacts, "device_id", self._all_rooms().drop("room_order")))
@@ -203,8 +208,9 @@ class SensorData:
     def lessons(self) -> DataFrame:
         """Distinct ``room``, ``lesson_start`` and later ``lesson_end``, for every room that a timetable row names."""
         timetable = self.table(LESSONS).where(F.col("lesson_end") > F.col("lesson_start"))
-        matches = match_by_containment(timetable, "lokaal_naam", self.rooms)
-        return matches.select("room", "lesson_start", "lesson_end").distinct()
+        matches = match_by_containment(timetable.select("lokaal_naam").distinct(), "lokaal_naam", self.rooms)
+        named = Lookup.of(matches.select("lokaal_naam", "room")).attach(timetable, ["lokaal_naam"])
+        return named.select("room", "lesson_start", "lesson_end").distinct()
 
 
 def _bridge_name(source: Source) -> str:

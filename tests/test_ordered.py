@@ -1,12 +1,13 @@
 """Operators that work in chunks of time give what one window over the whole series gives."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sensorgrid.operators.intervals import explode_range, summarise_intervals
+from sensorgrid.operators.intervals import buckets_starting_in, explode_range, segment_totals, summarise_intervals
 from sensorgrid.operators.ordered import (
     CHUNK,
     CHUNK_ROWS_SETTING,
@@ -19,7 +20,7 @@ from sensorgrid.operators.ordered import (
     with_previous,
 )
 from sensorgrid.operators.runs import constant_runs, merge_runs
-from tests.support.compare import after, frame, rows
+from tests.support.compare import after, assert_same_rows, frame, rows
 
 READINGS = "id long, room string, ts timestamp_ntz, value double"
 
@@ -58,6 +59,22 @@ def test_a_steady_flood_is_cut_into_minutes_and_no_finer(spark):
     assert rows(with_chunks(flood, ["room"]).groupBy(*CHUNK).count(), "count") == [(15_000,)] * 60
 
 
+@pytest.mark.parametrize(
+    "microsecond", ["id * 199", "if(id = 7, 59000000, if(id % 3 = 0, 5, id DIV 300))"], ids=["even", "very uneven"]
+)
+def test_a_burst_of_distinct_instants_has_few_edges_and_is_sorted_once(spark, microsecond, capsys):
+    times = f"TIMESTAMP_NTZ '2024-01-01' + INTERVAL '0.000001' SECOND * ({microsecond}) AS ts"
+    burst = spark.range(300_000).selectExpr("xxhash64(id) AS id", "'a' AS room", times)
+    sizes = [size for (size,) in rows(with_chunks(burst, ["room"]).groupBy(*CHUNK).count(), "count")]
+    assert sum(sizes) == 300_000 and max(sizes) <= 10_000 and 2 * len(sizes) < 3000
+
+    found = with_previous(burst, ["id"], ["room"]).select("id", "previous.id")
+    found.explain()
+    assert len(re.findall(r"Sort \[.* ts#", capsys.readouterr().out)) == 1
+    whole = Window.partitionBy("room").orderBy("ts", "id")
+    assert_same_rows(found.toDF("id", "before"), burst.select("id", F.lag("id").over(whole).alias("before")).toArrow())
+
+
 def test_previous_and_next_cross_chunks_and_outages(spark, chunking, buckets):
     with_ties = frame(chunking, READINGS, random_series(2, [0] * 8 + [1, 7, 60, 5000], [1.0, None]))
     whole = Window.partitionBy("room").orderBy("ts", "id")
@@ -142,3 +159,22 @@ def test_intervals_include_their_start_but_not_their_end(spark):
     found = summarise_intervals(intervals, "start", "end", readings, "value", ["room"])
     expected = [(6, 12.5, 30), (3, 10 / 3, 5), (2, 5, 5), (3, 20 / 3, 10), (0, None, None)]
     assert [row[3:] for row in rows(found)] == expected
+
+
+def test_a_flood_is_summed_per_bucket_and_cut_only_where_intervals_end(spark):
+    times = "TIMESTAMP_NTZ '2024-01-01' + INTERVAL '0.01' SECOND * id AS ts"
+    flood = spark.range(180_000).selectExpr("'a' AS room", times, "DOUBLE(id) AS value")
+    bounds = [(after(0), after(15)), (after(25.0001), after(4e9))]
+    intervals = frame(spark, "room string, start timestamp_ntz, end timestamp_ntz", [("a", *pair) for pair in bounds])
+
+    totals = segment_totals(flood, "value", ["room"], intervals.limit(1).select(F.col("end").alias("ts")))
+    assert rows(totals, "ts", "_count") == [(after(n), size) for n, size in zip((0, 10, 15, 20), (6e4, 3e4, 3e4, 6e4))]
+    found = summarise_intervals(intervals, "start", "end", flood, "value", ["room"])
+    assert [row[3:] for row in rows(found)] == [(90_000, 44_999.5, 89_999), (29_999, 165_000, 179_999)]
+
+
+def test_a_lesson_of_thousands_of_years_is_unrolled_only_near_readings(spark):
+    lesson = frame(spark, "room string, start timestamp_ntz, end timestamp_ntz", [("a", after(-1e9), after(4e9))])
+    near = frame(spark, "room string, ts timestamp_ntz", [("a", after(0)), ("b", after(1e6))])
+    found = {ts for (ts,) in rows(buckets_starting_in(lesson, "start", "end", near), "ts")}
+    assert {after(-1440), after(0), after(1440)} <= found and len(found) <= 2048
