@@ -1,48 +1,60 @@
 """Choose each room's forecasting model by backtests through time."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.time import HOUR_MINUTES, bucket_start
+from sensorgrid.functions.time import HOUR_MINUTES, bucket_number
 from sensorgrid.models import co2, temperature
 from sensorgrid.models.holdout import Holdout
-from sensorgrid.models.ridge import Design, as_matrix, gram_matrices, solve_ridge
+from sensorgrid.models.ridge import Design, add_grams, as_matrix, gram_matrices, solve_ridge
+from sensorgrid.models.short_term import Target
 from sensorgrid.operators.align import stack
-from sensorgrid.operators.lookup import Lookup
 from sensorgrid.runtime import concurrently, materialize, output_folder, over_all_cores
 from sensorgrid.sources.sensor_data import SensorData, Tables
-from sensorgrid.sources.sinks import write_table
+from sensorgrid.sources.stored_table import StoredTable
 
-PENALTIES = (1e-4, 1e-2, 1.0)
+TARGETS = (co2.TARGET, temperature.TARGET)
+PENALTIES = (1e-3, 3e-2, 1.0)
 
-# Per target: how its samples are made, the design on its own history, and the full design that extends it.
-_TARGETS = {
-    "co2": (co2.make_samples, co2.OWN_HISTORY, co2.ALL_SENSORS),
-    "temperatuur": (temperature.make_samples, temperature.OWN_HISTORY, temperature.ALL_SENSORS),
-}
+# Among a dozen candidates one is always lucky, so a challenger must cut the default's error by this share in each fold.
+MIN_GAIN = 0.05
+
+# Whose samples a room's model learns from: its own with some borrowed ones, as by default, or those of all rooms alike.
+_SCOPES = ("blended", "pooled")
 _VALIDATION_FOLD = -1
-_SCORES = """room string, model_name string, penalty double, n_backtest bigint, backtest_mse double, n_valid bigint,
-    valid_mse double, is_best boolean, horizons array<int>, weights array<array<double>>"""
+_PART = ["horizon", "fold", "target_fold"]
+_SCORES = """room string, model_name string, scope string, penalty double, n_backtest bigint, backtest_mse double,
+    n_valid bigint, valid_mse double, is_eligible boolean, is_best boolean,
+    fits array<struct<horizon: int, n_samples: bigint, weights: array<double>>>"""
 
 
 class Candidate(NamedTuple):
     """A ridge regression on a design's first `n_inputs`; without a penalty, the forecast that nothing changes."""
 
     name: str
-    n_inputs: int
+    scope: str | None
     penalty: float | None
+    n_inputs: int
+
+    def fit(self, own: np.ndarray, pooled: np.ndarray, design: Design) -> np.ndarray:
+        """The weights for the flattened Gram matrices of a room and of all rooms; all 0 without any samples."""
+        if self.penalty is None or not pooled[0]:
+            return np.zeros(len(design.terms))
+        gram = pooled if self.scope == "pooled" else own + pooled * (design.borrowed_samples / pooled[0])
+        return solve_ridge(gram, self.penalty + design.scarce_samples / pooled[0], self.n_inputs)
 
-    def fit(self, gram: np.ndarray) -> np.ndarray:
-        """The weights for a flattened Gram matrix; all 0 if it holds no samples."""
-        if self.penalty is None or not gram[0]:
-            return np.zeros(len(as_matrix(gram)) - 1)
-        return solve_ridge(gram, self.penalty, self.n_inputs)
+
+def model_table(spark: SparkSession, folder: str, target: Target) -> StoredTable:
+    """Where a folder of two-hour models keeps the one for a target."""
+    return StoredTable(spark, f"{folder}/{target.name}_model")
 
 
 def select_forecast_models(
@@ -56,86 +68,106 @@ def select_forecast_models(
 ) -> DataFrame:
     """Compare forecasting models per room and target, and keep the best.
 
-    A room's training hours are cut into consecutive `folds`. Each fold after the first is predicted, at all
-    horizons, by a model fitted on the folds before it. Candidates are 'persistence', and ridge regressions on the
-    target's 'own_history' or on 'all_sensors' at each penalty. The lowest ``backtest_mse`` wins, and on a tie the
-    simplest. ``valid_mse`` shows how each then does on the validation periods, which play no part in the choice.
+    The training hours are cut into consecutive `folds`, the same for all rooms. Each fold after the first is predicted,
+    at all horizons, by a model fitted on the outcomes that were known before it. Candidates are 'persistence', and
+    ridge regressions on 'all_sensors' or the target's 'own_history' at each penalty, either 'blended' from the room's
+    and some borrowed samples or 'pooled' over all rooms. The first of them is the default model. It ``is_eligible``,
+    and so is any candidate that clearly beats it in every fold. Of those the lowest ``backtest_mse`` wins, and on a tie
+    the earliest. ``valid_mse`` shows how each then does on the validation periods, which play no part in the choice.
 
-    All fits and scores come from one Gram matrix per fold, so more candidates cost no further pass over the data.
-    Stores the winners, refitted on the whole training period, as ``<target>_model`` under `output`.
+    All fits and scores come from a few Gram matrices per room, so more candidates cost no further pass over the data.
+    Stores the winners, refitted on every training sample, as ``<target>_model`` under `output`, together with the
+    best pooled model for rooms that it does not know.
     """
     if folds < 2 or min(penalties) <= 0:
         raise ValueError("Backtests need at least two folds, and penalties above 0")
     data, folder = SensorData.open(spark, tables), output_folder(spark, output, "model-selection")
 
-    def select(target: str) -> DataFrame:
-        make_samples, own_history, design = _TARGETS[target]
-        sizes = {"own_history": len(own_history.inputs), "all_sensors": len(design.inputs)}
-        candidates = [Candidate("persistence", 0, None)]
-        candidates += [Candidate(*size, penalty) for size in sizes.items() for penalty in sorted(penalties)[::-1]]
-
-        samples = _with_folds(make_samples(data, holdout), holdout, folds)
-        grams = over_all_cores(gram_matrices(samples, design, ["room", "horizon", "fold"]), ["room"])
-        scores = materialize(grams.groupBy("room").applyInPandas(lambda rows: _backtest(rows, candidates), _SCORES))
-        write_table(_winning_weights(scores, design), f"{folder}/{target}_model")
-        return scores.select("room", F.lit(target).alias("target_name"), *scores.columns[1:-2])
-
-    return stack(concurrently(spark, (partial(select, target) for target in _TARGETS)))
+    def select(target: Target) -> DataFrame:
+        design = target.design
+        sizes = {"all_sensors": len(design.inputs), "own_history": len(target.own_history.inputs)}
+        candidates = [
+            Candidate(name, scope, penalty, size)
+            for name, size in sizes.items()
+            for scope in _SCOPES
+            for penalty in dict.fromkeys([design.penalty, *penalties])
+        ]
+        samples = _with_folds(target.samples(data, holdout.periods), holdout, folds)
+        grams = materialize(gram_matrices(samples, design, ["room", *_PART]))
+        # However many rooms there are, this is one small matrix per horizon and pair of folds.
+        pooled = materialize(add_grams(grams, _PART))
+        contest = _Contest(design, [*candidates, Candidate("persistence", None, None, 0)], pooled.toArrow().to_pandas())
+
+        entrants = over_all_cores(stack([grams, pooled]), ["room"])
+        scores = materialize(entrants.groupBy("room").applyInPandas(lambda rows: contest.judge(rows), _SCORES))
+        inputs = F.lit(["1", *design.inputs]).alias("inputs")
+        winners = scores.where("is_best").select("room", "model_name", "scope", "penalty", inputs, F.inline("fits"))
+        model_table(spark, folder, target).replace(winners)
+        named = scores.select("room", F.lit(target.name).alias("target_name"), *scores.columns[1:-1])
+        return named.where(F.col("room").isNotNull())
+
+    return stack(concurrently(spark, (partial(select, target) for target in TARGETS)))
 
 
 def _with_folds(samples: DataFrame, holdout: Holdout, folds: int) -> DataFrame:
-    """Number each sample's ``fold``. One whose target lies in the next fold would leak into it, and is left out."""
+    """Number the ``fold`` in which each sample starts, and the ``target_fold`` in which its outcome becomes known."""
     is_training = F.col("split") == holdout.training.name
-    hours = samples.where(is_training).select("room", bucket_start("ts", HOUR_MINUTES).alias("hour")).distinct()
-    starts = (
-        hours.withColumn("fold", F.ntile(folds).over(Window.partitionBy("room").orderBy("hour")))
-        .groupBy("room")
-        .agg(F.array(*(F.min(F.when(F.col("fold") == n + 1, F.col("hour"))) for n in range(folds))).alias("starts"))
-    )
-    origin, target = (
-        F.expr(" + ".join(f"if({time} >= starts[{n}], 1, 0)" for n in range(1, folds))) for time in ("ts", "target_ts")
-    )
-    placed = Lookup.of(starts).attach(samples, ["room"], "left").where(origin == target)
-    return placed.withColumn("fold", F.when(is_training, origin).otherwise(_VALIDATION_FOLD))
-
-
-def _squared_error(gram: np.ndarray, weights: np.ndarray) -> float:
-    residual = np.append(-weights, 1.0)
-    return max(residual @ as_matrix(gram) @ residual, 0.0)
-
-
-def _backtest(grams: pd.DataFrame, candidates: Sequence[Candidate]) -> pd.DataFrame:
-    """Score the candidates for one room, from its Gram matrix per horizon and fold."""
-    backtests, validations, complete = [], [], {}
-    for horizon, parts in grams.sort_values("fold").groupby("horizon"):
-        seen = np.zeros_like(parts["gram"].iloc[0])
-        for gram in parts["gram"][parts["fold"] != _VALIDATION_FOLD]:
-            if seen[0]:
-                backtests.append((seen, gram))
-            seen = seen + gram
-        validations += [(seen, gram) for gram in parts["gram"][parts["fold"] == _VALIDATION_FOLD]]
-        complete[horizon] = seen
-
-    def score(candidate: Candidate, trials: list[tuple[np.ndarray, np.ndarray]]) -> tuple[int, float]:
-        count = round(sum(test[0] for _, test in trials))
-        total = sum(_squared_error(test, candidate.fit(train)) for train, test in trials)
-        return count, total / count if count else np.nan
-
-    room = grams["room"].iloc[0]
-    scores = pd.DataFrame(
-        [(room, each.name, each.penalty, *score(each, backtests), *score(each, validations)) for each in candidates],
-        columns=["room", "model_name", "penalty", "n_backtest", "backtest_mse", "n_valid", "valid_mse"],
-    )
-    best = int(scores["backtest_mse"].fillna(0.0).argmin())
-    weights = [candidates[best].fit(gram).tolist() for gram in complete.values()]
-    scores["is_best"] = scores.index == best
-    scores["horizons"] = [list(complete) if is_best else None for is_best in scores["is_best"]]
-    scores["weights"] = [weights if is_best else None for is_best in scores["is_best"]]
-    return scores
-
-
-def _winning_weights(scores: DataFrame, design: Design) -> DataFrame:
-    """The winners in the form that `RoomModel.load` reads."""
-    per_horizon = F.inline(F.arrays_zip("horizons", "weights")).alias("horizon", "weights")
-    inputs = F.lit(["1", *design.inputs]).alias("inputs")
-    return scores.where("is_best").select("room", "model_name", "penalty", inputs, per_horizon)
+    hours = samples.where(is_training).select(bucket_number("ts", HOUR_MINUTES).alias("hour")).distinct()
+    cuts = hours.select(F.percentile("hour", [n / folds for n in range(1, folds)])).first()[0] or [0]
+
+    def fold(time: str) -> Column:
+        number = sum((bucket_number(time, HOUR_MINUTES) > cut).cast("int") for cut in cuts)
+        return F.when(is_training, number).otherwise(_VALIDATION_FOLD)
+
+    return samples.withColumns({"fold": fold("ts"), "target_fold": fold("target_ts")})
+
+
+@dataclass(frozen=True)
+class _Contest:
+    """The candidates for one target, and the Gram matrices of all rooms together."""
+
+    design: Design
+    candidates: Sequence[Candidate]
+    pooled: pd.DataFrame
+
+    def judge(self, grams: pd.DataFrame) -> pd.DataFrame:
+        """Score the candidates for one room, and refit the best."""
+        trials = defaultdict(list)
+        for (horizon, fold), parts in grams.groupby(["horizon", "fold"]):
+            before = np.inf if fold == _VALIDATION_FOLD else fold
+            own, pooled = (self._known(each, horizon, before) for each in (grams, self.pooled))
+            if pooled[0] or fold == _VALIDATION_FOLD:
+                trials[fold].append((own, pooled, sum(parts["gram"])))
+        n_valid, valid = self._errors(trials.pop(_VALIDATION_FOLD, []))
+        counts, by_fold = map(np.array, zip(*map(self._errors, trials.values() or [[]])))
+
+        is_eligible = (by_fold < (1 - MIN_GAIN) * by_fold[:, :1]).all(axis=0)
+        is_eligible[0] = True
+        names = pd.DataFrame([each[:3] for each in self.candidates], columns=["model_name", "scope", "penalty"])
+        scores = names.assign(
+            room=grams["room"].iloc[0],
+            n_backtest=counts.sum(),
+            backtest_mse=by_fold.sum(axis=0) / (counts.sum() or np.nan),
+            n_valid=n_valid,
+            valid_mse=valid / (n_valid or np.nan),
+            is_eligible=is_eligible,
+        )
+        best, fits = np.where(is_eligible, by_fold.sum(axis=0), np.inf).argmin(), []
+        for horizon in sorted(set(self.pooled["horizon"])):
+            own, pooled = (self._known(each, horizon, np.inf) for each in (grams, self.pooled))
+            weights = self.candidates[best].fit(own, pooled, self.design).tolist()
+            fits.append({"horizon": horizon, "n_samples": round(own[0]), "weights": weights})
+        return scores.assign(is_best=scores.index == best, fits=[fits if n == best else None for n in scores.index])
+
+    def _known(self, grams: pd.DataFrame, horizon: int, before: float) -> np.ndarray:
+        """The training samples whose outcome was known before a fold."""
+        parts = grams["gram"][(grams["horizon"] == horizon) & grams["target_fold"].between(0, before - 1)]
+        return sum(parts, np.zeros((len(self.design.terms) + 1) ** 2))
+
+    def _errors(self, trials: list[tuple[np.ndarray, ...]]) -> tuple[int, np.ndarray]:
+        """The number of test samples in some trials, and each candidate's sum of squared errors on them."""
+        errors = np.zeros(len(self.candidates))
+        for own, pooled, test in trials:
+            residuals = np.array([np.append(-each.fit(own, pooled, self.design), 1.0) for each in self.candidates])
+            errors += np.maximum((residuals @ as_matrix(test) * residuals).sum(axis=1), 0.0)
+        return round(sum(test[0] for *_, test in trials)), errors

@@ -7,7 +7,7 @@ from sensorgrid.functions.time import BUCKET_MINUTES, HOUR_MINUTES
 from sensorgrid.models.holdout import Holdout
 from sensorgrid.models.inputs import PLAUSIBLE, TYPICAL_OUTDOORS, with_time_of_week
 from sensorgrid.models.ridge import Design
-from sensorgrid.models.short_term import forecast_validation, with_history, with_outcomes
+from sensorgrid.models.short_term import Target, with_history
 from sensorgrid.operators.features import DAY_SETPOINT, HEATING_HOURS, HORIZON_STEPS, NIGHT_SETPOINT
 from sensorgrid.operators.forecast import with_known_forecast
 from sensorgrid.runtime import output_folder
@@ -55,24 +55,16 @@ def forecast_temperature(
 
     Stores ``model``, ``predictions`` and ``metrics`` (per room, split and horizon) under `output`.
     """
-    samples = make_samples(SensorData.open(spark, tables), holdout)
-    return forecast_validation(samples, ALL_SENSORS, holdout, output_folder(spark, output, "temperature-forecast"))
+    folder = output_folder(spark, output, "temperature-forecast")
+    return TARGET.evaluate(SensorData.open(spark, tables), holdout, folder)
 
 
-def make_samples(data: SensorData, holdout: Holdout) -> DataFrame:
-    """Everything that `ALL_SENSORS` needs, including the weather forecast that was known at the time."""
-    sources = {
-        CLIMATE: ["temperatuur"],
-        RADIATORS: ["delta_t"],
-        COUNTERS: ["aantal_personen"],
-        WINDOWS: ["raamopen"],
-        WEATHER: ["air_temperature", "brightness_east"],
-    }
+def _with_outlook(data: SensorData, buckets: DataFrame) -> DataFrame:
+    """The weather forecast that was known at the time tells the model about the hours ahead."""
     midway = HORIZON_STEPS // 2
-    buckets = data.room_buckets(sources, holdout.periods, ["site", "room"]).withColumn("horizon", F.lit(midway))
-    expected = with_known_forecast(buckets, forecast_steps(data.table(FORECAST_BLOCKS)), midway)
-    history = with_history(expected.drop("site", "horizon", "forecast_id", "precipitation"), "temperatuur")
-    return _with_heating(with_outcomes(with_time_of_week(history), "temperatuur", holdout))
+    steps = forecast_steps(data.table(FORECAST_BLOCKS))
+    expected = with_known_forecast(buckets.withColumn("horizon", F.lit(midway)), steps, midway)
+    return with_time_of_week(with_history(expected.drop("horizon", "forecast_id", "precipitation"), "temperatuur"))
 
 
 def _with_heating(samples: DataFrame) -> DataFrame:
@@ -82,3 +74,19 @@ def _with_heating(samples: DataFrame) -> DataFrame:
     return samples.withColumns(
         {"shortfall": DAY_SETPOINT - F.col("level"), "scheduled": scheduled, "heated": scheduled * F.col("workday")}
     )
+
+
+TARGET = Target(
+    name="temperatuur",
+    sources={
+        CLIMATE: ["temperatuur"],
+        RADIATORS: ["delta_t"],
+        COUNTERS: ["aantal_personen"],
+        WINDOWS: ["raamopen"],
+        WEATHER: ["air_temperature", "brightness_east"],
+    },
+    per_bucket=_with_outlook,
+    per_horizon=_with_heating,
+    own_history=OWN_HISTORY,
+    design=ALL_SENSORS,
+)

@@ -25,6 +25,7 @@ DECIDED_UNTIL = {
     "forecast_co2": ("ts", MIDNIGHT - timedelta(minutes=10)),
     "forecast_temperature": ("ts", MIDNIGHT - timedelta(minutes=10)),
     "estimate_occupancy_from_climate": ("ts", MIDNIGHT - timedelta(minutes=10)),
+    "plan_ventilation": ("ts", MIDNIGHT - timedelta(minutes=10)),
     "stream_score_co2": ("ts", MIDNIGHT - timedelta(minutes=10)),
     "forecast_temperature_day_ahead": ("hour_start", MIDNIGHT + timedelta(hours=23)),
     "predict_ventilation_need": ("lesson_start", MIDNIGHT + timedelta(hours=1)),
@@ -56,6 +57,8 @@ def test_two_hour_forecasts_halve_the_error_of_no_change(fitted, spark, realisti
     found = result.to_pandas()
     assert np.isfinite(found["predicted"]).all()
     assert mse(found["actual"], found["predicted"]) < 0.5 * mse(found["actual"], found["current_value"])
+    if target == "temperatuur":
+        assert 1 - mse(found["actual"], found["predicted"]) / found["actual"].var(ddof=0) > 0.82
 
     metrics = StoredTable(spark, output / "metrics").read().toPandas()
     assert len(metrics) == found.groupby(["room", "split", "horizon"]).ngroups
@@ -112,7 +115,11 @@ def test_selection_keeps_the_best_backtest_and_scores_exactly(fitted, spark, rea
     output, result = fitted[job].result()
     scores = result.to_pandas().set_index(["room", "target_name"]).sort_index()
     best, unchanged = scores[scores["is_best"]], scores[scores["model_name"] == "persistence"]
-    pd.testing.assert_series_equal(best["backtest_mse"], scores.groupby(level=[0, 1])["backtest_mse"].min())
+    eligible = scores[scores["is_eligible"]]
+    pd.testing.assert_series_equal(best["backtest_mse"], eligible.groupby(level=[0, 1])["backtest_mse"].min())
+    default = eligible.query("model_name == 'all_sensors' and scope == 'blended' and penalty == 0.001")
+    relative = (eligible["backtest_mse"] / default["backtest_mse"]).dropna()
+    assert default.index.equals(best.index) and ((relative == 1) | (relative < 0.95)).all()
     assert (best["valid_mse"] / unchanged["valid_mse"]).median() < 1
 
     direct = realistic.query(
@@ -122,7 +129,33 @@ def test_selection_keeps_the_best_backtest_and_scores_exactly(fitted, spark, rea
     ).set_index(["room", "target_name"])
     assert list(unchanged.loc[direct.index, "valid_mse"]) == pytest.approx(list(direct["mse"]))
     winners = RoomModel.load(co2.ALL_SENSORS, StoredTable(spark, output / "co2_model"))
-    assert winners.weights.rows.count() == 12 * len(best.xs("co2", level="target_name"))
+    assert winners.weights.rows.where("room IS NOT NULL").count() == 12 * len(best.xs("co2", level="target_name"))
+
+
+@pytest.mark.parametrize("job", ["select_forecast_models"])
+def test_winners_learn_from_every_training_sample_and_can_be_served(fitted, spark, realistic, job):
+    output, _ = fitted[job].result()
+    sql = "SELECT count(*) FROM persistence_pairs WHERE split = 'train' AND target_name = 'co2'"
+    n_samples = realistic.query(sql, "persistence_pairs").iloc[0, 0]
+    stored = StoredTable(spark, output / "co2_model").read().selectExpr("room IS NULL AS is_fallback", "n_samples")
+    assert rows(stored.groupBy("is_fallback").sum()) == [(False, n_samples), (True, n_samples)]
+    served = JOBS["forecast_next_two_hours"](spark, realistic.folder, models=str(output)).toPandas()
+    assert np.isfinite(served["predicted"]).all() and (served["predicted"] != served["current_value"]).any()
+
+
+@pytest.mark.parametrize(
+    "job, target", [("forecast_co2", "co2"), ("forecast_temperature", "temperatuur"), ("select_forecast_models", None)]
+)
+def test_winners_hold_their_own_against_the_default_models(fitted, job, target):
+    scores = fitted["select_forecast_models"].result()[1].to_pandas()
+    if target is None:
+        assert set(scores["scope"].dropna()) == {"blended", "pooled"}
+        return
+    winners = scores[scores["is_best"] & (scores["target_name"] == target)].dropna(subset="valid_mse")
+    default = fitted[job].result()[1].to_pandas()
+    assert winners["n_valid"].sum() == len(default)
+    errors = np.average(winners["valid_mse"], weights=winners["n_valid"]), mse(default["actual"], default["predicted"])
+    assert errors[0] < 1.02 * errors[1]
 
 
 @pytest.fixture(scope="module")
@@ -151,7 +184,7 @@ def with_and_without_future(request, spark, awkward, tmp_path_factory):
 def test_later_readings_never_change_a_prediction(with_and_without_future, job):
     (original, changed), (time, limit) = with_and_without_future[job].result(), DECIDED_UNTIL[job]
     keys = [name for name in original.columns if name in ("room", time, "horizon", "lesson_end")]
-    both, prediction = original.merge(changed, on=keys), original.columns[-1]
+    both, prediction = original.merge(changed, on=keys), original.select_dtypes(float).columns[-1]
     agrees = np.isclose(both[f"{prediction}_x"], both[f"{prediction}_y"], rtol=1e-9, atol=1e-9)
     is_decided = both[time] <= limit
     assert is_decided.any() and agrees[is_decided].all()
