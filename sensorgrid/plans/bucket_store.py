@@ -6,11 +6,12 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorgrid.functions.time import wall_seconds
 from sensorgrid.operators.resample import resample
-from sensorgrid.runtime import output_folder
+from sensorgrid.runtime import output_folder, releasing_intermediates
 from sensorgrid.sources.catalog import RADIATORS
+from sensorgrid.sources.live_table import SLICE_HOURS, LiveTable
 from sensorgrid.sources.sensor_data import SensorData, Tables
-from sensorgrid.sources.stored_table import SLICE_HOURS, SlicedTable, time_slices
 
 _BEFORE_ALL_IDS = -(2**63)
 
@@ -47,8 +48,10 @@ class BucketStore:
 
     def __init__(self, spark: SparkSession, folder: str, measures: Sequence[str], slice_hours: int) -> None:
         self.measures = measures
-        self.instants = SlicedTable(spark, f"{folder}/instants", time_slices("ts", slice_hours))
-        self.buckets = SlicedTable(spark, f"{folder}/buckets", self.instants.slice_by)
+        self.instants, self.buckets = (
+            LiveTable(spark, f"{folder}/{name}", ["room", "ts"], wall_seconds("ts"), slice_hours)
+            for name in ("instants", "buckets")
+        )
 
     def add(self, readings: DataFrame, progress: int) -> None:
         """Apply a numbered load of room readings. A load that was applied before changes nothing."""
@@ -66,7 +69,7 @@ def refresh_room_buckets(
     """Bring the stored radiator buckets up to date without rebuilding their history.
 
     The store records the highest row id that it holds. Rows beyond it are applied in `loads` ranges of id, so
-    a stop loses at most one load's work. Each load rewrites only the stretches of time that its readings touch.
+    a stop loses at most one load's work. Each load writes only the buckets that its readings touch.
     """
     if loads < 1:
         raise ValueError("At least one load is needed")
@@ -77,7 +80,9 @@ def refresh_room_buckets(
         pending = pending.where(F.col("id") > store.instants.progress)
 
     for first, last in _id_ranges(*pending.select(F.min("id"), F.max("id")).first(), loads):
-        store.add(data.room_readings(RADIATORS, store.measures, pending.where(F.col("id").between(first, last))), last)
+        load = data.room_readings(RADIATORS, store.measures, pending.where(F.col("id").between(first, last)))
+        with releasing_intermediates(spark):
+            store.add(load, last)
     return store.buckets.read()
 
 

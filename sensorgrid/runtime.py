@@ -5,19 +5,24 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorgrid.sources.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
 _log = logging.getLogger(__name__)
 _setup_lock = threading.Lock()
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived_intermediates")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,9 +51,23 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     folder = f"{shared_folder(df.sparkSession)}/intermediate-{uuid.uuid4().hex}"
     df.write.partitionBy(*partition_by).parquet(folder)
+    _short_lived.get([]).append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, remove the tables that `materialize` makes inside the block. No frame may outlive it."""
+    folders: list[str] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            FileSystem(spark).remove_own(folder)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Like `materialize`, but quicker to write and slower to read, which suits small frames."""
     shared_folder(df.sparkSession)
@@ -63,5 +82,5 @@ def over_all_cores(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent steps at the same time, so that one's tail does not leave the cluster idle."""
     with ThreadPoolExecutor(thread_name_prefix="sensorgrid") as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

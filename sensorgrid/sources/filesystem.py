@@ -16,7 +16,7 @@ class Entry(NamedTuple):
 
 
 class FileSystem:
-    """Paths mean what they mean to ``spark.read``. Nothing here deletes or overwrites."""
+    """Paths mean what they mean to ``spark.read``. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._jvm = spark.sparkContext._jvm
@@ -54,6 +54,11 @@ class FileSystem:
             for _, status in self._visible(path)
         ]
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
+
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, which may be compressed; '' if the file is empty."""
         system, location = self._resolve(path)
@@ -71,3 +76,15 @@ class FileSystem:
             stream.write(text.encode())
         if system.exists(location) or not system.rename(draft_location, location):
             raise FileExistsError(f"{path} was written by another job")
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new, unused path on the same file system."""
+        system, location = self._resolve(target)
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._resolve(source)[1], location):
+            raise OSError(f"Cannot move {source} to {target}")
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that the running job itself named and wrote. No other path may be passed."""
+        system, location = self._resolve(folder)
+        system.delete(location, True)

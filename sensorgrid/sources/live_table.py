@@ -1,0 +1,115 @@
+"""Tables that follow a feed, where an update costs about what its batch holds.
+
+An update reads only the stretches of time that it touches, and appends only the rows that it changes.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorgrid.functions.time import BUCKET_MINUTES
+from sensorgrid.functions.values import floor_div
+from sensorgrid.operators.lookup import Lookup
+from sensorgrid.runtime import materialize
+from sensorgrid.sources.stored_table import CLOCK, REMOVED, VERSION, SlicedTable
+
+Transform = Callable[[DataFrame], DataFrame]
+
+SLICE_HOURS = 7 * 24
+
+_END_OF_TIME = 2**62
+
+
+class LiveTable(SlicedTable):
+    """Rows with a `clock` in seconds, sliced by it.
+
+    `key` lists SQL expressions that tell rows apart and determine their clock. Without one, rows can only be added.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], clock: Column, slice_hours: int = SLICE_HOURS
+    ) -> None:
+        if slice_hours < 1:
+            raise ValueError("A slice lasts at least an hour")
+        super().__init__(spark, path, f"floor({CLOCK} / 3600 / {slice_hours})")
+        self.key, self.clock, self._slice_seconds = list(key), clock, slice_hours * 3600
+
+    def append(self, df: DataFrame, progress: int | None = None) -> None:
+        """Add rows in place of those with the same key, unless the load numbered `progress` is already in the table."""
+        self._add(df.withColumn(REMOVED, F.lit(False)), progress)
+
+    def revise(self, old: DataFrame, new: DataFrame, progress: int | None = None) -> None:
+        """Put the rows `new` in place of the stored rows `old`. Only those that differ are written."""
+        key, row = self._key(), F.struct(*new.columns)
+        versions = old.select(key, row.alias("old")).unionByName(new.select(key, row.alias("new")), True)
+        pairs = versions.groupBy("_key").agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("old", "new")))
+        changes = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
+        rows = changes.select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias(REMOVED))
+        self._add(rows.select("row.*", REMOVED), progress)
+
+    def merge(self, updates: DataFrame, combine: Transform, progress: int | None = None) -> None:
+        """Upsert. `combine` reduces rows of the table's shape to one per key, in any order and any number of stages."""
+        if self.has_applied(progress) or not self.slices:
+            self.append(combine(updates), progress)
+            return
+        rows = materialize(combine(updates))
+        nearby = self.read_between(rows, self.clock, self.clock).withColumn("_key", self._key())
+        old = nearby.join(rows.select(self._key()), "_key", "left_semi").drop("_key")
+        self.revise(old, combine(rows.unionByName(old)), progress)
+
+    def derive_from(
+        self,
+        base: "LiveTable",
+        compute: Transform,
+        series: str = "room",
+        every: int = BUCKET_MINUTES,
+        look_back: int = 0,
+    ) -> None:
+        """Keep this table equal to `compute` of another, recomputing only the buckets of the series that changed.
+
+        A result row may depend on its own series in its own bucket of `every` minutes, and in `look_back` before it.
+        """
+        if self.has_applied(base.version):
+            return
+        if not self.exists:
+            self.append(compute(base.read()), base.version)
+            return
+
+        def reach(buckets: DataFrame, first: int, last: int) -> Lookup:
+            numbers = F.sequence(F.col("_bucket") + first, F.col("_bucket") + last)
+            return Lookup.of(buckets.select(series, F.explode(numbers).alias("_bucket")).distinct())
+
+        def numbered(table: LiveTable, rows: DataFrame) -> DataFrame:
+            return rows.withColumn("_bucket", floor_div(table.clock, every * 60))
+
+        def within(buckets: Lookup, table: LiveTable, rows: DataFrame | None = None) -> DataFrame:
+            start = F.col("_bucket") * every * 60
+            rows = table.read_between(buckets.rows, start, start + every * 60 - 1) if rows is None else rows
+            return buckets.attach(numbered(table, rows), [series, "_bucket"], "left_semi").select(*rows.columns)
+
+        stale = reach(numbered(base, base.changed_since(self.progress)), 0, look_back)
+        needed = reach(stale.rows, -look_back, 0) if look_back else stale
+        self.revise(within(stale, self), within(stale, self, compute(within(needed, base))), base.version)
+
+    def changed_since(self, version: int | None) -> DataFrame:
+        """The rows that were written after a version, as they are now or were when they were removed."""
+        slices = [number for number, changed in self._commit.changed_in.items() if changed > (version or 0)]
+        return self._newest(slices, F.col(VERSION) > (version or 0)).drop(CLOCK, VERSION, REMOVED)
+
+    def read_between(self, spans: DataFrame, first: Column, last: Column | None = None) -> DataFrame:
+        """At least the rows whose clock lies from `first` to `last`, or to the end, of some row of `spans`.
+
+        The spans that start in one slice are read as one range, which Parquet readers use to skip all other data.
+        """
+        last = F.lit(_END_OF_TIME) if last is None else last
+        ranges = spans.groupBy(floor_div(first, self._slice_seconds)).agg(F.min(first), F.max(last)).collect()
+        slices = [n for n in self.slices if any(start <= n <= high // self._slice_seconds for start, _, high in ranges)]
+        wanted = " OR ".join(f"{CLOCK} >= {low}L AND {CLOCK} <= {high}L" for _, low, high in ranges)
+        return self._visible(self._newest(map(str, slices), F.expr(wanted or "false")))
+
+    def _key(self) -> Column:
+        return F.struct(*(F.expr(part).alias(f"part_{place}") for place, part in enumerate(self.key))).alias("_key")
+
+    def _add(self, rows: DataFrame, progress: int | None) -> None:
+        super().append(rows.withColumns({CLOCK: self.clock.cast("long"), VERSION: F.lit(self.version + 1)}), progress)

@@ -12,7 +12,6 @@ from sensorgrid.sources.catalog import CSV_EXPORTS, FORECAST_BLOCKS, FORECAST_VA
 from sensorgrid.sources.csv_exports import READING_KINDS, parse_records, rejected_records, typed_records
 from sensorgrid.sources.forecast_blocks import forecast_steps, malformed_blocks
 from sensorgrid.sources.sensor_data import Tables
-from sensorgrid.sources.stored_table import SlicedTable
 from sensorgrid.streaming.live import LiveJob, Pace
 
 
@@ -61,7 +60,7 @@ def stream_latest_forecast(
     Blocks that cannot be used are kept, with their reason, in ``malformed_blocks``.
     """
     job = LiveJob(spark, tables, output, pace, "live-forecast")
-    forecast = SlicedTable(spark, f"{job.folder}/forecast", f"step_epoch DIV {pace.slice_hours * 3600}")
+    forecast = job.live_table("forecast", ["site", "step_epoch"], F.col("step_epoch"))
     malformed = job.table("malformed_blocks")
 
     def set_aside(batch: DataFrame, number: int) -> None:

@@ -1,11 +1,23 @@
 """Live views of single devices: their distinct messages, their sessions and their changes of state."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.time import CREDIBLE_EPOCHS, minutes, whole_minutes_between, whole_seconds_between
-from sensorgrid.functions.values import finite, normalize_id
+from sensorgrid.functions.time import (
+    CREDIBLE_EPOCHS,
+    HOUR_MINUTES,
+    bucket_number,
+    minutes,
+    wall_clock,
+    wall_seconds,
+    whole_minutes_between,
+    whole_seconds_between,
+)
+from sensorgrid.functions.values import finite, floor_div, normalize_id
 from sensorgrid.operators.align import stack
+from sensorgrid.operators.lookup import Lookup
 from sensorgrid.operators.ordered import with_previous
 from sensorgrid.operators.resample import resample
 from sensorgrid.operators.runs import merge_runs
@@ -13,10 +25,14 @@ from sensorgrid.plans.linking import DEVICE, device_activity
 from sensorgrid.plans.quality import OUTAGE_MINUTES
 from sensorgrid.runtime import checkpoint, materialize
 from sensorgrid.sources.catalog import CLIMATE, RADIATORS, SOURCES, WINDOWS
+from sensorgrid.sources.live_table import LiveTable
 from sensorgrid.sources.sensor_data import Tables
-from sensorgrid.sources.stored_table import SlicedTable, time_slices
 from sensorgrid.streaming.live import LiveJob, Pace
 
+_MESSAGE = ("radiator_id", "msg_timestamp", "if(radiator_id IS NULL OR msg_timestamp IS NULL, id, NULL)")
+# Messages whose clock was reset are spread, by radiator, over this many seconds before 1970.
+_RESET_CLOCK_SPREAD = 16 * 7 * 24 * 3600
+
 
 def stream_dedupe_messages(
     spark: SparkSession, tables: Tables, *, output: str | None = None, pace: Pace = Pace()
@@ -27,7 +43,7 @@ def stream_dedupe_messages(
     either is a message of its own.
     """
     job = LiveJob(spark, tables, output, pace, "live-radiator-messages")
-    messages = SlicedTable(spark, f"{job.folder}/messages", _message_slices(pace.slice_hours))
+    messages = job.live_table("messages", _MESSAGE, _message_clock())
     copies = job.feed(RADIATORS.name).select(
         "id",
         "radiator_id",
@@ -40,19 +56,19 @@ def stream_dedupe_messages(
     return messages.read()
 
 
-def _message_slices(hours: int) -> str:
-    """Slice by the device's clock, which all copies share, even if it counts milliseconds or has been reset."""
-    credible, width = "BETWEEN {} AND {}".format(*CREDIBLE_EPOCHS), hours * 3600
-    return f"""CASE
-        WHEN radiator_id IS NULL OR msg_timestamp IS NULL THEN {time_slices("tijdstip", hours)}
-        WHEN msg_timestamp {credible} THEN msg_timestamp DIV {width}
-        WHEN msg_timestamp DIV 1000 {credible} THEN msg_timestamp DIV 1000 DIV {width}
-        ELSE 0 END"""
+def _message_clock() -> Column:
+    """A time that all copies of a message share: the device's own, even if it counts milliseconds."""
+    sent, radiator = F.col("msg_timestamp"), F.col("radiator_id")
+    return (
+        F.when(radiator.isNull() | sent.isNull(), wall_seconds("tijdstip"))
+        .when(sent.between(*CREDIBLE_EPOCHS), sent)
+        .when(floor_div(sent, 1000).between(*CREDIBLE_EPOCHS), floor_div(sent, 1000))
+        .otherwise(-1 - F.pmod(F.xxhash64(radiator), F.lit(_RESET_CLOCK_SPREAD)))
+    )
 
 
 def _first_copies(rows: DataFrame) -> DataFrame:
-    on_its_own = F.when(F.col("radiator_id").isNull() | F.col("msg_timestamp").isNull(), F.col("id"))
-    messages = rows.groupBy("radiator_id", "msg_timestamp", on_its_own).agg(
+    messages = rows.groupBy(*map(F.expr, _MESSAGE)).agg(
         F.min("id").alias("id"),
         F.min_by("tijdstip", "id").alias("tijdstip"),
         F.min_by("delta_t", "id").alias("delta_t"),
@@ -66,24 +82,26 @@ def stream_sensor_sessions(
 ) -> DataFrame:
     """Keep ``sessions`` current: the stretches in which a climate sensor was never silent for over half an hour.
 
-    A late reading may extend a session or join two, so new pieces are merged with every stored session that
-    ends late enough to touch one.
+    A late reading may extend a session or join two, so new pieces are merged with those stored sessions of their
+    sensor that end late enough to touch one.
     """
     job = LiveJob(spark, tables, output, pace, "live-sensor-sessions")
-    sessions = job.table_by_time("sessions", "session_end")
+    sessions = job.live_table("sessions", ["sensor_id", "session_end"], "session_end")
 
     def apply(batch: DataFrame, number: int) -> None:
         if sessions.has_applied(number):
             return
         # A bucket is shorter than an outage, so its readings always share a session.
         extent = {"session_start": F.min("ts"), "session_end": F.max("ts"), "n_readings": F.count("*")}
-        rows, reached = _merge_sessions(resample(batch, extent, ["sensor_id"])), []
-        if sessions.slices:
-            rows = materialize(rows)
-            earliest_ends = rows.withColumn("session_end", F.col("session_start") - minutes(OUTAGE_MINUTES))
-            reached = sessions.slices_from(sessions.slices_of(earliest_ends))
-            rows = _merge_sessions(rows.unionByName(sessions.read_slices(reached)))
-        sessions.replace_slices(rows, reached, number)
+        pieces = _merge_sessions(resample(batch, extent, ["sensor_id"]))
+        if not sessions.slices:
+            sessions.append(pieces, number)
+            return
+        pieces = materialize(pieces)
+        reach = pieces.groupBy("sensor_id").agg((F.min("session_start") - minutes(OUTAGE_MINUTES)).alias("since"))
+        nearby = sessions.read_between(reach, wall_seconds("since")).join(reach, "sensor_id")
+        old = nearby.where(F.col("session_end") >= F.col("since")).drop("since")
+        sessions.revise(old, _merge_sessions(pieces.unionByName(old)), number)
 
     job.run(job.feed(CLIMATE.name).selectExpr("sensor_id", "tijdstip AS ts").dropna(), apply)
     return sessions.read()
@@ -96,11 +114,15 @@ def _merge_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def stream_silent_devices(
-    spark: SparkSession, tables: Tables, *, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Keep ``devices`` current: when each device of the six feeds last reported, and whether it has fallen silent.
+    """Keep ``devices`` current: when each device of the six feeds last reported. Returns them `with_silence`.
 
-    Silence is measured against the newest reading of any device, so a feed that stops altogether shows too.
     The state is one row per device however long the job runs, so Spark's own state store holds it.
     """
     job = LiveJob(spark, tables, output, pace, "live-devices")
@@ -112,14 +134,24 @@ def stream_silent_devices(
         if devices.has_applied(number):
             return
         if devices.exists:
-            known = known.unionByName(devices.read().join(known, DEVICE, "left_anti").select(*known.columns))
-        silence = whole_minutes_between("last_ts", known.select(F.max("last_ts")).scalar())
-        rows = known.withColumn("silent_minutes", silence)
-        devices.replace(rows.withColumn("is_silent", F.col("silent_minutes") > OUTAGE_MINUTES), progress=number)
+            known = known.unionByName(devices.read().join(known, DEVICE, "left_anti"))
+        devices.replace(known, progress=number)
 
     feeds = job.data.with_tables({source.name: job.feed(source.name) for source in SOURCES})
     job.run(device_activity(feeds, SOURCES), apply)
-    return devices.read()
+    return with_silence(devices.read(), as_of)
+
+
+def with_silence(devices: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Add how many whole minutes each device has been silent at a wall-clock time, and whether that is over 30.
+
+    Silence is judged on reading, because no batch runs once all feeds have stopped; only `as_of` can show that. It
+    defaults to the newest time that two devices have reached, so that one wrong clock cannot silence all others.
+    """
+    newest_two = devices.orderBy(F.desc("last_ts")).limit(2)
+    now = F.greatest("last_ts", newest_two.select(F.min("last_ts")).scalar() if as_of is None else wall_clock(as_of))
+    is_silent = now > F.col("last_ts") + minutes(OUTAGE_MINUTES)
+    return devices.withColumns({"silent_minutes": whole_minutes_between("last_ts", now), "is_silent": is_silent})
 
 
 def stream_window_changes(
@@ -127,33 +159,61 @@ def stream_window_changes(
 ) -> DataFrame:
     """Keep ``events`` current: the moments at which a window contact was 'opened' or 'closed'.
 
-    A late report can create or move the event after it, so reports are kept in ``readings``, and events are
-    recomputed from the earliest slice that received one. The table also holds each contact's first report,
-    as 'first_seen', from which its first change is timed.
+    A late report can create or move the event after it, so reports are kept in ``readings``. A batch rereads only its
+    own contacts' hours, to update ``turns``: the first report of each hour and those that differ from the one before.
+    Events follow from the turns, starting from each contact's latest event, which ``contacts`` holds. ``events`` also
+    has each contact's first report, as 'first_seen', from which its first change is timed.
     """
     job = LiveJob(spark, tables, output, pace, "live-window-events")
-    readings, events = job.table_by_time("readings"), job.table_by_time("events", "tijdstip")
+    readings, turns = job.live_table("readings", []), job.live_table("turns", ["id"])
+    events, contacts = job.live_table("events", ["id"], "tijdstip"), job.table("contacts")
 
     def apply(batch: DataFrame, number: int) -> None:
         readings.append(batch, number)
-        if events.has_applied(readings.version):
+        turns.derive_from(readings, _hourly_turns, "raam_id", HOUR_MINUTES)
+        if contacts.has_applied(turns.version):
             return
-        stale = readings.slices_from(readings.slices_changed_since(events.progress))
-        parts = [readings.read_slices(stale)]
-        if settled := set(events.slices).difference(stale):
-            parts.append(_latest_states(events.read_slices(settled)))
-        events.replace_slices(_changes(stack(parts)).where(events.slice_number.isin(stale)), stale, readings.version)
+        if contacts.exists:
+            latest = _revise_events(events, turns, contacts.read(), contacts.progress)
+        else:
+            events.append(_changes(turns.read()), turns.version)
+            latest = _latest_events(events.read())
+        contacts.replace(latest, progress=turns.version)
 
     reports = job.feed(WINDOWS.name).where(F.col("raam_id").isNotNull() & F.col("raamopen").isin(0, 1))
-    contacts = reports.withColumn("raam_id", normalize_id("raam_id"))
-    job.run(contacts.selectExpr("id", "raam_id", "tijdstip AS ts", "raamopen = 1 AS is_open"), apply)
+    named = reports.withColumn("raam_id", normalize_id("raam_id"))
+    job.run(named.selectExpr("id", "raam_id", "tijdstip AS ts", "raamopen = 1 AS is_open"), apply)
     return events.read().where(F.col("event_name") != "first_seen").drop("is_open")
 
 
-def _latest_states(events: DataFrame) -> DataFrame:
-    """Each contact's last event as a report, which stands in for everything before it."""
-    latest = F.max(F.struct(F.col("tijdstip").alias("ts"), "id", "is_open"))
-    return events.groupBy("raam_id").agg(latest.alias("latest")).select("raam_id", "latest.*")
+def _hourly_turns(reports: DataFrame) -> DataFrame:
+    same_hour = bucket_number("ts", HOUR_MINUTES) == bucket_number("previous.ts", HOUR_MINUTES)
+    repeats = F.coalesce(same_hour & (F.col("is_open") == F.col("previous.is_open")), F.lit(False))
+    return with_previous(reports, ["ts", "is_open"], ["raam_id"]).where(~repeats).select(*reports.columns)
+
+
+def _revise_events(events: LiveTable, turns: LiveTable, latest: DataFrame, applied: int) -> DataFrame:
+    """Redo each contact's events from its first changed turn on, and return every contact's latest event."""
+    changed = Lookup.of(turns.changed_since(applied).groupBy("raam_id").agg(F.min("ts").alias("since")))
+    is_redone = F.coalesce(F.col("tijdstip") >= F.col("since"), F.lit(False))
+    known = changed.attach(latest, ["raam_id"], "left")
+    # Only a turn before its contact's latest event needs the events before that one.
+    late = Lookup.of(known.where(is_redone).select("raam_id", "since"))
+    if not late.is_empty:
+        known = materialize(known.where(~is_redone).unionByName(late.attach(events.read(), ["raam_id"])))
+    settled = _latest_events(known.where(~is_redone))
+
+    later = changed.attach(turns.read_between(changed.rows, wall_seconds("since")), ["raam_id"])
+    seeds = settled.where(F.col("since").isNotNull()).withColumnRenamed("tijdstip", "ts").select(*later.columns)
+    reports = materialize(stack([later.where(F.col("ts") >= F.col("since")), seeds]))
+    redone = materialize(changed.attach(_changes(reports), ["raam_id"]).where(is_redone).select(*latest.columns))
+    events.revise(known.where(is_redone), redone, turns.version)
+    return _latest_events(stack([redone, settled.drop("since")]))
+
+
+def _latest_events(events: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*events.columns), F.struct("tijdstip", "id"))
+    return events.groupBy("raam_id").agg(latest.alias("latest")).select("latest.*")
 
 
 def _changes(reports: DataFrame) -> DataFrame:

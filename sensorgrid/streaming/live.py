@@ -1,21 +1,23 @@
 """What all live jobs share: file feeds with declared schemas, and exactly-once updates of stored tables.
 
 Readings may be hours late and must still count, so no watermark could ever release streaming state. Jobs
-whose state grows with time therefore keep it in stored tables, and fold each micro-batch into the slices that
-it touches. Every table records the last batch that it holds, so a batch that Spark replays after a stop
+whose state grows with time therefore keep it in stored tables, and write for each micro-batch only the rows that
+it changes. Every table records the last batch that it holds, so a batch that Spark replays after a stop
 changes nothing.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from sensorgrid.runtime import output_folder
+from sensorgrid.functions.time import wall_seconds
+from sensorgrid.runtime import output_folder, releasing_intermediates
 from sensorgrid.sources.catalog import TABLE_COLUMNS, Source, ddl
 from sensorgrid.sources.filesystem import FileSystem
+from sensorgrid.sources.live_table import SLICE_HOURS, LiveTable
 from sensorgrid.sources.sensor_data import SensorData, Tables
-from sensorgrid.sources.stored_table import SLICE_HOURS, SlicedTable, StoredTable, time_slices
+from sensorgrid.sources.stored_table import StoredTable
 
 _CHECKPOINT = "stream"
 _BEFORE_ALL_BATCHES = -1
@@ -29,8 +31,7 @@ class Pace:
     """How a live job runs. By default it takes in all files that have landed, and then returns.
 
     With `trigger_every`, such as '10 minutes', it keeps running. `files_per_batch` limits a micro-batch.
-    `slice_hours` is the stretch of time that a table rewrites as a unit, and is fixed on the first run: a
-    week suits catching up on history, an hour a large feed that is followed closely.
+    `slice_hours` is the stretch of time that a table keeps in one folder, and is fixed on the first run.
     """
 
     trigger_every: str | None = None
@@ -68,9 +69,10 @@ class LiveJob:
         """One of this job's tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}")
 
-    def table_by_time(self, name: str, column: str = "ts") -> SlicedTable:
-        """One of this job's tables, sliced by a wall-clock column."""
-        return SlicedTable(self.spark, f"{self.folder}/{name}", time_slices(column, self.pace.slice_hours))
+    def live_table(self, name: str, key: Sequence[str] = ("room", "ts"), clock: Column | str = "ts") -> LiveTable:
+        """One of this job's tables that is updated by key. Its clock is a wall-clock column, or a count of seconds."""
+        seconds = wall_seconds(clock) if isinstance(clock, str) else clock
+        return LiveTable(self.spark, f"{self.folder}/{name}", key, seconds, self.pace.slice_hours)
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Pass every micro-batch and its number to `apply`, until the stream has caught up or is stopped.
@@ -81,7 +83,8 @@ class LiveJob:
 
         def apply_batch(batch: DataFrame, number: int) -> None:
             nonlocal has_run
-            apply(batch, number)
+            with releasing_intermediates(self.spark):
+                apply(batch, number)
             has_run = True
 
         interval = self.pace.trigger_every

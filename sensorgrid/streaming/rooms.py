@@ -39,7 +39,7 @@ def stream_climate_occupancy_join(
     Each side adds to its own totals of a shared row, so neither has to wait for the other.
     """
     job = LiveJob(spark, tables, output, pace, "live-climate-occupancy")
-    totals, joined = job.table_by_time("totals"), job.table_by_time("joined")
+    totals, joined = job.live_table("totals"), job.live_table("joined")
 
     def both_sides(rows: DataFrame) -> DataFrame:
         means = (mean_of_totals(name).alias(name) for name in ("co2", "aantal_personen"))
@@ -63,7 +63,7 @@ def stream_co2_alerts(
     An alert is withdrawn when late readings bring its mean back down.
     """
     job = LiveJob(spark, tables, output, pace, "live-co2-alerts")
-    totals, alerts = job.table_by_time("totals"), job.table_by_time("alerts", "window_start")
+    totals, alerts = job.live_table("totals"), job.live_table("alerts", ["room", "window_start"], "window_start")
 
     def above_limit(windows: DataFrame) -> DataFrame:
         return windows.where(mean_of_totals("co2") > limit).select(

@@ -1,31 +1,42 @@
 """What a controller needs while the building is in use: current feature rows and current forecasts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.time import DAY_MINUTES, bucket_start, minutes
+from sensorgrid.functions.time import (
+    BUCKET_MINUTES,
+    DAY_MINUTES,
+    HOUR_MINUTES,
+    bucket_number,
+    bucket_start,
+    minutes,
+    wall_seconds,
+)
 from sensorgrid.models.co2 import OWN_HISTORY, with_co2_history
 from sensorgrid.models.ridge import RoomModel
+from sensorgrid.models.short_term import HISTORY_STEPS
 from sensorgrid.operators.align import stack
 from sensorgrid.operators.features import HORIZON_STEPS, with_targets
 from sensorgrid.operators.impute import count_gaps
 from sensorgrid.operators.lookup import Lookup
 from sensorgrid.operators.ordered import carry
 from sensorgrid.operators.resample import densify, resample
+from sensorgrid.operators.runs import merge_runs
 from sensorgrid.periods import TRAINING, Period
 from sensorgrid.plans.bucket_store import add_totals, as_totals, mean_of_totals
 from sensorgrid.plans.cleaning import FLAGS, RECIPES, Recipe
 from sensorgrid.plans.linking import DEVICE
-from sensorgrid.runtime import checkpoint, materialize
+from sensorgrid.runtime import checkpoint, concurrently, materialize
 from sensorgrid.sources.catalog import BRIDGED_SOURCES, CLIMATE, VENTILATION, WEATHER, WINDOWS
+from sensorgrid.sources.live_table import LiveTable
 from sensorgrid.sources.sensor_data import SensorData, Tables
-from sensorgrid.sources.stored_table import SlicedTable
 from sensorgrid.streaming.live import LiveJob, Pace
 
 _IS_FLAG = {
     feature: name in FLAGS for recipe in RECIPES.values() for name, feature in zip(recipe.measures, recipe.features)
 }
 FEATURES = list(_IS_FLAG)
+_REQUIRED = [name for name in FEATURES if name not in RECIPES[VENTILATION].features]
 
 
 def stream_score_co2(
@@ -37,7 +48,7 @@ def stream_score_co2(
     late reading also revises the predictions that follow it.
     """
     job = LiveJob(spark, tables, output, pace, "live-co2-forecast")
-    totals, predictions, stored = job.table_by_time("totals"), job.table_by_time("predictions"), job.table("model")
+    totals, predictions, stored = job.live_table("totals"), job.live_table("predictions"), job.table("model")
     if not stored.exists:
         history = with_co2_history(job.data.room_buckets({CLIMATE: ["co2"]}, [training]))
         samples = with_targets(history, ["co2"], horizons=[HORIZON_STEPS]).withColumnRenamed("target_co2", "actual")
@@ -49,7 +60,7 @@ def stream_score_co2(
 
     def apply(batch: DataFrame, number: int) -> None:
         totals.merge(batch, add_totals, number)
-        predictions.derive_from(totals, score, look_back=1)
+        predictions.derive_from(totals, score, look_back=HISTORY_STEPS)
 
     needed = job.room_feed(CLIMATE, ["co2"]).where(F.col("ts") >= training.end - minutes(DAY_MINUTES))
     job.run(as_totals(needed, ["co2"]).withColumn("ts", bucket_start("ts")), apply)
@@ -70,14 +81,28 @@ def stream_feature_table(
     Observed buckets have the values that the models were trained on. A live job cannot look ahead, so a gap
     takes the feature's latest earlier value, and ``n_filled`` counts those cells. A room's rows start once all
     its required features have been seen and run to its newest reading. Ventilation is null until it reports.
+    ``dropped_rooms`` lists the rooms that have no rows yet, with their ``missing_features``.
     """
     job = LiveJob(spark, tables, output, pace, "live-features")
-    totals, closings, features = (job.table_by_time(name) for name in ("totals", "closings", "features"))
+    totals, features = job.live_table("totals"), job.live_table("features")
+    extents, dropped = job.table("extents"), job.table("dropped_rooms")
 
     def apply(batch: DataFrame, number: int) -> None:
         totals.merge(_link_remaining(job.data, batch), add_totals, number)
-        if not features.has_applied(totals.version):
-            _serve(totals, closings, features)
+        if extents.has_applied(totals.version):
+            return
+        changed = materialize(_pooled(totals.changed_since(extents.progress)))
+        before = extents.read() if extents.exists else None
+        after = checkpoint(_extents(changed, before))
+
+        def serve() -> None:
+            if before is None:
+                features.append(densify(changed, fill=_carry_latest), totals.version)
+            elif not features.has_applied(totals.version):
+                _serve(totals, features, _stale_spans(totals, changed, before, after))
+
+        concurrently(spark, [serve, lambda: dropped.replace(_dropped_rooms(job.data.rooms, after))])
+        extents.replace(after, progress=totals.version)
 
     job.run(stack(_feed_totals(job, recipe) for recipe in RECIPES.values()), apply)
     return features.read()
@@ -110,25 +135,69 @@ def _link_remaining(data: SensorData, batch: DataFrame) -> DataFrame:
     return linked.withColumn("room", F.coalesce("room", "found")).dropna(subset="room").drop(*DEVICE, "found")
 
 
-def _serve(totals: SlicedTable, closings: SlicedTable, features: SlicedTable) -> None:
-    """Recompute the served rows from the earliest changed slice on.
+def _pooled(totals: DataFrame) -> DataFrame:
+    pooled = {name: F.max(f"{name}_max") if flag else F.avg(mean_of_totals(name)) for name, flag in _IS_FLAG.items()}
+    return resample(totals, pooled)
+
+
+def _extents(buckets: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Per room its ``first_ts`` and ``last_ts``, and under each feature's name the first bucket that has it."""
+    seen = (F.when(F.col(name).isNotNull(), F.col("ts")).alias(name) for name in FEATURES)
+    rows = buckets.select("room", F.col("ts").alias("last_ts"), F.col("ts").alias("first_ts"), *seen)
+    firsts = (F.min(name).alias(name) for name in ("first_ts", *FEATURES))
+    known = rows if before is None else stack([rows, before])
+    return known.groupBy("room").agg(F.max("last_ts").alias("last_ts"), *firsts)
+
+
+def _present(names: list[str]) -> Column:
+    return F.array_compact(F.array(*(F.when(F.col(name).isNotNull(), name) for name in names)))
+
+
+def _dropped_rooms(rooms: DataFrame, extents: DataFrame) -> DataFrame:
+    missing = F.array_except(F.lit(_REQUIRED), _present(_REQUIRED)).alias("missing_features")
+    return rooms.join(extents, "room", "left").select(*rooms.columns, missing).where(F.size("missing_features") > 0)
+
 
-    ``closings`` holds each room's last known values per slice, so the history before that is never read.
+def _stale_spans(totals: LiveTable, changed: DataFrame, before: DataFrame, after: DataFrame) -> Lookup:
+    """The stretches of each room, ``first_ts`` to ``last_ts``, in which served rows may change or are new.
+
+    A changed value is carried until its feature is next seen. That is nearly always within the next hour; otherwise the
+    stretch runs to the room's end. One that no served row precedes starts with the room's first reading.
     """
-    stale = totals.slices_from(totals.slices_changed_since(features.progress))
-    pooled = {name: F.max(f"{name}_max") if flag else F.avg(mean_of_totals(name)) for name, flag in _IS_FLAG.items()}
-    buckets = materialize(resample(totals.read_slices(stale), pooled))
-    by_slice = buckets.withColumn("slice", closings.slice_number)
-    closings.replace_slices(_last_known(by_slice, ["room", "slice"]).drop("slice"), stale)
 
-    seeds = _last_known(closings.read_slices(set(closings.slices).difference(stale)), ["room"])
-    rows = densify(stack([buckets, seeds.withColumn("is_seed", F.lit(True))]), fill=_carry_latest)
-    if features.slices and stale:
-        # A room that returns after a silence also gets rows in slices that were settled without it.
-        rows = materialize(rows)
-        reopened = {number for number in features.slices_of(rows) if number < stale[0]}
-        rows = rows.unionByName(features.read_slices(reopened).join(rows, ["room", "ts"], "left_anti"))
-    features.replace_slices(rows, stale, totals.version)
+    def sightings(buckets: DataFrame, hours_back: int, name: str) -> DataFrame:
+        hour = (bucket_number("ts", HOUR_MINUTES) - hours_back).alias("hour")
+        cells = buckets.withColumn("feature", F.explode(_present(FEATURES)))
+        return cells.groupBy("room", "feature", hour).agg(F.min("ts").alias(name))
+
+    next_hour = (bucket_number("ts", HOUR_MINUTES) + 1) * 3600
+    following = sightings(_pooled(totals.read_between(changed, next_hour, next_hour + 3599)), 1, "seen_again")
+    carried = sightings(changed, 0, "run_start").join(following, ["room", "feature", "hour"], "left")
+    grown = before.select("room", (F.col("last_ts") + minutes(BUCKET_MINUTES)).alias("run_start"))
+
+    first_served = before.dropna(subset=_REQUIRED).select("room", F.greatest(*_REQUIRED).alias("first_served"))
+    served = after.dropna(subset=_REQUIRED).join(first_served, "room", "left")
+    start, end = F.col("run_start"), F.coalesce("seen_again", "last_ts")
+    seeded_start = F.when(start > F.col("first_served"), start).otherwise(F.col("first_ts")).alias("run_start")
+    pieces = stack([carried, grown]).join(served, "room").where(start <= end)
+    pieces = pieces.select("room", seeded_start, end.alias("run_end"))
+    return Lookup.of(merge_runs(pieces, ["room"], BUCKET_MINUTES, {}).toDF("room", "first_ts", "last_ts"))
+
+
+def _serve(totals: LiveTable, features: LiveTable, spans: Lookup) -> None:
+    """Recompute the rows of some stretches. The served row just before each stands in for all earlier history."""
+
+    def around(table: LiveTable, steps_before: int) -> DataFrame:
+        first = F.col("first_ts") - minutes(steps_before * BUCKET_MINUTES)
+        past = F.col("last_ts") + minutes(BUCKET_MINUTES)
+        rows = table.read_between(spans.rows, wall_seconds(first), wall_seconds(past) - 1)
+        return spans.attach(rows, ["room"]).where((F.col("ts") >= first) & (F.col("ts") < past))
+
+    stored, is_seed = materialize(around(features, 1)), F.col("ts") < F.col("first_ts")
+    seeds = stored.where(is_seed).select("room", "ts", *FEATURES)
+    grid = spans.rows.withColumn("first_ts", F.col("first_ts") - minutes(BUCKET_MINUTES))
+    rows = densify(materialize(stack([_pooled(around(totals, 0)), seeds])), spans=grid, fill=_carry_latest)
+    features.revise(stored.where(~is_seed), rows.join(seeds, ["room", "ts"], "left_anti"), totals.version)
 
 
 def _carry_latest(grid: DataFrame) -> DataFrame:
@@ -136,12 +205,5 @@ def _carry_latest(grid: DataFrame) -> DataFrame:
     return (
         carry(grid.withColumn("n_filled", gaps), ["room"], forward=FEATURES)
         .withColumn("n_filled", F.col("n_filled") - gaps)
-        .dropna(subset=[name for name in FEATURES if name not in RECIPES[VENTILATION].features])
-        .where(F.col("is_seed").isNull())
-        .drop("is_seed")
+        .dropna(subset=_REQUIRED)
     )
-
-
-def _last_known(buckets: DataFrame, keys: list[str]) -> DataFrame:
-    latest = (F.expr(f"max_by({name}, if({name} IS NULL, NULL, ts))").alias(name) for name in FEATURES)
-    return buckets.groupBy(*keys).agg(F.max("ts").alias("ts"), *latest)

@@ -1,0 +1,87 @@
+"""Live tables write only what an update changes, and stay small however many updates they get."""
+
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from sensorgrid.runtime import concurrently, materialize, releasing_intermediates
+from sensorgrid.sources.live_table import LiveTable
+from sensorgrid.sources.stored_table import KEPT_VERSIONS, MERGED_FOLDERS, StoredTable
+from tests.support.compare import frame, rows
+
+
+def live(spark, path, slice_hours=10):
+    return LiveTable(spark, path, ["room", "hour"], F.col("hour") * 3600, slice_hours)
+
+
+def counts(spark, *pairs, room="a"):
+    return frame(spark, "room string, hour long, n long", [(room, *pair) for pair in pairs])
+
+
+def add_up(df):
+    return df.groupBy("room", "hour").agg(F.sum("n").alias("n"))
+
+
+def rows_on_disk(path):
+    return sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet"))
+
+
+def test_a_merge_writes_only_the_rows_that_it_changes(spark, tmp_path):
+    table = live(spark, tmp_path)
+    table.merge(counts(spark, (-1, 1), (11, 1), (12, 1)), add_up, 0)
+    for _ in range(2):
+        table.merge(counts(spark, (11, 5), (11, 5), (12, 0), (25, 1)), add_up, 1)
+    assert rows(StoredTable(spark, tmp_path).read(), "hour", "n") == [(-1, 1), (11, 11), (12, 1), (25, 1)]
+    assert rows_on_disk(tmp_path) == 5
+    with pytest.raises(ValueError, match="is sliced by"):
+        live(spark, tmp_path, 100)
+
+
+def test_only_the_wanted_stretches_are_opened(spark, tmp_path, capsys):
+    table = live(spark, tmp_path)
+    table.append(counts(spark, *((hour, 1) for hour in range(50))))
+    found = table.read_between(counts(spark, (3, 0), (41, 0)), table.clock, table.clock + 3600)
+    assert rows(found, "hour") == [(3,), (4,), (41,), (42,)] and len(found.inputFiles()) == 2
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(_clock,10800)" in capsys.readouterr().out
+
+
+def test_a_derived_table_catches_up_and_drops_rows_that_no_longer_qualify(spark, tmp_path):
+    base, positive = (live(spark, tmp_path / name) for name in ("base", "positive"))
+    base.merge(counts(spark, (1, 1), (11, 1)), add_up)
+    positive.derive_from(base, lambda df: df.where("n > 0"))
+    base.merge(counts(spark, (11, -1)), add_up)
+    base.merge(counts(spark, (21, 1)), add_up)
+    positive.derive_from(base, lambda df: df.where("n > 0"))
+    assert rows(positive.read(), "hour", "n") == [(1, 1), (21, 1)]
+
+
+def test_a_change_reaches_the_rows_that_look_back_at_it(spark, tmp_path):
+    def with_predecessor(df):
+        return df.join(df.selectExpr("room", "hour + 1 AS hour", "n AS before"), ["room", "hour"], "left")
+
+    base, derived = (live(spark, tmp_path / name) for name in ("base", "derived"))
+    for update in ([(10, 1), (19, 2), (20, 3)], [(9, 4)]):
+        base.merge(counts(spark, *update), add_up)
+        derived.derive_from(base, with_predecessor, every=60, look_back=1)
+    assert rows(derived.read(), "hour", "n", "before") == [(9, 4, None), (10, 1, 4), (19, 2, None), (20, 3, 2)]
+
+
+def test_small_folders_are_merged_and_only_a_run_s_own_ones_expire(spark, tmp_path):
+    live(spark, tmp_path).append(counts(spark, (1, 0), (2, 0)))
+    (of_earlier_run,) = StoredTable(spark, tmp_path).folders
+    table = live(spark, tmp_path)
+    for number in range(1, MERGED_FOLDERS + KEPT_VERSIONS):
+        table.append(counts(spark, (1, number)))
+    assert rows(table.read(), "hour", "n") == [(1, number), (2, 0)]
+    assert len(table.folders) < MERGED_FOLDERS
+    assert {str(folder) for folder in tmp_path.glob("data/*/slice_no=0")} == {of_earlier_run, *table.folders}
+
+
+def test_a_block_releases_its_own_intermediates_and_no_others(spark):
+    outside = materialize(spark.range(1))
+    with releasing_intermediates(spark):
+        (inside,) = concurrently(spark, [lambda: materialize(spark.range(1))])
+    assert [Path(df.inputFiles()[0].removeprefix("file:")).exists() for df in (outside, inside)] == [True, False]

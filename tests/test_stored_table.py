@@ -4,7 +4,6 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from sensorgrid.sources.stored_table import SlicedTable, StoredTable
 from tests.support.compare import frame, rows
@@ -14,10 +13,6 @@ def counts(spark, *pairs):
     return frame(spark, "key long, n long", list(pairs))
 
 
-def add_up(df):
-    return df.groupBy("key").agg(F.sum("n").alias("n"))
-
-
 def test_a_new_version_replaces_the_old_without_disturbing_its_readers(spark, tmp_path):
     old = StoredTable(spark, tmp_path).replace(counts(spark, (1, 1), (2, 2)), ["key"])
     StoredTable(spark, tmp_path).replace(counts(spark, (2, 5)), ["key"])
@@ -60,34 +55,12 @@ def test_a_replayed_load_is_skipped(spark, tmp_path):
     assert rows(StoredTable(spark, tmp_path).read()) == [(0, 1), (1, 1)]
 
 
-def test_a_merge_leaves_other_slices_alone(spark, tmp_path):
+def test_replacing_slices_leaves_the_others_alone(spark, tmp_path):
     table = SlicedTable(spark, tmp_path, "floor(key / 10)")
-    table.merge(counts(spark, (-1, 1), (11, 1), (12, 1)), add_up, 0)
+    table.replace(counts(spark, (-1, 1), (11, 1), (12, 1), (35, 1)))
     before = set(table.folders)
-    for _ in range(2):
-        table.merge(counts(spark, (11, 5), (11, 5), (25, 1)), add_up, 1)
-    assert rows(StoredTable(spark, tmp_path).read()) == [(-1, 1), (11, 11), (12, 1), (25, 1)]
+    table.replace_slices(counts(spark, (11, 5), (25, 1)), [3])
+    assert rows(StoredTable(spark, tmp_path).read()) == [(-1, 1), (11, 5), (25, 1)]
     assert [os.path.basename(folder) for folder in before & set(table.folders)] == ["slice_no=-1"]
     with pytest.raises(ValueError, match="is sliced by"):
         SlicedTable(spark, tmp_path, "floor(key / 100)")
-
-
-def test_a_derived_table_catches_up_and_drops_rows_that_no_longer_qualify(spark, tmp_path):
-    base, positive = (SlicedTable(spark, tmp_path / name, "key DIV 10") for name in ("base", "positive"))
-    base.merge(counts(spark, (1, 1), (11, 1)), add_up)
-    positive.derive_from(base, lambda df: df.where("n > 0"))
-    base.merge(counts(spark, (11, -1)), add_up)
-    base.merge(counts(spark, (21, 1)), add_up)
-    positive.derive_from(base, lambda df: df.where("n > 0"))
-    assert rows(positive.read()) == [(1, 1), (21, 1)]
-
-
-def test_a_change_reaches_the_slices_that_look_back_at_it(spark, tmp_path):
-    def with_predecessor(df):
-        return df.join(df.selectExpr("key + 1 AS key", "n AS before"), "key", "left")
-
-    base, derived = (SlicedTable(spark, tmp_path / name, "key DIV 10") for name in ("base", "derived"))
-    for update in ([(10, 1), (19, 2), (20, 3)], [(9, 4)]):
-        base.merge(counts(spark, *update), add_up)
-        derived.derive_from(base, with_predecessor, look_back=1)
-    assert rows(derived.read()) == [(9, 4, None), (10, 1, 4), (19, 2, None), (20, 3, 2)]

@@ -14,10 +14,11 @@ from sensorgrid.jobs import all_jobs
 from sensorgrid.models import co2
 from sensorgrid.models.ridge import RoomModel
 from sensorgrid.sources.catalog import CLIMATE, CSV_EXPORTS, FORECAST_BLOCKS, SOURCES
+from sensorgrid.streaming.devices import with_silence
 from sensorgrid.streaming.live import Pace
 from sensorgrid.streaming.serving import score_co2
 from tests.support.awkward import as_arrow, awkward_tables
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, at, frame, rows
 from tests.support.running import started
 from tests.support.stops import Stopped, stop_before_commit
 
@@ -48,9 +49,9 @@ def interrupted(request, spark, tmp_path_factory):
         feeds, output = root / name / "feeds", root / name / "output"
         catch_up = partial(STREAMS[name], spark, feeds, output=str(output), pace=Pace(slice_hours=14 * 24))
         for number, delivery in enumerate(parts):
-            for table, rows in delivery.items():
+            for table, landed in delivery.items():
                 (feeds / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
-                pq.write_table(as_arrow(table, rows), feeds / f"{table}.parquet" / f"{number}.parquet")
+                pq.write_table(as_arrow(table, landed), feeds / f"{table}.parquet" / f"{number}.parquet")
             try:
                 with stop_before_commit(output, number):
                     result = catch_up()
@@ -110,3 +111,11 @@ def test_tables_without_their_checkpoint_are_not_resumed(spark, awkward, tmp_pat
     StoredTable(spark, tmp_path / "sessions").append(spark.range(1), progress=41)
     with pytest.raises(FileNotFoundError, match="no stream checkpoint"):
         STREAMS["stream_sensor_sessions"](spark, awkward.folder, output=str(tmp_path))
+
+
+def test_silence_is_exact_and_needs_neither_a_running_feed_nor_sound_clocks(spark):
+    last_seen = {"a": at("12:00"), "b": at("11:30"), "c": at("11:29:01"), "from the future": at("00:00", "2099-01-01")}
+    devices = frame(spark, "device_id string, last_ts timestamp_ntz", list(last_seen.items()))
+    assert [row[2:] for row in rows(with_silence(devices))] == [(0, False), (30, False), (30, True), (0, False)]
+    after_all_stopped = with_silence(devices, as_of=at("13:00"))
+    assert [row[2:] for row in rows(after_all_stopped)] == [(60, True), (90, True), (90, True), (0, False)]
