@@ -8,8 +8,8 @@ from pyspark.errors import PySparkException
 from sensorgrid import StoredTable
 from sensorgrid.cli import main
 from sensorgrid.plans.csv_folder import summarise_splits
-from sensorgrid.sources.csv_files import read_sensor_csv
-from tests.support.compare import at, rows
+from sensorgrid.sources.csv_files import CsvOptions, read_sensor_csv, write_sensor_csv
+from tests.support.compare import at, frame, rows
 from tests.support.stops import Stopped, stop_before_commit
 
 DAY = "2023-01-09"
@@ -57,6 +57,19 @@ def test_values_land_under_their_names_whatever_each_file_looks_like(spark, tmp_
     ]
 
 
+def test_one_large_export_is_read_by_many_tasks_without_loss(spark, tmp_path):
+    ids = ["", None, "NA", "null", " a ", "two\r\nlines", "\\N", "\\\\n\\", '"', '",""', "#", "\0", "é"]
+    levels = [0.1, None, float("inf"), -1e-30]
+    values = [(n, at("02:30:00.000001", "2023-03-26"), levels[n % 4], n % 2 == 0, ids[n % 13]) for n in range(5000)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    table = frame(session, "id long, tijdstip timestamp_ntz, level float, rain boolean, absent string", values)
+    write_sensor_csv(table.coalesce(1), str(tmp_path / "export"))
+    found = read_sensor_csv(session, str(tmp_path / "export"), COLUMNS, options=CsvOptions(backslash_escapes=True))
+    assert rows(found) == rows(table)
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_a_value_of_the_wrong_type_is_named(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,level\n1,"21,5"')
     with pytest.raises(PySparkException, match="level is declared float but holds: 21,5"):
