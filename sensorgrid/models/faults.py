@@ -7,35 +7,49 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.stats import correlation, varies
-from sensorgrid.functions.time import month_start
+from sensorgrid.functions.time import BUCKET_MINUTES, minutes, month_start
 from sensorgrid.functions.values import as_measure, temperature_drop, window_state_flag
-from sensorgrid.models.inputs import PLAUSIBLE
+from sensorgrid.models.inputs import OUTDOOR_CO2, PLAUSIBLE
+from sensorgrid.models.ridge import Design, RoomModel
 from sensorgrid.operators.align import stack
 from sensorgrid.operators.entities import attach_room, share_across_rooms
+from sensorgrid.operators.ordered import Frame, with_neighbours
 from sensorgrid.operators.resample import resample
 from sensorgrid.periods import TRAINING, Period
 from sensorgrid.runtime import concurrently, materialize, output_folder
 from sensorgrid.sources.catalog import CLIMATE, COUNTERS, RADIATORS, VENTILATION, WEATHER, WINDOWS, Source
 from sensorgrid.sources.sensor_data import SensorData, Tables
 from sensorgrid.sources.sinks import write_table
+from sensorgrid.sources.stored_table import StoredTable
 
 
 class Quantity(NamedTuple):
-    """Something that is measured, the range it can have, and the smallest shift in it that matters."""
+    """Something that is measured: its range, the smallest shift that matters, and a swing that no device can miss."""
 
     name: str
     low: float
     high: float
     tolerance: float
-
-
-_AIR = Quantity("room air", *PLAUSIBLE["temperatuur"], tolerance=0.5)
-_HUMIDITY = Quantity("humidity", *PLAUSIBLE["relatieve_vochtigheid"], tolerance=3.0)
-_CO2 = Quantity("co2", *PLAUSIBLE["co2"], tolerance=50.0)
-_OUTSIDE = Quantity("outside air", *PLAUSIBLE["air_temperature"], tolerance=1.0)
-_PEOPLE = Quantity("people", *PLAUSIBLE["aantal_personen"], tolerance=2.0)
-_DROP = Quantity("temperature drop", *PLAUSIBLE["delta_t"], tolerance=1.0)
-_OPEN = Quantity("open window", *PLAUSIBLE["raamopen"], tolerance=0.1)
+    swing: float
+
+
+_AIR = Quantity("room air", *PLAUSIBLE["temperatuur"], tolerance=0.5, swing=1.0)
+_HUMIDITY = Quantity("humidity", *PLAUSIBLE["relatieve_vochtigheid"], tolerance=3.0, swing=6.0)
+_CO2 = Quantity("co2", *PLAUSIBLE["co2"], tolerance=50.0, swing=100.0)
+_OUTSIDE = Quantity("outside air", *PLAUSIBLE["air_temperature"], tolerance=1.0, swing=2.0)
+_PEOPLE = Quantity("people", *PLAUSIBLE["aantal_personen"], tolerance=2.0, swing=8.0)
+_DROP = Quantity("temperature drop", *PLAUSIBLE["delta_t"], tolerance=1.0, swing=2.0)
+_OPEN = Quantity("open window", *PLAUSIBLE["raamopen"], tolerance=0.1, swing=0.5)
+
+# People are the source in a room's CO2 balance: its rise around a bucket, plus the share of the excess that leaves.
+PEOPLE_FROM_CO2 = Design(
+    baseline="0D",
+    inputs=(
+        f"co2 - {OUTDOOR_CO2}",
+        *(f"tanh(({rise}) / {scale})" for rise in ("co2 - co2_before", "co2_after - co2") for scale in (40, 200)),
+    ),
+    bounds=PLAUSIBLE["aantal_personen"],
+)
 
 # The measures that are checked. Those of one quantity should agree within a room.
 WATCHED = {
@@ -55,6 +69,10 @@ IMPLAUSIBLE_SHARE = 0.05
 MISWIRED_BELOW = 0.3
 DRIFT_DEVIATIONS = 3
 
+# A freeze lasts two hours. The room has moved if its last half hour lies a swing clear of its first.
+FREEZE_BUCKETS = 12
+_HALF_HOUR = 3
+
 _CHANNEL = ["bron", "device_id", "room", "measure_name"]
 
 
@@ -64,26 +82,32 @@ def detect_sensor_faults(
     """Check every device and measure, month by month, against what its room says that it should read.
 
     That is the median of the room's instruments for the same quantity, or the other one if there are two, in
-    which case a fault shows on both. Radiators and windows differ legitimately, so they are held against their
-    own redundant signals. Each device's normal offset and scatter are learned from the training period and
-    stored as ``normal_behaviour`` under `output`. ``fault`` is the first that applies, or 'none':
+    which case a fault shows on both. A lone people counter is held against the head count that the room's CO2 implies.
+    Radiators and windows differ legitimately, so they are held against their own redundant signals. Each device's
+    normal offset and scatter are learned from the training period and stored as ``normal_behaviour`` under `output`,
+    beside the model ``people_from_co2``. ``fault`` is the first that applies:
 
     * 'implausible': over 5% of its readings lie outside the physical range;
-    * 'frozen': it never changes, while the room does;
+    * 'frozen': it does not change for two hours, from ``frozen_from``, or all month, while the room does. CO2 is
+      never that still, so it needs no comparison;
     * 'miswired': it changes, but not with the room;
-    * 'drifting': its offset has left the normal one by three deviations, and by enough to matter.
+    * 'drifting': its offset has left the normal one by three deviations, and by enough to matter;
+    * 'unchecked': it could be compared for under six hours, or never changed in a room that stayed quiet;
+    * 'none': it was compared and nothing was found. ``drift`` is null if no normal offset could be learned.
     """
-    data = SensorData.open(spark, tables)
-    buckets = _with_expected(stack(concurrently(spark, (partial(_device_buckets, data, source) for source in WATCHED))))
-    months = materialize(_monthly_evidence(buckets, training))
-    normal = write_table(_normal_behaviour(months), f"{output_folder(spark, output, 'sensor-faults')}/normal_behaviour")
+    data, folder = SensorData.open(spark, tables), output_folder(spark, output, "sensor-faults")
+    buckets = stack(concurrently(spark, (partial(_device_buckets, data, source) for source in WATCHED)))
+    model = StoredTable(spark, f"{folder}/people_from_co2")
+    buckets = _with_implied_people(materialize(_with_expected(buckets)), training, model)
+    months = materialize(_monthly_evidence(_with_freezes(buckets), training))
+    normal = write_table(_normal_behaviour(months), f"{folder}/normal_behaviour")
 
     drift = F.col("offset") - F.col("normal_offset")
     is_compared = F.col("n_compared") >= MIN_BUCKETS
     room_moved = is_compared & (F.col("expected_spread") > F.col("tolerance")) & (F.col("n_moving") >= MIN_MOVING)
     fault = (
         F.when(F.col("n_implausible") > IMPLAUSIBLE_SHARE * F.col("n_readings"), "implausible")
-        .when(room_moved & ~F.col("changes"), "frozen")
+        .when(F.col("frozen_from").isNotNull() | (room_moved & ~F.col("changes")), "frozen")
         .when(room_moved & (F.col("correlation") < MISWIRED_BELOW), "miswired")
         .when(is_compared & (F.abs(drift) > F.greatest("tolerance", DRIFT_DEVIATIONS * F.col("scatter"))), "drifting")
     )
@@ -95,7 +119,8 @@ def detect_sensor_faults(
         "n_compared",
         "correlation",
         drift.alias("drift"),
-        F.coalesce(fault, F.lit("none")).alias("fault"),
+        "frozen_from",
+        F.coalesce(fault, F.when(is_compared & F.col("changes"), "none").otherwise("unchecked")).alias("fault"),
         fault.isNotNull().alias("is_faulty"),
     )
 
@@ -112,9 +137,12 @@ def _device_buckets(data: SensorData, source: Source) -> DataFrame:
                 F.lit(name).alias("measure_name"),
                 F.lit(None if name in witnesses else quantity.name).cast("string").alias("quantity"),
                 F.lit(quantity.tolerance).alias("tolerance"),
+                F.lit(quantity.swing).alias("swing"),
                 F.count(raw).alias("n_readings"),
                 F.count_if(~is_plausible).alias("n_implausible"),
                 F.avg(F.when(is_plausible, raw)).alias("value"),
+                F.min(F.when(is_plausible, raw)).alias("lowest"),
+                F.max(F.when(is_plausible, raw)).alias("highest"),
                 F.avg(F.when(is_plausible, witnesses.get(name)).cast("double")).alias("witness"),
             )
         )
@@ -137,19 +165,55 @@ def _with_expected(buckets: DataFrame) -> DataFrame:
     polled = buckets.withColumns({"median": F.median(shared).over(peers), "votes": F.count(shared).over(peers)})
     median, votes = F.col("median"), F.col("votes")
     consensus = F.when(votes > 2, median).when(votes == 2, 2 * median - F.col("value"))
-    return polled.withColumn("expected", F.when(F.col("value").isNotNull(), F.coalesce("witness", consensus)))
+    expected = F.when(F.col("value").isNotNull(), F.coalesce("witness", consensus))
+    return polled.withColumn("expected", expected).drop("median", "votes", "witness")
+
+
+def _with_implied_people(buckets: DataFrame, training: Period, model: StoredTable) -> DataFrame:
+    """Give lone counters an expectation. One model serves all rooms, so a bad counter cannot excuse itself."""
+    is_counter = F.col("quantity").eqNullSafe(_PEOPLE.name) & F.col("value").isNotNull()
+    air = buckets.where(F.col("quantity") == _CO2.name).groupBy("room", "ts").agg(F.median("value").alias("co2"))
+    around = with_neighbours(air, {"co2_before": Frame.at("co2", -1), "co2_after": Frame.at("co2", 1)}, ["room"])
+    samples = materialize(
+        buckets.where(is_counter)
+        .join(around, ["room", "ts"], "left")
+        .withColumns({"own_room": F.col("room"), "room": F.lit("all"), "horizon": F.lit(0), "actual": F.col("value")})
+    )
+    RoomModel.fit(samples.where(training.contains()).dropna(subset="co2"), PEOPLE_FROM_CO2, model)
+    fitted = RoomModel.load(PEOPLE_FROM_CO2, model)
+    if fitted.weights.is_empty:
+        return buckets
+    expected = F.coalesce("expected", F.when(F.col("co2").isNotNull(), F.col("predicted")))
+    counters = fitted.predict(samples).withColumns({"room": F.col("own_room"), "expected": expected})
+    return buckets.where(~is_counter).unionByName(counters.select(*buckets.columns))
+
+
+def _with_freezes(buckets: DataFrame) -> DataFrame:
+    """Mark with ``ends_freeze`` each bucket that ends two hours of one unchanging value which should have changed."""
+    first = 1 - FREEZE_BUCKETS
+    frames = {"n_seen": F.count("value"), "run_low": F.min("lowest"), "run_high": F.max("highest")}
+    frames = {name: Frame(aggregate, first, 0) for name, aggregate in frames.items()}
+    for name, start in (("early", first), ("late", 1 - _HALF_HOUR)):
+        frames[f"{name}_low"] = Frame(F.min("expected"), start, start + _HALF_HOUR - 1)
+        frames[f"{name}_high"] = Frame(F.max("expected"), start, start + _HALF_HOUR - 1)
+    moved = F.greatest(F.col("late_low") - F.col("early_high"), F.col("early_low") - F.col("late_high"))
+    should_change = (moved > F.col("swing")) | (F.col("quantity") == _CO2.name)
+    is_still = (F.col("n_seen") == FREEZE_BUCKETS) & (F.col("run_low") == F.col("run_high"))
+    return with_neighbours(buckets, frames, _CHANNEL).withColumn("ends_freeze", is_still & should_change)
 
 
 def _monthly_evidence(buckets: DataFrame, training: Period) -> DataFrame:
     value = F.when(F.col("expected").isNotNull(), F.col("value"))
     offset = value - F.col("expected")
     learned = F.when(training.contains(), offset)
+    freeze_length = minutes((FREEZE_BUCKETS - 1) * BUCKET_MINUTES)
     return buckets.groupBy(*_CHANNEL, "tolerance", month_start("ts").alias("month_start")).agg(
         F.sum("n_readings").alias("n_readings"),
         F.sum("n_implausible").alias("n_implausible"),
         F.count(offset).alias("n_compared"),
         F.avg(offset).alias("offset"),
         varies(value).alias("changes"),
+        (F.min(F.when(F.col("ends_freeze"), F.col("ts"))) - freeze_length).alias("frozen_from"),
         F.stddev_pop("expected").alias("expected_spread"),
         # About how many buckets make up that spread, which is 1 if it all comes from a spike.
         (F.count(offset) / (F.kurtosis("expected") + 3)).alias("n_moving"),

@@ -4,6 +4,9 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from sensorgrid import SensorData
 from sensorgrid.models.faults import detect_sensor_faults
 from tests.support.awkward import write_tables
 from tests.support.compare import rows
@@ -46,3 +49,38 @@ def test_each_kind_of_fault_is_named(spark, tmp_path):
         (date(2023, 11, 1), *finding) for finding in sorted(planted)
     ]
     assert report.count() == 2 * (3 * len(IN_NOVEMBER) + 1)
+
+
+def test_faults_planted_in_lone_devices_of_realistic_tables_are_found_with_few_false_alarms(spark, realistic):
+    busiest = realistic.query(
+        """SELECT any_value(device_id) FROM room_values WHERE measure_name = 'aantal_personen' GROUP BY room
+        HAVING count(DISTINCT device_id) = 1 ORDER BY count(*) FILTER (value > 10) DESC, room LIMIT 2""",
+        "room_values",
+    )
+    sensor, day = realistic.query(
+        "SELECT sensor_id, tijdstip::DATE::VARCHAR FROM klimaat WHERE sensor_id IN (SELECT device_id FROM device_rooms)"
+        " AND isfinite(co2) GROUP BY ALL ORDER BY count(DISTINCT date_trunc('minute', tijdstip)) DESC, 1, 2 LIMIT 1",
+        "device_rooms",
+    ).iloc[0]
+    (frozen, miswired), data = busiest.iloc[:, 0], SensorData.open(spark, realistic.folder)
+    counts = f"""CASE personenteller_id WHEN '{frozen}' THEN 7 WHEN '{miswired}' THEN hour(tijdstip) % 3 * 10
+        ELSE aantal_personen END"""
+    co2 = f"if(sensor_id = '{sensor}' AND DATE(tijdstip) = '{day}' AND hour(tijdstip) IN (9, 10, 11), 777, co2)"
+    planted = {
+        "personentellers": data.table("personentellers").withColumn("aantal_personen", F.expr(counts)),
+        "klimaat": data.table("klimaat").withColumn("co2", F.expr(co2)),
+    }
+
+    report = detect_sensor_faults(spark, data.with_tables(planted)).toPandas()
+
+    people = report[report["measure_name"] == "aantal_personen"]
+    # Most months of these tables hold only a few hours of night, in which no counter can be judged.
+    whole_days = people[people["n_compared"] >= 144]
+    for device, fault in ((frozen, "frozen"), (miswired, "miswired")):
+        assert (whole_days["fault"][whole_days["device_id"] == device] == fault).mean() > 0.5
+    assert "none" not in set(people["fault"][people["device_id"] == frozen])
+    assert people["is_faulty"][~people["device_id"].isin([frozen, miswired])].mean() < 0.1
+    freezes = report.query("device_id == @sensor and measure_name == 'co2' and fault == 'frozen'")
+    assert datetime.fromisoformat(f"{day} 09:00") in list(freezes["frozen_from"])
+    assert report["is_faulty"][~report["device_id"].isin([frozen, miswired, sensor])].mean() < 0.02
+    assert set(report["fault"][(report["n_compared"] < 36) & ~report["is_faulty"]]) == {"unchecked"}
