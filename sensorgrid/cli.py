@@ -37,6 +37,9 @@ _ASSIGNMENTS = {"type": assignment, "nargs": "+"}
 # How to parse the parameters that are not simply of their default's type.
 _OPTIONS = {
     "output": {"metavar": "FOLDER", "help": "where the job stores its tables, and resumes from"},
+    "publish_to": {"metavar": "FOLDER", "help": "a fixed path for the splits, as plain Parquet"},
+    "models": {"metavar": "FOLDER", "help": "forecast from the models stored here, without fitting"},
+    "as_of": {"type": datetime.fromisoformat, "metavar": "TIME"},
     "rooms": {"nargs": "+", "metavar": "ROOM"},
     "measures": {"nargs": "+", "metavar": "MEASURE"},
     "file_names": {**_ASSIGNMENTS, "metavar": "TABLE=FILE"},
@@ -66,12 +69,14 @@ def build_from_csv(
     periods: Sequence[Period] = SEASONS,
     file_names: Sequence[tuple[str, str]] = (),
     multi_line: bool = False,
+    backslash_escapes: bool = False,
 ) -> DataFrame:
     """Build the feature splits from a folder of CSV exports.
 
     The room list is the folder's lokalen.csv, unless `rooms` names the rooms of a single `site`.
     """
-    options = CsvOptions(constants={"site": site} if rooms else {}, multi_line=multi_line)
+    constants = {"site": site} if rooms else {}
+    options = CsvOptions(constants=constants, multi_line=multi_line, backslash_escapes=backslash_escapes)
     columns = TABLE_COLUMNS[ROOM_LIST]
     if rooms:
         listed = room_list(spark, rooms, site)

@@ -10,6 +10,7 @@ from sensorgrid.functions.values import normalize_id
 from sensorgrid.operators.entities import SIMILARITY_CUTOFF
 from sensorgrid.operators.intervals import explode_range
 from sensorgrid.operators.lookup import Lookup
+from sensorgrid.runtime import over_all_cores
 
 # Keeps a product that is a whole number in exact arithmetic from being rounded up to the next one.
 _ROUNDING_SLACK = 1e-9
@@ -20,20 +21,23 @@ def _ratio(rooms: pd.Series, names: pd.Series) -> pd.Series:
     return pd.Series(scores, dtype="float64")
 
 
-def match_fuzzy(names: DataFrame, column: str, rooms: DataFrame, cutoff: float = SIMILARITY_CUTOFF) -> DataFrame:
+def match_fuzzy(
+    names: DataFrame, column: str, rooms: DataFrame, cutoff: float = SIMILARITY_CUTOFF, mark_ties: bool = False
+) -> DataFrame:
     """The most similar ``room`` and its ``score`` for each distinct name that reaches the cutoff.
 
-    Case is ignored and ties go to the greatest room. The result is that of scoring every name against every
-    room, but only pairs that can reach the cutoff are formed. Such a pair matches at least ``needed``
-    characters in order, so its first two matches stand early in both texts, and it meets in an equi-join on
-    those two characters.
+    Case is ignored. Ties go to the greatest room, and `mark_ties` shows them in ``is_tied``. The result is that of
+    scoring every name against every room, but only pairs that can reach the cutoff are formed. Such a pair matches at
+    least ``needed`` characters in order, so its first two matches stand early in both texts, and it meets in an
+    equi-join on those two characters.
     """
     if not 0 < cutoff <= 1:
         raise ValueError("The cutoff must be above 0 and at most 1")
     listed = rooms.select("room", normalize_id("room").alias("_room"))
     longest = listed.select(F.max(F.length("_room"))).scalar()
-    wanted = names.select(column, normalize_id(column).alias("_name")).dropna().distinct()
+    wanted = names.select(column).dropna().distinct().withColumn("_name", normalize_id(column))
     wanted = wanted.where(2 * longest + _ROUNDING_SLACK >= cutoff * (longest + F.length("_name")))
+    wanted = over_all_cores(wanted, [column])
 
     needed = F.ceil(cutoff * (F.length("_room") + F.length("_name")) / 2 - _ROUNDING_SLACK)
     shared_characters = F.length("_room") - F.length(F.expr("translate(_room, _name, '')"))
@@ -45,8 +49,10 @@ def match_fuzzy(names: DataFrame, column: str, rooms: DataFrame, cutoff: float =
         .distinct()
     )
     scored = candidates.withColumn("score", F.pandas_udf(_ratio, "double")("_room", "_name"))
-    best = scored.groupBy(column).agg(F.max(F.struct("score", "room")).alias("best"))
-    return best.select(column, "best.room", "best.score").where(F.col("score") >= cutoff)
+    greatest, least = F.max(F.struct("score", "room")), F.min(F.struct(-F.col("score"), "room"))
+    ties = [(greatest.room != least.room).alias("is_tied")] if mark_ties else []
+    best = scored.groupBy(column).agg(greatest.room.alias("room"), greatest.score.alias("score"), *ties)
+    return best.where(F.col("score") >= cutoff)
 
 
 def _openings(df: DataFrame, text: str, cutoff: float) -> DataFrame:

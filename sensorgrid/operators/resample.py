@@ -71,11 +71,13 @@ def densify(
     spans: DataFrame | None = None,
     fill: Callable[[DataFrame], DataFrame] | None = None,
     labels: Sequence[str] = (),
+    overlay: bool = False,
 ) -> DataFrame:
     """Exactly one row for every bucket of every span; buckets that were absent have null values.
 
     `spans` defaults to each series' own extent. A series may have several that do not overlap, and its rows
-    outside them are dropped. `labels` are further columns of a span to copy to its buckets.
+    outside them are dropped. `labels` are further columns of a span to copy to its buckets. With `overlay`, a
+    bucket may come as several rows that each hold some of its values, and these are merged in the same shuffle.
 
     Only the present buckets and a marker per day are shuffled. Up to the last step, a day's consecutive empty
     buckets are a single row, so an outage of months costs little. `fill` is applied in that form, and must
@@ -93,10 +95,12 @@ def densify(
     so_far = in_day.rowsBetween(Window.unboundedPreceding, 0)
     from_marker = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("_stop", *labels)}
     slot, until, is_gap = F.col("_slot"), F.least("_stop", "_next"), F.col("_is_gap")
+    rows = markers.unionByName(present, allowMissingColumns=True).withColumn("_day", floor_div(slot, per_day))
+    if overlay:
+        parts = rows.repartition(*keys, "_day").groupBy(*keys, "_day", "_slot", "_stop", *labels)
+        rows = parts.agg(*(F.max(name).alias(name) for name in values))
     stretches = (
-        markers.unionByName(present, allowMissingColumns=True)
-        .withColumn("_day", floor_div(slot, per_day))
-        .withColumns(from_marker | {"_next": F.lead(slot).over(in_day)})
+        rows.withColumns(from_marker | {"_next": F.lead(slot).over(in_day)})
         .withColumn("_is_gap", F.explode(F.lit([False, True])))
         .where(F.col("_stop").isNotNull() & (slot + is_gap.cast("int") < until))
         .select(

@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 from sensorgrid.functions.time import BUCKET_MINUTES, whole_minutes_between
 from sensorgrid.functions.values import floor_div
 from sensorgrid.operators.chained import fit_chained
-from sensorgrid.operators.entities import (
-    SIMILARITY_CUTOFF,
-    apply_name_mapping,
-    attach_room,
-    mark_covered_rooms,
-    match_by_containment,
-)
+from sensorgrid.operators.entities import SIMILARITY_CUTOFF, attach_room, mark_covered_rooms, match_by_containment
 from sensorgrid.operators.fuzzy import match_fuzzy
 from sensorgrid.operators.impute import Fill, fit_mean, fit_mode
 from sensorgrid.operators.lookup import Lookup
@@ -129,17 +123,24 @@ class BucketedSource:
         return uncovered.select(*rooms.columns).orderBy("room_order", "room")
 
 
-def bucket_source(data: SensorData, recipe: Recipe) -> BucketedSource:
-    """Reduce a source's readings to buckets. Everything after this works on the much smaller result."""
+def bucket_source(
+    data: SensorData, recipe: Recipe, rows: DataFrame | None = None, guesses: DataFrame | None = None
+) -> BucketedSource:
+    """Reduce a source's table, or the given `rows` of it, to buckets. All later steps work on that smaller result.
+
+    `guesses` links further devices (``device_id``, ``site``, ``room``), which have no say in the common window.
+    """
     pooled = {name: F.max(name) if name in FLAGS else F.avg(name) for name in recipe.measures}
     keys = [recipe.key]
     if recipe.source is WEATHER:
-        rows = data.weather(recipe.measures)
+        rows = data.weather(recipe.measures, rows)
     else:
         # A first pass over two columns finds each device's extent, and so each site's common window.
-        readings = data.readings(recipe.source, recipe.measures).drop("id")
-        devices = data.link_devices(recipe.source, series_extents(readings, ["device_id"]))
-        rows = attach_room(readings, Lookup.of(narrow_to_common_window(devices))).where(in_span())
+        readings = data.readings(recipe.source, recipe.measures, rows).drop("id")
+        devices = narrow_to_common_window(data.link_devices(recipe.source, series_extents(readings, ["device_id"])))
+        if guesses is not None:
+            devices = devices.unionByName(guesses.join(intersect_spans(devices, ["site"]), "site"))
+        rows = attach_room(readings, Lookup.of(devices)).where(in_span())
         # A maximum of maxima needs no first stage.
         if not set(recipe.measures) <= set(FLAGS):
             rows = collapse(rows, pooled, keys)
@@ -151,13 +152,15 @@ def bucket_source(data: SensorData, recipe: Recipe) -> BucketedSource:
     return BucketedSource(recipe, features.select(recipe.key, "ts", *recipe.features), spans)
 
 
-def clean_source(data: SensorData, recipe: Recipe, output: str | None = None) -> DataFrame:
+def clean_source(
+    data: SensorData, recipe: Recipe, output: str | None = None, guesses: DataFrame | None = None
+) -> DataFrame:
     """The gap-free series of one source.
 
     Stores two reports under `output`: ``coverage`` and, for a room source, ``uncovered_rooms``.
     """
     folder = output_folder(data.spark, output, f"clean-{recipe.source.name}")
-    source = bucket_source(data, recipe)
+    source = bucket_source(data, recipe, guesses=guesses)
     steps = [source.series, lambda: write_table(source.coverage(data), f"{folder}/coverage")]
     if recipe.key == "room":
         steps.append(lambda: write_table(source.uncovered_rooms(data.rooms), f"{folder}/uncovered_rooms"))
@@ -209,10 +212,18 @@ def clean_window_contacts(
 def clean_window_contacts_fuzzy(
     spark: SparkSession, tables: Tables, *, cutoff: float = SIMILARITY_CUTOFF, output: str | None = None
 ) -> DataFrame:
-    """Like `clean_window_contacts`, but a mistyped id that contains no room counts for the room that it resembles."""
-    data = SensorData.open(spark, tables)
-    contacts = data.table(WINDOWS.name)
-    ids = checkpoint(contacts.select(WINDOWS.device).distinct())
-    mistyped = ids.join(match_by_containment(ids, WINDOWS.device, data.rooms), WINDOWS.device, "left_anti")
-    repaired = apply_name_mapping(contacts, WINDOWS.device, match_fuzzy(mistyped, WINDOWS.device, data.rooms, cutoff))
-    return clean_window_contacts(spark, data.with_tables({WINDOWS.name: repaired}), output=output)
+    """Like `clean_window_contacts`, but a mistyped id that contains no room counts for the room that it resembles.
+
+    No guess is made if two rooms are equally similar, or if the id lacks the room's digits and so may name an unlisted
+    room. Guessed contacts count only inside the window that the site's sound ones share, so they never take rows away.
+    Every match is stored in ``guesses`` under `output`, with whether it ``is_used``.
+    """
+    data, folder = SensorData.open(spark, tables), output_folder(spark, output, "clean-ramen-fuzzy")
+    ids = checkpoint(data.readings(WINDOWS).select("device_id").distinct())
+    mistyped = ids.join(match_by_containment(ids, "device_id", data.rooms), "device_id", "left_anti")
+    id_digits, room_digits = (F.regexp_replace(name, r"\D", "") for name in ("device_id", "room"))
+    matches = match_fuzzy(mistyped, "device_id", data.rooms, cutoff, mark_ties=True).join(data.rooms, "room")
+    guesses = write_table(
+        matches.withColumn("is_used", ~F.col("is_tied") & id_digits.contains(room_digits)), f"{folder}/guesses"
+    )
+    return clean_source(data, RECIPES[WINDOWS], folder, guesses.where("is_used").select("device_id", "site", "room"))

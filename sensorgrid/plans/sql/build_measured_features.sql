@@ -4,7 +4,7 @@ WITH cells AS (
     FROM (SELECT room, ts, unnest([room, site]) AS series FROM feature_rows) AS f
     JOIN unfilled_series USING (series, ts)
     JOIN seasons ON f.ts::DATE BETWEEN first_day AND last_day
-    QUALIFY bool_and(has_readings IS TRUE) OVER (PARTITION BY room, f.ts)
+    QUALIFY bool_and(value IS NOT NULL) OVER (PARTITION BY room, f.ts)
 )
 SELECT * FROM cells PIVOT (max(value) FOR feature IN (
     'weather_air_temperature', 'weather_housing_temperature', 'weather_global_radiation', 'weather_brightness_east',

@@ -14,7 +14,7 @@ WITH samples AS (
         ('air_temperature', 'housing_temperature', 'global_radiation', 'brightness_east', 'precipitation')
     QUALIFY tijdstip >= min(tijdstip) FILTER (minute(tijdstip) % 10 = 0) OVER (PARTITION BY device_id)
 ), buckets AS (
-    SELECT bron, site, series, measure_name, ts, true AS has_readings,
+    SELECT bron, site, series, measure_name, ts,
            CASE WHEN measure_name IN ('raamopen', 'precipitation') THEN max(value) ELSE avg(value) END AS value
     FROM samples GROUP BY bron, site, series, measure_name, ts
 ), grid AS (

@@ -1,11 +1,15 @@
 """The layouts in which jobs store their results."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from sensorgrid.sources.filesystem import FileSystem
 from sensorgrid.sources.stored_table import StoredTable
 
+_PUBLISHED_MARK = "_PUBLISHED"
+
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store a frame in place of the earlier one, and return it as stored."""
@@ -17,6 +21,31 @@ def write_splits(df: DataFrame, path: str, check: Callable[[DataFrame], None] |
     return StoredTable(df.sparkSession, path).replace(df, ["split", "room"], check=check)
 
 
+def publish_splits(df: DataFrame, path: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Put one dataset per split and room right at `path`, where any Parquet reader opens it, and return it as stored.
+
+    The datasets are written under ``<path>.versions`` and then renamed into place, so a reader sees all of the old
+    ones, all of the new ones, or for a moment none. The old ones are kept in that folder too. A path that holds
+    anything but an earlier publication is refused.
+    """
+    files, path, run = FileSystem(df.sparkSession), path.rstrip("/"), uuid.uuid4().hex
+    if files.names(path) and not files.exists(f"{path}/{_PUBLISHED_MARK}"):
+        raise FileExistsError(f"{path} holds other data; choose a new or empty folder")
+
+    def read(folder: str) -> DataFrame:
+        return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+    draft = f"{path}.versions/draft-{run}"
+    df.hint("rebalance", "split", "room").write.partitionBy("split", "room").parquet(draft)
+    if check is not None:
+        check(read(draft))
+    files.publish(run, f"{draft}/_{run}", f"{draft}/{_PUBLISHED_MARK}")
+    if files.exists(path):
+        files.move(path, f"{path}.versions/before-{run}")
+    files.move(draft, path)
+    return read(path)
+
+
 def write_feature_table(df: DataFrame, path: str) -> DataFrame:
     """Like `write_table`, with one dataset per room."""
     return StoredTable(df.sparkSession, path).replace(df, ["room"])

@@ -44,10 +44,13 @@ class BruteForce:
     def _view(self, name: str) -> pd.DataFrame:
         return self.query(f"FROM {name}", name)
 
-    def _chained(self, source: str, key: str, measures: list[str]) -> pd.DataFrame:
+    def _unfilled(self, source: str, key: str, measures: list[str]) -> pd.DataFrame:
         columns = ", ".join(f"max(value) FILTER (measure_name = '{name}') AS {source}_{name}" for name in measures)
         sql = f"SELECT series AS {key}, ts, {columns} FROM unfilled_series WHERE bron = '{source}' GROUP BY series, ts"
-        return fill_per_series(self.query(sql, "unfilled_series"), key, [f"{source}_{name}" for name in measures])
+        return self.query(sql, "unfilled_series")
+
+    def _chained(self, source: str, key: str, measures: list[str]) -> pd.DataFrame:
+        return fill_per_series(self._unfilled(source, key, measures), key, [f"{source}_{name}" for name in measures])
 
     def clean_weather(self) -> pd.DataFrame:
         return self._chained("weather", "site", WEATHER_MEASURES)
@@ -187,11 +190,18 @@ class BruteForce:
         return pd.DataFrame(found, columns=["raam_id", "resolved_name", "score", "is_matched", "n_readings"])
 
     def clean_window_contacts_fuzzy(self) -> pa.Table:
-        rooms, repaired = self._rooms()["room"].str.lower(), BruteForce(self.folder)
-        for name, room, _, is_matched, _ in self.match_window_ids_fuzzy().itertuples(index=False):
+        rooms, cursor = self._rooms()["room"].str.lower(), self._database.cursor()
+        cursor.execute("CREATE TEMPORARY TABLE guessed_rooms (raam_id VARCHAR, room VARCHAR)")
+        for name, room, score, is_matched, _ in self.match_window_ids_fuzzy().itertuples(index=False):
             if is_matched and not any(each in name for each in rooms):
-                repaired._database.execute("UPDATE ramen SET raam_id = ? WHERE lower(raam_id) = ?", [room, name])
-        return repaired.expected("clean_window_contacts")
+                rivals = [each for each in rooms if SequenceMatcher(None, each, name, False).ratio() == score]
+                if len(rivals) == 1 and "".join(filter(str.isdigit, room)) in "".join(filter(str.isdigit, name)):
+                    cursor.execute("INSERT INTO guessed_rooms VALUES (?, ?)", [name, room])
+        return cursor.sql(statement("clean_window_contacts_fuzzy")).to_arrow_table()
+
+    def build_repaired_feature_splits(self) -> pd.DataFrame:
+        table = _Repaired(self.folder).build_feature_splits()
+        return table.assign(n_backup=table.pop("n_backup"))
 
     def fit_room_thermal_model(self) -> pd.DataFrame:
         fits = []
@@ -203,3 +213,30 @@ class BruteForce:
                 fits.append((room, len(samples), *fit))
         names = "room n_samples intercept coef_outside coef_radiator coef_persons rmse"
         return pd.DataFrame(fits, columns=names.split())
+
+
+class _Repaired(BruteForce):
+    """The same tables with their rows repaired in place, and with climate gaps taken from the ventilation unit."""
+
+    def __init__(self, folder: Path) -> None:
+        super().__init__(folder)
+        self._database.execute(
+            """UPDATE klimaat SET sensor_id = split_part(sensor_id, '_', 1) WHERE sensor_id NOT IN (
+                SELECT device_id FROM lokalen_sensoren JOIN lokalen ON contains(lower(lokaal_naam), lower(naam))
+                WHERE bron = 'klimaat');
+            ALTER TABLE radiatoren ALTER delta_t TYPE DOUBLE;
+            UPDATE radiatoren SET delta_t = aanvoer_temp::DOUBLE - retour_temp WHERE isfinite(delta_t) IS NOT TRUE;
+            UPDATE ramen SET raamopen = list_position(['dicht', 'open'], lower(trim(raamstand, ' '))) - 1
+            WHERE raamopen IS NULL"""
+        )
+
+    def clean_climate(self) -> pd.DataFrame:
+        series = self._unfilled("klimaat", "room", CLIMATE_MEASURES).set_index(["room", "ts"])
+        backups = self.query(
+            """FROM (SELECT room, ts, measure_name, value FROM bucket_values WHERE bron = 'ventilatie')
+            PIVOT (max(value) FOR measure_name IN ('afvoer_temp', 'rel_vochtigheid', 'co2'))""",
+            "bucket_values",
+        )
+        filled = series.fillna(backups.set_index(["room", "ts"]).set_axis(series.columns, axis=1))
+        counted = filled.assign(n_backup=series.isna().sum(axis=1) - filled.isna().sum(axis=1))
+        return fill_per_series(counted.reset_index(), "room", list(series.columns))

@@ -3,11 +3,22 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sensorgrid import Period, StoredTable
-from sensorgrid.plans.cleaning import clean_climate, clean_ventilation
-from sensorgrid.plans.feature_tables import build_feature_splits, republish_feature_splits, require_complete_grids
+from sensorgrid.plans.cleaning import clean_climate, clean_ventilation, clean_window_contacts_fuzzy
+from sensorgrid.plans.feature_tables import (
+    build_feature_splits,
+    build_feature_table_unsplit,
+    build_measured_features,
+    build_repaired_feature_splits,
+    republish_feature_splits,
+    require_complete_grids,
+)
+from sensorgrid.plans.gap_filling import impute_mean_train_only
+from sensorgrid.plans.model_inputs import model_input_table
+from sensorgrid.sources.sinks import publish_splits
 from tests.support.awkward import write_tables
 from tests.support.compare import after, at, frame, rows
 from tests.support.stops import Stopped, stop_before_commit
@@ -111,3 +122,81 @@ def test_a_set_with_a_hole_or_a_doubled_row_is_refused(spark, times):
     splits = frame(spark, "split string, room string, ts timestamp_ntz", [("train", "r1", at(time)) for time in times])
     with pytest.raises(ValueError, match="train set of room r1"):
         require_complete_grids(splits)
+
+
+def test_each_repair_recovers_its_value_and_any_reader_opens_the_result(spark, tmp_path):
+    tables = small_site({-40: 1, -10: 1})
+    tables["klimaat"].append((10, "k_d_r1", after(-30), None, 21, 51, 601))
+    tables["radiatoren"].append((10, 1, after(-30), None, 0, 50, 42.5, float("nan")))
+    tables["ramen"].append((10, "r1", after(-30), None, " Open ", None))
+    tables["ventilatie"] += [(minute, "v", after(minute), None, 30, 31, 0, 23, 0, 900) for minute in (-30, -20)]
+    splits = build_repaired_feature_splits(spark, write_tables(tmp_path, tables), publish_to=str(tmp_path / "fixed"))
+
+    columns = ["ts", "klimaat_temperatuur", "klimaat_co2", "radiatoren_delta_t", "ramen_raamopen", "n_backup"]
+    assert rows(splits.where("room = 'r1'"), *columns)[1:3] == [
+        (after(-30), 21, 601, 7.5, 1, 0),
+        (after(-20), 23, 900, pytest.approx(17.5 / 3), 0, 2),
+    ]
+    assert spark.read.parquet(str(tmp_path / "fixed")).count() == pq.read_table(tmp_path / "fixed").num_rows == 8
+
+
+def test_publishing_again_leaves_no_stale_rows_and_never_displaces_other_data(spark, tmp_path):
+    def refuse(written):
+        raise ValueError("refused")
+
+    first, second = (frame(spark, "split string, room string, n int", [("train", room, 1)]) for room in ("007", "b"))
+    path = str(tmp_path / "splits")
+    assert rows(publish_splits(first, path)) == rows(first)
+    publish_splits(second, path)
+    with pytest.raises(ValueError, match="refused"):
+        publish_splits(first, path, refuse)
+    assert rows(spark.read.parquet(path), "split", "room", "n") == rows(second)
+    with pytest.raises(FileExistsError, match="holds other data"):
+        publish_splits(first, str(tmp_path))
+
+
+def test_a_bucket_whose_readings_have_no_value_is_not_measured(spark, tmp_path):
+    tables = small_site({-40: 1, -30: None, -20: 3, -10: 4})
+    tables["ventilatie"][2] = (2, "v", after(-20), None, 30, None)
+    found = build_measured_features(spark, write_tables(tmp_path, tables), measures={"weather": ["wind_speed"]})
+    expected = {"r1": [-40, -10], "r2": [-40, -20, -10]}
+    assert rows(found, "room", "ts") == [(room, after(minute)) for room in expected for minute in expected[room]]
+
+
+def test_a_guessed_contact_adds_readings_but_takes_no_rows_away(spark, tmp_path):
+    contacts = [(name, after(minute), None, None, 0) for name in ("bk312", "bk313") for minute in range(0, 1440, 10)]
+    contacts += [(name, after(minute), None, None, 1) for name in ("BK319", "bk-450") for minute in (600, 610)]
+    contacts += [("bk-312", after(700), None, None, 1), ("bk459", after(800), None, None, 1)]
+    tables = {
+        "lokalen": [("bk312", "s", 0), ("bk313", "s", 1), ("bk450", "s", 2)],
+        "ramen": [(number, *row) for number, row in enumerate(contacts)],
+    }
+    series = clean_window_contacts_fuzzy(spark, write_tables(tmp_path, tables), output=str(tmp_path / "output"))
+    assert rows(series.groupBy("room").count()) == [("bk312", 144), ("bk313", 144), ("bk450", 2)]
+    opened = [("bk312", after(700)), ("bk450", after(600)), ("bk450", after(610))]
+    assert rows(series.where("ramen_raamopen = 1"), "room", "ts") == opened
+    assert rows(StoredTable(spark, tmp_path / "output" / "guesses").read(), "device_id", "is_tied", "is_used") == [
+        ("BK319", True, False),
+        ("bk-312", False, True),
+        ("bk-450", False, True),
+        ("bk459", False, False),
+    ]
+
+
+@pytest.mark.parametrize(
+    "job, datasets",
+    [
+        (build_feature_table_unsplit, {"room=r1", "room=r2"}),
+        (model_input_table, {"split=valid1/room=r1", "split=valid1/room=r2"}),
+    ],
+)
+def test_stored_tables_have_one_dataset_per_room(spark, site, tmp_path, job, datasets):
+    result = job(spark, site, output=str(tmp_path))
+    (stored,) = tmp_path.glob("*/data/*")
+    assert {str(file.parent.relative_to(stored)) for file in stored.rglob("*.parquet")} == datasets
+    assert rows(StoredTable(spark, stored.parents[1]).read()) == rows(result)
+
+
+def test_the_means_that_fill_head_counts_are_stored(spark, site, tmp_path):
+    impute_mean_train_only(spark, site, output=str(tmp_path), training=NEW_YEARS_EVE)
+    assert rows(StoredTable(spark, tmp_path / "fitted_means").read()) == [("r1", 3), ("r2", 3), ("r3", 3)]

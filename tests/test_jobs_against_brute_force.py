@@ -18,8 +18,10 @@ INEXACT = {
     "detect_sensor_faults",
     "estimate_occupancy_from_climate",
     "forecast_co2",
+    "forecast_next_two_hours",
     "forecast_temperature",
     "forecast_temperature_day_ahead",
+    "plan_ventilation",
     "predict_ventilation_need",
     "select_forecast_models",
     "stream_score_co2",

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from sensorgrid import SensorData
 from sensorgrid.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from sensorgrid.plans import forecasts, lessons, model_inputs, quality
+from sensorgrid.plans.feature_tables import FeatureSet
 from sensorgrid.runtime import shared_folder
 from tests.support.compare import rows
 
@@ -49,6 +51,20 @@ def test_range_and_order_logic_needs_neither_nested_loops_nor_python(plan_of, jo
     assert not re.search("NestedLoop|Cartesian|Python|InPandas", plan_of(job))
 
 
+@pytest.mark.parametrize("job", [lessons.lesson_attendance, forecasts.forecast_error_by_lead])
+def test_interval_joins_broadcast_nothing_that_grows(plan_of, job):
+    assert "BroadcastExchange" not in plan_of(job)
+
+
+def test_the_timetable_meets_matched_names_and_is_not_searched_row_by_row(plan_of):
+    assert "regexp" not in plan_of(lambda spark, folder: SensorData.open(spark, folder).lessons())
+
+
+def test_the_sources_are_overlaid_and_put_on_the_grid_in_one_shuffle(plan_of):
+    plan = plan_of(lambda spark, folder: FeatureSet.prepare(SensorData.open(spark, folder)).splits())
+    assert count_shuffles(plan) == 1
+
+
 def test_a_lookup_is_measured_in_bytes(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "10000")
