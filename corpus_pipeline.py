@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the session, what the stage before it kept, and the folder of the corpus tables. All but the last return
-the columns that they were given, whatever those are. An empty table passes through them all.
+Each stage takes the session, what the stage before it kept, and the folder of the corpus tables. All but the last
+return the columns that they were given, whatever those are. An empty table passes through them all.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -47,7 +47,8 @@ def _title(region: "_Place") -> "_Place | None":
                 break
             if place.known.tag == "h1" and not place.is_template():
                 around = [above for above in place.lineage() if above.is_furniture()]
-                if not around or (place.in_declared_article() and all("header" in above.term.label for above in around)):
+                in_own_header = place.in_declared_article() and all("header" in above.term.label for above in around)
+                if in_own_header or not around:
                     return place
     return None
 

@@ -8,7 +8,7 @@ from sensorgrid.runtime import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between ``node`` and ``other``: each ``node`` that can reach a smaller one, and the smallest as ``root``.
+    """For links of ``node`` and ``other``: each ``node`` that can reach a smaller one, and the smallest as ``root``.
 
     The number of links never grows, and the passes grow with the logarithm of the longest path. No step gathers the
     neighbours of a node, so a hub is no hot spot.

@@ -16,13 +16,14 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 _BLOCKS = frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form
-    h1 h2 h3 h4 h5 h6 header hgroup li main menu nav noscript ol p pre section summary table td template th tr ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav noscript ol p pre section summary table td template th tr
+    ul""".split()
 )
 _BREAKS = frozenset("body br head hr html tbody tfoot thead".split())
 _VOID = frozenset("area base col embed img input link meta source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {tag: kin for kin in ({"li"}, {"dt", "dd"}, {"td", "th"}) for tag in kin} | {"tr": {"td", "th", "tr"}}
 # Deeper elements only separate texts.
 _DEEPEST = 100
 _LONGEST_CLASS = 40
@@ -34,8 +35,8 @@ _FURNITURE_TAGS = frozenset(
 _FURNITURE_WORDS = frozenset(
     """ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share
+    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # A class such as has-sidebar or tag-cookies describes the article instead.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with|without)[-_]\S*")

@@ -78,7 +78,7 @@ class Island:
         return _renumbered(packing)
 
     def fill_tightly(self, partial: np.ndarray) -> np.ndarray:
-        """Open a bin for the longest unplaced item, and add those that leave it the least room, until all are placed."""
+        """Keep opening a bin for the longest unplaced item, and adding those that leave it the least room."""
         packing, new_bin = partial.copy(), partial.max() + 1
         items, lengths = self._unplaced(partial)
         while items:

@@ -2,7 +2,7 @@
 
 1. Count which shingles are frequent, and give every set its prefix signatures (see `prefix_signatures`).
 2. Let one set stand for all that equal it, and drop sets that share too few signatures with all others together.
-3. Put each remaining set in the *cell* of its most common signature, so that a crowd of near copies falls in a few cells.
+3. Put each remaining set in the *cell* of its most common signature, so that many near copies fall in few cells.
 4. Pair up cells that share a quorum of signatures. Cut cells into blocks, and verify each pair of blocks in a task.
 5. Each task returns only a spanning forest of its links, and the forests are joined into components.
 
@@ -34,12 +34,12 @@ _COUNTING_SLICE_BYTES = 4 * 2**20
 def similarity_groups(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, slot_bits: int = 23, block_shingles: int = 2**17
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the number of rows that it links with.
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, how many rows it links with.
 
     Words are separated by white space, ignoring the case of A-Z. A document's set holds its runs of `width` words, or
-    the whole of a shorter text. Two documents link if their Jaccard similarity is `threshold` or more, and the component
-    is the smallest id that links lead to. Null and empty texts link with nothing. Repeated rows link with each other. A
-    null id names a component only if it has no other. Other columns are ignored.
+    the whole of a shorter text. Two documents link if their Jaccard similarity is `threshold` or more, and the
+    component is the smallest id that links lead to. Null and empty texts link with nothing. Repeated rows link with
+    each other. A null id names a component only if it has no other. Other columns are ignored.
 
     Frequencies are kept in a table of 2 ** `slot_bits` bytes that every task gets, and a task verifies two blocks of
     about `block_shingles`. Neither changes the result.
@@ -77,7 +77,8 @@ def _grouped(docs: DataFrame, width: int, threshold: float, slot_bits: int, bloc
     # Row numbers are stable once they are stored.
     signed = materialize(signed.withColumn("row", F.monotonically_increasing_id()))
 
-    equal = signed.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("copies"))
+    by_set = signed.where(F.col("n_shingles") > 0).groupBy("digest")
+    equal = by_set.agg(F.min("row").alias("node"), F.count("*").alias("copies"))
     members = Lookup.of(equal.where(F.col("copies") > 1)).attach(signed, ["digest"], "left")
     members = members.withColumns({"node": F.coalesce("node", "row"), "copies": F.coalesce("copies", F.lit(1))})
     sets = members.where(F.col("node") == F.col("row"))
@@ -88,7 +89,8 @@ def _grouped(docs: DataFrame, width: int, threshold: float, slot_bits: int, bloc
 
     degrees = forests.select("node", "n_links", F.col("node").alias("root"))
     roots = connected_components(forests).withColumn("n_links", F.lit(0))
-    linked = degrees.unionByName(roots).groupBy("node").agg(F.sum("n_links").alias("n_links"), F.min("root").alias("root"))
+    by_node = degrees.unionByName(roots).groupBy("node")
+    linked = by_node.agg(F.sum("n_links").alias("n_links"), F.min("root").alias("root"))
     members = Lookup.of(linked).attach(members, ["node"], "left").select(
         "key",
         "n_shingles",
@@ -124,8 +126,9 @@ def _frequency_ranks(texts: DataFrame, width: int, slot_bits: int) -> np.ndarray
             shingles, counts = np.unique(shingle_sets(batch["text"], width)[1], return_counts=True)
             yield pa.record_batch({"slot": _slots(shingles[counts > 1], 2**slot_bits), "n": counts[counts > 1]})
 
-    counted = texts.select("text").mapInArrow(count, "slot long, n long").groupBy(F.col("slot").cast("int").alias("slot"))
-    filled = counted.agg(frequency_rank(F.sum("n")).alias("rank")).toArrow()
+    counted = texts.select("text").mapInArrow(count, "slot long, n long")
+    by_slot = counted.groupBy(F.col("slot").cast("int").alias("slot"))
+    filled = by_slot.agg(frequency_rank(F.sum("n")).alias("rank")).toArrow()
     ranks = np.zeros(2**slot_bits, np.int8)
     ranks[filled["slot"].to_numpy()] = filled["rank"].to_numpy()
     return ranks
@@ -203,7 +206,7 @@ def _cell_pairs(candidates: DataFrame, scheme: PrefixScheme) -> DataFrame:
 
 
 def _verified(texts: DataFrame, placed: DataFrame, cell_pairs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Per pair of blocks and linked ``node``: the rows that it links with there, and an ``other`` node that it reaches."""
+    """Per pair of blocks and linked ``node``: the rows that it links with there, and an ``other`` that it reaches."""
     crowded = placed.groupBy("cell").count().where(F.col("count") > 1).select("cell", F.col("cell").alias("other_cell"))
     blocks = placed.select("cell", "block").distinct()
     ours = F.struct("cell", "block")

@@ -46,10 +46,11 @@ class Template:
 def scan_licenses(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """Per document: ``doc_id``, ``n_words`` and its ``matches`` in order of their start, then of the templates.
 
-    A match has the ``label`` and index of its ``template``, the words from ``start`` up to ``end``, and a ``score``: one
-    less the edits per template word. Words are runs of letters and digits, ignoring the case of A-Z. Every copy of an
-    exact template is found, overlapping ones too; of any other, the best and then first one in each band of diagonals.
-    Null and empty texts have no words and no matches. Each repeated row gets its result and other columns are ignored.
+    A match has the ``label`` and index of its ``template``, the words from ``start`` up to ``end``, and a ``score``:
+    one less the edits per template word. Words are runs of letters and digits, ignoring the case of A-Z. Every copy of
+    an exact template is found, overlapping ones too; of any other, the best and then first one in each band of
+    diagonals. Null and empty texts have no words and no matches. Each repeated row gets its result and other columns
+    are ignored.
     """
     wordings = [template.words().hashes() for template in templates]
     if not templates or not all(map(len, wordings)):

@@ -68,14 +68,16 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence of packed token pieces: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id`` of packed token pieces: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, more: F.concat(before, more)).alias("ids")
-    gathered = packed.groupBy("sequence_id").agg(parts)
-    return gathered.select("sequence_id", ids, F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
+    origins = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
+    return packed.groupBy("sequence_id").agg(parts).select("sequence_id", ids, *origins)
 
 
-def _best_packings(shards: DataFrame, capacity: int, islands: int, epochs: int, generations: int, seed: int) -> DataFrame:
+def _best_packings(
+    shards: DataFrame, capacity: int, islands: int, epochs: int, generations: int, seed: int
+) -> DataFrame:
     """Per shard, the ``bins`` of its items in the best packing that any island ends with."""
     packings = shards.select(
         "shard",

@@ -1,8 +1,8 @@
 """Signatures that any two similar sets must share: token combinations from extended prefixes (Wang and others, 2016).
 
 Tokens are ordered from rare to frequent. A rare token is a signature by itself. Frequent ones are dealt over groups by
-their hash, and sign only in pairs, or the most frequent in triples, within their group. A token *counts* if it completes
-at least one signature, so removing one token from a prefix lowers the count by one at most.
+their hash, and sign only in pairs, or the most frequent in triples, within their group. A token *counts* if it
+completes at least one signature, so removing one token from a prefix lowers the count by one at most.
 
 A set of n tokens lacks at most n - ceil(t n) of them in any partner of similarity t. Its prefix is extended until that
 many tokens count, plus a quorum. Of two partners, take the one whose prefix ends first in the order: what the other has

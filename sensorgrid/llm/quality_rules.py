@@ -39,7 +39,8 @@ COUNTS = ("n_words", *_CHARACTER_COUNTS, "n_lines", "n_dup_lines", "n_repeat_wor
 class Rule:
     """A ratio of two `COUNTS` that must not be unusually high, nor unusually low if it is `two_sided`.
 
-    `min_spread` stands in for a smaller distance between the quartiles, which is zero for a signal that most texts lack.
+    `min_spread` stands in for a smaller distance between the quartiles, which is zero for a signal that most texts
+    lack.
     """
 
     name: str

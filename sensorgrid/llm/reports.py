@@ -112,7 +112,7 @@ def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text with pseudonyms for its personal data, how many values they replace, and of which formats."""
+    """Each document's text with pseudonyms for its personal data, and the number and formats of those values."""
     done = pseudonymize(read_table(spark, folder, "documents"), settings.pseudonym_secret(spark))
     formats = F.array_join(F.sort_array(F.array_distinct("replaced")), ",")
     return done.select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), formats.alias("formats"))

@@ -86,7 +86,8 @@ def host_reputation(
     """Per ``host`` of either frame: ``n_labelled``, the posterior mean ``bad_share`` and its lower ``bad_share_bound``.
 
     `outcomes` has a ``url`` and whether that page was ``bad``; rows where that is null do not count. Hosts that differ
-    only in user, port or a final dot share their pages. The bound is the beta quantile, approximated on the logit scale.
+    only in user, port or a final dot share their pages. The bound is the beta quantile, approximated on the logit
+    scale.
     """
     labelled = outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("boolean"))
     counts = (
@@ -146,7 +147,8 @@ def _posteriors(hosts: DataFrame, level: str) -> Lookup:
 
 def _rules_by_host(hosts: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """The ``rules`` that apply to each host, found by an equi-join on the endings of its name."""
-    rows = [(rule[: rule.index("/")].lower(), rule[rule.index("/") :], rule, verdict) for rule, verdict in rules.items()]
+    parts = {rule: rule.partition("/") for rule in rules}
+    rows = [(host.lower(), slash + path, rule, rules[rule]) for rule, (host, slash, path) in parts.items()]
     table = hosts.sparkSession.createDataFrame(rows, "ending string, path string, rule string, verdict string")
     depths = {ending.count(".") + 1 for ending, *_ in rows} or {1}
     endings = F.array_distinct(F.array(*(F.substring_index("host", ".", -depth) for depth in depths)))
