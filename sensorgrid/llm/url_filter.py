@@ -97,7 +97,8 @@ def host_reputation(
     )
     counts = checkpoint(_with_levels(counts, public_suffixes))
     n, n_bad = counts.select(F.sum("n"), F.sum("n_bad")).first()
-    shrunk = counts.withColumn("mean", F.lit(((n_bad or 0) + 0.5) / ((n or 0) + 1)))
+    weight = (n or 0) + 1.0
+    shrunk = counts.withColumns({"mean": F.lit(((n_bad or 0) + 0.5) / weight), "weight": F.lit(weight)})
     for level in _LEVELS:
         shrunk = _posteriors(shrunk, level).attach(counts, [level])
     alpha, beta = F.col("mean") * F.col("weight"), (1 - F.col("mean")) * F.col("weight")
@@ -126,13 +127,17 @@ def _with_levels(hosts: DataFrame, public_suffixes: Sequence[str]) -> DataFrame:
 
 
 def _posteriors(hosts: DataFrame, level: str) -> Lookup:
-    """Shrink the outcomes of each member of a level towards the ``mean`` of its parent."""
-    members = checkpoint(hosts.groupBy(level, "mean").agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")))
+    """Shrink the outcomes of each member of a level towards the ``mean`` of its parent.
+
+    ``weight`` is how many labelled pages a mean is worth. What is unsure about a parent stays unsure in its members.
+    """
+    by_member = hosts.groupBy(level, "mean", "weight")
+    members = checkpoint(by_member.agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")))
     n, n_bad, mean = F.col("n").cast("double"), F.col("n_bad"), F.col("mean")
     # The method of moments: two pages of one member correlate by 1 / (strength + 1).
     pair_products = (n_bad - n * mean) ** 2 - n_bad * (1 - mean) ** 2 - (n - n_bad) * mean**2
-    weight = 1 / F.greatest(n, F.lit(1.0))
-    estimate = F.try_divide(F.sum(weight * pair_products), F.sum(weight * n * (n - 1) * mean * (1 - mean)))
+    per_page = 1 / F.greatest(n, F.lit(1.0))
+    estimate = F.try_divide(F.sum(per_page * pair_products), F.sum(per_page * n * (n - 1) * mean * (1 - mean)))
     correlation = members.select(estimate).first()[0] or 0.0
     strength = max(1 / max(correlation, 1 / (_STRONGEST + 1)) - 1, _WEAKEST)
     return Lookup.of(
@@ -140,7 +145,7 @@ def _posteriors(hosts: DataFrame, level: str) -> Lookup:
             level,
             F.col("n").alias("n_labelled"),
             ((n_bad + strength * mean) / (n + strength)).alias("mean"),
-            (n + strength).alias("weight"),
+            (1 / (1 / (n + strength) + (strength / (n + strength)) ** 2 / F.col("weight"))).alias("weight"),
         )
     )
 
