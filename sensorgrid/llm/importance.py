@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from sensorgrid.llm.corpus import KEY_TYPE, document_key
 from sensorgrid.llm.words import NON_SPACE, Words, text_slices
-from sensorgrid.runtime import materialize
+from sensorgrid.runtime import concurrently, materialize
 
 _RANK_ERROR = 1e-4
 
 
-def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 2**16, smoothing: float = 0.01) -> np.ndarray:
+def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 2**16, prior_count: float = 10.0) -> np.ndarray:
     """Per hash bucket, the log of its probability in all target texts over that in all raw texts.
 
-    The target model is blended with a share `smoothing` of the raw one, so that no n-gram is impossible. Buckets that
-    raw text lacks get 0, and so do all if either side has no words. The model's size depends on `buckets` alone.
+    A bucket's ratio is its count in the target over the count that raw text would have, with `prior_count` added to
+    both, so that a small target does not condemn all that it happens to lack. All ratios are 1 if either side has no
+    words. The model's size depends on `buckets` alone.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,15 +35,17 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 2**16, smoo
         filled = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": filled, "n": counts[filled]})
 
-    def distribution(docs: DataFrame) -> np.ndarray:
+    def totals(docs: DataFrame) -> np.ndarray:
         partial = docs.select("text").mapInArrow(count, "bucket long, n long")
-        totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), buckets)
-        return counts / max(counts.sum(), 1)
-
-    wanted, seen = distribution(target), distribution(raw)
-    ratios = np.divide(wanted, seen, out=np.ones(buckets), where=(seen > 0) & wanted.any())
-    return np.log((1 - smoothing) * ratios + smoothing)
+        summed = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+        return np.bincount(summed["bucket"].to_numpy(), summed["n"].to_numpy(), buckets)
+
+    wanted, seen = concurrently(raw.sparkSession, [lambda: totals(target), lambda: totals(raw)])
+    if not seen.any():
+        return np.zeros(buckets)
+    raw_model = seen / seen.sum()
+    ratios = (wanted + prior_count) / (wanted.sum() * raw_model + prior_count)
+    return np.log(ratios / (ratios @ raw_model))
 
 
 def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int = 0) -> DataFrame:
