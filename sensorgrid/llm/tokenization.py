@@ -1,7 +1,7 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -19,11 +19,11 @@ from sensorgrid.llm.words import NON_SPACE, Words, offsets_of, text_slices, unro
 ID_TYPE = np.dtype("<u4")
 
 _MAX_VOCABULARY_BYTES = 64 * 2**20
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 32
-_SLICE_BYTES = 3 * 2**20
-_WORDS_PER_CALL = 2048
-_PROBE = "Two  words,\n it's 12 . 5\tcafés (or\r\nso) "
+_REMEMBERED_BYTES = 48 * 2**20
+_SLICE_BYTES = 4 * 2**20
+_TEXTS_PER_CALL = 2048
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-&(-/:;?]*$"
+_PROBE = "Two  WORDS,\n it's 12 . 5\tÉtés!! (or\r\nso). "
 
 
 def tokenize_pieces(docs: DataFrame, vocabulary: str, max_length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -40,7 +40,7 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, max_length: int = 2048, en
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            counts, ids = encoder.value.encode(batch["text"])
+            counts, ids = _unpacked(encoder.value.encode(batch["text"]))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             document, piece = unroll(counts // max_length + 1)
             lengths = np.minimum(counts[document] + 1 - piece * max_length, max_length)
@@ -60,45 +60,73 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, max_length: int = 2048, en
 class Encoder:
     """A tokenizer that is loaded where it is used.
 
-    If it drops white space and treats each word by itself, a worker encodes a word once and remembers its ids.
+    If it ignores case and white space and treats each word by itself, a worker encodes a word once and remembers it.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
         self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """How many ids each text has, and all ids end to end."""
-        if not np.array_equal(self._encode([_PROBE])[1], self._encode(_PROBE.split())[1]):
-            return self._encode(texts.tolist())
-        words = Words(texts, NON_SPACE)
-        encoded = words.strings().dictionary_encode()
-        by_word = self._ids_of_words(encoded.dictionary.to_numpy(zero_copy_only=False).tolist()).take(encoded.indices)
-        bounds = offsets_of(pc.binary_length(by_word).to_numpy())[offsets_of(words.counts)] // ID_TYPE.itemsize
-        return np.diff(bounds), np.frombuffer(by_word.buffers()[2], ID_TYPE, bounds[-1])
-
-    def _ids_of_words(self, words: list[str]) -> pa.BinaryArray:
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            indexes = missing[first : first + _WORDS_PER_CALL]
-            new = _as_binary(*self._encode([words[index] for index in indexes]))
-            for index, ids in zip(indexes, new.to_numpy(zero_copy_only=False)):
-                found[index] = ids
-                if len(self._known) < _CACHED_WORDS and len(words[index]) <= _LONGEST_CACHED_WORD:
-                    self._known[words[index]] = ids
-        return pa.array(found, pa.binary())
-
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # The words seen so far with their ids, and their places in the order of their hashes. The first is a blank.
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        """The ids of each text."""
+        probe = pa.array([_PROBE])
+        return self._word_by_word(texts) if self._word_by_word(probe) == self._whole(probe) else self._whole(texts)
+
+    def _word_by_word(self, texts: pa.Array) -> pa.BinaryArray:
+        return _by_distinct_words(texts, lambda words: _by_distinct_words(_simplified(words), self._remembered))
+
+    def _remembered(self, words: pa.Array) -> pa.BinaryArray:
+        hashes = Words(words, NON_SPACE).hashes()
+        order = hashes.argsort()
+        words, hashes = words.take(order), hashes[order]
+        slots = self._hashes.searchsorted(hashes)
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False))
+        places[new] = len(self._ids) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._whole(words.take(new))]) if len(new) else self._ids
+        if len(new) and self._words.nbytes + ids.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
+            self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+            self._places = np.insert(self._places, slots[new], places[new])
+        places[order] = places.copy()
+        return ids.take(places)
+
+    def _whole(self, texts: pa.Array) -> pa.BinaryArray:
         if self._tokenizer is None:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(map(len, lists), np.int64), np.fromiter(chain.from_iterable(lists), ID_TYPE)
+        parts = []
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL].tolist()
+            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            parts.append(_as_binary(np.fromiter(map(len, lists), np.int64), np.fromiter(chain(*lists), ID_TYPE)))
+        return pa.concat_arrays(parts)
+
+
+def _by_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.BinaryArray]) -> pa.BinaryArray:
+    """Encode each different word once, and string the ids of each text's words together."""
+    words = Words(texts, NON_SPACE)
+    encoded = words.strings().dictionary_encode()
+    counts, ids = _unpacked(encode(encoded.dictionary).take(encoded.indices) if len(encoded) else pa.array([b""]))
+    return _as_binary(np.diff(offsets_of(counts)[offsets_of(words.counts)]), ids)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and apart from their punctuation, which leaves far fewer different ones."""
+    apart = pc.replace_substring_regex(pc.utf8_lower(words), r"[!-/:;?]+$", r" \0")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words)
+
+
+def _unpacked(ids: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """How many ids each value of a newly made array has, and all of them end to end."""
+    counts = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_TYPE.itemsize
+    return counts, np.frombuffer(ids.buffers()[2], ID_TYPE, counts.sum())
 
 
 def _as_binary(counts: np.ndarray, ids: np.ndarray) -> pa.BinaryArray:
