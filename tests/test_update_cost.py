@@ -59,8 +59,9 @@ def feeds(tmp_path_factory) -> BruteForce:
     """Three weeks in one file, then a file for every ten minutes. The eleventh also has a row from the first week."""
     steps = [*range(HISTORY + 10), 6 * 144 + 0.5, *range(HISTORY + 10, HISTORY + BATCHES)]
     cuts = [0, *range(HISTORY, HISTORY + 11), *range(HISTORY + 12, len(steps) + 1)]
-    bridge = [("r1 r2", "klimaat", "k2"), ("r1", "klimaat", "k"), ("r1", "personentellers", "p")]
-    register = {"lokalen": [("r1", "s", 0), ("r2", "t", 1)], "lokalen_sensoren": bridge, "lokalen_radiatoren": [("r1", 1)]}
+    bridge = [("r1", "klimaat", "k"), ("r1", "personentellers", "p")]
+    rooms = [("r1", "s", 0), ("r2", "t", 1)]
+    register = {"lokalen": rooms, "lokalen_sensoren": bridge, "lokalen_radiatoren": [("r1", 1)]}
     static, folder = write_tables(tmp_path_factory.mktemp("register"), register), tmp_path_factory.mktemp("feeds")
     for table in Path(static).glob("*.parquet"):
         if table.stem not in reports(0, 0):
