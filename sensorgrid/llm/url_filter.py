@@ -96,9 +96,12 @@ def host_reputation(
         .agg(F.count("bad").alias("n"), F.count_if("bad").alias("n_bad"))
     )
     counts = checkpoint(_with_levels(counts, public_suffixes))
-    n, n_bad = counts.select(F.sum("n"), F.sum("n_bad")).first()
+    # The pages of one domain go together, so about their suffix they say no more than a few independent pages would.
+    worth = (_WEAKEST + 1) / (F.sum("n") + _WEAKEST)
+    domains = counts.groupBy("suffix", "domain").agg(*((F.sum(name) * worth).alias(name) for name in ("n", "n_bad")))
+    n, n_bad = domains.select(F.sum("n"), F.sum("n_bad")).first()
     weight = (n or 0) + 1.0
-    shrunk = counts.withColumns({"mean": F.lit(((n_bad or 0) + 0.5) / weight), "weight": F.lit(weight)})
+    shrunk = domains.withColumns({"mean": F.lit(((n_bad or 0) + 0.5) / weight), "weight": F.lit(weight)})
     for level in _LEVELS:
         shrunk = _posteriors(shrunk, level).attach(counts, [level])
     alpha, beta = F.col("mean") * F.col("weight"), (1 - F.col("mean")) * F.col("weight")
