@@ -3,9 +3,11 @@ WITH windows AS (
     SELECT DISTINCT item_id, least(len(words), 10) AS width, words[start : start + 9] AS passage
     FROM (SELECT *, unnest(range(1, greatest(len(words) - 9, 1) + 1)) AS start FROM benchmark_words WHERE len(words) > 0)
 ), places AS (
-    SELECT row_no, width, unnest(range(1, len(words) + 1)) AS start,
-           unnest([words[start : start + width - 1] FOR start IN range(1, len(words) + 1)]) AS passage
-    FROM document_words, (SELECT DISTINCT width FROM windows)
+    SELECT row_no, width, start, following[:width] AS passage FROM (
+        SELECT row_no, start,
+               list(word) OVER (PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS following
+        FROM (SELECT row_no, unnest(range(len(words))) AS start, unnest(words) AS word FROM document_words)
+    ), (SELECT DISTINCT width FROM windows)
 ), hits AS (
     SELECT row_no, count(DISTINCT word_no) AS n_hit, count(DISTINCT item_id) AS n_items,
            array_to_string(list_sort(list_distinct(list(item_id::VARCHAR))), ',') AS items

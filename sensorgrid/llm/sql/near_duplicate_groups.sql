@@ -1,18 +1,18 @@
 -- uses: folded_documents
-WITH RECURSIVE sets AS (
-    SELECT row_no, doc_id, regexp_extract_all(folded, '[^\x20\x09-\x0D]+') AS words,
-           list_distinct([array_to_string(words[start : start + 2], ' ')
-                          FOR start IN range(1, greatest(len(words) - 1, least(len(words) + 1, 2)))]) AS shingles
-    FROM folded_documents
-), members AS (
-    SELECT row_no, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+WITH RECURSIVE words AS (
+    SELECT row_no, len(found) AS n_words, unnest(range(len(found))) AS place, unnest(found) AS word
+    FROM (SELECT row_no, regexp_extract_all(folded, '[^\x20\x09-\x0D]+') AS found FROM folded_documents)
+), members AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY row_no) AS size FROM (
+        SELECT DISTINCT row_no, concat_ws(' ', word, lead(word) OVER in_text, lead(word, 2) OVER in_text) AS shingle
+        FROM words WINDOW in_text AS (PARTITION BY row_no ORDER BY place) QUALIFY place = 0 OR place + 3 <= n_words)
 ), links AS MATERIALIZED (
     SELECT a.row_no, b.row_no AS other FROM members AS a JOIN members AS b USING (shingle) WHERE a.row_no <> b.row_no
     GROUP BY a.row_no, b.row_no, a.size, b.size HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
 ), reached AS (
-    SELECT row_no, doc_id FROM sets UNION SELECT other, doc_id FROM reached JOIN links USING (row_no)
+    SELECT row_no, doc_id FROM folded_documents UNION SELECT other, doc_id FROM reached JOIN links USING (row_no)
 )
-SELECT doc_id, len(shingles) AS n_shingles,
+SELECT doc_id, (SELECT count(*) FROM members WHERE members.row_no = sets.row_no) AS n_shingles,
        (SELECT min(doc_id) FROM reached WHERE reached.row_no = sets.row_no) AS component_id,
        (SELECT count(*) FROM links WHERE links.row_no = sets.row_no) AS n_links
-FROM sets
+FROM folded_documents AS sets

@@ -1,13 +1,14 @@
-WITH texts AS (
+WITH texts AS MATERIALIZED (
     SELECT row_number() OVER (ORDER BY doc_id, text) AS row_no, doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), repeated AS (
     SELECT row_no, start FROM (
-        SELECT row_no, unnest(range(1, len(words) - 6)) AS start,
-               unnest([words[start : start + 7] FOR start IN range(1, len(words) - 6)]) AS passage
-        FROM texts)
+        SELECT row_no, start, string_agg(word, ' ') OVER eight AS passage
+        FROM (SELECT row_no, unnest(range(len(words))) AS start, unnest(words) AS word FROM texts)
+        WINDOW eight AS (PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+        QUALIFY count(*) OVER eight = 8)
     QUALIFY count(*) OVER (PARTITION BY row_no, passage) > 1
 ), covered AS (
     SELECT row_no, count(DISTINCT word_no) AS n
