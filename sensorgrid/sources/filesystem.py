@@ -54,11 +54,6 @@ class FileSystem:
             for _, status in self._visible(path)
         ]
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files of a folder."""
-        system, location = self._resolve(path)
-        return system.getContentSummary(location).getLength()
-
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, which may be compressed; '' if the file is empty."""
         system, location = self._resolve(path)

@@ -56,6 +56,7 @@ class StoredTable:
         self.slice_by, self.key = self._commit.slice_by, self._commit.key
         # The folders that this very object wrote, each with the last version that used it.
         self._made: dict[str, int] = {}
+        self._counted: dict[str, int] = {}
 
     @property
     def version(self) -> int:
@@ -115,7 +116,7 @@ class StoredTable:
         starts = {}
         for name, folders in slices.items():
             if len(folders) >= MERGED_FOLDERS:
-                sizes = [self._files.size(path) for path in self._paths([folders])]
+                sizes = self._row_counts(folders, schema)
                 places = range(len(folders) - MERGED_FOLDERS, -1, -1)
                 starts |= {name: place for place in places if sum(sizes[place:]) >= 2 * max(sizes[place:])}
         if not starts:
@@ -124,6 +125,14 @@ class StoredTable:
         merged = self._write_slices(self._newest_per_key(rows))
         return slices | {name: slices[name][:start] + merged.get(name, []) for name, start in starts.items()}
 
+    def _row_counts(self, folders: Sequence[str], schema: StructType) -> list[int]:
+        """A folder never changes, so it is counted once, which reads none of its columns."""
+        if unknown := [folder for folder in folders if folder not in self._counted]:
+            folder = F.regexp_extract("_metadata.file_path", f".*/(data/v[^/]+(/{_SLICE}=[^/]+)?)/", 1)
+            counts = self.spark.read.schema(schema).parquet(*self._paths([unknown])).groupBy(folder).count()
+            self._counted |= dict.fromkeys(unknown, 0) | dict(counts.collect())
+        return [self._counted[folder] for folder in folders]
+
     def _newest(self, slices: Iterable[str], wanted: Column) -> DataFrame:
         """The last version of each wanted row. A slice that lies in one folder has no others."""
         folders = [self._commit.folders.get(name, []) for name in slices]
@@ -184,12 +193,15 @@ class StoredTable:
 
     def _expire(self) -> None:
         used = {folder for folders in self._commit.folders.values() for folder in folders}
+        self._counted = {folder: count for folder, count in self._counted.items() if folder in used}
         for folder, last_used in list(self._made.items()):
             if folder in used:
                 self._made[folder] = self.version
             elif last_used + KEPT_VERSIONS < self.version:
-                self._files.remove_own(f"{self.path}/{folder}")
                 del self._made[folder]
+                write = folder.partition(f"/{_SLICE}=")[0]
+                has_other_slices = any(other.startswith(write) for other in self._made)
+                self._files.remove_own(f"{self.path}/{folder if has_other_slices else write}")
 
 
 class SlicedTable(StoredTable):
