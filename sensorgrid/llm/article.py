@@ -26,7 +26,9 @@ def article_blocks(page: Term, wrapper: Term | None) -> list[str]:
     spine = list(body.lineage())
     region = next((place for place in spine if place.known.tag == "article"), None)
     region = region or next(place for place in spine if not (place.known.repeated or place.known.grouped))
-    has_slots = any(place.known.label == TEXT and place.known.literal is None for place in body.walk())
+    # On a host of copies the article itself never changes, so there a fixed text proves nothing.
+    texts = [place.known for place in body.walk(skip_furniture=True) if place.known.label == TEXT]
+    has_slots = 2 * sum(text.chars for text in texts if text.literal is None) > sum(text.chars for text in texts)
 
     def blocks(place: _Place) -> Iterator[tuple[int, str]]:
         yield from place.term.blocks
@@ -35,7 +37,7 @@ def article_blocks(page: Term, wrapper: Term | None) -> list[str]:
                 yield from blocks(child)
 
     title = _title(region)
-    found = {*blocks(region), *(blocks(title) if title else ())}
+    found = {*blocks(region), *(block for place in (title.walk() if title else ()) for block in place.term.blocks)}
     return [text for _, text in sorted(found)]
 
 
@@ -45,7 +47,7 @@ def _title(region: "_Place") -> "_Place | None":
         for place in scope.walk():
             if place is region and scope is not region:
                 break
-            if place.known.tag == "h1" and not place.is_template():
+            if place.known.tag == "h1" and (place.in_declared_article() or not place.is_template()):
                 around = [above for above in place.lineage() if above.is_furniture()]
                 in_own_header = place.in_declared_article() and all("header" in above.term.label for above in around)
                 if in_own_header or not around:
@@ -97,8 +99,9 @@ class _Place:
         return not any(place.known.tag in marks and not place.known.repeated for place in self.walk())
 
     def is_links(self) -> bool:
-        is_heading = self.known.tag in _HEADINGS or self.parent.known.tag in _HEADINGS
-        return not is_heading and 2 * self.known.link_chars > self.known.chars
+        """Mostly link text, which a plain paragraph or a heading is free to be."""
+        is_prose = self.known.label == "p" or self.known.tag in _HEADINGS or self.parent.known.tag in _PROSE
+        return not is_prose and 2 * self.known.link_chars > self.known.chars
 
     def is_template(self) -> bool:
         """Whether this is a usual part of its parent that always opens with the same words, as a labelled box does."""

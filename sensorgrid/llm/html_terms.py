@@ -87,8 +87,8 @@ class _Page:
                 self._in_link = not closing and "href" in attributes.lower()
             if closing:
                 self._muted_by = None if tag == self._muted_by else self._muted_by
-            elif not (self._muted_by or tag in _VOID or attributes.endswith("/")) and _describe(tag, attributes)[1]:
-                self._muted_by = tag
+            elif not (self._muted_by or tag in _VOID or attributes.endswith("/") or self._tags[-1] == "pre"):
+                self._muted_by = tag if _describe(tag, attributes)[1] else None
 
     def finish(self) -> Term:
         self._end_text()

@@ -70,7 +70,7 @@ def wrapper_of(*pages):
     wrapper, *samples = map(parse_page, pages)
     for sample in samples:
         generalise(wrapper, sample)
-    return "".join(Term.from_json(wrapper.to_json()).expression().removeprefix("<page>").removesuffix("</>"))
+    return Term.from_json(wrapper.to_json()).expression().removeprefix("<page>").removesuffix("</>")
 
 
 def test_mismatches_become_slots_options_and_repeats():
@@ -102,6 +102,15 @@ def test_pages_that_no_wrapper_covers_and_copies_keep_their_article(spark):
     assert rows(found, "page_id", "text") == [(n, f"text {60 if 60 <= n < 65 else n}") for n in range(66)]
 
 
+@pytest.mark.parametrize("article", [("Same title", "Another body, {}"), ("Title {}", "The very same body each time")])
+def test_a_part_that_several_articles_share_is_still_theirs(article):
+    html = "<article><h1>{}</h1><p>{}</article>".format(*article)
+    wrapper = parse_page(html.format(0))
+    for number in range(1, 5):
+        generalise(wrapper, parse_page(html.format(number)))
+    assert article_blocks(parse_page(html.format(2)), wrapper) == [part.format(2) for part in article]
+
+
 @pytest.mark.parametrize(
     "html, expected",
     [
@@ -113,8 +122,9 @@ def test_pages_that_no_wrapper_covers_and_copies_keep_their_article(spark):
         ("<div>" * 5000 + "deep" + "</div>" * 5000, ["deep"]),
         ("<article>" + "<p>again</p><h2>head</h2>" * 20_000, ["again", "head"] * 20_000),
         ("<p>cut off <a href='x", ["cut off"]),
+        ("<h1>title</h1><p><a href=/>link</a><pre>x <span class=comment># y</span>", ["title", "link", "x # y"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_untidy_and_very_long_pages(html, expected):
     assert article_blocks(parse_page(html), None) == expected
