@@ -21,14 +21,6 @@ def align_sources(frames: Sequence[DataFrame], keys: Sequence[str] = ROOM) -> Da
     return reduce(lambda left, right: left.join(right, [*keys, "ts"]), frames)
 
 
-def overlay_sources(frames: Sequence[DataFrame], keys: Sequence[str] = ROOM) -> DataFrame:
-    """The times that a series has in any frame: a full outer join of them all in a single shuffle."""
-    # Rows of different frames never meet in a map task, so combining them before the shuffle would be wasted.
-    rows = stack(frames).repartition(*keys, "ts")
-    values = [name for name in rows.columns if name not in (*keys, "ts")]
-    return rows.groupBy(*keys, "ts").agg(*(F.max(name).alias(name) for name in values))
-
-
 def join_optional_source(df: DataFrame, optional: DataFrame, keys: Sequence[str] = ROOM) -> DataFrame:
     """An inner join for the series that the optional source has, and no join for the others."""
     equipped = Lookup.of(optional.select(*keys, F.lit(True).alias("_equipped")).distinct())

@@ -5,8 +5,9 @@ from sensorgrid.operators.align import (
     crop_sources_to_common_window,
     fill_from_backup,
     join_optional_source,
-    overlay_sources,
+    stack,
 )
+from sensorgrid.operators.resample import densify
 from tests.support.compare import after, frame, rows
 
 
@@ -18,7 +19,7 @@ def series(spark, column, **rooms):
 def test_sources_are_aligned_on_all_or_on_any(spark):
     frames = [series(spark, "x", a={0: 1, 10: 2}), series(spark, "y", a={10: 3, 20: None})]
     assert rows(align_sources(frames)) == [("a", after(10), 2, 3)]
-    assert [row[2:] for row in rows(overlay_sources(frames))] == [(1, None), (2, 3), (None, None)]
+    assert [row[2:] for row in rows(densify(stack(frames), overlay=True))] == [(1, None), (2, 3), (None, None)]
 
 
 def test_an_optional_source_restricts_only_the_rooms_that_have_it(spark):
