@@ -20,7 +20,7 @@ ID_TYPE = np.dtype("<u4")
 
 _MAX_VOCABULARY_BYTES = 64 * 2**20
 _REMEMBERED_BYTES = 48 * 2**20
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _TEXTS_PER_CALL = 2048
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-&(-/:;?]*$"
 _PROBE = "Two  WORDS,\n it's 12 . 5\tÉtés!! (or\r\nso). "
@@ -91,6 +91,8 @@ class Encoder:
             self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
             self._hashes = np.insert(self._hashes, slots[new], hashes[new])
             self._places = np.insert(self._places, slots[new], places[new])
+            # Arrow's allocator would otherwise hold on to every outgrown copy.
+            pa.default_memory_pool().release_unused()
         places[order] = places.copy()
         return ids.take(places)
 
