@@ -3,7 +3,7 @@
 1. Count which shingles are frequent, and give every set its prefix signatures (see `prefix_signatures`).
 2. Let one set stand for all that equal it, and drop sets that share too few signatures with all others together.
 3. Put each remaining set in the *cell* of its most common signature, so that many near copies fall in few cells.
-4. Pair up cells that share a quorum of signatures. Cut cells into blocks, and verify each pair of blocks in a task.
+4. Pair up cells that share a quorum of signatures. Cut cells into blocks, and verify those (see `verification`).
 5. Each task returns only a spanning forest of its links, and the forests are joined into components.
 
 So pairs of documents never become rows, and no task holds more than two blocks, however large a group is.
@@ -14,20 +14,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.components import connected_components
 from sensorgrid.llm.corpus import KEY_TYPE, document_key, keyed_rows
 from sensorgrid.llm.prefix_signatures import PrefixScheme, frequency_rank, has_frequent_tokens, level_of
-from sensorgrid.llm.words import NON_SPACE, Words, as_lists, mix, offsets_of, slice_bounds, text_slices
+from sensorgrid.llm.verification import Verifier
+from sensorgrid.llm.words import as_lists, mix, offsets_of, shingle_sets, text_slices
 from sensorgrid.operators.lookup import Lookup, never_broadcast
 from sensorgrid.runtime import materialize
 
-# A set weighs as much as this many shingles more than it has, which also bounds the number of sets in a block.
-_SET_WEIGHT = 256
-_MATRIX_CELLS = 2**21
 _COUNTING_SLICE_BYTES = 4 * 2**20
 
 
@@ -42,20 +39,33 @@ def similarity_groups(
     each other. A null id names a component only if it has no other. Other columns are ignored.
 
     Frequencies are kept in a table of 2 ** `slot_bits` bytes that every task gets, and a task verifies two blocks of
-    about `block_shingles`. Neither changes the result.
+    about `block_shingles`. Neither changes the result. To count links, all different near copies of a text must be
+    compared with each other; `similarity_components` spares that.
     """
-    grouped = _grouped(docs, width, threshold, slot_bits, block_shingles)
+    grouped = _grouped(docs, width, threshold, slot_bits, block_shingles, count_links=True)
     return grouped.select("key.doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), "n_links")
 
 
+def similarity_components(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, slot_bits: int = 23, block_shingles: int = 2**17
+) -> DataFrame:
+    """Exactly the rows of `similarity_groups`, odd ones included, without ``n_links``.
+
+    Sets that are known to be connected are not compared, so the work on a group of near copies grows with its size and
+    not with the square of it.
+    """
+    grouped = _grouped(docs, width, threshold, slot_bits, block_shingles, count_links=False)
+    return grouped.select("key.doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, slot_bits: int = 23, block_shingles: int = 2**17
 ) -> DataFrame:
-    """One row, unchanged, of each group of `similarity_groups`: that with the smallest id.
+    """One row, unchanged, of each group of `similarity_components`: that with the smallest id.
 
     Ties go by a hash of the row, and of repeated rows one stays. Null and empty texts are in no group and all stay.
     """
-    grouped = _grouped(docs, width, threshold, slot_bits, block_shingles).where(F.col("n_links") > 0)
+    grouped = _grouped(docs, width, threshold, slot_bits, block_shingles, count_links=False).where(F.col("n_links") > 0)
     fates = grouped.groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
     exceptions = Lookup.of(fates.where(~F.col("stays") | (F.col("count") > 1)).select("key", "stays"))
     rows = keyed_rows(docs)
@@ -67,8 +77,13 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _grouped(docs: DataFrame, width: int, threshold: float, slot_bits: int, block_shingles: int) -> DataFrame:
-    """Per document its ``key``, ``n_shingles``, ``n_links`` and the key of the ``keeper`` of its group."""
+def _grouped(
+    docs: DataFrame, width: int, threshold: float, slot_bits: int, block_shingles: int, count_links: bool
+) -> DataFrame:
+    """Per document its ``key``, ``n_shingles``, ``n_links`` and the key of the ``keeper`` of its group.
+
+    Without `count_links`, ``n_links`` only tells whether the document has any.
+    """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles have at least one word, and the threshold is above 0 and at most 1")
     scheme = PrefixScheme.of(Fraction(threshold).limit_denominator(10**6))
@@ -84,8 +99,10 @@ def _grouped(docs: DataFrame, width: int, threshold: float, slot_bits: int, bloc
     sets = members.where(F.col("node") == F.col("row"))
 
     candidates = materialize(_candidates(sets, scheme))
-    placed = materialize(_in_blocks(candidates, sets, block_shingles))
-    forests = materialize(_verified(texts, placed, _cell_pairs(candidates, scheme), width, scheme.threshold))
+    in_cells = Lookup.of(candidates.select("node", "cell")).attach(sets, ["node"])
+    verifier = Verifier(texts, width, scheme.threshold, block_shingles)
+    verify = verifier.all_links if count_links else verifier.connecting_links
+    forests = verify(in_cells.select("key", "node", "copies", "n_shingles", "cell"), _cell_pairs(candidates, scheme))
 
     degrees = forests.select("node", "n_links", F.col("node").alias("root"))
     roots = connected_components(forests).withColumn("n_links", F.lit(0))
@@ -102,19 +119,6 @@ def _grouped(docs: DataFrame, width: int, threshold: float, slot_bits: int, bloc
     return keepers.attach(members, ["root"], "left").withColumn("keeper", F.coalesce("keeper", "key"))
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The size of each text's set, and the sets end to end, each as ascending hashes."""
-    words = Words(pc.ascii_lower(texts), NON_SPACE)
-    opens_shingle = (words.remaining >= width) | (words.position == 0)
-    shingles, text = words.grams(width)[opens_shingle], words.text[opens_shingle]
-    bounds = text.searchsorted(np.arange(len(texts) + 1)).tolist()
-    for start, end in zip(bounds, bounds[1:]):
-        shingles[start:end].sort()
-    is_new = np.ones(len(shingles), np.bool_)
-    is_new[1:] = (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])
-    return np.bincount(text[is_new], minlength=len(texts)), shingles[is_new]
-
-
 def _frequency_ranks(texts: DataFrame, width: int, slot_bits: int) -> np.ndarray:
     """Rank hash slots by how often documents that were read together share a shingle in them.
 
@@ -184,14 +188,6 @@ def _candidates(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     )
 
 
-def _in_blocks(candidates: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal the sets of each cell over as many blocks as their shingles need."""
-    cells = Lookup.of(candidates.select("node", "cell")).attach(sets, ["node"])
-    n_blocks = F.least(F.ceil(F.sum(F.col("n_shingles") + _SET_WEIGHT) / block_shingles), F.count("*"))
-    sized = Lookup.of(cells.groupBy("cell").agg(n_blocks.alias("n_blocks"))).attach(cells, ["cell"])
-    return sized.select("key", "node", "copies", "cell", F.pmod(F.xxhash64("node"), F.col("n_blocks")).alias("block"))
-
-
 def _cell_pairs(candidates: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """The pairs of different cells that share a quorum of signatures."""
     index = candidates.select("cell", F.explode("signatures").alias("signature")).distinct()
@@ -203,73 +199,3 @@ def _cell_pairs(candidates: DataFrame, scheme: PrefixScheme) -> DataFrame:
         .where(F.col("count") >= scheme.quorum(F.col("level")))
         .select("cell", "other_cell")
     )
-
-
-def _verified(texts: DataFrame, placed: DataFrame, cell_pairs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Per pair of blocks and linked ``node``: the rows that it links with there, and an ``other`` that it reaches."""
-    crowded = placed.groupBy("cell").count().where(F.col("count") > 1).select("cell", F.col("cell").alias("other_cell"))
-    blocks = placed.select("cell", "block").distinct()
-    ours = F.struct("cell", "block")
-    theirs = F.struct(F.col("other_cell").alias("cell"), F.col("other_block").alias("block"))
-    tiles = materialize(
-        cell_pairs.unionByName(crowded)
-        .distinct()
-        .join(blocks, "cell")
-        .join(blocks.toDF("other_cell", "other_block"), "other_cell")
-        .where(ours <= theirs)
-        .select(F.array_distinct(F.array(ours, theirs)).alias("sides"), F.monotonically_increasing_id().alias("tile"))
-        .select("tile", F.posexplode("sides").alias("side", "place"))
-        .select("tile", "side", "place.*")
-    )
-
-    @F.arrow_udf("array<long>")
-    def shingles_of(texts: pa.Array) -> pa.Array:
-        sets = (shingle_sets(texts[rows], width) for rows in slice_bounds(texts))
-        return pa.concat_arrays([as_lists(sizes, shingles.view(np.int64)) for sizes, shingles in sets])
-
-    needed = Lookup.of(placed.join(tiles, ["cell", "block"], "left_semi")).attach(texts, ["key"])
-    # Of repeated rows, only one may stand for their set.
-    distinct = needed.groupBy("node", "copies", "cell", "block").agg(F.first("text").alias("text"))
-    sets = distinct.withColumn("shingles", shingles_of("text")).drop("text")
-    return (
-        never_broadcast(sets)
-        .join(tiles, ["cell", "block"])
-        .groupBy("tile")
-        .applyInArrow(lambda tile: _verify_tile(tile, threshold), "node long, other long, n_links long")
-    )
-
-
-def _verify_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Compare all sets of one block with all of another, or with each other if the tile has one side."""
-    sets = tile["shingles"].combine_chunks()
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    nodes, copies, side = (tile[name].to_numpy() for name in ("node", "copies", "side"))
-    common = _intersections(sizes, sets.flatten().to_numpy())
-    linked = common * threshold.denominator >= (sizes[:, None] + sizes - common) * threshold.numerator
-    linked &= side[:, None] != side if side.any() else ~np.eye(len(sizes), dtype=np.bool_)
-
-    reached, before = np.arange(len(sizes)), None
-    while not np.array_equal(reached, before):
-        before, reached = reached, np.minimum(reached, np.where(linked, reached, len(sizes)).min(axis=1))
-        reached = reached[reached]
-    smallest = nodes.copy()
-    np.minimum.at(smallest, reached, nodes)
-    n_links = linked @ copies
-    return pa.table({"node": nodes, "other": smallest[reached], "n_links": n_links}).filter(n_links > 0)
-
-
-def _intersections(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """What each two different sets share, as the product of their incidence matrix, a strip of columns at a time."""
-    order = shingles.argsort()
-    shingles, owner = shingles[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-    repeats = np.concatenate([[False], shingles[1:] == shingles[:-1], [False]])
-    shared = repeats[:-1] | repeats[1:]
-    owner, column = owner[shared], np.cumsum(~repeats[:-1][shared]) - 1
-    common = np.zeros((len(sizes), len(sizes)), np.int64)
-    n_columns, step = column.max(initial=-1) + 1, max(_MATRIX_CELLS // len(sizes), 1)
-    for first in range(0, n_columns, step):
-        start, end = column.searchsorted([first, first + step])
-        strip = np.zeros((len(sizes), min(step, n_columns - first)), np.float32)
-        strip[owner[start:end], column[start:end] - first] = 1
-        common += (strip @ strip.T).astype(np.int64)
-    return common
