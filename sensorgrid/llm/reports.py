@@ -11,7 +11,7 @@ from sensorgrid.llm import settings
 from sensorgrid.llm.corpus import read_table
 from sensorgrid.llm.decontamination import find_contamination
 from sensorgrid.llm.importance import fit_log_ratios, resample
-from sensorgrid.llm.jaccard_join import similarity_groups
+from sensorgrid.llm.jaccard_join import similarity_components
 from sensorgrid.llm.language_id import learn_languages, predicted_language
 from sensorgrid.llm.license_templates import KEY_PHRASES, NOTICES
 from sensorgrid.llm.licenses import scan_licenses
@@ -100,8 +100,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The group and number of links of each document, where linked ones share 90% of their three-word shingles."""
-    return similarity_groups(read_table(spark, folder, "documents"), width=3, threshold=0.9)
+    """The group of each document, where linked ones share 90% of their three-word shingles."""
+    return similarity_components(read_table(spark, folder, "documents"), width=3, threshold=0.9)
 
 
 def importance_sample(spark: SparkSession, folder: str) -> DataFrame:

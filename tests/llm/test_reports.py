@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from sensorgrid.llm import reports
+from sensorgrid.llm.corpus import read_table
+from sensorgrid.llm.jaccard_join import similarity_groups
 from sensorgrid.operators.lookup import BROADCAST_LIMIT_SETTING
 from sensorgrid.statements import statement
 from tests.llm.support import SCHEMAS
@@ -83,6 +85,13 @@ def test_realistic_rows_give_what_sql_gives(on_realistic_tables, realistic_corpu
     assert_equals_sql(on_realistic_tables[report].result(), realistic_corpus, STATEMENTS[report])
 
 
+@pytest.mark.parametrize("corpus", ["odd_corpus", "realistic_corpus"])
+def test_counted_links_are_what_sql_counts(request, spark, corpus):
+    folder = request.getfixturevalue(corpus)
+    found = similarity_groups(read_table(spark, folder, "documents"), width=3, threshold=0.9)
+    assert_equals_sql(found.toArrow(), folder, "near_duplicate_links")
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_every_row_is_reported_as_often_as_it_occurs(on_odd_tables, odd_corpus, report):
     found = on_odd_tables[report].result()
