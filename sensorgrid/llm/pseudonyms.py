@@ -65,8 +65,7 @@ def _luhn_remainder(number: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    # The opening digits of the major card networks.
-    return value.rlike("^(2[2-7]|3[04-8]|4|5[0-8]|6[02-7])") & (_luhn_remainder(value) == 0)
+    return _luhn_remainder(value) == 0
 
 
 def _permute_card(value: Column, cipher: Feistel) -> Column:
@@ -127,6 +126,8 @@ def _permute_social_security_number(value: Column, cipher: Feistel) -> Column:
 # The years 1900 to 2099 have 17 times 4,297 days.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = [17, 4297]
+# A step of a walk ends it with a chance of 39% at least, so none in 10 ** 27 needs more than these.
+_LONGEST_WALK = 128
 
 
 def _date_order(parts: Column) -> Column:
@@ -144,6 +145,25 @@ def _is_date(value: Column) -> Column:
     return let(F.split(value, r"\D").cast("array<int>"), _as_date).isNotNull()
 
 
+def _permute_day(day: Column, cipher: Feistel) -> Column:
+    """The first twelve days of a month map to such days, and later ones to later ones, by cycle-walking.
+
+    So a pseudonym shows the order of its day and month exactly if the original did, and is read in the same way.
+    """
+
+    def step(current: Column) -> Column:
+        block = _DAY_RADICES[1]
+        digits = let(F.datediff(current, F.lit(_FIRST_DAY)), lambda n: F.array(F.floor(n / block), n % block))
+        days = let(cipher.permute(digits, F.lit(_DAY_RADICES)), lambda new: (new[0] * block + new[1]).cast("int"))
+        return F.date_add(F.lit(_FIRST_DAY), days)
+
+    def walk(current: Column, n_steps: Column) -> Column:
+        arrived = (n_steps > 0) & ((F.dayofmonth(current) <= 12) == (F.dayofmonth(day) <= 12))
+        return F.when(arrived, current).otherwise(step(current))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_LONGEST_WALK - 1)), day, walk)
+
+
 def _permute_date(value: Column, cipher: Feistel) -> Column:
     """The order of the parts and their separators stay. Day and month get two digits."""
 
@@ -152,16 +172,25 @@ def _permute_date(value: Column, cipher: Feistel) -> Column:
             fields = F.split(day.cast("string"), "-")
             return F.transform(parts, lambda _, place: fields[F.array_position(_date_order(parts), place) - 1])
 
-        block = _DAY_RADICES[1]
-        digits = let(F.datediff(_as_date(parts), F.lit(_FIRST_DAY)), lambda n: F.array(F.floor(n / block), n % block))
-        days = let(cipher.permute(digits, F.lit(_DAY_RADICES)), lambda new: (new[0] * block + new[1]).cast("int"))
-        return let(F.date_add(F.lit(_FIRST_DAY), days), written)
+        return let(let(_as_date(parts), lambda day: _permute_day(day, cipher)), written)
 
     return _rewrite(value, r"\d+", lambda parts: let(parts.cast("array<int>"), replace))
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR = r"(?:19|20)\d\d"
+# The opening digits of the major card networks. No recent year has them, so one before a card is no part of it.
+_CARD_NETWORK = r"(?=2[2-7]|3[04-8]|4|5[0-8]|6[02-7])"
+# The countries whose accounts fill so many groups of four exactly. A number or word that follows is no further group.
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_EVEN_IBAN = "|".join(rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{n}}}" for n, countries in _IBAN_GROUPS.items())
+_ANY_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
 
 # The first pattern that fits decides. Repeats have bounds, so that no text makes matching slow.
 FORMATS = (
@@ -176,13 +205,13 @@ FORMATS = (
         r"(?:AKIA[A-Z\d]{16}|gh[opsur]_[A-Za-z\d]{36}|sk-[A-Za-z\d]{32,128}+)",
         _characters(r"(?<=....|-)[A-Za-z\d]"),
     ),
+    Format("iban", rf"(?=[A-Z]{{2}}\d\d)(?:{_EVEN_IBAN}|{_ANY_IBAN})", _permute_iban, _is_iban),
     Format(
-        "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z]?\d{1,3})?)",
-        _permute_iban,
-        _is_iban,
+        "card",
+        _CARD_NETWORK + r"(?<!\d\.)\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        _permute_card,
+        _is_card,
     ),
-    Format("card", r"(?<!\d\.)\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _permute_card, _is_card),
     Format("social_security_number", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _permute_social_security_number),
     Format(
         "phone",
@@ -216,10 +245,7 @@ def with_pseudonyms(text: Column, secret: str, formats: Sequence[Format] = FORMA
 
 
 def without_pseudonyms(text: Column, secret: str, formats: Sequence[Format] = FORMATS) -> Column:
-    """The original of a pseudonymized text.
-
-    Days and months come back with two digits, and a month-first date only if its pseudonym cannot be read day-first.
-    """
+    """The original of a pseudonymized text. Days and months come back with two digits."""
     return _replaced(text, secret, formats, inverse=True)["text"]
 
 
