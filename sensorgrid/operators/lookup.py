@@ -12,7 +12,9 @@ from sensorgrid.runtime import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.sensorgrid.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-_SALTS = 16
+# A salted join copies its lookup once per salt: at most so often, and to at most so many bytes in all.
+_MAX_SALTS = 16
+_MAX_COPIED_BYTES = 2**30
 _WORD_BYTES = 8
 
 # A row must get the same salt when its task is rerun, which a recomputed floating-point sum would not ensure.
@@ -24,12 +26,15 @@ class Lookup:
     """The few-rows side of a join, computed once and measured.
 
     Within the broadcast limit it is broadcast, so the large side does not move and hot keys do not matter.
-    Beyond the limit the join shuffles on a salted key, which spreads a hot key over several tasks.
+    Beyond the limit the join shuffles on a salted key, which spreads a hot key over several tasks. A lookup that
+    grows with the data gets fewer `salts`, and in the end is not copied at all. Adaptive execution then splits the
+    partitions that are hot, and copies only their part of it.
     """
 
     rows: DataFrame
     fits_broadcast: bool
     is_empty: bool = False
+    salts: int = _MAX_SALTS
 
     @classmethod
     def of(cls, df: DataFrame) -> "Lookup":
@@ -37,11 +42,12 @@ class Lookup:
         rows = checkpoint(df)
         limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         size = rows.select(F.sum(_row_bytes(rows.schema))).first()[0] or 0
-        return cls(rows, size <= limit, size == 0)
+        salts = min(max(_MAX_COPIED_BYTES // max(size, 1), 1), _MAX_SALTS)
+        return cls(rows, size <= limit, size == 0, salts)
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """A filter or projection of this lookup, which need not be measured again."""
-        return Lookup(narrow(self.rows), self.fits_broadcast)
+        return Lookup(narrow(self.rows), self.fits_broadcast, salts=self.salts)
 
     def attach(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `facts` on the left to this lookup. `how` is inner, left, left_semi or left_anti."""
@@ -50,9 +56,9 @@ class Lookup:
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(on), how)
         exact = [field.name for field in facts.schema if isinstance(field.dataType, _EXACT_TYPES)]
-        spread = facts.withColumn("_salt", F.pmod(F.hash(*on, *exact), F.lit(_SALTS)))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+        spread = facts.withColumn("_salt", F.pmod(F.hash(*on, *exact), F.lit(self.salts)))
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
+        return spread.join(never_broadcast(copies), [*on, "_salt"], how).drop("_salt")
 
 
 def never_broadcast(df: DataFrame) -> DataFrame:

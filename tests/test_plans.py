@@ -85,6 +85,26 @@ def test_beyond_the_limit_a_hot_key_is_spread_over_tasks(spark):
     assert sum(per_task) == 8000 and max(per_task) < 4000
 
 
+def test_a_lookup_that_was_measured_too_large_is_not_broadcast_on_an_estimate(spark, capsys):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "10000")
+    large = Lookup.of(session.range(3).selectExpr("id", "repeat('x', 10000 + int(id)) AS text"))
+    large.attach(session.range(10**9), ["id"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_very_large_lookup_is_not_copied_and_its_hot_key_is_still_split(spark, monkeypatch):
+    monkeypatch.setattr("sensorgrid.operators.lookup._MAX_COPIED_BYTES", 1000)
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    large = Lookup.of(session.range(100))
+    facts = session.range(0, 80_000, 1, 8).selectExpr("id AS reading", "id DIV 80000 AS id")
+    tasks = large.attach(facts, ["id"]).select("reading", F.spark_partition_id().alias("task")).toPandas()["task"]
+    assert large.salts == 1 and len(tasks) == 80_000 and tasks.value_counts().max() <= 20_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
