@@ -5,7 +5,7 @@ block connect them, and sets that are already connected need not be compared.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
 
@@ -52,18 +52,24 @@ class Verifier:
         """
         placed = self._in_blocks(sets)
         pairs, forests, open_before = _with_crowded_cells(pairs, placed), [], math.inf
-        is_wide = F.least("n_blocks", "other_n_blocks") > _FEW_BLOCKS
+        is_wide, verifier = F.least("n_blocks", "other_n_blocks") > _FEW_BLOCKS, self
         while True:
             pairs = materialize(_with_block_counts(pairs, placed))
             wide = pairs.where(is_wide)
             open_tiles = wide.select(F.sum(F.col("n_blocks").cast("double") * F.col("other_n_blocks"))).first()[0]
             if not open_tiles or 2 * open_tiles > open_before:
-                return reduce(DataFrame.union, forests, self._verified(placed, _all_tiles(placed, pairs)))
+                return reduce(DataFrame.union, forests, verifier._verified(placed, _all_tiles(placed, pairs)))
+            if not forests:
+                verifier = self._with_texts_of(placed)
             tiles = _all_tiles(placed, pairs.where(~is_wide)).union(_probing_tiles(placed, wide))
-            forests.append(self._verified(placed, tiles))
+            forests.append(verifier._verified(placed, tiles))
             placed, pairs = self._regrouped(placed, wide, connected_components(reduce(DataFrame.union, forests)))
             open_before = open_tiles
 
+    def _with_texts_of(self, sets: DataFrame) -> "Verifier":
+        """Set the texts of these sets aside, so that several passes read the corpus only once."""
+        return replace(self, texts=materialize(Lookup.of(sets.select("key")).attach(self.texts, ["key"], "left_semi")))
+
     def _in_blocks(self, sets: DataFrame) -> DataFrame:
         """Deal the sets of each cell over the ``n_blocks`` that their shingles need."""
         n_blocks = F.least(F.ceil(_weight() / self.block_shingles), F.count("*"))
