@@ -4,6 +4,9 @@ Of the k-grams inside every run of `window` words, the one with the smallest has
 depends on the run alone, so a run that a document shares with an item gives both the same fingerprint at the same
 place. Fingerprints carry the few words around them. Spark joins them and extends each hit over those words, which
 recovers every shared run exactly without moving any text.
+
+An extension is looked up by its hash. So a phrase that many documents and many items have pairs none of them, unless
+they share a whole run.
 """
 
 from collections.abc import Iterator
@@ -20,7 +23,7 @@ from sensorgrid.operators.lookup import Lookup
 from sensorgrid.runtime import materialize
 
 _FINGERPRINTS = """array<struct<
-    fingerprint: long, window: long, first: long, past: long, before: array<long>, after: array<long>>>"""
+    fingerprint: long, window: long, first: long, reach: int, before: array<long>, after: array<long>>>"""
 
 # Document fingerprints that the benchmark cannot have are sieved out before the join. The sieve has this many 64-bit
 # cells whatever the size of the benchmark; a fuller one only lets more through.
@@ -50,30 +53,33 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` hits no word. Those without text stay."""
-    return without(docs, _shared_spans(docs, benchmark, window)[1])
+    # Under one id, a run that many items have is joined once.
+    anonymous = benchmark.select(F.lit(0).alias("item_id"), "text")
+    return without(docs, _shared_spans(docs, anonymous, window)[1])
 
 
 def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     """The word count of every document, and the overlapping spans that documents share with items."""
     if window < 1:
         raise ValueError("A window has at least one word")
-    items = Lookup.of(_item_fingerprints(benchmark, window))
+    items = Lookup.of(_extended(_item_fingerprints(benchmark, window), "item_id").drop("first").distinct())
     scanned = materialize(_document_fingerprints(docs, items.rows))
-    hits = items.attach(scanned.select("key", F.inline("fingerprints")), ["fingerprint", "window"])
-    extended = hits.select(
-        "key",
-        "item_id",
-        "window",
-        (F.col("first") - _common_start("before", "item_before")).alias("first"),
-        (F.col("past") + _common_start("after", "item_after") - 1).alias("last"),
-    )
-    return scanned.select("key", "n_words"), extended.where(F.col("last") - F.col("first") + 1 >= F.col("window"))
+    known = items.narrowed(lambda runs: runs.select("fingerprint").distinct())
+    hits = known.attach(scanned.select("key", F.inline("fingerprints")), ["fingerprint"], "left_semi")
+    shared = items.attach(_extended(hits, "key"), ["fingerprint", "window", "context"])
+    last = (F.col("first") + F.col("window") - 1).alias("last")
+    return scanned.select("key", "n_words"), shared.select("key", "item_id", "first", last)
 
 
-def _common_start(ours: str, theirs: str) -> Column:
-    """How many leading elements two arrays share."""
-    equal = F.zip_with(ours, theirs, lambda a, b: a.eqNullSafe(b))
-    return F.array_position(F.array_append(equal, False), False) - 1
+def _extended(fingerprints: DataFrame, owner: str) -> DataFrame:
+    """One row per whole run around each fingerprint: its ``first`` word, and a hash of the ``context`` that it adds."""
+    back, ahead = F.col("back"), F.col("reach") - F.col("back")
+    context = F.xxhash64(back, F.slice("before", 1, back), F.slice("after", 1, ahead)).alias("context")
+    return (
+        fingerprints.withColumn("back", F.explode(F.sequence(F.lit(0), F.size("before"))))
+        .where(ahead <= F.size("after"))
+        .select(owner, "fingerprint", "window", context, (F.col("first") - back).alias("first"))
+    )
 
 
 def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
@@ -89,12 +95,7 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
 
     schema = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, fingerprints {_FINGERPRINTS}"
     found = benchmark.select("item_id", "text").mapInArrow(fingerprint, schema)
-    return (
-        found.select("item_id", F.inline("fingerprints"))
-        .drop("first", "past")
-        .withColumnsRenamed({"before": "item_before", "after": "item_after"})
-        .distinct()
-    )
+    return found.select("item_id", F.inline("fingerprints"))
 
 
 def _document_fingerprints(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def _with_context(words: Words, window: int, chosen: np.ndarray, hashes: np.ndar
         "fingerprint": hashes.view(np.int64),
         "window": np.full(len(chosen), window),
         "first": words.position[chosen],
-        "past": words.position[chosen] + gram,
+        "reach": np.full(len(chosen), reach, np.int32),
         "before": neighbours(chosen - 1, words.position[chosen], -1),
         "after": neighbours(chosen + gram, words.remaining[chosen] - gram, 1),
     }

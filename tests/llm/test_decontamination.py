@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sensorgrid.llm.decontamination import drop_contaminated, find_contamination, winnow
 from sensorgrid.llm.words import ALPHANUMERIC, Words
@@ -46,6 +47,22 @@ def test_ten_words_at_the_end_of_a_very_long_text_are_found_but_nine_are_not(spa
     assert rows(found) == [(0, 400_010, list(range(400_000, 400_010)), [7]), (1, 9, [], [])]
 
 
+def test_a_phrase_in_every_document_and_every_item_does_not_pair_them_all(spark):
+    # Pairing them would take ten billion rows for each fingerprint of the phrase.
+    count, phrase = 100_000, "which one of the following is the best answer"
+
+    def numbered(name, template):
+        return spark.range(count).select(F.col("id").alias(name), F.format_string(template, "id").alias("text"))
+
+    benchmark = numbered("item_id", f"q%1$d {phrase} a%1$d")
+    docs = numbered("doc_id", f"x%1$d {phrase} y%1$d").union(documents(spark, [(-1, f"well {phrase} a7")]))
+    assert rows(find_contamination(docs, benchmark).where("size(hit_words) > 0")) == [(-1, 11, [*range(1, 11)], [7])]
+
+    benchmark = numbered("item_id", f"q%1$d {phrase} to this a%1$d")
+    docs = numbered("doc_id", f"x%1$d {phrase} to this y%1$d").union(documents(spark, [(-1, phrase)]))
+    assert rows(drop_contaminated(docs, benchmark)) == [(-1, phrase)]
+
+
 def test_only_contaminated_rows_go_even_if_their_id_is_shared_or_null(spark):
     item = prose(1, 12)
     clean = [(1, "clean"), (2, None), (2, None), (None, "clean")]
