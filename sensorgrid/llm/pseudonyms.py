@@ -64,14 +64,53 @@ def _luhn_remainder(number: Column) -> Column:
     return F.aggregate(weighted, F.lit(0), lambda total, term: total + term - 9 * (term > 9).cast("int")) % 10
 
 
-def _is_card(value: Column) -> Column:
-    return _luhn_remainder(value) == 0
+def _with_luhn_remainder(number: Column, remainder: Column) -> Column:
+    """The number with the last digit that leaves this remainder."""
+    stem = F.left(number, F.length(number) - 1)
+    return F.concat_ws("", stem, F.pmod(remainder - _luhn_remainder(F.concat(stem, F.lit("0"))), 10))
+
+
+# The opening digits of the major card networks. No recent year has them, so one before a card is no part of it.
+_CARD_NETWORK = r"(?=2[2-7]|3[04-8]|4|5[0-8]|6[02-7])"
+_CARD_CHARACTERS = 19
+_GROUP_CHARACTERS = 5
+
+
+def _card_start(value: Column) -> Column:
+    """Of five groups of digits the first four are the card, unless they fail the check."""
+    is_led = (F.length(value) > _CARD_CHARACTERS) & (_luhn_remainder(value.substr(1, _CARD_CHARACTERS)) != 0)
+    return F.when(is_led, 1 + _GROUP_CHARACTERS).otherwise(1)
+
+
+def _has_card(value: Column) -> Column:
+    card = F.substring(value, _card_start(value), _CARD_CHARACTERS)
+    return let(card, lambda card: card.rlike(f"^{_CARD_NETWORK}") & (_luhn_remainder(card) == 0))
+
+
+def _permute_card_number(number: Column, cipher: Feistel) -> Column:
+    """The first two digits, which name the network, stay. So do the Luhn sums of the last four digits and of the rest.
+
+    The pseudonym thus passes the check, and makes a card with a number before it only if the original did.
+    """
+
+    def parts(digits: Column) -> Column:
+        return F.array(F.left(digits, F.length(digits) - 4), F.right(digits, F.lit(4)))
+
+    mixed = let(_permute_characters(number, r"(?<=..)\d(?!(?:\d{4})?$)", cipher), parts)
+    checked = F.zip_with(parts(number), mixed, lambda old, new: _with_luhn_remainder(new, _luhn_remainder(old)))
+    return F.array_join(checked, "")
 
 
 def _permute_card(value: Column, cipher: Feistel) -> Column:
-    """The first two digits, which name the network, stay, and the check digit is made anew."""
-    body = _permute_characters(F.left(value, F.length(value) - 1), r"(?<=..)\d", cipher)
-    return let(body, lambda body: F.concat_ws("", body, F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), 10)))
+    """Separators and a neighbouring number stay."""
+
+    def replace(digits: Column) -> Column:
+        return F.split(_permute_card_number(F.array_join(digits, ""), cipher), "")
+
+    def from_start(start: Column) -> Column:
+        return F.overlay(value, _rewrite(F.substring(value, start, _CARD_CHARACTERS), r"\d", replace), start)
+
+    return let(_card_start(value), from_start)
 
 
 def _iban_check_digits(country: Column, account: Column) -> Column:
@@ -179,8 +218,8 @@ def _permute_date(value: Column, cipher: Feistel) -> Column:
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR = r"(?:19|20)\d\d"
-# The opening digits of the major card networks. No recent year has them, so one before a card is no part of it.
-_CARD_NETWORK = r"(?=2[2-7]|3[04-8]|4|5[0-8]|6[02-7])"
+# A fifth group ends the card if the first was some other number. It is left out where it may open a further value.
+_FIFTH_GROUP = r"(?:[ -]\d{4}(?![\w.%+-]{0,60}@|[./-]\d|(?:[ -]\d{4}){3}| \d{6}[ -]\d))?"
 # The countries whose accounts fill so many groups of four exactly. A number or word that follows is no further group.
 _IBAN_GROUPS = {
     3: "BE",
@@ -208,9 +247,9 @@ FORMATS = (
     Format("iban", rf"(?=[A-Z]{{2}}\d\d)(?:{_EVEN_IBAN}|{_ANY_IBAN})", _permute_iban, _is_iban),
     Format(
         "card",
-        _CARD_NETWORK + r"(?<!\d\.)\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        _CARD_NETWORK + r"(?<!\d\.)\d{4}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5}|(?:[ -]\d{4}){3}" + _FIFTH_GROUP + ")",
         _permute_card,
-        _is_card,
+        _has_card,
     ),
     Format("social_security_number", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _permute_social_security_number),
     Format(
