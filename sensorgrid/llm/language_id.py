@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sensorgrid.llm.corpus import decodable
 from sensorgrid.llm.shipping import broadcast_with_code
-from sensorgrid.llm.words import Words, byte_class, offsets_of, slice_bounds, text_slices, unroll
+from sensorgrid.llm.words import Words, byte_class, map_slices, offsets_of, text_slices, unroll
 from sensorgrid.operators.lookup import Lookup
 from sensorgrid.runtime import materialize
 
@@ -30,8 +30,9 @@ _RAREST = 1e-6
 _UNSEEN = 1e-7
 
 _LETTERS = byte_class(rb"[a-z\x80-\xFF]")
-# Most work is done once per distinct word of a slice, so large slices pay.
-_SLICE_BYTES = 6 * 2**20
+# Most work is done once per distinct word of a slice, so large slices pay. Scoring takes thirty times their size.
+_COUNTING_SLICE_BYTES = 6 * 2**20
+_SCORING_SLICE_BYTES = 2 * 2**20
 
 
 def learn_languages(labelled: DataFrame, model_size: int = 400_000) -> DataFrame:
@@ -88,7 +89,7 @@ def _letter_words(texts: pa.Array) -> Words:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in text_slices(batches, _COUNTING_SLICE_BYTES):
         for lang in pc.unique(batch["lang"]):
             counts = _letter_words(batch["text"].filter(pc.equal(batch["lang"], lang))).strings().value_counts()
             yield pa.record_batch([pa.repeat(lang, len(counts)), *counts.flatten()], ["lang", "word", "n"])
@@ -178,6 +179,6 @@ def _predictor(spark: SparkSession, scorer: _Scorer, text: str) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def predict_language(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.predict(texts[rows]) for rows in slice_bounds(texts, _SLICE_BYTES)])
+        return map_slices(texts, shared.value.predict, _SCORING_SLICE_BYTES)
 
     return predict_language(decodable(text))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.components import connected_components
-from sensorgrid.llm.words import as_lists, shingle_sets, slice_bounds
+from sensorgrid.llm.words import as_lists, map_slices, shingle_sets
 from sensorgrid.operators.lookup import Lookup, never_broadcast
 from sensorgrid.runtime import materialize
 
@@ -100,8 +100,7 @@ class Verifier:
 
         @F.arrow_udf("array<long>")
         def shingles_of(texts: pa.Array) -> pa.Array:
-            sets = (shingle_sets(texts[rows], width) for rows in slice_bounds(texts))
-            return pa.concat_arrays([as_lists(sizes, shingles.view(np.int64)) for sizes, shingles in sets])
+            return map_slices(texts, lambda some: _shingle_lists(some, width))
 
         # Tile numbers are stable once they are stored.
         sides = materialize(
@@ -121,6 +120,11 @@ class Verifier:
         )
 
 
+def _shingle_lists(texts: pa.Array, width: int) -> pa.ListArray:
+    sizes, shingles = shingle_sets(texts, width)
+    return as_lists(sizes, shingles.view(np.int64))
+
+
 def _weight() -> Column:
     return F.sum(F.col("n_shingles") + _SET_WEIGHT)
 

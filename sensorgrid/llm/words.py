@@ -1,7 +1,9 @@
 """Find and hash the words of an Arrow batch inside a task, without making a Python object per word."""
 
+import ctypes
 import re
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,21 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
     for batch in batches:
         for rows in slice_bounds(batch["text"], size):
             yield batch[rows]
+        release_memory()
+
+
+def map_slices(texts: pa.Array, function: Callable[[pa.Array], pa.Array], size: int = SLICE_BYTES) -> pa.Array:
+    """One value per text, computed for about `size` bytes at a time."""
+    values = pa.concat_arrays([function(texts[rows]) for rows in slice_bounds(texts, size)])
+    release_memory()
+    return values
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and its allocators would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
