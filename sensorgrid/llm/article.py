@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from sensorgrid.llm.wrappers import TEXT, Term, align
+from sensorgrid.llm.wrappers import TEXT, Term, match_children
 
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _PROSE = _HEADINGS | {TEXT, "p", "pre", "blockquote"}
@@ -60,8 +60,9 @@ class _Place:
 
     def __init__(self, term: Term, known: Term, parent: "_Place | None") -> None:
         self.term, self.known, self.parent = term, known, parent
-        pairs = align(known.children, term.children) if term.children else ()
-        self.children = [_Place(own, matched or own, self) for matched, own in pairs if own]
+        in_order, moved = match_children(known, term) if term.children else ([], [])
+        matched = {j: known.children[i] for i, j in in_order + moved}
+        self.children = [_Place(own, matched.get(j, own), self) for j, own in enumerate(term.children)]
 
     def walk(self, skip_furniture: bool = False) -> Iterator["_Place"]:
         yield self
@@ -83,9 +84,8 @@ class _Place:
 
     def merit(self) -> float:
         """The mean prose in the element's own paragraphs. Markup that announces an article counts in its favour."""
-        prose = sum(_prose(child) for child in self.known.children if _is_paragraph(child)) / self.known.seen
-        announced = self.in_declared_article() or any(child.tag == "h1" for child in self.known.children)
-        return prose * (_DECLARED_ARTICLE_WEIGHT if announced else 1)
+        announced = self.in_declared_article() or self.known.derived(_has_title)
+        return self.known.derived(_mean_prose) * (_DECLARED_ARTICLE_WEIGHT if announced else 1)
 
     def is_furniture(self) -> bool:
         """Declared as such, unless it holds the article and most text, as a form around a whole page does."""
@@ -116,6 +116,14 @@ def _is_paragraph(term: Term) -> bool:
     return term.tag in _PROSE or term.repeated and all(child.label == TEXT for child in term.children)
 
 
+def _has_title(term: Term) -> bool:
+    return any(child.tag == "h1" for child in term.children)
+
+
+def _mean_prose(term: Term) -> float:
+    return sum(_prose(child) for child in term.children if _is_paragraph(child)) / term.seen
+
+
 def _is_fixed(text: Term) -> bool:
     return text.literal is not None and text.seen >= _MIN_SIGHTINGS
 

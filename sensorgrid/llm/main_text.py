@@ -18,20 +18,25 @@ from sensorgrid.llm.article import article_blocks
 from sensorgrid.llm.corpus import decodable
 from sensorgrid.llm.html_terms import parse_page
 from sensorgrid.llm.url_filter import host_of
-from sensorgrid.llm.wrappers import Term, generalise
+from sensorgrid.llm.wrappers import FinishedTerm, Term, generalise
 from sensorgrid.operators.lookup import Lookup
+from sensorgrid.runtime import checkpoint
 
-_WRAPPERS = "host string, part long, wrapper string"
-_ROWS_PER_BATCH = 256
+_WRAPPERS = "host string, part long, wrapper string, n_terms long, n_chars long"
+_ARTICLES = "page_id long, url string, text string"
+_BATCH_BYTES = 2**20
+# The pages behind a large wrapper are dealt out in shares of at least so much text.
+_SHARE_CHARS = 2**18
 # A host's layouts are merged in a tree with so many parts at each level, so that no task meets all of a large host.
 _PARTS = (4096, 64, 1)
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 600) -> DataFrame:
-    """Per ``host`` of the pages (``url``, ``html``) its ``wrapper``, which `Term.from_json` reads.
+    """Per ``host`` of the pages (``url``, ``html``) its ``wrapper``, which `Term.from_json` reads, and its ``shares``.
 
-    Pages with the same layout are summed up where they are read. A wrapper that has reached `max_terms` takes in no
-    further layouts, and none takes in a page of more terms; what a wrapper does not cover is judged by its own page.
+    Pages with the same layout are summed up where they are read, and a wrapper takes in every layout of its host.
+    One of up to `max_terms` terms is sent along with each page, and has no shares. For a larger one the host's pages
+    are dealt out in so many shares, each of which gets it once. No wrapper takes in a page of more terms.
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,14 +53,16 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 600) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         groups = groupby(rows, itemgetter("host", "parent"))
-        return _batches((host, parent, _merged(members, max_terms)) for (host, parent), members in groups)
+        return _batches((host, parent, _merged(members)) for (host, parent), members in groups)
 
     wrappers = pages.select(host_of(F.col("url")).alias("host"), decodable("html")).where(F.col("host") != "")
     wrappers = wrappers.mapInArrow(summarise, _WRAPPERS)
     for parts in _PARTS:
         dealt = wrappers.withColumn("parent", F.col("part") % parts).repartition("host", "parent")
         wrappers = dealt.sortWithinPartitions("host", "parent", "part").mapInArrow(merge, _WRAPPERS)
-    return wrappers.drop("part")
+    # A share holds no less text than its copy of the wrapper, so copying grows no faster than the pages.
+    shares = F.floor(F.col("n_chars") / F.greatest(F.octet_length("wrapper"), F.lit(_SHARE_CHARS))) + 1
+    return wrappers.select("host", "wrapper", F.when(F.col("n_terms") > max_terms, shares).alias("shares"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -65,24 +72,59 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     a null URL, is its own wrapper. Null or empty HTML, or a page without an article, gives an empty text. Of equally
     good places the first is the article. Each repeated row gets its result and other columns are ignored.
     """
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, wrappers = [""] * batch.num_rows, batch["wrapper"].dictionary_encode("encode")
-            by_wrapper = sorted(zip(wrappers.indices.tolist(), range(batch.num_rows)))
-            for code, rows in groupby(by_wrapper, itemgetter(0)):
-                stored = wrappers.dictionary[code].as_py()
-                wrapper = stored and Term.from_json(stored)
-                for _, row in rows:
-                    texts[row] = "\n".join(article_blocks(parse_page(batch["html"][row].as_py()), wrapper))
-            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
     hosted = pages.select(F.col("page_id").cast("long"), "url", host_of(F.col("url")).alias("host"), decodable("html"))
-    known = Lookup.of((infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper"))
-    return known.attach(hosted, ["host"], "left").mapInArrow(extract, "page_id long, url string, text string")
-
-
-def _merged(rows: Iterable[dict], max_terms: int) -> Term:
+    wrappers = checkpoint(infer_wrappers(pages) if wrappers is None else wrappers)
+    is_small = F.col("shares").isNull()
+    known = Lookup.of(wrappers.select("host", F.when(is_small, F.col("wrapper")).alias("wrapper"), "shares"))
+    hosted = known.attach(hosted, ["host"], "left")
+    articles = hosted.where(is_small).mapInArrow(_extract_attached, _ARTICLES)
+    large = wrappers.where(~is_small)
+    if large.isEmpty():
+        return articles
+
+    copies = large.select("host", "wrapper", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    dealt = (
+        hosted.where(~is_small)
+        .withColumn("share", F.pmod(F.xxhash64("page_id", "url"), "shares"))
+        .unionByName(copies, allowMissingColumns=True)
+        .repartition("host", "share")
+        .sortWithinPartitions("host", F.col("wrapper").isNull())
+    )
+    return articles.unionByName(dealt.mapInArrow(_extract_dealt, _ARTICLES))
+
+
+def _extract_attached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The articles of pages that each carry their wrapper."""
+    for batch in batches:
+        texts, wrappers = [""] * batch.num_rows, batch["wrapper"].dictionary_encode("encode")
+        by_wrapper = sorted(zip(wrappers.indices.tolist(), range(batch.num_rows)))
+        for code, rows in groupby(by_wrapper, itemgetter(0)):
+            stored = wrappers.dictionary[code].as_py()
+            wrapper = stored and FinishedTerm.from_json(stored)
+            for _, row in rows:
+                texts[row] = _article(batch["html"][row], wrapper)
+        yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _extract_dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The articles of pages that follow a row with their host's wrapper."""
+    host = wrapper = None
+    for batch in batches:
+        texts = []
+        for own_host, stored, html in zip(batch["host"].tolist(), batch["wrapper"], batch["html"]):
+            if not stored.is_valid:
+                texts.append(_article(html, wrapper))
+            elif own_host != host:
+                host, wrapper = own_host, FinishedTerm.from_json(stored.as_py())
+        pages = batch.select(["page_id", "url"]).filter(batch["wrapper"].is_null())
+        yield pages.append_column("text", pa.array(texts, pa.string()))
+
+
+def _article(html: pa.StringScalar, wrapper: Term | None) -> str:
+    return "\n".join(article_blocks(parse_page(html.as_py()), wrapper))
+
+
+def _merged(rows: Iterable[dict]) -> Term:
     """Sum up the rows of each part, and align the sums in the order of the parts, which no partitioning changes."""
     wrapper = None
     for _, same_part in groupby(rows, itemgetter("part")):
@@ -92,12 +134,19 @@ def _merged(rows: Iterable[dict], max_terms: int) -> Term:
             generalise(total, term)
         if wrapper is None:
             wrapper = total
-        elif wrapper.size() < max_terms:
+        else:
             generalise(wrapper, total)
     return wrapper
 
 
 def _batches(wrappers: Iterable[tuple[str, int, Term]]) -> Iterator[pa.RecordBatch]:
-    for _, rows in groupby(enumerate(wrappers), lambda numbered: numbered[0] // _ROWS_PER_BATCH):
-        found = [{"host": host, "part": part, "wrapper": term.to_json()} for _, (host, part, term) in rows]
-        yield pa.RecordBatch.from_pylist(found)
+    rows, held = [], 0
+    for host, part, term in wrappers:
+        stored = term.to_json()
+        rows.append({"host": host, "part": part, "wrapper": stored, "n_terms": term.size(), "n_chars": term.chars})
+        held += len(stored)
+        if held >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, held = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)

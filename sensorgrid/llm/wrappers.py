@@ -6,10 +6,17 @@ nest, so the expression is kept as a tree and an alignment never crosses an end
 """
 
 import json
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
+from typing import TypeVar
 
 TEXT = "#text"
 
+Value = TypeVar("Value")
+Matches = list[tuple[int, int]]
+
 # A repeated group has at most this many different members.
 _WIDEST_GROUP = 8
 # Longer lists of siblings are aligned greedily, in linear time.
@@ -47,6 +54,10 @@ class Term:
         """The number of terms."""
         return 1 + sum(child.size() for child in self.children)
 
+    def derived(self, compute: Callable[["Term"], Value]) -> Value:
+        """A value that depends on this term alone."""
+        return compute(self)
+
     def expression(self, slots: bool = True) -> str:
         """The regular expression, for reading. With `slots`, a text that never differed is told apart as ``#fixed``."""
         if self.label == TEXT:
@@ -76,6 +87,19 @@ class Term:
         return build(json.loads(text))
 
 
+class FinishedTerm(Term):
+    """A wrapper that is only matched from now on. However wide it is, each value is derived once for all pages."""
+
+    @cached_property
+    def _values(self) -> dict:
+        return {}
+
+    def derived(self, compute: Callable[[Term], Value]) -> Value:
+        if compute not in self._values:
+            self._values[compute] = compute(self)
+        return self._values[compute]
+
+
 def generalise(wrapper: Term, sample: Term) -> None:
     """Widen a wrapper, in place, so that it also matches the sample, which is used up."""
     wrapper.optional |= sample.optional
@@ -89,7 +113,7 @@ def generalise(wrapper: Term, sample: Term) -> None:
     if not wrapper.children and not sample.children:
         return
     merged, in_our_group, in_their_group = [], False, False
-    for ours, theirs in reversed(align(wrapper.children, sample.children)):
+    for ours, theirs in reversed(align(wrapper, sample)):
         in_our_group = ours.grouped if ours else in_our_group
         in_their_group = theirs.grouped if theirs else in_their_group
         term = ours or theirs
@@ -148,19 +172,64 @@ def _likeness(one: Term, other: Term) -> float:
     return len(ours & theirs) / len(ours | theirs) if ours or theirs else 1.0
 
 
-def align(ours: list[Term], theirs: list[Term]) -> list[tuple[Term | None, Term | None]]:
-    """Pair up terms of equal label in order, preferring those with like contents. The rest are paired with None."""
-    if [term.label for term in ours] == [term.label for term in theirs]:
+def align(wrapper: Term, sample: Term) -> list[tuple[Term | None, Term | None]]:
+    """The children of both terms, paired by `match_children` in the wrapper's order. The rest are paired with None."""
+    ours, theirs = wrapper.children, sample.children
+    if _same_labels(ours, theirs):
         return list(zip(ours, theirs))
-    matches = _best_matches if len(ours) * len(theirs) <= _ALIGNMENT_CELLS else _nearest_matches
+    in_order, moved = match_children(wrapper, sample)
+    partner, gone = {i: theirs[j] for i, j in moved}, {j for _, j in moved}
     pairs, next_ours, next_theirs = [], 0, 0
-    for i, j in [*matches(ours, theirs), (len(ours), len(theirs))]:
-        pairs += [(term, None) for term in ours[next_ours:i]] + [(None, term) for term in theirs[next_theirs:j]]
+    for i, j in [*in_order, (len(ours), len(theirs))]:
+        pairs += [(ours[place], partner.get(place)) for place in range(next_ours, i)]
+        pairs += [(None, theirs[place]) for place in range(next_theirs, j) if place not in gone]
         pairs += zip(ours[i : i + 1], theirs[j : j + 1])
         next_ours, next_theirs = i + 1, j + 1
     return pairs
 
 
+def match_children(wrapper: Term, sample: Term) -> tuple[Matches, Matches]:
+    """Pair up the places of children of equal label, preferring like contents: those in order, and those moved.
+
+    Terms of different templates never meet on a page, so their order in a wrapper is chance. A term outside a repeated
+    group may therefore move past optional ones, which keeps what is known about it in one place.
+    """
+    ours, theirs = wrapper.children, sample.children
+    if _same_labels(ours, theirs):
+        return [(place, place) for place in range(len(theirs))], []
+    places = wrapper.derived(_places)
+    candidates = sorted(place for label in {term.label for term in theirs} for place in places.get(label, ()))
+    in_order = _ordered_matches(ours, theirs, candidates, range(len(theirs)))
+    if len(in_order) == min(len(candidates), len(theirs)):
+        return in_order, []
+
+    anchors = [(i, j) for i, j in in_order if not (ours[i].optional or theirs[j].optional)]
+    movable = [j for j in range(len(theirs)) if not any(term.grouped for term in theirs[j : j + 2])]
+    left: dict[tuple[int, str], tuple[list[int], list[int]]] = {}
+    for side, (terms, free) in enumerate([(ours, candidates), (theirs, movable)]):
+        taken, bounds = {match[side] for match in in_order}, [anchor[side] for anchor in anchors]
+        for place in free:
+            if place not in taken:
+                left.setdefault((bisect_left(bounds, place), terms[place].label), ([], []))[side].append(place)
+    return in_order, [match for both in left.values() if all(both) for match in _ordered_matches(ours, theirs, *both)]
+
+
+def _same_labels(ours: list[Term], theirs: list[Term]) -> bool:
+    return len(ours) == len(theirs) and [term.label for term in ours] == [term.label for term in theirs]
+
+
+def _places(term: Term) -> dict[str, list[int]]:
+    places: dict[str, list[int]] = {}
+    for place, child in enumerate(term.children):
+        places.setdefault(child.label, []).append(place)
+    return places
+
+
+def _ordered_matches(ours: list[Term], theirs: list[Term], rows: Sequence[int], columns: Sequence[int]) -> Matches:
+    matches = _best_matches if len(rows) * len(columns) <= _ALIGNMENT_CELLS else _nearest_matches
+    return [(rows[i], columns[j]) for i, j in matches([ours[i] for i in rows], [theirs[j] for j in columns])]
+
+
 def _best_matches(ours: list[Term], theirs: list[Term]) -> tuple[tuple[int, int], ...]:
     above = [(0.0, ())] * (len(theirs) + 1)
     for i, our in enumerate(ours):

@@ -66,6 +66,23 @@ def make_page(layout, number):
     return html, "\n".join([title, *body])
 
 
+def slug(number):
+    """A class name of its own for each number, which digits would not give."""
+    return "x" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def boxes(numbers):
+    return "".join(f"<div class={slug(number)}></div>" for number in numbers)
+
+
+def hosted_pages(spark, made):
+    return frame(spark, PAGES, [(n, f"http://{host}.example/{n}", html) for n, (host, html, _) in enumerate(made)])
+
+
+def count_wrong(found, made):
+    return sum(text != own for (_, text), (*_, own) in zip(rows(found, "page_id", "text"), made, strict=True))
+
+
 def wrapper_of(*pages):
     wrapper, *samples = map(parse_page, pages)
     for sample in samples:
@@ -102,6 +119,20 @@ def test_pages_that_no_wrapper_covers_and_copies_keep_their_article(spark):
     assert rows(found, "page_id", "text") == [(n, f"text {60 if 60 <= n < 65 else n}") for n in range(66)]
 
 
+@pytest.mark.parametrize("max_terms", [600, 10**6])
+def test_a_host_with_many_layouts_loses_none_of_them(spark, max_terms):
+    made = [("small", *make_page("nameless", n)) for n in range(10)]
+    for n in range(300):
+        html, text = make_page(["nameless", "table"][n % 2], n)
+        template, own = slug(n % 60), boxes([100 + n])
+        made.append(("varied", f"<div class={template}>{html}<div class=z>{own}</div></div>", text))
+    pages = hosted_pages(spark, made).repartition(5)
+    wrappers = infer_wrappers(pages, max_terms).localCheckpoint()
+    assert count_wrong(extract_main_text(pages, wrappers), made) == 0
+    small, varied = (Term.from_json(stored) for _, stored in rows(wrappers, "host", "wrapper"))
+    assert (small.seen, varied.seen) == (10, 300) and varied.size() > 600
+
+
 @pytest.mark.parametrize("article", [("Same title", "Another body, {}"), ("Title {}", "The very same body each time")])
 def test_a_part_that_several_articles_share_is_still_theirs(article):
     html = "<article><h1>{}</h1><p>{}</article>".format(*article)
