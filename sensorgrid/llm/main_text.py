@@ -18,6 +18,7 @@ from sensorgrid.llm.article import article_blocks
 from sensorgrid.llm.corpus import decodable
 from sensorgrid.llm.html_terms import parse_page
 from sensorgrid.llm.url_filter import host_of
+from sensorgrid.llm.words import slice_bounds
 from sensorgrid.llm.wrappers import FinishedTerm, Term, generalise
 from sensorgrid.operators.lookup import Lookup
 from sensorgrid.runtime import checkpoint
@@ -25,6 +26,8 @@ from sensorgrid.runtime import checkpoint
 _WRAPPERS = "host string, part long, wrapper string, n_terms long, n_chars long"
 _ARTICLES = "page_id long, url string, text string"
 _BATCH_BYTES = 2**20
+# Parsed pages take many times their size, so a task holds those of about so much HTML at a time.
+_PARSED_BYTES = 8 * 2**20
 # The pages behind a large wrapper are dealt out in shares of at least so much text.
 _SHARE_CHARS = 2**18
 # A host's layouts are merged in a tree with so many parts at each level, so that no task meets all of a large host.
@@ -36,27 +39,16 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 600) -> DataFrame:
 
     Pages with the same layout are summed up where they are read, and a wrapper takes in every layout of its host.
     One of up to `max_terms` terms is sent along with each page, and has no shares. For a larger one the host's pages
-    are dealt out in so many shares, each of which gets it once. No wrapper takes in a page of more terms.
+    are dealt out in so many shares, each of which gets it once. The articles are the same either way.
     """
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            layouts: dict[tuple[str, str], Term] = {}
-            for host, html in zip(batch["host"].tolist(), batch["html"]):
-                page = parse_page(html.as_py())
-                if page.size() <= max_terms:
-                    known = layouts.setdefault((host, page.expression(slots=False)), page)
-                    if known is not page:
-                        generalise(known, page)
-            yield from _batches((host, zlib.crc32(layout.encode()), term) for (host, layout), term in layouts.items())
-
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         groups = groupby(rows, itemgetter("host", "parent"))
         return _batches((host, parent, _merged(members)) for (host, parent), members in groups)
 
     wrappers = pages.select(host_of(F.col("url")).alias("host"), decodable("html")).where(F.col("host") != "")
-    wrappers = wrappers.mapInArrow(summarise, _WRAPPERS)
+    wrappers = wrappers.mapInArrow(_summarise, _WRAPPERS)
     for parts in _PARTS:
         dealt = wrappers.withColumn("parent", F.col("part") % parts).repartition("host", "parent")
         wrappers = dealt.sortWithinPartitions("host", "parent", "part").mapInArrow(merge, _WRAPPERS)
@@ -93,6 +85,19 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return articles.unionByName(dealt.mapInArrow(_extract_dealt, _ARTICLES))
 
 
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up the pages, of any size, that share their host and layout."""
+    for batch in batches:
+        for rows in slice_bounds(batch["html"], _PARSED_BYTES):
+            layouts: dict[tuple[str, str], Term] = {}
+            for host, html in zip(batch["host"][rows].tolist(), batch["html"][rows]):
+                page = parse_page(html.as_py())
+                known = layouts.setdefault((host, page.expression(slots=False)), page)
+                if known is not page:
+                    generalise(known, page)
+            yield from _batches((host, zlib.crc32(layout.encode()), term) for (host, layout), term in layouts.items())
+
+
 def _extract_attached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The articles of pages that each carry their wrapper."""
     for batch in batches:

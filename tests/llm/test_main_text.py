@@ -133,6 +133,13 @@ def test_a_host_with_many_layouts_loses_none_of_them(spark, max_terms):
     assert (small.seen, varied.seen) == (10, 300) and varied.size() > 600
 
 
+def test_pages_of_a_heavy_template_are_cleaned_like_light_ones(spark):
+    light = [(layout, *make_page(layout, n)) for layout in ("nameless", "table") for n in range(30)]
+    made = [(host, f"{html}<div class=z>{boxes(range(700))}</div>", text) for host, html, text in light]
+    assert all(parse_page(html).size() > 600 for _, html, _ in made)
+    assert count_wrong(extract_main_text(hosted_pages(spark, made)), made) == 0
+
+
 @pytest.mark.parametrize("article", [("Same title", "Another body, {}"), ("Title {}", "The very same body each time")])
 def test_a_part_that_several_articles_share_is_still_theirs(article):
     html = "<article><h1>{}</h1><p>{}</article>".format(*article)
