@@ -6,7 +6,7 @@ nest, so the expression is kept as a tree and an alignment never crosses an end
 """
 
 import json
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -19,8 +19,6 @@ Matches = list[tuple[int, int]]
 
 # A repeated group has at most this many different members.
 _WIDEST_GROUP = 8
-# Longer lists of siblings are aligned greedily, in linear time.
-_ALIGNMENT_CELLS = 10_000
 # These tags mean the same whatever they hold.
 _PARAGRAPHS = frozenset({TEXT, "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote"})
 
@@ -165,11 +163,16 @@ def _restates(earlier: Term, later: Term) -> bool:
 
 def _likeness(one: Term, other: Term) -> float:
     """The Jaccard similarity of the paths of one and two steps below two terms."""
-    ours, theirs = (
-        {(child.label, below.label) for child in term.children for below in (child, *child.children)}
-        for term in (one, other)
-    )
-    return len(ours & theirs) / len(ours | theirs) if ours or theirs else 1.0
+    return _jaccard(_paths(one), _paths(other))
+
+
+def _paths(term: Term) -> set[tuple[str, str]]:
+    return {(child.label, below.label) for child in term.children for below in (child, *child.children)}
+
+
+def _jaccard(ours: set, theirs: set) -> float:
+    shared = len(ours & theirs)
+    return shared / (len(ours) + len(theirs) - shared) if ours or theirs else 1.0
 
 
 def align(wrapper: Term, sample: Term) -> list[tuple[Term | None, Term | None]]:
@@ -226,29 +229,23 @@ def _places(term: Term) -> dict[str, list[int]]:
 
 
 def _ordered_matches(ours: list[Term], theirs: list[Term], rows: Sequence[int], columns: Sequence[int]) -> Matches:
-    matches = _best_matches if len(rows) * len(columns) <= _ALIGNMENT_CELLS else _nearest_matches
-    return [(rows[i], columns[j]) for i, j in matches([ours[i] for i in rows], [theirs[j] for j in columns])]
-
-
-def _best_matches(ours: list[Term], theirs: list[Term]) -> tuple[tuple[int, int], ...]:
-    above = [(0.0, ())] * (len(theirs) + 1)
-    for i, our in enumerate(ours):
-        row = above[:1]
-        for j, their in enumerate(theirs):
-            best = row[j] if row[j][0] >= above[j + 1][0] else above[j + 1]
-            if our.label == their.label and (score := above[j][0] + 0.1 + _likeness(our, their)) > best[0]:
-                best = score, (*above[j][1], (i, j))
-            row.append(best)
-        above = row
-    return above[-1][1]
-
-
-def _nearest_matches(ours: list[Term], theirs: list[Term]) -> list[tuple[int, int]]:
-    matches, start = [], 0
-    for j, their in enumerate(theirs):
-        for i in range(start, min(start + _WIDEST_GROUP, len(ours))):
-            if ours[i].label == their.label:
-                matches.append((i, j))
-                start = i + 1
-                break
-    return matches
+    """The best alignment of these places of both lists. It is exact, yet visits only pairs of equal label."""
+    labels, by_label = {ours[i].label for i in rows}, {}
+    for j in reversed(columns):
+        if theirs[j].label in labels:
+            by_label.setdefault(theirs[j].label, []).append((j, _paths(theirs[j])))
+    # The best chains of matches so far. One that ends later in their list is kept only if it scores more.
+    ends, scores, chains = [-1], [0.0], [None]
+    for i in rows:
+        our_paths = ours[i].derived(_paths)
+        for j, their_paths in by_label.get(ours[i].label, ()):
+            at = bisect_left(ends, j)
+            score = scores[at - 1] + 0.1 + _jaccard(our_paths, their_paths)
+            if score > scores[bisect_right(ends, j, at) - 1]:
+                beaten = slice(at, bisect_right(scores, score, at))
+                ends[beaten], scores[beaten], chains[beaten] = [j], [score], [((i, j), chains[at - 1])]
+    matches, chain = [], chains[-1]
+    while chain:
+        match, chain = chain
+        matches.append(match)
+    return matches[::-1]

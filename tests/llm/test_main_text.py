@@ -140,6 +140,20 @@ def test_pages_of_a_heavy_template_are_cleaned_like_light_ones(spark):
     assert count_wrong(extract_main_text(hosted_pages(spark, made)), made) == 0
 
 
+@pytest.mark.parametrize("n_boxes", [20, 200, 5000])
+def test_long_lists_of_siblings_match_like_short_ones(n_boxes):
+    # Only some pages have this run of boxes, and the first of them has the label of the article's element.
+    extra = f"<div><ol><li>On offer</ol></div>{boxes(range(10_000, 10_012))}"
+    made = [make_page("bare", n) for n in range(8)]
+    pages = [boxes(range(n_boxes)) + extra * (n % 2) + html for n, (html, _) in enumerate(made)]
+    wrapper, *samples = map(parse_page, pages)
+    for sample in samples:
+        generalise(wrapper, sample)
+    found = ["\n".join(article_blocks(parse_page(html), wrapper)) for html in pages]
+    assert sum(text != own for text, (_, own) in zip(found, made)) == 0
+    assert [term.seen for term in wrapper.children] == [8] * n_boxes + [4] * 13 + [8] * 4
+
+
 @pytest.mark.parametrize("article", [("Same title", "Another body, {}"), ("Title {}", "The very same body each time")])
 def test_a_part_that_several_articles_share_is_still_theirs(article):
     html = "<article><h1>{}</h1><p>{}</article>".format(*article)
