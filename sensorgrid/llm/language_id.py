@@ -11,23 +11,28 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorgrid.llm.corpus import decodable
+from sensorgrid.llm.corpus import KEY_TYPE, decodable, document_key, without
 from sensorgrid.llm.shipping import broadcast_with_code
-from sensorgrid.llm.words import Words, byte_class, map_slices, offsets_of, text_slices, unroll
-from sensorgrid.operators.lookup import Lookup
+from sensorgrid.llm.words import Words, as_lists, byte_class, map_slices, offsets_of, text_slices, unroll
+from sensorgrid.operators.lookup import Lookup, never_broadcast
 from sensorgrid.runtime import materialize
 
 UNDETERMINED = "und"
+# So many rows of a model are sent to every task. The others are joined, which gives the same results.
+BROADCAST_ROWS = 400_000
 
 _WHOLE_WORD = 0
 _LONGEST_GRAM = 4
-_LONGEST_WORD = 40
-# A feature is learned from this relative frequency up. Where it was not, it counts as ten times rarer.
-_RAREST = 1e-6
+# A longer word takes the room of several rows.
+_CHARS_PER_ROW = 40
+# Where a feature was not seen, it counts as ten times rarer than the rarest of its width, and at least as this rare.
 _UNSEEN = 1e-7
+# Means this close are a tie, so that the order in which words are summed cannot decide the language.
+_TIE = 1e-9
 
 _LETTERS = byte_class(rb"[a-z\x80-\xFF]")
 # Most work is done once per distinct word of a slice, so large slices pay. Scoring takes thirty times their size.
@@ -35,12 +40,11 @@ _COUNTING_SLICE_BYTES = 6 * 2**20
 _SCORING_SLICE_BYTES = 2 * 2**20
 
 
-def learn_languages(labelled: DataFrame, model_size: int = 400_000) -> DataFrame:
+def learn_languages(labelled: DataFrame) -> DataFrame:
     """Learn from all rows (``text``, ``lang``) whose language is not null.
 
     The model is a table (``width``, ``feature``, ``lang``, ``frequency``) that can be stored like any other. Width 0
-    marks whole words. It has the `model_size` features with the highest relative frequency, ties going by name, and no
-    word of over 40 characters, which bounds what is sent to the tasks. Other words are scored by their n-grams.
+    marks whole words. It has every word and n-gram that was seen, however rare or long.
     """
     words = (
         labelled.where(F.col("lang").isNotNull())
@@ -53,34 +57,48 @@ def learn_languages(labelled: DataFrame, model_size: int = 400_000) -> DataFrame
     whole = words.select(F.lit(_WHOLE_WORD).alias("width"), F.col("word").alias("feature"), "lang", "n")
     counts = whole.unionByName(materialize(_count_grams(words)))
     totals = Lookup.of(counts.groupBy("lang", "width").agg(F.sum("n").alias("total")))
-    return (
-        totals.attach(counts, ["lang", "width"])
-        .select("width", "feature", "lang", (F.col("n") / F.col("total")).alias("frequency"))
-        .where((F.col("frequency") >= _RAREST) & (F.length("feature") <= _LONGEST_WORD))
-        .orderBy(F.desc("frequency"), "width", "feature", "lang")
-        .limit(model_size)
-    )
+    frequency = (F.col("n") / F.col("total")).alias("frequency")
+    return totals.attach(counts, ["lang", "width"]).select("width", "feature", "lang", frequency)
 
 
 def predicted_language(model: DataFrame, text: str = "text") -> Column:
     """A struct of the likeliest ``lang`` of a text and a ``score`` from 0 to 1: its odds per word against all others.
 
     Ties go to the first language by name. A null text or one without letters is ``und`` with score 0, and so is every
-    text if the model is empty.
+    text if the model is empty. Every task gets the whole model; `identify_languages` takes one of any size.
+    """
+    return _predictor(_Model.of(model), text)
+
+
+def identify_languages(docs: DataFrame, model: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Per row its ``doc_id``, and the ``lang`` and ``score`` that `predicted_language` describes.
+
+    Of a model beyond `broadcast_rows`, tasks get the commonest words, and each text's other words are joined to it.
     """
-    return _predictor(model.sparkSession, _Scorer.of(model.toArrow()), text)
+    measured = _Model.of(model)
+    if measured.n_rows <= broadcast_rows:
+        return docs.select(document_key(), _predictor(measured, "text").alias("found")).select("key.doc_id", "found.*")
+    found = _joined_predictions(docs, measured, broadcast_rows)
+    return found.select(F.explode(F.array_repeat("key.doc_id", F.col("copies"))).alias("doc_id"), "lang", "score")
 
 
-def keep_identified(docs: DataFrame, model: DataFrame, min_score: float = 0.65) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: DataFrame, min_score: float = 0.65, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """The rows, unchanged, whose text is in one known language with a score of at least `min_score`.
 
     Null texts and texts without letters go. An empty model can judge no other text, so they all stay.
     """
-    scorer = _Scorer.of(model.toArrow())
-    if not scorer.languages:
+
+    def is_clear(score: Column) -> Column:
+        return score >= min_score if min_score > 0 else score > 0
+
+    measured = _Model.of(model)
+    if not measured.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    score = _predictor(docs.sparkSession, scorer, "text")["score"]
-    return docs.where(score >= min_score if min_score > 0 else score > 0)
+    if measured.n_rows <= broadcast_rows:
+        return docs.where(is_clear(_predictor(measured, "text")["score"]))
+    return without(docs, _joined_predictions(docs, measured, broadcast_rows).where(~is_clear(F.col("score"))))
 
 
 def _letter_words(texts: pa.Array) -> Words:
@@ -95,22 +113,69 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.repeat(lang, len(counts)), *counts.flatten()], ["lang", "word", "n"])
 
 
+def _longest_grams() -> Column:
+    """One row for each place of a ``word``, with the longest ``gram`` that starts there."""
+    padded = F.concat(F.lit(" "), "word", F.lit(" "))
+    return F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{1,{_LONGEST_GRAM}}}))."))).alias("gram")
+
+
+def _beginnings(grams: DataFrame) -> DataFrame:
+    widths = F.explode(F.sequence(F.lit(1), F.length("gram")))
+    return grams.withColumn("width", widths).withColumn("feature", F.left("gram", "width"))
+
+
 def _count_grams(words: DataFrame) -> DataFrame:
     """Count the longest n-gram at each place of each distinct word; the shorter ones are their beginnings."""
-    padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    longest = F.regexp_extract_all(padded, F.lit(f"(?=(.{{1,{_LONGEST_GRAM}}}))."))
     return (
-        words.select("lang", "n", F.explode(longest).alias("gram"))
+        words.select("lang", "n", _longest_grams())
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-        .withColumn("width", F.explode(F.sequence(F.lit(1), F.length("gram"))))
-        .withColumn("feature", F.left("gram", "width"))
+        .transform(_beginnings)
         .where(F.col("feature") != " ")
         .groupBy("width", "feature", "lang")
         .agg(F.sum("n").alias("n"))
     )
 
 
+@dataclass(frozen=True)
+class _Model:
+    """A model, computed once and measured. `sizes` has its rows per band of frequency, from the highest down."""
+
+    rows: DataFrame
+    languages: list[str]
+    unseen: list[float]
+    sizes: pd.Series
+
+    @classmethod
+    def of(cls, model: DataFrame) -> "_Model":
+        rows = materialize(model.withColumn("band", F.floor(4 * F.log2("frequency"))))
+        size = F.sum(F.ceil(F.length("feature") / _CHARS_PER_ROW)).alias("n_rows")
+        bands = rows.groupBy("width", "lang", "band").agg(size, F.min("frequency").alias("rarest")).toPandas()
+        rarest = bands.groupby("width")["rarest"].min()
+        unseen = [min(_UNSEEN, float(rarest.get(width, 1)) / 10) for width in range(_LONGEST_GRAM + 1)]
+        return cls(rows, sorted(set(bands["lang"])), unseen, bands.groupby("band")["n_rows"].sum().iloc[::-1])
+
+    @property
+    def n_rows(self) -> int:
+        return self.sizes.sum()
+
+    def shared_scorer(self, part: DataFrame) -> Broadcast:
+        """A `_Scorer` of these rows, for every task."""
+        return broadcast_with_code(part.sparkSession, _Scorer.of(part.toArrow(), self.languages, self.unseen))
+
+    def commonest_words(self, n_rows: int) -> DataFrame:
+        """The words among so many of the most frequent rows, each with its rows of all languages."""
+        words = self.rows.where(F.col("width") == _WHOLE_WORD)
+        common = words.where(F.col("band").isin(self.sizes.index[self.sizes.cumsum() <= n_rows].tolist()))
+        return words.join(common.select("feature"), "feature", "left_semi")
+
+    def gains(self, wanted: Column) -> DataFrame:
+        """Per ``width`` and ``feature`` of the wanted rows, its ``gains`` in the order of the languages."""
+        gain = F.log(F.col("frequency") / F.lit(self.unseen)[F.col("width")])
+        gains = F.array(*(F.sum(F.when(F.col("lang") == lang, gain).otherwise(0.0)) for lang in self.languages))
+        return self.rows.where(wanted).repartition("feature").groupBy("width", "feature").agg(gains.alias("gains"))
+
+
 @dataclass(frozen=True)
 class _Gains:
     """For the features of one width, by how much their log frequency in a language exceeds that of an unseen one."""
@@ -137,16 +202,16 @@ class _Scorer:
     by_width: dict[int, _Gains]
 
     @classmethod
-    def of(cls, model: pa.Table) -> "_Scorer":
+    def of(cls, model: pa.Table, languages: list[str], unseen: list[float]) -> "_Scorer":
         entries = model.sort_by("feature").to_pandas()
-        entries["lang"], languages = pd.factorize(entries["lang"], sort=True)
+        entries["lang"] = pd.Index(languages).get_indexer(entries["lang"])
         by_width = {}
         for width in range(_LONGEST_GRAM + 1):
             rows = entries[entries["width"] == width]
             codes, features = pd.factorize(rows["feature"])
-            gain = np.log(rows["frequency"].to_numpy() / _UNSEEN)
+            gain = np.log(rows["frequency"].to_numpy() / unseen[width])
             by_width[width] = _Gains(features, offsets_of(np.bincount(codes)), rows["lang"].to_numpy(), gain)
-        return cls(list(languages), by_width)
+        return cls(languages, by_width)
 
     def word_gains(self, words: list[str]) -> np.ndarray:
         """One row per language and one column per word."""
@@ -167,18 +232,90 @@ class _Scorer:
         sums = [np.bincount(words.text, row[codes], len(texts)) for row in self.word_gains(encoded.dictionary.tolist())]
         means = np.array(sums) / np.maximum(words.counts, 1)
         has_letter = pc.match_substring_regex(texts, r"\pL")
-        lang = pc.if_else(has_letter, pa.array(self.languages).take(means.argmax(axis=0)), UNDETERMINED)
+        first_best = (means >= means.max(axis=0) - _TIE).argmax(axis=0)
+        lang = pc.if_else(has_letter, pa.array(self.languages).take(first_best), UNDETERMINED)
         score = pc.if_else(has_letter, 1 / np.exp(means - means.max(axis=0)).sum(axis=0), 0.0)
         return pa.StructArray.from_arrays([lang, score], ["lang", "score"])
 
-
-def _predictor(spark: SparkSession, scorer: _Scorer, text: str) -> Column:
-    if not scorer.languages:
+    def sum_known_words(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """Per text, the summed gains of the words that are known here, and its other distinct words with counts."""
+        words = _letter_words(texts)
+        encoded = words.strings().dictionary_encode()
+        distinct, codes = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+        gains = np.zeros((len(self.languages), len(distinct)))
+        known = self.by_width[_WHOLE_WORD].mean_per_word(distinct.tolist(), np.arange(len(distinct)), gains)
+        sums = np.array([np.bincount(words.text, row[codes], len(texts)) for row in gains], np.float64)
+        others, counts = np.unique((words.text * len(distinct) + codes)[~known[codes]], return_counts=True)
+        text, code = np.divmod(others, len(distinct))
+        counted = pa.StructArray.from_arrays([distinct.take(code), pa.array(counts)], ["word", "n"])
+        return {
+            "has_letter": pc.match_substring_regex(texts, r"\pL"),
+            "n_words": pa.array(words.counts),
+            "gains": as_lists(np.full(len(texts), len(self.languages)), sums.T.ravel()),
+            "others": as_lists(np.bincount(text, minlength=len(texts)), counted),
+        }
+
+
+def _predictor(model: _Model, text: str) -> Column:
+    if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    shared = broadcast_with_code(spark, scorer)
+    shared = model.shared_scorer(model.rows)
 
     @F.arrow_udf("lang string, score double")
     def predict_language(texts: pa.Array) -> pa.Array:
         return map_slices(texts, shared.value.predict, _SCORING_SLICE_BYTES)
 
     return predict_language(decodable(text))
+
+
+def _joined_predictions(docs: DataFrame, model: _Model, broadcast_rows: int) -> DataFrame:
+    """Per ``key``: its number of ``copies``, ``lang`` and ``score``. Copies add to sums and word counts alike."""
+    shared = model.shared_scorer(model.commonest_words(broadcast_rows))
+
+    def sum_common_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SCORING_SLICE_BYTES):
+            yield pa.record_batch({"key": batch["key"], **shared.value.sum_known_words(batch["text"])})
+
+    schema = "has_letter boolean, n_words long, gains array<double>, others array<struct<word: string, n: long>>"
+    keyed = docs.select(document_key(), decodable("text"))
+    common = materialize(keyed.mapInArrow(sum_common_words, f"key {KEY_TYPE}, {schema}"))
+    others = common.select("key", F.inline("others"))
+    others = others.join(never_broadcast(_word_gains(others.select("word").distinct(), model)), "word")
+    means = [F.try_divide(F.sum(F.col("gains")[i] * F.col("n")), F.sum("n_words")) for i in range(len(model.languages))]
+    totals = (
+        common.withColumn("n", F.lit(1))
+        .unionByName(others, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(
+            F.count("n_words").cast("int").alias("copies"),
+            F.bool_or("has_letter").alias("has_letter"),
+            F.array(*means).alias("means"),
+        )
+        .withColumn("best", F.array_max("means"))
+    )
+    is_best = F.transform("means", lambda mean: mean >= F.col("best") - _TIE)
+    lang = F.get(F.lit(model.languages), F.array_position(is_best, True).cast("int") - 1)
+    score = 1 / F.aggregate("means", F.lit(0.0), lambda odds, mean: odds + F.exp(mean - F.col("best")))
+    return totals.select(
+        "key",
+        "copies",
+        F.when(F.col("has_letter"), lang).otherwise(UNDETERMINED).alias("lang"),
+        F.when(F.col("has_letter"), score).otherwise(0.0).alias("score"),
+    )
+
+
+def _word_gains(words: DataFrame, model: _Model) -> DataFrame:
+    """The ``gains`` of each ``word``: its own, or else the mean of its longest known n-grams, if it has any."""
+    is_word = F.col("width") == _WHOLE_WORD
+    own = model.gains(is_word).select(F.col("feature").alias("word"), "gains")
+    words = materialize(words.join(never_broadcast(own), "word", "left"))
+    grams = _beginnings(words.where(F.col("gains").isNull()).repartition("word").select("word", _longest_grams()))
+    backed_off = (
+        Lookup.of(model.gains(~is_word))
+        .attach(grams, ["width", "feature"])
+        .groupBy("word", "width")
+        .agg(F.array(*(F.avg(F.col("gains")[i]) for i in range(len(model.languages)))).alias("gains"))
+        .groupBy("word")
+        .agg(F.max_by("gains", "width").alias("gains"))
+    )
+    return words.where(F.col("gains").isNotNull()).unionByName(backed_off)

@@ -12,7 +12,7 @@ from sensorgrid.llm.corpus import read_table
 from sensorgrid.llm.decontamination import find_contamination
 from sensorgrid.llm.importance import fit_log_ratios, resample
 from sensorgrid.llm.jaccard_join import similarity_components
-from sensorgrid.llm.language_id import learn_languages, predicted_language
+from sensorgrid.llm.language_id import identify_languages, learn_languages
 from sensorgrid.llm.license_templates import KEY_PHRASES, NOTICES
 from sensorgrid.llm.licenses import scan_licenses
 from sensorgrid.llm.main_text import extract_main_text
@@ -42,9 +42,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of each document. A fifth is held out of training, so that accuracy can be measured."""
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    prediction = predicted_language(learn_languages(docs.where(~held_out)))
-    predicted = docs.select("doc_id", held_out.alias("held_out"), prediction.alias("prediction"))
-    return predicted.select("doc_id", "held_out", F.col("prediction.lang").alias("lang_pred"), "prediction.score")
+    predicted = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

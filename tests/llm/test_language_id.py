@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.corpus import read_table
-from sensorgrid.llm.language_id import keep_identified, learn_languages, predicted_language
+from sensorgrid.llm.language_id import identify_languages, keep_identified, learn_languages, predicted_language
 from sensorgrid.llm.reports import document_languages
 from tests.llm.support import documents, prose, with_clashes, write_corpus
 from tests.support.compare import frame, rows
@@ -70,3 +70,21 @@ def test_the_filter_keeps_clear_texts_unchanged(spark, model):
     assert rows(keep_identified(docs, model)) == rows(with_clashes(documents(spark, clear)))
     assert keep_identified(docs, frame(spark, MODEL, [])).count() == 4
     assert predict(frame(spark, MODEL, []), ["text"]) == [("und", 0)]
+
+
+def test_rare_and_long_words_count_for_the_language_that_has_them(spark):
+    common = spark.range(120).select(F.repeat(F.lit("aa "), 100_000).alias("text"), F.lit("y").alias("lang"))
+    rare = frame(spark, "text string, lang string", [(f"bcde {'bcde' * 20}", "y"), ("bcdef", "x")])
+    assert [lang for lang, _ in predict(learn_languages(common.union(rare)), ["bcde", "bcde" * 20])] == ["y", "y"]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1500])
+def test_a_joined_model_scores_like_a_broadcast_one(spark, model, broadcast_rows):
+    texts = [None, "", "12 — € \u0301", "ЭТО словами", "汉字", "ελληνικά", "keitsch" * 500, "thsch thsch z"]
+    texts += [f"{prose(seed, 40)} {prose(seed, 10 * seed, 'de')}" for seed in range(10)]
+    docs = with_clashes(documents(spark, [*enumerate(texts), (9, texts[9]), (9, texts[17]), (None, texts[10])]))
+    whole = rows(docs.select("doc_id", predicted_language(model).alias("found")), "doc_id", "found.*")
+    joined = rows(identify_languages(docs, model, broadcast_rows))
+    assert [row[:2] for row in joined] == [row[:2] for row in whole]
+    assert [row[2] for row in joined] == pytest.approx([row[2] for row in whole], abs=1e-12)
+    assert rows(keep_identified(docs, model, broadcast_rows=broadcast_rows)) == rows(keep_identified(docs, model))
