@@ -25,6 +25,7 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 _REPEAT_WINDOW = 8
+_QUARTILES = {"lower": 0.25, "median": 0.5, "upper": 0.75}
 # Code points are counted by their first bytes.
 _CHARACTER_COUNTS = {
     "word_chars": byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]"),
@@ -39,8 +40,8 @@ COUNTS = ("n_words", *_CHARACTER_COUNTS, "n_lines", "n_dup_lines", "n_repeat_wor
 class Rule:
     """A ratio of two `COUNTS` that must not be unusually high, nor unusually low if it is `two_sided`.
 
-    `min_spread` stands in for a smaller distance between the quartiles, which is zero for a signal that most texts
-    lack.
+    `min_spread` stands in for a smaller distance between the quartiles. For a signal that most of a group's texts lack,
+    the spread of those that have it stands in if it is smaller. A larger one does not, as those texts may all be junk.
     """
 
     name: str
@@ -119,10 +120,12 @@ def _limits(measured: DataFrame, depth: int, rules: Sequence[Rule], fence: float
     finest = checkpoint(quantile_sketch.sketch(values, ["group", "rule"], "value"))
     scoped = reduce(DataFrame.union, (finest.withColumn("scope", F.slice("group", 1, n)) for n in range(depth + 1)))
     keys = ["scope", "rule"]
-    quartiles = quantile_sketch.quantiles(quantile_sketch.merge(scoped, keys), keys, {"lower": 0.25, "upper": 0.75})
+    sketches = quantile_sketch.merge(scoped, keys)
+    quartiles = _with_nonzero_spread(quantile_sketch.quantiles(sketches, keys, _QUARTILES), sketches, depth, min_group)
 
     min_spread = F.create_map(*(F.lit(part) for rule in rules for part in (rule.name, rule.min_spread)))[F.col("rule")]
-    margin = fence * F.greatest(F.col("upper") - F.col("lower"), min_spread)
+    stand_in = F.least(min_spread, F.when(F.col("median") == 0, F.col("nonzero_spread")))
+    margin = fence * F.greatest(F.col("upper") - F.col("lower"), stand_in)
     two_sided = F.col("rule").isin([rule.name for rule in rules if rule.two_sided])
     limits = F.struct(
         F.when(two_sided, F.col("lower") - margin).otherwise(0.0).alias("low"), (F.col("upper") + margin).alias("high")
@@ -134,6 +137,21 @@ def _limits(measured: DataFrame, depth: int, rules: Sequence[Rule], fence: float
     )
 
 
+def _with_nonzero_spread(scopes: DataFrame, sketches: DataFrame, depth: int, min_group: int) -> DataFrame:
+    """Add the median of each signal's non-zero values, or the distance between their quartiles if that is larger.
+
+    They are those of the narrowest scope that has `min_group` of them. If none has, ``nonzero_spread`` is null.
+    """
+    nonzero = quantile_sketch.quantiles(sketches.where(F.col("bucket") > 0), ["scope", "rule"], _QUARTILES)
+    spread = F.greatest("median", F.col("upper") - F.col("lower")).alias("spread")
+    spreads = Lookup.of(nonzero.where(F.col("n") >= min_group).select(F.col("scope").alias("wider"), "rule", spread))
+    lengths = range(depth, -1, -1)
+    for n in lengths:
+        widened = scopes.withColumn("wider", F.slice("scope", 1, n))
+        scopes = spreads.attach(widened, ["wider", "rule"], "left").withColumnRenamed("spread", f"spread_{n}")
+    return scopes.withColumn("nonzero_spread", F.coalesce(*(f"spread_{n}" for n in lengths)))
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = Words(batch["text"], NON_SPACE)

@@ -38,6 +38,19 @@ def test_a_text_is_judged_by_its_own_group_or_else_by_a_wider_one(spark):
     assert rows(kept) == rows(with_clashes(docs.where("doc_id < 242")))
 
 
+def test_a_signal_that_most_texts_lack_is_judged_by_those_of_the_group_that_have_it(spark):
+    def text(seed, n_copies):
+        lines = [prose(1000 * seed + line, 10) for line in range(100 - n_copies)]
+        return "\n".join(lines + lines[:n_copies])
+
+    usual = {"tidy": 1, "loose": 10}
+    groups = [(text(n, copies * (n < 30)), "en", source) for source, copies in usual.items() for n in range(150)]
+    strays = [(text(999, 10), "en", source) for source in usual]
+    docs = frame(spark, DOCUMENTS, [(number, *row) for number, row in enumerate(groups + strays)])
+    found = rows(judge_quality(docs).where("NOT kept"), "doc_id", "base_failed", "failed_rules")
+    assert found == [(300, False, ["duplicate_lines", "repeated_words"])]
+
+
 def test_ties_with_the_fixed_limits_pass_and_very_long_texts_are_counted_whole(spark):
     def words(first, count):
         return " ".join(f"w{number:06d}" for number in range(first, first + count))
