@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from sensorgrid.llm import settings
 from sensorgrid.llm.corpus import read_table
 from sensorgrid.llm.decontamination import find_contamination
+from sensorgrid.llm.filter_audit import SCREENING_FILTERS, audit_filters, screen_documents
 from sensorgrid.llm.importance import fit_log_ratios, resample
 from sensorgrid.llm.jaccard_join import similarity_components
 from sensorgrid.llm.language_id import identify_languages, learn_languages
 from sensorgrid.llm.license_templates import KEY_PHRASES, NOTICES
 from sensorgrid.llm.licenses import scan_licenses
 from sensorgrid.llm.main_text import extract_main_text
+from sensorgrid.llm.minhash_dedup import minhash_components
 from sensorgrid.llm.packing import pack_pieces
+from sensorgrid.llm.periodic_runs import find_periodic_runs
 from sensorgrid.llm.pseudonyms import pseudonymize
 from sensorgrid.llm.quality_rules import judge_quality
 from sensorgrid.llm.tokenization import tokenize_pieces
@@ -117,6 +120,41 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     return done.select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), formats.alias("formats"))
 
 
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what the five screening filters, lettered A to E, remove at each step of each of their orders."""
+    screened = screen_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    filters = dict(zip("ABCDE", map(F.col, SCREENING_FILTERS)))
+    losses = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    audit = audit_filters(screened, filters, F.coalesce("source", F.lit("")), losses)
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def minhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document and whether it is kept, where linked ones share 85% of their five-word shingles."""
+    return minhash_components(read_table(spark, folder, "documents"), width=5, threshold=0.85)
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Per document the number of its runs, the longest of them, and checksums of all runs and of the collapsed text.
+
+    Of equally long runs the first counts, and then that with the shortest period. Without runs its columns are null.
+    """
+    runs, longest = F.col("runs"), F.col("longest")
+    lines = F.transform(runs, lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return (
+        find_periodic_runs(docs, min_words=12)
+        .withColumn("longest", F.get(runs, F.array_position(runs.length, F.array_max(runs.length)).cast("int") - 1))
+        .select(
+            "doc_id",
+            F.size(runs).cast("long").alias("n_runs"),
+            "longest.*",
+            F.floor(1000 * longest.length / longest.period).alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
 def _rated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``text`` of each rated document, which is ``bad`` if any rating calls it poor or toxic."""
     labels = read_table(spark, folder, "labels").where(F.col("quality").isNotNull() | (F.col("toxic") == 1))

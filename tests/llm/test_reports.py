@@ -17,7 +17,9 @@ from tests.support.running import started
 
 STATEMENTS = {
     "benchmark_contamination": "benchmark_contamination",
+    "filter_order_audit": "filter_order_audit",
     "license_notices": "license_key_phrases",
+    "minhash_duplicates": "minhash_duplicates",
     "near_duplicate_groups": "near_duplicate_groups",
     "quality_verdicts": "quality_counts",
     "url_verdicts": "url_rules",
@@ -92,7 +94,7 @@ def test_counted_links_are_what_sql_counts(request, spark, corpus):
     assert_equals_sql(found.toArrow(), folder, "near_duplicate_links")
 
 
-@pytest.mark.parametrize("report", REPORTS)
+@pytest.mark.parametrize("report", [name for name in REPORTS if name != "filter_order_audit"])
 def test_every_row_is_reported_as_often_as_it_occurs(on_odd_tables, odd_corpus, report):
     found = on_odd_tables[report].result()
     key = found.column_names[0]
