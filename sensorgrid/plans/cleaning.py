@@ -3,6 +3,9 @@
 A room source is linked to rooms, cropped to the period that all rooms of a site cover, merged per instant,
 bucketed, started at its first full bucket, completed with empty buckets, and filled. The weather is one
 series per site and goes straight to bucketing.
+
+With `over_time`, a cleaner's gaps instead follow the observations before and after them. Each feature then has a
+``<feature>_variance``, and ``n_filled`` counts a row's estimates.
 """
 
 from collections.abc import Sequence
@@ -28,6 +31,7 @@ from sensorgrid.operators.series import (
     prefix_columns,
     series_extents,
 )
+from sensorgrid.operators.smoothing import impute_over_time
 from sensorgrid.runtime import checkpoint, concurrently, materialize, output_folder
 from sensorgrid.sources.catalog import CLIMATE, COUNTERS, RADIATORS, VENTILATION, WEATHER, WINDOWS, Source
 from sensorgrid.sources.sensor_data import SensorData, Tables
@@ -97,10 +101,13 @@ class BucketedSource:
     buckets: DataFrame
     spans: Lookup
 
+    def observed(self) -> DataFrame:
+        """The buckets that lie in their series' span, with that span."""
+        return self.spans.attach(self.buckets, [self.recipe.key]).where(in_span())
+
     def fit_fill(self, fit_filter: Column | None = None) -> Fill:
         """Learn how to fill each series from its whole history, or from the buckets that pass `fit_filter`."""
-        keys, features = [self.recipe.key], self.recipe.features
-        rows = self.spans.attach(self.buckets, keys).where(in_span())
+        rows, keys, features = self.observed(), [self.recipe.key], self.recipe.features
         # A lone feature has nothing to be regressed on, so its chained fill is its mean.
         if self.recipe.imputer == "chained" and len(features) > 1:
             length = floor_div(whole_minutes_between("first_ts", "last_ts"), BUCKET_MINUTES) + 1
@@ -108,8 +115,10 @@ class BucketedSource:
         fit = fit_mode if self.recipe.imputer == "mode" else fit_mean
         return fit(rows, features, keys, fit_filter)
 
-    def series(self) -> DataFrame:
+    def series(self, over_time: bool = False) -> DataFrame:
         """The gap-free series."""
+        if over_time:
+            return impute_over_time(self.observed(), self.recipe.features, [self.recipe.key], self.spans.rows)
         return densify(self.buckets, [self.recipe.key], spans=self.spans.rows, fill=self.fit_fill().apply)
 
     def coverage(self, data: SensorData) -> DataFrame:
@@ -153,7 +162,11 @@ def bucket_source(
 
 
 def clean_source(
-    data: SensorData, recipe: Recipe, output: str | None = None, guesses: DataFrame | None = None
+    data: SensorData,
+    recipe: Recipe,
+    output: str | None = None,
+    guesses: DataFrame | None = None,
+    over_time: bool = False,
 ) -> DataFrame:
     """The gap-free series of one source.
 
@@ -161,52 +174,88 @@ def clean_source(
     """
     folder = output_folder(data.spark, output, f"clean-{recipe.source.name}")
     source = bucket_source(data, recipe, guesses=guesses)
-    steps = [source.series, lambda: write_table(source.coverage(data), f"{folder}/coverage")]
+    steps = [lambda: source.series(over_time), lambda: write_table(source.coverage(data), f"{folder}/coverage")]
     if recipe.key == "room":
         steps.append(lambda: write_table(source.uncovered_rooms(data.rooms), f"{folder}/uncovered_rooms"))
     return concurrently(data.spark, steps)[0]
 
 
 def clean_weather(
-    spark: SparkSession, tables: Tables, *, measures: Names = None, output: str | None = None
+    spark: SparkSession, tables: Tables, *, measures: Names = None, output: str | None = None, over_time: bool = False
 ) -> DataFrame:
     """Each site's outdoor temperatures, sunshine and rain flag, with gaps filled by chained regression."""
-    return clean_source(SensorData.open(spark, tables), RECIPES[WEATHER].choosing(measures), output)
+    data = SensorData.open(spark, tables)
+    return clean_source(data, RECIPES[WEATHER].choosing(measures), output, over_time=over_time)
 
 
 def clean_radiators(
-    spark: SparkSession, tables: Tables, *, measures: Names = None, rooms: Names = None, output: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    measures: Names = None,
+    rooms: Names = None,
+    output: str | None = None,
+    over_time: bool = False,
 ) -> DataFrame:
     """Each room's supply-minus-return temperature, which shows how hard its radiators work; gaps take the mean."""
-    return clean_source(SensorData.open(spark, tables, rooms), RECIPES[RADIATORS].choosing(measures), output)
+    data = SensorData.open(spark, tables, rooms)
+    return clean_source(data, RECIPES[RADIATORS].choosing(measures), output, over_time=over_time)
 
 
 def clean_ventilation(
-    spark: SparkSession, tables: Tables, *, measures: Names = None, rooms: Names = None, output: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    measures: Names = None,
+    rooms: Names = None,
+    output: str | None = None,
+    over_time: bool = False,
 ) -> DataFrame:
     """Supply and exhaust speed of the rooms that have a unit, with gaps filled by chained regression."""
-    return clean_source(SensorData.open(spark, tables, rooms), RECIPES[VENTILATION].choosing(measures), output)
+    data = SensorData.open(spark, tables, rooms)
+    return clean_source(data, RECIPES[VENTILATION].choosing(measures), output, over_time=over_time)
 
 
 def clean_climate(
-    spark: SparkSession, tables: Tables, *, measures: Names = None, rooms: Names = None, output: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    measures: Names = None,
+    rooms: Names = None,
+    output: str | None = None,
+    over_time: bool = False,
 ) -> DataFrame:
     """Each room's temperature, humidity and CO2, with gaps filled by chained regression."""
-    return clean_source(SensorData.open(spark, tables, rooms), RECIPES[CLIMATE].choosing(measures), output)
+    data = SensorData.open(spark, tables, rooms)
+    return clean_source(data, RECIPES[CLIMATE].choosing(measures), output, over_time=over_time)
 
 
 def clean_occupancy(
-    spark: SparkSession, tables: Tables, *, measures: Names = None, rooms: Names = None, output: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    measures: Names = None,
+    rooms: Names = None,
+    output: str | None = None,
+    over_time: bool = False,
 ) -> DataFrame:
     """Each room's head count. Gaps take the room's mean, so counts may be fractions."""
-    return clean_source(SensorData.open(spark, tables, rooms), RECIPES[COUNTERS].choosing(measures), output)
+    data = SensorData.open(spark, tables, rooms)
+    return clean_source(data, RECIPES[COUNTERS].choosing(measures), output, over_time=over_time)
 
 
 def clean_window_contacts(
-    spark: SparkSession, tables: Tables, *, measures: Names = None, rooms: Names = None, output: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    measures: Names = None,
+    rooms: Names = None,
+    output: str | None = None,
+    over_time: bool = False,
 ) -> DataFrame:
     """Whether any window of a room was open in a bucket. Gaps take the room's most frequent state."""
-    return clean_source(SensorData.open(spark, tables, rooms), RECIPES[WINDOWS].choosing(measures), output)
+    data = SensorData.open(spark, tables, rooms)
+    return clean_source(data, RECIPES[WINDOWS].choosing(measures), output, over_time=over_time)
 
 
 def clean_window_contacts_fuzzy(
