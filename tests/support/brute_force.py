@@ -2,6 +2,7 @@
 
 from difflib import SequenceMatcher
 from functools import reduce
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -214,6 +215,65 @@ class BruteForce:
         names = "room n_samples intercept coef_outside coef_radiator coef_persons rmse"
         return pd.DataFrame(fits, columns=names.split())
 
+    def build_series_warehouse(self) -> pd.DataFrame:
+        return self._joined(self._cleaned_sources())
+
+    def plan_preheating(self, day: float = 20, night: float = 15, warm_hour: int = 7) -> pd.DataFrame:
+        nights = self.query(
+            """SELECT b.room, b.ts + INTERVAL 10 MINUTE AS midnight, b.temperatuur, air.value AS outdoors
+            FROM climate_buckets AS b
+            JOIN bucket_values AS air ON air.room = b.room AND air.ts = b.ts AND air.measure_name = 'air_temperature'
+            JOIN seasons ON split <> 'train' AND b.ts::DATE + 1 BETWEEN first_day AND last_day
+            WHERE b.ts::TIME = TIME '23:50' AND b.temperatuur + air.value IS NOT NULL""",
+            "climate_buckets, bucket_values, seasons",
+        )
+        hardest = self._view("thermal_samples").groupby("room", as_index=False)["radiator"].max()
+        plans, step = [], pd.Timedelta(minutes=10)
+        for row in nights.merge(self.fit_room_thermal_model().query("coef_radiator > 0")).merge(hardest).itertuples():
+            for start in range(6 * warm_hour, -1, -1):
+                now = row.temperatuur
+                for bucket in range(-1, 6 * warm_hour):
+                    heat = row.coef_radiator * row.radiator * (bucket >= start or now < night)
+                    now += row.intercept + row.coef_outside * (row.outdoors - now) + heat
+                if now >= day:
+                    break
+            plans.append((row.room, row.midnight.date(), row.temperatuur, row.midnight + start * step, now >= day, now))
+        names = "room day_date start_temperatuur heat_start is_reachable expected_temperatuur"
+        return pd.DataFrame(plans, columns=names.split())
+
+    def find_regime_changes(self) -> pd.DataFrame:
+        found = []
+        for series, days in self._view("working_day_means").sort_values("day_date").groupby(["room", "measure_name"]):
+            values, dates, before = days["day_value"].to_numpy(), days["day_date"].dt.date.tolist(), np.nan
+            for first, past in pairwise([0, *unpruned_cuts(values), len(values)]):
+                mean = values[first:past].mean()
+                found.append((*series, dates[first], dates[past - 1], past - first, mean, mean - before))
+                before = mean
+        names = "room measure_name first_date last_date n_days mean_value level_shift"
+        return pd.DataFrame(found, columns=names.split())
+
+    def site_regime_changes(self) -> pd.DataFrame:
+        seasons, found = list(self._view("seasons").itertuples(index=False)), []
+        for group, regimes in self.find_regime_changes().merge(self._rooms()).groupby(["site", "measure_name"]):
+            changes = regimes.assign(before=regimes.groupby("room")["last_date"].shift()).dropna()
+            for day, same in changes.groupby("first_date"):
+                before, shifts = same["before"].max(), same["level_shift"]
+                splits = (name for name, first, last in seasons if first.date() <= before < day <= last.date())
+                counts = regimes["room"].nunique(), len(same), (shifts > 0).sum()
+                found.append((*group, day, before, *counts, shifts.mean(), next(splits, None)))
+        names = "site measure_name change_date unchanged_until n_rooms n_changed n_risen mean_shift within_split"
+        return pd.DataFrame(found, columns=names.split())
+
+
+def unpruned_cuts(values: np.ndarray) -> list[int]:
+    """The best cuts of a series, with every start tried for the last segment of every head."""
+    penalty = np.log(len(values)) * np.sum(np.diff(values) ** 2) / max(len(values) - 1, 1)
+    best = [(0.0, [])]
+    for past in range(1, len(values) + 1):
+        ways = [(cost + values[i:past].var() * (past - i) + penalty, [*cuts, i]) for i, (cost, cuts) in enumerate(best)]
+        best.append(min(ways, key=lambda way: (round(way[0], 9), len(way[1]), way[1])))
+    return best[-1][1][1:]
+
 
 class _Repaired(BruteForce):
     """The same tables with their rows repaired in place, and with climate gaps taken from the ventilation unit."""
