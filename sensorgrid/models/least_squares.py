@@ -19,6 +19,8 @@ from sensorgrid.sources.catalog import CLIMATE, COUNTERS, RADIATORS, WEATHER
 from sensorgrid.sources.sensor_data import SensorData, Tables
 from sensorgrid.sources.sinks import write_table
 
+MIN_THERMAL_SAMPLES = 30
+
 # Inputs whose correlation matrix has an eigenvalue below this depend on each other, up to rounding.
 _DEPENDENT_BELOW = 1e-12
 
@@ -70,19 +72,25 @@ def fit_room_thermal_model(
     *,
     output: str | None = None,
     training: Period = TRAINING,
-    min_samples: int = 30,
+    min_samples: int = MIN_THERMAL_SAMPLES,
 ) -> DataFrame:
     """Per room, how the outside air, its radiators and its people change its temperature in ten minutes.
 
     Stores ``coefficients`` under `output`, for the rooms with enough samples in the training period.
     """
+    fits = fit_thermal_model(thermal_samples(SensorData.open(spark, tables), training), min_samples)
+    return write_table(fits, f"{output_folder(spark, output, 'thermal-model')}/coefficients")
+
+
+def thermal_samples(data: SensorData, training: Period) -> DataFrame:
+    """Per bucket that has them all: what acts on a room's temperature, and its ``change`` to the next bucket."""
     measures = {
         CLIMATE: ["temperatuur"],
         RADIATORS: ["delta_t"],
         COUNTERS: ["aantal_personen"],
         WEATHER: ["air_temperature"],
     }
-    buckets = SensorData.open(spark, tables).room_buckets(measures, [training]).dropna(subset="temperatuur")
+    buckets = data.room_buckets(measures, [training]).dropna(subset="temperatuur")
     samples = with_neighbours(buckets, {"later": Frame.at("temperatuur", 1)}, ["room"]).selectExpr(
         "room",
         "air_temperature - temperatuur AS outside",
@@ -90,9 +98,13 @@ def fit_room_thermal_model(
         "aantal_personen AS persons",
         "later - temperatuur AS change",
     )
+    return samples.dropna()
+
+
+def fit_thermal_model(samples: DataFrame, min_samples: int) -> DataFrame:
+    """The coefficients of each room that has enough `thermal_samples`."""
     fits = fit_least_squares(samples, ["outside", "radiator", "persons"], "change", ["room"])
-    folder = output_folder(spark, output, "thermal-model")
-    return write_table(fits.where(F.col("n_samples") >= min_samples), f"{folder}/coefficients")
+    return fits.where(F.col("n_samples") >= min_samples)
 
 
 def calibrate_forecast(
