@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from sensorgrid.operators.forecast import (
     select_forecast,
     with_known_forecast,
 )
+from sensorgrid.operators.lookup import never_broadcast
+from sensorgrid.operators.nearest import is_on_earth, nearest_fresh_offer
 from sensorgrid.operators.steps import average_steps, sample_steps
-from sensorgrid.runtime import concurrently, output_folder
+from sensorgrid.runtime import concurrently, materialize, output_folder
 from sensorgrid.sources.catalog import FORECAST_BLOCKS, FORECAST_VARIABLES
 from sensorgrid.sources.forecast_blocks import (
     forecast_steps,
@@ -33,10 +36,25 @@ _SAME_PLACE_DEGREES = 1e-4
 
 
 def _steps_with_midnight(blocks: DataFrame) -> DataFrame:
-    """The blocks' steps, with the epoch of the local ``midnight`` that opens the day on which their block starts."""
+    """The steps of well-formed blocks, with the epoch of the local ``midnight`` that opens their block's first day."""
     zone = F.col("timezone")
     midnight = local_to_epoch(date_of(epoch_to_local("start_epoch", zone)).cast("timestamp_ntz"), zone)
-    return unpack_blocks(well_formed_blocks(blocks).withColumn("midnight", midnight))
+    return unpack_blocks(blocks.withColumn("midnight", midnight))
+
+
+def _on_model_grid(
+    blocks: DataFrame, labels: Sequence[str], horizon_minutes: int, every: int, start: datetime | None = None
+) -> DataFrame:
+    """The horizon of well-formed blocks per ``bucket_epoch``. The first of their `labels` tells them apart."""
+    check_width(every)
+    if horizon_minutes < 0:
+        raise ValueError("The horizon cannot be negative")
+    # Wider buckets follow the local clock, and still begin where a sensor bucket does.
+    origin = floor_div("midnight", BUCKET_MINUTES * 60) * (BUCKET_MINUTES * 60)
+    steps = select_forecast(_steps_with_midnight(blocks), horizon_minutes, start)
+    return average_steps(steps, FORECAST_VARIABLES, [*labels, "timezone", "utc_offset"], every, origin).select(
+        labels[0], "bucket_epoch", *labels[1:], local_time("bucket_epoch").alias("ts"), *FORECAST_VARIABLES
+    )
 
 
 def prepare_forecast(
@@ -55,22 +73,56 @@ def prepare_forecast(
     longitude to keep. Blocks that cannot be used are stored, with their reason, as ``malformed_blocks`` under
     `output`. Precipitation is averaged like temperature, so its totals are not preserved.
     """
-    check_width(every)
-    if horizon_minutes < 0:
-        raise ValueError("The horizon cannot be negative")
     blocks = SensorData.open(spark, tables).table(FORECAST_BLOCKS)
     if location is not None:
         distance = F.greatest(F.abs(F.col("latitude") - location[0]), F.abs(F.col("longitude") - location[1]))
         blocks = blocks.where(distance <= _SAME_PLACE_DEGREES)
+    prepared = _on_model_grid(well_formed_blocks(blocks), ["forecast_id", "site"], horizon_minutes, every, start)
     write_table(malformed_blocks(blocks), f"{output_folder(spark, output, 'forecast')}/malformed_blocks")
+    return prepared
 
-    # Wider buckets follow the local clock, and still begin where a sensor bucket does.
-    origin = floor_div("midnight", BUCKET_MINUTES * 60) * (BUCKET_MINUTES * 60)
-    steps = select_forecast(_steps_with_midnight(blocks), horizon_minutes, start)
-    keys = ["forecast_id", "site", "timezone", "utc_offset"]
-    return average_steps(steps, FORECAST_VARIABLES, keys, every, origin).select(
-        "forecast_id", "bucket_epoch", "site", local_time("bucket_epoch").alias("ts"), *FORECAST_VARIABLES
-    )
+
+def serve_nearest_forecast(
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    requests: DataFrame | str | None = None,
+    horizon_minutes: int = HORIZON_STEPS * BUCKET_MINUTES,
+    every: int = BUCKET_MINUTES,
+    max_age_seconds: int = 3600,
+    output: str | None = None,
+) -> DataFrame:
+    """Answer requests for any coordinates from the nearest place with a fresh forecast, as when the service fails.
+
+    `requests` is a frame or Parquet path with a unique ``request_id``, ``latitude``, ``longitude`` and the instant
+    ``start_at``. Each gets the buckets that `prepare_forecast` would give from its start on, out of the nearest sound
+    block that was issued at most `max_age_seconds` before. Ties go to the newest block, then to the greatest id.
+
+    Without `requests`, every landed forecast is asked for again and answered without its own block, which shows how
+    well the places can stand in for each other. ``unanswered_requests`` are stored, with their reason, under `output`.
+    """
+    blocks = SensorData.open(spark, tables).table(FORECAST_BLOCKS)
+    if requests is None:
+        asked = blocks.where(is_on_earth()).withColumn("request_id", F.col("forecast_id"))
+        asked = asked.selectExpr("request_id", "latitude", "longitude", "issued_at AS at", "forecast_id AS own_id")
+    else:
+        asked = spark.read.parquet(requests) if isinstance(requests, str) else requests
+        asked = asked.selectExpr("request_id", "latitude", "longitude", "start_at AS at", "BIGINT(NULL) AS own_id")
+    sides = (asked.distinct(), well_formed_blocks(blocks))
+    asked, usable = concurrently(spark, [partial(materialize, side) for side in sides])
+    offers = usable.selectExpr("forecast_id AS offer_id", "latitude", "longitude", "issued_at AS at")
+    nearest = nearest_fresh_offer(asked, offers, max_age_seconds).withColumnRenamed("offer_id", "source_id")
+
+    sources = never_broadcast(usable.drop("issued_at").withColumnRenamed("forecast_id", "source_id"))
+    reissued = asked.selectExpr("request_id", "at AS issued_at").join(nearest, "request_id").join(sources, "source_id")
+    answers = materialize(_on_model_grid(reissued, nearest.columns, horizon_minutes, every))
+
+    reason = F.when(~is_on_earth(), "bad_coordinates").when(F.col("source_id").isNull(), "no_fresh_forecast")
+    unanswered = asked.join(answers, "request_id", "left_anti").join(nearest, "request_id", "left")
+    unanswered = unanswered.withColumn("reason", reason.otherwise("outside_forecast")).drop("own_id")
+    folder = output_folder(spark, output, "nearest-forecast")
+    write_table(unanswered.withColumnRenamed("at", "start_at"), f"{folder}/unanswered_requests")
+    return answers
 
 
 def land_forecast_steps(spark: SparkSession, tables: Tables, *, output: str | None = None) -> DataFrame:
@@ -102,7 +154,8 @@ def regrid_forecasts(spark: SparkSession, tables: Tables, *, widths: Sequence[in
     """Time-weighted means of whole forecasts on grids of several widths, counted from local midnight."""
     for width in widths:
         check_width(width)
-    steps = end_at_last_point(_steps_with_midnight(SensorData.open(spark, tables).table(FORECAST_BLOCKS)))
+    blocks = well_formed_blocks(SensorData.open(spark, tables).table(FORECAST_BLOCKS))
+    steps = end_at_last_point(_steps_with_midnight(blocks))
     per_width = steps.withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
     keys = ["forecast_id", "width_minutes"]
     return average_steps(per_width, FORECAST_VARIABLES, keys, F.col("width_minutes"), F.col("midnight"))
