@@ -16,6 +16,7 @@ from sensorgrid.plans.csv_folder import build_splits_from_csv, room_list
 from sensorgrid.plans.feature_tables import Measures
 from sensorgrid.sources.catalog import ROOM_LIST, SOURCES, TABLE_COLUMNS
 from sensorgrid.sources.csv_files import CsvOptions, read_sensor_csv
+from sensorgrid.sources.forecast_json import land_forecast_responses
 from sensorgrid.sources.sinks import write_table
 
 
@@ -39,6 +40,7 @@ _OPTIONS = {
     "output": {"metavar": "FOLDER", "help": "where the job stores its tables, and resumes from"},
     "publish_to": {"metavar": "FOLDER", "help": "a fixed path for the splits, as plain Parquet"},
     "models": {"metavar": "FOLDER", "help": "forecast from the models stored here, without fitting"},
+    "requests": {"metavar": "PARQUET", "help": "rows of request_id, latitude, longitude and start_at"},
     "as_of": {"type": datetime.fromisoformat, "metavar": "TIME"},
     "rooms": {"nargs": "+", "metavar": "ROOM"},
     "measures": {"nargs": "+", "metavar": "MEASURE"},
@@ -126,7 +128,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job in the current or a new Spark session."""
     parser = argparse.ArgumentParser(prog="sensorgrid", description="Spark jobs for building-sensor data.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (build_from_csv, *all_jobs().values()):
+    for job in (build_from_csv, land_forecast_responses, *all_jobs().values()):
         _add_job(commands, job)
     given = parser.parse_args(arguments)
     options = {name: read(vars(given)) for name, read in given.readers.items()}
