@@ -10,7 +10,7 @@ from sensorgrid.functions.time import wall_seconds
 from sensorgrid.operators.resample import resample
 from sensorgrid.runtime import output_folder, releasing_intermediates
 from sensorgrid.sources.catalog import RADIATORS
-from sensorgrid.sources.live_table import SLICE_HOURS, LiveTable
+from sensorgrid.sources.partitioned_table import PARTITION_HOURS, BatchTable, ResultTable
 from sensorgrid.sources.sensor_data import SensorData, Tables
 
 _BEFORE_ALL_IDS = -(2**63)
@@ -43,41 +43,47 @@ def mean_of_totals(measure: str) -> Column:
 class BucketStore:
     """A bucket is the mean of its instants' means, and a late reading may belong to an instant already seen.
 
-    So totals are kept per instant in ``instants``, and ``buckets`` is recomputed where those have changed.
+    So each load's totals per instant are kept in ``instants``, and ``buckets`` is recomputed where it has any.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, measures: Sequence[str], slice_hours: int) -> None:
+    def __init__(self, spark: SparkSession, folder: str, measures: Sequence[str], partition_hours: int) -> None:
         self.measures = measures
-        self.instants, self.buckets = (
-            LiveTable(spark, f"{folder}/{name}", ["room", "ts"], wall_seconds("ts"), slice_hours)
-            for name in ("instants", "buckets")
-        )
+        self.instants = BatchTable(spark, f"{folder}/instants", wall_seconds("ts"), partition_hours)
+        self.buckets = ResultTable(spark, f"{folder}/buckets", wall_seconds("ts"), partition_hours)
+        # An earlier run may have stopped between the two tables.
+        self.buckets.recompute(self.instants, self._bucket)
 
     def add(self, readings: DataFrame, progress: int) -> None:
         """Apply a numbered load of room readings. A load that was applied before changes nothing."""
-        self.instants.merge(as_totals(readings, self.measures), add_totals, progress)
-        self.buckets.derive_from(self.instants, self._bucket)
+        self.instants.add(add_totals(as_totals(readings, self.measures)), progress)
+        self.buckets.recompute(self.instants, self._bucket)
 
     def _bucket(self, instants: DataFrame) -> DataFrame:
         means = {name: F.avg(mean_of_totals(name)) for name in self.measures}
-        return resample(instants, means | {"n_readings": F.sum("n_readings"), "n_instants": F.count("*")})
+        counts = {"n_readings": F.sum("n_readings"), "n_instants": F.count("*")}
+        return resample(add_totals(instants), means | counts)
 
 
 def refresh_room_buckets(
-    spark: SparkSession, tables: Tables, *, output: str | None = None, loads: int = 3, slice_hours: int = SLICE_HOURS
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    output: str | None = None,
+    loads: int = 3,
+    partition_hours: int = PARTITION_HOURS,
 ) -> DataFrame:
     """Bring the stored radiator buckets up to date without rebuilding their history.
 
     The store records the highest row id that it holds. Rows beyond it are applied in `loads` ranges of id, so
-    a stop loses at most one load's work. Each load writes only the buckets that its readings touch.
+    a stop loses at most one load's work. Each load rewrites only the partitions that its readings touch.
     """
     if loads < 1:
         raise ValueError("At least one load is needed")
     data = SensorData.open(spark, tables)
-    store = BucketStore(spark, output_folder(spark, output, "radiator-buckets"), ["delta_t"], slice_hours)
+    store = BucketStore(spark, output_folder(spark, output, "radiator-buckets"), ["delta_t"], partition_hours)
     pending = data.table(RADIATORS.name)
-    if store.instants.progress is not None:
-        pending = pending.where(F.col("id") > store.instants.progress)
+    if store.instants.last_batch is not None:
+        pending = pending.where(F.col("id") > store.instants.last_batch)
 
     for first, last in _id_ranges(*pending.select(F.min("id"), F.max("id")).first(), loads):
         load = data.room_readings(RADIATORS, store.measures, pending.where(F.col("id").between(first, last)))
@@ -87,7 +93,7 @@ def refresh_room_buckets(
 
 
 def _id_ranges(lowest: int | None, highest: int | None, count: int) -> list[tuple[int, int]]:
-    """Equal inclusive ranges. Without ids there is an empty one, whose load finishes an interrupted earlier one."""
+    """Equal inclusive ranges. Without ids there is an empty one, whose load creates the tables."""
     if lowest is None:
         return [(_BEFORE_ALL_IDS, _BEFORE_ALL_IDS)]
     cuts = sorted({lowest + (highest + 1 - lowest) * part // count for part in range(count + 1)})

@@ -72,10 +72,16 @@ class FileSystem:
         if system.exists(location) or not system.rename(draft_location, location):
             raise FileExistsError(f"{path} was written by another job")
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder, unless it exists."""
+        system, location = self._resolve(path)
+        system.mkdirs(location)
+
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a new, unused path on the same file system."""
         system, location = self._resolve(target)
-        system.mkdirs(location.getParent())
+        if not system.exists(parent := location.getParent()):
+            system.mkdirs(parent)
         if system.exists(location) or not system.rename(self._resolve(source)[1], location):
             raise OSError(f"Cannot move {source} to {target}")
 

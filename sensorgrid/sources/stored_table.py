@@ -2,7 +2,7 @@
 
 Every write goes to a new folder under ``data/``. A small file under ``commits/`` then names the folders that
 make up the table, together with the job's progress. A job that stops before that file exists has changed
-nothing, and one that stops after it knows how far it got. Nothing is overwritten, so readers of a recent version
+nothing, and one that stops after it knows how far it got. Nothing is overwritten, so readers of an earlier version
 are never disturbed. A table has one writer at a time.
 """
 
@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,14 +19,6 @@ from sensorgrid.sources.filesystem import FileSystem
 
 Progress = int | str | None
 
-# What the rows of a live table carry besides their own columns.
-CLOCK, VERSION, REMOVED = "_clock", "_version", "_removed"
-
-# So many appended folders of like size are merged into one.
-MERGED_FOLDERS = 8
-# A running job removes a folder that it wrote itself once so many further versions have done without it.
-KEPT_VERSIONS = 6
-
 _SLICE = "slice_no"
 _WHOLE = "all"
 
@@ -41,7 +33,6 @@ class _Commit:
     folders: dict[str, list[str]] = field(default_factory=dict)
     changed_in: dict[str, int] = field(default_factory=dict)
     progress: Progress = None
-    key: list[str] = field(default_factory=list)
 
 
 class StoredTable:
@@ -53,10 +44,7 @@ class StoredTable:
         commits = self._files.names(f"{path}/commits")
         latest = json.loads(self._files.first_line(f"{path}/commits/{commits[-1]}")) if commits else {}
         self._commit = _Commit(**latest)
-        self.slice_by, self.key = self._commit.slice_by, self._commit.key
-        # The folders that this very object wrote, each with the last version that used it.
-        self._made: dict[str, int] = {}
-        self._counted: dict[str, int] = {}
+        self.slice_by = self._commit.slice_by
 
     @property
     def version(self) -> int:
@@ -75,7 +63,7 @@ class StoredTable:
 
     @property
     def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now. Unless it has a `key`, they hold exactly its rows."""
+        """The Parquet folders that make up the table now."""
         return self._paths(self._commit.folders.values())
 
     def superseded_folders(self) -> list[str]:
@@ -88,8 +76,8 @@ class StoredTable:
         return progress is not None and self.progress is not None and progress <= self.progress
 
     def read(self) -> DataFrame:
-        """The rows of the current version. The frame keeps showing that version for `KEPT_VERSIONS` later writes."""
-        return self._visible(self._newest(self._commit.folders, F.lit(True)))
+        """The rows of the current version. The frame keeps showing that version after later writes."""
+        return self._scan(self.folders)
 
     def replace(
         self,
@@ -109,46 +97,7 @@ class StoredTable:
         """Add rows, unless the load numbered `progress` is already in the table."""
         if not self.has_applied(progress):
             grown = {key: self._commit.folders.get(key, []) + new for key, new in self._write_slices(df).items()}
-            self._publish(df, self._compacted(grown, df.schema), progress)
-
-    def _compacted(self, slices: dict[str, list[str]], schema: StructType) -> dict[str, list[str]]:
-        """Merge the newest folders of a slice where that at least doubles each, so that a row is seldom rewritten."""
-        starts = {}
-        for name, folders in slices.items():
-            if len(folders) >= MERGED_FOLDERS:
-                sizes = self._row_counts(folders, schema)
-                places = range(len(folders) - MERGED_FOLDERS, -1, -1)
-                starts |= {name: place for place in places if sum(sizes[place:]) >= 2 * max(sizes[place:])}
-        if not starts:
-            return slices
-        rows = self._scan(self._paths(slices[name][start:] for name, start in starts.items()), schema)
-        merged = self._write_slices(self._newest_per_key(rows))
-        return slices | {name: slices[name][:start] + merged.get(name, []) for name, start in starts.items()}
-
-    def _row_counts(self, folders: Sequence[str], schema: StructType) -> list[int]:
-        """A folder never changes, so it is counted once, which reads none of its columns."""
-        if unknown := [folder for folder in folders if folder not in self._counted]:
-            folder = F.regexp_extract("_metadata.file_path", f".*/(data/v[^/]+(/{_SLICE}=[^/]+)?)/", 1)
-            counts = self.spark.read.schema(schema).parquet(*self._paths([unknown])).groupBy(folder).count()
-            self._counted |= dict.fromkeys(unknown, 0) | dict(counts.collect())
-        return [self._counted[folder] for folder in folders]
-
-    def _newest(self, slices: Iterable[str], wanted: Column) -> DataFrame:
-        """The last version of each wanted row. A slice that lies in one folder has no others."""
-        folders = [self._commit.folders.get(name, []) for name in slices]
-        revised = [own for own in folders if self.key and len(own) > 1]
-        rows = self._scan(self._paths(own for own in folders if own not in revised)).where(wanted)
-        return rows.union(self._newest_per_key(self._scan(self._paths(revised)).where(wanted))) if revised else rows
-
-    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        if not self.key:
-            return rows
-        age = F.row_number().over(Window.partitionBy(*map(F.expr, self.key)).orderBy(F.desc(VERSION)))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-
-    @staticmethod
-    def _visible(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(REMOVED)).drop(CLOCK, VERSION, REMOVED) if REMOVED in rows.columns else rows
+            self._publish(df, grown, progress)
 
     def _paths(self, slices: Iterable[list[str]]) -> list[str]:
         return [f"{self.path}/{folder}" for folders in slices for folder in folders]
@@ -163,17 +112,11 @@ class StoredTable:
         folder = f"data/v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
         gathered = df.hint("rebalance", *partition_by) if partition_by else df
-        if CLOCK in df.columns:
-            gathered = gathered.sortWithinPartitions(*partition_by, CLOCK)
         gathered.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
     def _write_slices(self, df: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, list[str]]:
-        return {_WHOLE: [self._own(self._write(df, partition_by))]}
-
-    def _own(self, folder: str) -> str:
-        self._made[folder] = self.version
-        return folder
+        return {_WHOLE: [self._write(df, partition_by)]}
 
     def _publish(self, df: DataFrame, changes: dict[str, list[str]], progress: Progress) -> None:
         version = self.version + 1
@@ -184,24 +127,10 @@ class StoredTable:
             {key: folders for key, folders in (self._commit.folders | changes).items() if folders},
             self._commit.changed_in | dict.fromkeys(changes, version),
             self.progress if progress is None else progress,
-            self.key,
         )
         draft, final = f"{self.path}/commits/_{uuid.uuid4().hex}", f"{self.path}/commits/{version:010d}.json"
         self._files.publish(json.dumps(asdict(commit)), draft, final)
         self._commit = commit
-        self._expire()
-
-    def _expire(self) -> None:
-        used = {folder for folders in self._commit.folders.values() for folder in folders}
-        self._counted = {folder: count for folder, count in self._counted.items() if folder in used}
-        for folder, last_used in list(self._made.items()):
-            if folder in used:
-                self._made[folder] = self.version
-            elif last_used + KEPT_VERSIONS < self.version:
-                del self._made[folder]
-                write = folder.partition(f"/{_SLICE}=")[0]
-                has_other_slices = any(other.startswith(write) for other in self._made)
-                self._files.remove_own(f"{self.path}/{folder if has_other_slices else write}")
 
 
 class SlicedTable(StoredTable):
@@ -232,7 +161,7 @@ class SlicedTable(StoredTable):
 
     def read_slices(self, slices: Iterable[int]) -> DataFrame:
         """The rows of some slices; the others are not opened."""
-        return self._visible(self._newest(map(str, sorted(slices)), F.lit(True)))
+        return self._scan(self._paths(self._commit.folders.get(str(number), []) for number in sorted(slices)))
 
     def replace_slices(self, df: DataFrame, slices: Iterable[int], progress: Progress = None) -> None:
         """Make `df` the whole content of `slices`, and of any other slice in which its rows fall."""
@@ -243,4 +172,4 @@ class SlicedTable(StoredTable):
             raise ValueError("A sliced table is partitioned by its slices only")
         folder = self._write(df.withColumn(_SLICE, self.slice_number), [_SLICE])
         names = self._files.names(f"{self.path}/{folder}")
-        return {name.removeprefix(f"{_SLICE}="): [self._own(f"{folder}/{name}")] for name in names}
+        return {name.removeprefix(f"{_SLICE}="): [f"{folder}/{name}"] for name in names}

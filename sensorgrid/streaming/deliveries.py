@@ -12,6 +12,7 @@ from sensorgrid.sources.catalog import CSV_EXPORTS, FORECAST_BLOCKS, FORECAST_VA
 from sensorgrid.sources.csv_exports import READING_KINDS, parse_records, rejected_records, typed_records
 from sensorgrid.sources.forecast_blocks import forecast_steps, malformed_blocks
 from sensorgrid.sources.sensor_data import Tables
+from sensorgrid.sources.stored_table import StoredTable
 from sensorgrid.streaming.live import LiveJob, Pace
 
 
@@ -60,22 +61,24 @@ def stream_latest_forecast(
     Blocks that cannot be used are kept, with their reason, in ``malformed_blocks``.
     """
     job = LiveJob(spark, tables, output, pace, "live-forecast")
-    forecast = job.live_table("forecast", ["site", "step_epoch"], F.col("step_epoch"))
+    offers, forecast = job.batch_table("offers", F.col("step_epoch")), job.result_table("forecast", F.col("step_epoch"))
     malformed = job.table("malformed_blocks")
 
-    def set_aside(batch: DataFrame, number: int) -> None:
-        blocks = malformed_blocks(batch)
-        unseen = blocks.join(malformed.read(), "forecast_id", "left_anti") if malformed.exists else blocks
-        malformed.append(unseen, number)
-
     def apply(batch: DataFrame, number: int) -> None:
-        steps = forecast_steps(batch.where(F.col("site").isNotNull()))
-        concurrently(spark, [lambda: forecast.merge(steps, _newest_steps, number), lambda: set_aside(batch, number)])
+        steps = _newest_steps(forecast_steps(batch.where(F.col("site").isNotNull())))
+        concurrently(spark, [lambda: offers.add(steps, number), lambda: set_aside_malformed(batch, malformed, number)])
+        forecast.recompute(offers, _newest_steps)
 
     job.run(job.feed(FORECAST_BLOCKS), apply)
     return forecast.read().drop("issued_at")
 
 
+def set_aside_malformed(batch: DataFrame, table: StoredTable, number: int) -> None:
+    """Add a batch's unusable blocks to a table, unless a copy is there already."""
+    blocks = malformed_blocks(batch)
+    table.append(blocks.join(table.read(), "forecast_id", "left_anti") if table.exists else blocks, number)
+
+
 def _newest_steps(steps: DataFrame) -> DataFrame:
     newest = F.max(F.struct("issued_at", "forecast_id", "step_seconds", *FORECAST_VARIABLES))
     return steps.groupBy("site", "step_epoch").agg(newest.alias("newest")).select("site", "step_epoch", "newest.*")

@@ -25,7 +25,7 @@ from sensorgrid.plans.linking import DEVICE, device_activity
 from sensorgrid.plans.quality import OUTAGE_MINUTES
 from sensorgrid.runtime import checkpoint, materialize
 from sensorgrid.sources.catalog import CLIMATE, RADIATORS, SOURCES, WINDOWS
-from sensorgrid.sources.live_table import LiveTable
+from sensorgrid.sources.partitioned_table import ResultTable
 from sensorgrid.sources.sensor_data import Tables
 from sensorgrid.streaming.live import LiveJob, Pace
 
@@ -43,7 +43,12 @@ def stream_dedupe_messages(
     either is a message of its own.
     """
     job = LiveJob(spark, tables, output, pace, "live-radiator-messages")
-    messages = job.live_table("messages", _MESSAGE, _message_clock())
+    arrivals, messages = job.batch_table("arrivals", _message_clock()), job.result_table("messages", _message_clock())
+
+    def apply(batch: DataFrame, number: int) -> None:
+        arrivals.add(_first_copies(batch), number)
+        messages.recompute(arrivals, _first_copies)
+
     copies = job.feed(RADIATORS.name).select(
         "id",
         "radiator_id",
@@ -52,7 +57,7 @@ def stream_dedupe_messages(
         finite("delta_t").alias("delta_t"),
         F.lit(1).cast("long").alias("n_copies"),
     )
-    job.run(copies, lambda batch, number: messages.merge(batch, _first_copies, number))
+    job.run(copies, apply)
     return messages.read()
 
 
@@ -86,7 +91,7 @@ def stream_sensor_sessions(
     sensor that end late enough to touch one.
     """
     job = LiveJob(spark, tables, output, pace, "live-sensor-sessions")
-    sessions = job.live_table("sessions", ["sensor_id", "session_end"], "session_end")
+    sessions = job.result_table("sessions", "session_end")
 
     def apply(batch: DataFrame, number: int) -> None:
         if sessions.has_applied(number):
@@ -94,14 +99,14 @@ def stream_sensor_sessions(
         # A bucket is shorter than an outage, so its readings always share a session.
         extent = {"session_start": F.min("ts"), "session_end": F.max("ts"), "n_readings": F.count("*")}
         pieces = _merge_sessions(resample(batch, extent, ["sensor_id"]))
-        if not sessions.slices:
-            sessions.append(pieces, number)
+        if not sessions.partitions:
+            sessions.overwrite(pieces, number)
             return
         pieces = materialize(pieces)
         reach = pieces.groupBy("sensor_id").agg((F.min("session_start") - minutes(OUTAGE_MINUTES)).alias("since"))
         nearby = sessions.read_between(reach, wall_seconds("since")).join(reach, "sensor_id")
         old = nearby.where(F.col("session_end") >= F.col("since")).drop("since")
-        sessions.revise(old, _merge_sessions(pieces.unionByName(old)), number)
+        sessions.replace_rows(old, _merge_sessions(pieces.unionByName(old)), number)
 
     job.run(job.feed(CLIMATE.name).selectExpr("sensor_id", "tijdstip AS ts").dropna(), apply)
     return sessions.read()
@@ -159,26 +164,26 @@ def stream_window_changes(
 ) -> DataFrame:
     """Keep ``events`` current: the moments at which a window contact was 'opened' or 'closed'.
 
-    A late report can create or move the event after it, so reports are kept in ``readings``. A batch rereads only its
-    own contacts' hours, to update ``turns``: the first report of each hour and those that differ from the one before.
+    A late report can create or move the event after it, so reports are kept in ``readings``. A batch rereads only the
+    partitions that it touches, to update ``turns``: each hour's first report and those that differ from the one before.
     Events follow from the turns, starting from each contact's latest event, which ``contacts`` holds. ``events`` also
     has each contact's first report, as 'first_seen', from which its first change is timed.
     """
     job = LiveJob(spark, tables, output, pace, "live-window-events")
-    readings, turns = job.live_table("readings", []), job.live_table("turns", ["id"])
-    events, contacts = job.live_table("events", ["id"], "tijdstip"), job.table("contacts")
+    readings, turns = job.batch_table("readings"), job.result_table("turns")
+    events, contacts = job.result_table("events", "tijdstip"), job.table("contacts")
 
     def apply(batch: DataFrame, number: int) -> None:
-        readings.append(batch, number)
-        turns.derive_from(readings, _hourly_turns, "raam_id", HOUR_MINUTES)
-        if contacts.has_applied(turns.version):
+        readings.add(batch, number)
+        turns.recompute(readings, _hourly_turns)
+        if contacts.has_applied(number):
             return
         if contacts.exists:
-            latest = _revise_events(events, turns, contacts.read(), contacts.progress)
+            latest = _revise_events(events, turns, contacts.read(), batch)
         else:
-            events.append(_changes(turns.read()), turns.version)
+            events.overwrite(_changes(turns.read()), number)
             latest = _latest_events(events.read())
-        contacts.replace(latest, progress=turns.version)
+        contacts.replace(latest, progress=number)
 
     reports = job.feed(WINDOWS.name).where(F.col("raam_id").isNotNull() & F.col("raamopen").isin(0, 1))
     named = reports.withColumn("raam_id", normalize_id("raam_id"))
@@ -192,22 +197,24 @@ def _hourly_turns(reports: DataFrame) -> DataFrame:
     return with_previous(reports, ["ts", "is_open"], ["raam_id"]).where(~repeats).select(*reports.columns)
 
 
-def _revise_events(events: LiveTable, turns: LiveTable, latest: DataFrame, applied: int) -> DataFrame:
-    """Redo each contact's events from its first changed turn on, and return every contact's latest event."""
-    changed = Lookup.of(turns.changed_since(applied).groupBy("raam_id").agg(F.min("ts").alias("since")))
+def _revise_events(events: ResultTable, turns: ResultTable, latest: DataFrame, batch: DataFrame) -> DataFrame:
+    """Redo each contact's events from its first report in the batch on, and return every contact's latest event."""
+    changed = Lookup.of(batch.groupBy("raam_id").agg(F.min("ts").alias("since")))
     is_redone = F.coalesce(F.col("tijdstip") >= F.col("since"), F.lit(False))
     known = changed.attach(latest, ["raam_id"], "left")
-    # Only a turn before its contact's latest event needs the events before that one.
+    # Only a report before its contact's latest event needs stored events. Each tells when the one before it was.
     late = Lookup.of(known.where(is_redone).select("raam_id", "since"))
     if not late.is_empty:
-        known = materialize(known.where(~is_redone).unionByName(late.attach(events.read(), ["raam_id"])))
+        following = late.attach(events.read_between(late.rows, wall_seconds("since")), ["raam_id"]).where(is_redone)
+        stored = events.read_between(following, events.clock - F.coalesce("seconds_in_previous_state", F.lit(0)) - 1)
+        known = materialize(known.where(~is_redone).unionByName(late.attach(stored, ["raam_id"])))
     settled = _latest_events(known.where(~is_redone))
 
     later = changed.attach(turns.read_between(changed.rows, wall_seconds("since")), ["raam_id"])
     seeds = settled.where(F.col("since").isNotNull()).withColumnRenamed("tijdstip", "ts").select(*later.columns)
     reports = materialize(stack([later.where(F.col("ts") >= F.col("since")), seeds]))
     redone = materialize(changed.attach(_changes(reports), ["raam_id"]).where(is_redone).select(*latest.columns))
-    events.revise(known.where(is_redone), redone, turns.version)
+    events.replace_rows(known.where(is_redone).drop("since"), redone, turns.last_batch)
     return _latest_events(stack([redone, settled.drop("since")]))
 
 

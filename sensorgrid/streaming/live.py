@@ -1,21 +1,21 @@
 """What all live jobs share: file feeds with declared schemas, and exactly-once updates of stored tables.
 
-Readings may be hours late and must still count, so no watermark could ever release streaming state. Jobs
-whose state grows with time therefore keep it in stored tables, and write for each micro-batch only the rows that
-it changes. Every table records the last batch that it holds, so a batch that Spark replays after a stop
-changes nothing.
+Readings may be months late and must still count, so no watermark could release all streaming state. Jobs therefore
+store each batch's totals under its number, and recompute only the partitions of time that it touches. Every table knows
+the last batch that it holds, so a batch that Spark replays after a stop changes nothing.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorgrid.functions.time import wall_seconds
 from sensorgrid.runtime import output_folder, releasing_intermediates
 from sensorgrid.sources.catalog import TABLE_COLUMNS, Source, ddl
 from sensorgrid.sources.filesystem import FileSystem
-from sensorgrid.sources.live_table import SLICE_HOURS, LiveTable
+from sensorgrid.sources.partitioned_table import PARTITION_HOURS, BatchTable, ResultTable, holds_batches
 from sensorgrid.sources.sensor_data import SensorData, Tables
 from sensorgrid.sources.stored_table import StoredTable
 
@@ -31,12 +31,44 @@ class Pace:
     """How a live job runs. By default it takes in all files that have landed, and then returns.
 
     With `trigger_every`, such as '10 minutes', it keeps running. `files_per_batch` limits a micro-batch.
-    `slice_hours` is the stretch of time that a table keeps in one folder, and is fixed on the first run.
+    `partition_hours` is the stretch of time that a table keeps in one folder, and so the least that a batch rewrites.
+    It is fixed on the first run. Choose 1 for feeds that fill a good-sized file every hour.
     """
 
     trigger_every: str | None = None
     files_per_batch: int = 1000
-    slice_hours: int = SLICE_HOURS
+    partition_hours: int = PARTITION_HOURS
+
+
+@dataclass
+class Stage:
+    """A stream, and what to `apply` to each of its micro-batches and their numbers."""
+
+    stream: DataFrame
+    apply: Callable[[DataFrame, int], None]
+    output_mode: str = "update"
+    has_run: bool = False
+
+
+class Clock:
+    """The greatest time that a job's feeds have reached, as a number that outlives a stop."""
+
+    def __init__(self, table: StoredTable) -> None:
+        self._table = table
+
+    @property
+    def now(self) -> int | None:
+        """None until a feed has had a row."""
+        return self._table.progress
+
+    def after(self, newest: int | None) -> int | None:
+        """What the time is once a batch with this newest time, if it has any, is taken in."""
+        return max((time for time in (self.now, newest) if time is not None), default=None)
+
+    def advance(self, newest: int | None) -> None:
+        """Record that, as the last thing that a batch does."""
+        if (time := self.after(newest)) != self.now:
+            self._table.replace(self._table.spark.range(time, time + 1, 1, 1).toDF("time"), progress=time)
 
 
 class LiveJob:
@@ -48,7 +80,8 @@ class LiveJob:
         self.folder = output_folder(spark, output, label)
         # Without its checkpoint a stream numbers its batches anew, and the tables would skip them as replays.
         stored = FileSystem(spark).names(self.folder)
-        if _CHECKPOINT not in stored and any(self.table(name).progress is not None for name in stored):
+        is_fed = (self.table(name).progress is not None or holds_batches(spark, self._path(name)) for name in stored)
+        if _CHECKPOINT not in stored and any(is_fed):
             raise FileNotFoundError(f"{self.folder} holds tables but no stream checkpoint; choose a new output folder")
 
     def feed(self, name: str) -> DataFrame:
@@ -65,36 +98,66 @@ class LiveJob:
         """The feed of a bridged source, joined to the rooms that its devices had when the job started."""
         return self.data.room_readings(source, measures, self.feed(source.name)).select("room", "ts", *measures)
 
+    def follow(self, table: BatchTable, schema: str) -> DataFrame:
+        """One of this job's own tables as a stream, for a later stage."""
+        FileSystem(self.spark).make_folder(table.path)
+        reader = self.spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, recursiveFileLookup=True)
+        return reader.parquet(table.path)
+
     def table(self, name: str) -> StoredTable:
-        """One of this job's tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}")
+        """One of this job's tables that is replaced or added to as a whole."""
+        return StoredTable(self.spark, self._path(name))
+
+    def batch_table(self, name: str, clock: Column | str = "ts") -> BatchTable:
+        """A table of what each batch brought. Its clock is a wall-clock column, or a count of seconds."""
+        return BatchTable(self.spark, self._path(name), _in_seconds(clock), self.pace.partition_hours)
+
+    def result_table(self, name: str, clock: Column | str = "ts") -> ResultTable:
+        """A table whose partitions are replaced, with a clock like that of `batch_table`."""
+        return ResultTable(self.spark, self._path(name), _in_seconds(clock), self.pace.partition_hours)
 
-    def live_table(self, name: str, key: Sequence[str] = ("room", "ts"), clock: Column | str = "ts") -> LiveTable:
-        """One of this job's tables that is updated by key. Its clock is a wall-clock column, or a count of seconds."""
-        seconds = wall_seconds(clock) if isinstance(clock, str) else clock
-        return LiveTable(self.spark, f"{self.folder}/{name}", key, seconds, self.pace.slice_hours)
+    def clock(self) -> Clock:
+        """This job's time."""
+        return Clock(self.table("clock"))
 
-    def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+    def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "update") -> None:
         """Pass every micro-batch and its number to `apply`, until the stream has caught up or is stopped.
 
         The batch of a stream that aggregates holds the groups that have changed.
         """
-        has_run = False
-
+        self.run_stages(Stage(stream, apply, output_mode))
+
+    def run_stages(self, *stages: Stage) -> None:
+        """Run streams that may `follow` earlier ones: in turn to catch up, or else together until one ends."""
+        numbered = list(enumerate(stages))
+        for together in [numbered] if self.pace.trigger_every else [[each] for each in numbered]:
+            queries = []
+            try:
+                queries.extend(self._start(stage, _CHECKPOINT + "_after" * place) for place, stage in together)
+                while not any(query.awaitTermination(1) for query in queries):
+                    pass
+            finally:
+                for query in queries:
+                    query.stop()
+            for _, stage in together:
+                if not stage.has_run:
+                    # An empty batch creates the tables of a feed without files; existing tables skip it.
+                    stage.apply(self.spark.createDataFrame([], stage.stream.schema).limit(0), _BEFORE_ALL_BATCHES)
+
+    def _start(self, stage: Stage, checkpoint: str) -> StreamingQuery:
         def apply_batch(batch: DataFrame, number: int) -> None:
-            nonlocal has_run
             with releasing_intermediates(self.spark):
-                apply(batch, number)
-            has_run = True
+                stage.apply(batch, number)
+            stage.has_run = True
 
         interval = self.pace.trigger_every
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
-        query = writer.start(checkpointLocation=f"{self.folder}/{_CHECKPOINT}")
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-        if not has_run:
-            # An empty batch creates the tables of a feed without files; existing tables skip it.
-            apply(self.spark.createDataFrame([], stream.schema).limit(0), _BEFORE_ALL_BATCHES)
+        writer = stage.stream.writeStream.outputMode(stage.output_mode).foreachBatch(apply_batch).trigger(**trigger)
+        return writer.start(checkpointLocation=self._path(checkpoint))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+
+def _in_seconds(clock: Column | str) -> Column:
+    return wall_seconds(clock) if isinstance(clock, str) else clock

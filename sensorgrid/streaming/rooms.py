@@ -26,7 +26,7 @@ def stream_room_buckets(
 ) -> DataFrame:
     """Keep ``buckets`` current: each room's 10-minute climate, averaged per instant first, as the cleaners do."""
     job = LiveJob(spark, tables, output, pace, "live-climate")
-    store = BucketStore(spark, job.folder, list(CLIMATE.measures), pace.slice_hours)
+    store = BucketStore(spark, job.folder, list(CLIMATE.measures), pace.partition_hours)
     job.run(job.room_feed(CLIMATE, store.measures), store.add)
     return store.buckets.read().drop("n_instants")
 
@@ -39,15 +39,16 @@ def stream_climate_occupancy_join(
     Each side adds to its own totals of a shared row, so neither has to wait for the other.
     """
     job = LiveJob(spark, tables, output, pace, "live-climate-occupancy")
-    totals, joined = job.live_table("totals"), job.live_table("joined")
+    totals, joined = job.batch_table("totals"), job.result_table("joined")
 
     def both_sides(rows: DataFrame) -> DataFrame:
         means = (mean_of_totals(name).alias(name) for name in ("co2", "aantal_personen"))
-        return rows.dropna(subset=["n_climate", "n_counter"]).select("room", "ts", *means, "n_climate", "n_counter")
+        complete = add_totals(rows).dropna(subset=["n_climate", "n_counter"])
+        return complete.select("room", "ts", *means, "n_climate", "n_counter")
 
     def apply(batch: DataFrame, number: int) -> None:
-        totals.merge(batch, add_totals, number)
-        joined.derive_from(totals, both_sides)
+        totals.add(add_totals(batch), number)
+        joined.recompute(totals, both_sides)
 
     climate = as_totals(job.room_feed(CLIMATE, ["co2"]), ["co2"], "n_climate")
     counts = as_totals(job.room_feed(COUNTERS, ["aantal_personen"]), ["aantal_personen"], "n_counter")
@@ -63,10 +64,11 @@ def stream_co2_alerts(
     An alert is withdrawn when late readings bring its mean back down.
     """
     job = LiveJob(spark, tables, output, pace, "live-co2-alerts")
-    totals, alerts = job.live_table("totals"), job.live_table("alerts", ["room", "window_start"], "window_start")
+    totals, alerts = job.batch_table("totals"), job.result_table("alerts", "window_start")
 
     def above_limit(windows: DataFrame) -> DataFrame:
-        return windows.where(mean_of_totals("co2") > limit).select(
+        stuffy = add_totals(windows).where(mean_of_totals("co2") > limit)
+        return stuffy.select(
             "room",
             F.col("ts").alias("window_start"),
             mean_of_totals("co2").alias("mean_co2"),
@@ -75,8 +77,8 @@ def stream_co2_alerts(
         )
 
     def apply(batch: DataFrame, number: int) -> None:
-        totals.merge(batch, add_totals, number)
-        alerts.derive_from(totals, above_limit)
+        totals.add(add_totals(batch), number)
+        alerts.recompute(totals, above_limit)
 
     sliding = F.window("ts", f"{ALERT_WINDOW_MINUTES} minutes", f"{BUCKET_MINUTES} minutes")
     readings = job.room_feed(CLIMATE, ["co2"]).where(F.col("co2").isNotNull()).withColumn("ts", sliding.start)

@@ -14,7 +14,6 @@ from sensorgrid.functions.time import (
 )
 from sensorgrid.models.co2 import OWN_HISTORY, with_co2_history
 from sensorgrid.models.ridge import RoomModel
-from sensorgrid.models.short_term import HISTORY_STEPS
 from sensorgrid.operators.align import stack
 from sensorgrid.operators.features import HORIZON_STEPS, with_targets
 from sensorgrid.operators.impute import count_gaps
@@ -28,7 +27,7 @@ from sensorgrid.plans.cleaning import FLAGS, RECIPES, Recipe
 from sensorgrid.plans.linking import DEVICE
 from sensorgrid.runtime import checkpoint, concurrently, materialize
 from sensorgrid.sources.catalog import BRIDGED_SOURCES, CLIMATE, VENTILATION, WEATHER, WINDOWS
-from sensorgrid.sources.live_table import LiveTable
+from sensorgrid.sources.partitioned_table import BatchTable, PartitionedTable, ResultTable
 from sensorgrid.sources.sensor_data import SensorData, Tables
 from sensorgrid.streaming.live import LiveJob, Pace
 
@@ -48,7 +47,7 @@ def stream_score_co2(
     late reading also revises the predictions that follow it.
     """
     job = LiveJob(spark, tables, output, pace, "live-co2-forecast")
-    totals, predictions, stored = job.live_table("totals"), job.live_table("predictions"), job.table("model")
+    totals, predictions, stored = job.batch_table("totals"), job.result_table("predictions"), job.table("model")
     if not stored.exists:
         history = with_co2_history(job.data.room_buckets({CLIMATE: ["co2"]}, [training]))
         samples = with_targets(history, ["co2"], horizons=[HORIZON_STEPS]).withColumnRenamed("target_co2", "actual")
@@ -56,11 +55,11 @@ def stream_score_co2(
     model = RoomModel.load(OWN_HISTORY, stored)
 
     def score(buckets: DataFrame) -> DataFrame:
-        return score_co2(buckets.select("room", "ts", mean_of_totals("co2").alias("co2")), model, training)
+        return score_co2(add_totals(buckets).select("room", "ts", mean_of_totals("co2").alias("co2")), model, training)
 
     def apply(batch: DataFrame, number: int) -> None:
-        totals.merge(batch, add_totals, number)
-        predictions.derive_from(totals, score, look_back=HISTORY_STEPS)
+        totals.add(add_totals(batch), number)
+        predictions.recompute(totals, score, looks_back=True)
 
     needed = job.room_feed(CLIMATE, ["co2"]).where(F.col("ts") >= training.end - minutes(DAY_MINUTES))
     job.run(as_totals(needed, ["co2"]).withColumn("ts", bucket_start("ts")), apply)
@@ -84,25 +83,25 @@ def stream_feature_table(
     ``dropped_rooms`` lists the rooms that have no rows yet, with their ``missing_features``.
     """
     job = LiveJob(spark, tables, output, pace, "live-features")
-    totals, features = job.live_table("totals"), job.live_table("features")
+    totals, features = job.batch_table("totals"), job.result_table("features")
     extents, dropped = job.table("extents"), job.table("dropped_rooms")
 
     def apply(batch: DataFrame, number: int) -> None:
-        totals.merge(_link_remaining(job.data, batch), add_totals, number)
-        if extents.has_applied(totals.version):
+        if extents.has_applied(number):
             return
-        changed = materialize(_pooled(totals.changed_since(extents.progress)))
+        arrived = materialize(add_totals(_link_remaining(job.data, batch)))
+        _, changed = concurrently(spark, [lambda: totals.add(arrived, number), lambda: materialize(_pooled(arrived))])
         before = extents.read() if extents.exists else None
         after = checkpoint(_extents(changed, before))
 
         def serve() -> None:
             if before is None:
-                features.append(densify(changed, fill=_carry_latest), totals.version)
-            elif not features.has_applied(totals.version):
+                features.overwrite(densify(changed, fill=_carry_latest), number)
+            elif not features.has_applied(number):
                 _serve(totals, features, _stale_spans(totals, changed, before, after))
 
         concurrently(spark, [serve, lambda: dropped.replace(_dropped_rooms(job.data.rooms, after))])
-        extents.replace(after, progress=totals.version)
+        extents.replace(after, progress=number)
 
     job.run(stack(_feed_totals(job, recipe) for recipe in RECIPES.values()), apply)
     return features.read()
@@ -137,7 +136,7 @@ def _link_remaining(data: SensorData, batch: DataFrame) -> DataFrame:
 
 def _pooled(totals: DataFrame) -> DataFrame:
     pooled = {name: F.max(f"{name}_max") if flag else F.avg(mean_of_totals(name)) for name, flag in _IS_FLAG.items()}
-    return resample(totals, pooled)
+    return resample(add_totals(totals), pooled)
 
 
 def _extents(buckets: DataFrame, before: DataFrame | None) -> DataFrame:
@@ -158,7 +157,7 @@ def _dropped_rooms(rooms: DataFrame, extents: DataFrame) -> DataFrame:
     return rooms.join(extents, "room", "left").select(*rooms.columns, missing).where(F.size("missing_features") > 0)
 
 
-def _stale_spans(totals: LiveTable, changed: DataFrame, before: DataFrame, after: DataFrame) -> Lookup:
+def _stale_spans(totals: BatchTable, changed: DataFrame, before: DataFrame, after: DataFrame) -> Lookup:
     """The stretches of each room, ``first_ts`` to ``last_ts``, in which served rows may change or are new.
 
     A changed value is carried until its feature is next seen. That is nearly always within the next hour; otherwise the
@@ -184,10 +183,10 @@ def _stale_spans(totals: LiveTable, changed: DataFrame, before: DataFrame, after
     return Lookup.of(merge_runs(pieces, ["room"], BUCKET_MINUTES, {}).toDF("room", "first_ts", "last_ts"))
 
 
-def _serve(totals: LiveTable, features: LiveTable, spans: Lookup) -> None:
+def _serve(totals: BatchTable, features: ResultTable, spans: Lookup) -> None:
     """Recompute the rows of some stretches. The served row just before each stands in for all earlier history."""
 
-    def around(table: LiveTable, steps_before: int) -> DataFrame:
+    def around(table: PartitionedTable, steps_before: int) -> DataFrame:
         first = F.col("first_ts") - minutes(steps_before * BUCKET_MINUTES)
         past = F.col("last_ts") + minutes(BUCKET_MINUTES)
         rows = table.read_between(spans.rows, wall_seconds(first), wall_seconds(past) - 1)
@@ -196,8 +195,10 @@ def _serve(totals: LiveTable, features: LiveTable, spans: Lookup) -> None:
     stored, is_seed = materialize(around(features, 1)), F.col("ts") < F.col("first_ts")
     seeds = stored.where(is_seed).select("room", "ts", *FEATURES)
     grid = spans.rows.withColumn("first_ts", F.col("first_ts") - minutes(BUCKET_MINUTES))
-    rows = densify(materialize(stack([_pooled(around(totals, 0)), seeds])), spans=grid, fill=_carry_latest)
-    features.revise(stored.where(~is_seed), rows.join(seeds, ["room", "ts"], "left_anti"), totals.version)
+    buckets = _pooled(around(totals, 0).drop("first_ts", "last_ts"))
+    rows = densify(materialize(stack([buckets, seeds])), spans=grid, fill=_carry_latest)
+    served = rows.join(seeds, ["room", "ts"], "left_anti")
+    features.replace_rows(stored.where(~is_seed).select(*served.columns), served, totals.last_batch)
 
 
 def _carry_latest(grid: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
-"""Stop a job at the worst moment: when data has been written but not yet committed."""
+"""Stop a job at the worst moments: when data has been written but not yet committed, or only partly put in place."""
 
 import itertools
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 from sensorgrid.sources.filesystem import FileSystem
 
-_publish = FileSystem.publish
+_RENAMES = {name: getattr(FileSystem, name) for name in ("publish", "move")}
 _countdowns: dict[str, Iterator[int]] = {}
 _lock = threading.Lock()
 
@@ -17,23 +17,28 @@ class Stopped(Exception):
     """Stands in for a lost machine."""
 
 
-def _publish_unless_stopped(files: FileSystem, text: str, draft: str, path: str) -> None:
-    with _lock:
-        if any(path.startswith(folder) and next(countdown) == 1 for folder, countdown in _countdowns.items()):
-            raise Stopped(path)
-    _publish(files, text, draft, path)
+def _unless_stopped(rename: Callable) -> Callable:
+    def guarded(files: FileSystem, *arguments: str) -> None:
+        path = arguments[-1]
+        with _lock:
+            if any(path.startswith(folder) and next(countdown) == 1 for folder, countdown in _countdowns.items()):
+                raise Stopped(path)
+        rename(files, *arguments)
+
+    return guarded
 
 
 @contextmanager
 def stop_before_commit(folder: Path, number: int) -> Iterator[None]:
-    """Make the commit with this number (from 1) of any table under a folder fail. Safe across threads."""
+    """Make the commit or rename with this number (from 1) of any table under a folder fail. Safe across threads."""
     with _lock:
         _countdowns[str(folder)] = itertools.count(number, -1)
-        FileSystem.publish = _publish_unless_stopped
+        for name, rename in _RENAMES.items():
+            setattr(FileSystem, name, _unless_stopped(rename))
     try:
         yield
     finally:
         with _lock:
             del _countdowns[str(folder)]
-            if not _countdowns:
-                FileSystem.publish = _publish
+            for name, rename in _RENAMES.items() if not _countdowns else ():
+                setattr(FileSystem, name, rename)

@@ -12,6 +12,7 @@ from sensorgrid.plans.ingest import (
     upsert_climate_exports,
 )
 from sensorgrid.sources.catalog import CSV_EXPORTS, RADIATORS, SOURCES
+from sensorgrid.sources.partitioned_table import BatchTable
 from tests.support.compare import assert_same_rows, rows
 from tests.support.stops import Stopped, stop_before_commit
 
@@ -46,11 +47,11 @@ def test_buckets_resume_from_the_last_applied_id(spark, awkward, tmp_path):
     data = SensorData.open(spark, awkward.folder)
     so_far = data.with_tables({RADIATORS.name: data.table(RADIATORS.name).where("id <= 1000")})
     refresh_room_buckets(spark, so_far, output=str(tmp_path), loads=1)
-    assert StoredTable(spark, tmp_path / "instants").progress == 1000
+    assert BatchTable(spark, tmp_path / "instants", F.lit(0)).last_batch == 1000
 
     with stop_before_commit(tmp_path / "buckets", 2), pytest.raises(Stopped):
         refresh_room_buckets(spark, data, output=str(tmp_path), loads=2)
     result = refresh_room_buckets(spark, data, output=str(tmp_path))
 
     assert_same_rows(result, awkward.expected("refresh_room_buckets"))
-    assert StoredTable(spark, tmp_path / "instants").version == 3
+    assert len({folder.name for folder in tmp_path.glob("instants/stretch=*/batch=*")}) == 1 + 1 + 3

@@ -25,6 +25,8 @@ from tests.support.stops import Stopped, stop_before_commit
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 READING_TABLES = [source.name for source in SOURCES]
 DELIVERIES = 3
+# Per delivery, the renames before which successive attempts are stopped.
+STOPS = [[], [1], [3, 15]]
 
 
 def deliveries() -> list[dict[str, list[tuple]]]:
@@ -42,22 +44,23 @@ def deliveries() -> list[dict[str, list[tuple]]]:
 
 @pytest.fixture(scope="module")
 def interrupted(request, spark, tmp_path_factory):
-    """Each job's folder and final result, after a stop before the n-th commit of its n-th update."""
+    """Each job's folder and final result, after stops early and late in its second and third update."""
     root, parts = tmp_path_factory.mktemp("streams"), deliveries()
 
     def run(name):
         feeds, output = root / name / "feeds", root / name / "output"
-        catch_up = partial(STREAMS[name], spark, feeds, output=str(output), pace=Pace(slice_hours=14 * 24))
+        catch_up = partial(STREAMS[name], spark, feeds, output=str(output), pace=Pace(partition_hours=6))
         for number, delivery in enumerate(parts):
             for table, landed in delivery.items():
                 (feeds / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
                 pq.write_table(as_arrow(table, landed), feeds / f"{table}.parquet" / f"{number}.parquet")
-            try:
-                with stop_before_commit(output, number):
-                    result = catch_up()
-            except StreamingQueryException as error:
-                assert Stopped.__name__ in str(error)
-                result = catch_up()
+            for stop in [*STOPS[number], 0]:
+                try:
+                    with stop_before_commit(output, stop):
+                        result = catch_up()
+                    break
+                except (StreamingQueryException, Stopped) as error:
+                    assert isinstance(error, Stopped) or Stopped.__name__ in str(error)
         return output, result
 
     with started(request, "job", run) as runs:

@@ -1,7 +1,7 @@
-"""Following a feed costs about what its batches hold, however long the history and however late a row."""
+"""Following a feed writes only the hours that its batches touch, however long the history and however late a row."""
 
 import os
-from collections import Counter
+from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +13,7 @@ from sensorgrid.jobs import all_jobs
 from sensorgrid.models import co2
 from sensorgrid.models.ridge import RoomModel
 from sensorgrid.sources.catalog import CLIMATE
+from sensorgrid.sources.partitioned_table import PartitionedTable
 from sensorgrid.streaming.live import Pace
 from sensorgrid.streaming.serving import score_co2
 from tests.support.awkward import as_arrow, write_tables
@@ -22,21 +23,19 @@ from tests.support.running import started
 
 START, HISTORY, BATCHES = datetime(2023, 3, 27), 21 * 144, 20
 
-# Per job, the rows that the batches bring it, and how many rows each of them stands for in the job's tables together.
-LOADS = {
-    "stream_feature_table": (105, 2),
-    "stream_window_changes": (21, 4),
-    "stream_score_co2": (21, 3),
-    "stream_co2_alerts": (21, 6),
-    "stream_climate_occupancy_join": (42, 1),
-    "stream_room_buckets": (21, 2),
-    "refresh_room_buckets": (21, 2),
-    "stream_sensor_sessions": (21, 2),
-    "stream_latest_forecast": (21, 2),
-    "stream_dedupe_messages": (21, 1),
-}
-# Merging small folders writes a row again now and then.
-WRITES_PER_ROW = 3
+JOBS = [
+    "stream_feature_table",
+    "stream_window_changes",
+    "stream_score_co2",
+    "stream_co2_alerts",
+    "stream_climate_occupancy_join",
+    "stream_room_buckets",
+    "refresh_room_buckets",
+    "stream_sensor_sessions",
+    "stream_latest_forecast",
+    "stream_dedupe_messages",
+]
+PARTITION_HOURS = 12
 
 
 def reports(number: int, step: float) -> dict[str, tuple]:
@@ -75,14 +74,10 @@ def feeds(tmp_path_factory) -> BruteForce:
     return BruteForce(folder)
 
 
-def rows_in(folder: Path) -> int:
-    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
-
-
 @pytest.fixture(scope="module")
 def followed(request, spark, feeds, tmp_path_factory):
-    """Each job's folder and result, and how many rows it wrote after taking in the history."""
-    root, written, write = tmp_path_factory.mktemp("followed"), Counter(), StoredTable._write
+    """Each job's folder and result, and how many partitions each write after the history had."""
+    root, written, write = tmp_path_factory.mktemp("followed"), defaultdict(list), PartitionedTable._write
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
@@ -90,28 +85,30 @@ def followed(request, spark, feeds, tmp_path_factory):
     session.conf.set("spark.sql.codegen.wholeStage", "false")
 
     def counting_write(table, *arguments):
-        folder = write(table, *arguments)
-        written[Path(table.path).parent] += table.exists and rows_in(Path(table.path, folder))
-        return folder
+        before = table.last_batch
+        write(table, *arguments)
+        if before not in (None, table.last_batch):
+            written[Path(table.path).parent].append(len(table.touched))
 
     def run(name):
         job, output = all_jobs()[name], root / name
         if name == "refresh_room_buckets":
             data = SensorData.open(session, feeds.folder)
             history = data.with_tables({"radiatoren": data.table("radiatoren").where(f"id < {HISTORY}")})
-            job(session, history, output=str(output), loads=1)
-            result = job(session, data, output=str(output), loads=BATCHES)
+            job(session, history, output=str(output), loads=1, partition_hours=PARTITION_HOURS)
+            result = job(session, data, output=str(output), loads=BATCHES, partition_hours=PARTITION_HOURS)
         else:
-            result = job(session, feeds.folder, output=str(output), pace=Pace(files_per_batch=1))
+            pace = Pace(files_per_batch=1, partition_hours=PARTITION_HOURS)
+            result = job(session, feeds.folder, output=str(output), pace=pace)
         return output, result, written[output]
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "_write", counting_write)
+        patch.setattr(PartitionedTable, "_write", counting_write)
         with started(request, "job", run) as runs:
             yield runs
 
 
-@pytest.mark.parametrize("job", LOADS)
+@pytest.mark.parametrize("job", JOBS)
 def test_twenty_batches_and_a_very_late_row_are_exact_and_cheap(followed, spark, feeds, job):
     output, result, written = followed[job].result()
     if job == "stream_score_co2":
@@ -121,9 +118,9 @@ def test_twenty_batches_and_a_very_late_row_are_exact_and_cheap(followed, spark,
         expected = feeds.expected(job)
     assert_same_rows(result, expected)
 
-    n_rows, copies = LOADS[job]
-    kept = sum(rows_in(folder) for folder in output.glob("*/data/*") if not folder.name.startswith("v000001"))
-    assert 0 < kept <= written <= WRITES_PER_ROW * copies * n_rows
+    # The history has 42 partitions. A batch reaches two at most, and its late row two more.
+    assert len(written) >= BATCHES and max(written) <= 4 and 0 < sum(written) <= 1.25 * len(written)
+    assert not list(output.glob("*/_drafts/*")) and len(list(output.glob("*/_superseded/*/*.parquet"))) <= 1
 
 
 @pytest.mark.parametrize("job", ["stream_feature_table"])
