@@ -62,6 +62,16 @@ def from_wall_seconds(count: ColumnOrName) -> Column:
     return wall_clock("1970-01-01") + seconds(as_column(count))
 
 
+def wall_micros(ts: ColumnOrName) -> Column:
+    """Wall-clock microseconds since 1970."""
+    return ((as_column(ts) - wall_clock("1970-01-01")).cast("decimal(20, 6)") * 10**6).cast("long")
+
+
+def from_wall_micros(count: ColumnOrName) -> Column:
+    """The inverse of `wall_micros`."""
+    return wall_clock("1970-01-01") + (as_column(count).cast("decimal(20)") / 10**6).cast("interval second")
+
+
 def check_width(every: int) -> None:
     """Buckets start at midnight, which only holds on every date if their width divides the day."""
     if every <= 0 or DAY_MINUTES % every:

@@ -73,22 +73,26 @@ def with_known_forecast(requests: DataFrame, steps: DataFrame, max_horizon: int,
     )
 
 
-def pair_with_measurements(steps: DataFrame, readings: DataFrame, measure: str, zone: str = SITE_ZONE) -> DataFrame:
-    """Set each forecast temperature beside the ``actual`` mean that its site measured during the step.
-
-    Only steps that still lay ahead when the forecast was issued count. ``ts`` is the step's wall-clock start.
-    """
+def steps_ahead(steps: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
+    """The steps with a site and a temperature that lay ahead when issued, from wall-clock ``ts`` to ``end_ts``."""
     lead_seconds = F.col("step_epoch") - _known_from()
     start = epoch_to_local("step_epoch", zone)
     entries = steps.where(F.col("site").isNotNull() & F.col("apparent_temperature").isNotNull() & (lead_seconds >= 0))
-    entries = entries.select(
+    return entries.select(
+        "forecast_id",
+        "step_no",
         "site",
         start.alias("ts"),
-        (start + seconds(F.col("step_seconds"))).alias("_end"),
+        (start + seconds(F.col("step_seconds"))).alias("end_ts"),
         floor_div(lead_seconds, 3600).cast("int").alias("lead_hours"),
-        F.col("apparent_temperature").cast("double").alias("forecast"),
+        "apparent_temperature",
     )
-    intervals = entries.select("site", "ts", "_end").distinct()
-    measured = summarise_intervals(intervals, "ts", "_end", readings, measure, ["site"]).where(F.col("n_values") > 0)
-    pairs = entries.join(never_broadcast(measured), ["site", "ts", "_end"])
+
+
+def pair_with_measurements(steps: DataFrame, readings: DataFrame, measure: str, zone: str = SITE_ZONE) -> DataFrame:
+    """Set the temperature of each of the `steps_ahead` beside the ``actual`` mean that its site measured during it."""
+    entries = steps_ahead(steps, zone).withColumn("forecast", F.col("apparent_temperature").cast("double"))
+    intervals = entries.select("site", "ts", "end_ts").distinct()
+    measured = summarise_intervals(intervals, "ts", "end_ts", readings, measure, ["site"]).where(F.col("n_values") > 0)
+    pairs = entries.join(never_broadcast(measured), ["site", "ts", "end_ts"])
     return pairs.select("site", "ts", "lead_hours", "forecast", F.col("mean_value").alias("actual"))

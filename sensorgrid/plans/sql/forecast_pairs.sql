@@ -6,7 +6,7 @@ WITH entries AS (
     FROM forecast_entries WHERE apparent_temperature IS NOT NULL
 )
 SELECT entries.site, forecast_id, step_no, ts, (lead_micros // 3600000000)::INT AS lead_hours,
-       apparent_temperature::DOUBLE AS forecast, avg(air_temperature::DOUBLE) AS actual
+       apparent_temperature::DOUBLE AS forecast, avg(air_temperature::DOUBLE) AS actual, count(*) AS n_values
 FROM entries JOIN weather ON weather.site = entries.site AND tijdstip >= ts AND tijdstip < ts + to_seconds(step_seconds)
 WHERE lead_micros >= 0 AND isfinite(air_temperature)
 GROUP BY ALL

@@ -18,13 +18,18 @@ INEXACT = {
     "detect_sensor_faults",
     "estimate_occupancy_from_climate",
     "forecast_co2",
+    "forecast_co2_boosted",
+    "forecast_intervals",
     "forecast_next_two_hours",
     "forecast_temperature",
     "forecast_temperature_day_ahead",
+    "impute_over_time",
+    "infer_device_rooms",
     "plan_ventilation",
     "predict_ventilation_need",
     "select_forecast_models",
     "stream_score_co2",
+    "verify_device_rooms",
 }
 EXACT = [name for name in JOBS if name not in INEXACT]
 
