@@ -1,13 +1,15 @@
 """Match a page with its host's wrapper, and choose the slots that make up its article."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import takewhile
 
+from sensorgrid.llm.html_terms import SUSPECT
 from sensorgrid.llm.wrappers import TEXT, Term, match_children
 
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _PROSE = _HEADINGS | {TEXT, "p", "pre", "blockquote"}
-# A text belongs to the template once it was the same this often.
-_MIN_SIGHTINGS = 3
+# A text or a name belongs to the template once it was the same this often.
+MIN_SIGHTINGS = 3
 _FIXED_TEXT_WEIGHT = 0.05
 _DECLARED_ARTICLE_WEIGHT = 10
 
@@ -16,43 +18,49 @@ def article_blocks(page: Term, wrapper: Term | None) -> list[str]:
     """The texts of the article, in page order.
 
     Its body is the element whose own paragraphs hold the most prose across the host. The article is the enclosing
-    ``article`` element if there is one, with its title, less furniture, lists of links and the template's own words.
+    ``article`` element. Without one, it is the body and the prose beside it in ``main``, or under the same title. The
+    title is added, and furniture, lists of links and the template's own words are left out.
     """
-    root = _Place(page, wrapper or page, None)
-    candidates = [place for place in root.walk(skip_furniture=True) if not place.is_paragraph()]
+    root = _Place.of(page, wrapper or page)
+    candidates = [place for place in root.walk(_is_no_furniture) if not place.is_paragraph()]
     body = max(candidates, key=_Place.merit)
     if not body.merit():
         return []
     spine = list(body.lineage())
-    region = next((place for place in spine if place.known.tag == "article"), None)
-    region = region or next(place for place in spine if not (place.known.repeated or place.known.grouped))
+    core = next((place for place in spine if place.known.tag == "article"), None)
+    core = core or next(place for place in spine if not (place.known.repeated or place.known.grouped))
+    title = _title(root, core)
+    region = _region(core, title)
+    on_spine, around_core = set(spine), set(spine[spine.index(core) + 1 :])
     # On a host of copies the article itself never changes, so there a fixed text proves nothing.
-    texts = [place.known for place in body.walk(skip_furniture=True) if place.known.label == TEXT]
+    texts = [place.known for place in body.walk(_is_no_furniture) if place.known.label == TEXT]
     has_slots = 2 * sum(text.chars for text in texts if text.literal is None) > sum(text.chars for text in texts)
 
-    def blocks(place: _Place) -> Iterator[tuple[int, str]]:
-        yield from place.term.blocks
-        for child in place.children:
-            if child in spine or not (child.is_furniture() or child.is_links() or has_slots and child.is_template()):
-                yield from blocks(child)
+    def belongs(place: _Place) -> bool:
+        if place in on_spine:
+            return True
+        if place.is_furniture() or place.is_links() or has_slots and place.is_template():
+            return False
+        return place.parent not in around_core or place.continues_article()
+
+    places = [*region.walk(belongs), *(title.walk() if title else ())]
+    return [text for _, text in sorted({block for place in places for block in place.term.blocks})]
+
 
-    title = _title(region)
-    found = {*blocks(region), *(block for place in (title.walk() if title else ()) for block in place.term.blocks)}
-    return [text for _, text in sorted(found)]
+def _title(root: "_Place", core: "_Place") -> "_Place | None":
+    """The first first-level heading in the article or its own header, or else the last one before it."""
+    if inside := next(filter(_Place.is_title, core.walk()), None):
+        return inside
+    before = takewhile(lambda place: place is not core, root.walk())
+    return next(filter(_Place.is_title, reversed(list(before))), None)
 
 
-def _title(region: "_Place") -> "_Place | None":
-    """The first-level heading in the article or its own header, or else one just before it."""
-    for scope in list(region.lineage())[:3]:
-        for place in scope.walk():
-            if place is region and scope is not region:
-                break
-            if place.known.tag == "h1" and (place.in_declared_article() or not place.is_template()):
-                around = [above for above in place.lineage() if above.is_furniture()]
-                in_own_header = place.in_declared_article() and all("header" in above.term.label for above in around)
-                if in_own_header or not around:
-                    return place
-    return None
+def _region(core: "_Place", title: "_Place | None") -> "_Place":
+    if core.known.tag == "article":
+        return core
+    shares_title = title and title.parent is core.parent and core.parent.parent
+    main = (place for place in core.lineage() if place.known.tag == "main")
+    return next(main, core.parent if shares_title else core)
 
 
 class _Place:
@@ -60,15 +68,29 @@ class _Place:
 
     def __init__(self, term: Term, known: Term, parent: "_Place | None") -> None:
         self.term, self.known, self.parent = term, known, parent
-        in_order, moved = match_children(known, term) if term.children else ([], [])
-        matched = {j: known.children[i] for i, j in in_order + moved}
-        self.children = [_Place(own, matched.get(j, own), self) for j, own in enumerate(term.children)]
-
-    def walk(self, skip_furniture: bool = False) -> Iterator["_Place"]:
-        yield self
-        for child in self.children:
-            if not (skip_furniture and child.is_furniture()):
-                yield from child.walk(skip_furniture)
+        self.root = parent.root if parent else self
+        self.in_declared_article = known.tag in ("article", "main") or bool(parent and parent.in_declared_article)
+        self.children: list[_Place] = []
+        self.following: _Place | None = None
+
+    @classmethod
+    def of(cls, page: Term, wrapper: Term) -> "_Place":
+        pending = [root := cls(page, wrapper, None)]
+        while pending:
+            if (place := pending.pop()).term.children:
+                in_order, moved = match_children(place.known, place.term)
+                matched = {j: place.known.children[i] for i, j in in_order + moved}
+                place.children = [cls(own, matched.get(j, own), place) for j, own in enumerate(place.term.children)]
+                for child, following in zip(place.children, place.children[1:]):
+                    child.following = following
+                pending += place.children
+        return root
+
+    def walk(self, enters: Callable[["_Place"], bool] = bool) -> Iterator["_Place"]:
+        pending = [self]
+        while pending:
+            yield (place := pending.pop())
+            pending += filter(enters, reversed(place.children))
 
     def lineage(self) -> Iterator["_Place"]:
         place = self
@@ -76,23 +98,32 @@ class _Place:
             yield place
             place = place.parent
 
-    def in_declared_article(self) -> bool:
-        return any(place.known.tag in ("article", "main") for place in self.lineage())
-
     def is_paragraph(self) -> bool:
         return self.parent is not None and _is_paragraph(self.known)
 
     def merit(self) -> float:
         """The mean prose in the element's own paragraphs. Markup that announces an article counts in its favour."""
-        announced = self.in_declared_article() or self.known.derived(_has_title)
+        announced = self.in_declared_article or self.known.derived(_has_title)
         return self.known.derived(_mean_prose) * (_DECLARED_ARTICLE_WEIGHT if announced else 1)
 
+    def is_title(self) -> bool:
+        if self.known.tag != "h1":
+            return False
+        around = [above for above in self.lineage() if above.is_furniture()]
+        if self.in_declared_article:
+            return all("header" in above.term.label for above in around)
+        return not (around or self._opens_with_fixed_text())
+
     def is_furniture(self) -> bool:
-        """Declared as such, unless it holds the article and most text, as a form around a whole page does."""
+        """Declared as such, unless it holds the article and most text, as a form around a whole page does.
+
+        An id that only hints at furniture is overruled if the host's other pages lack it.
+        """
         if not self.term.is_furniture:
             return False
-        *_, root = self.lineage()
-        holds_most = 2 * self.term.chars > root.term.chars or 2 * self.known.chars > root.known.chars
+        if self.term.label.endswith(SUSPECT) and self.known.seen < MIN_SIGHTINGS <= self.root.known.seen:
+            return False
+        holds_most = 2 * self.term.chars > self.root.term.chars or 2 * self.known.chars > self.root.known.chars
         if not holds_most or self.known.tag not in ("article", "div", "form", "section"):
             return True
         marks = ("h1", "main") if "comment" in self.term.label else ("h1", "main", "article")
@@ -104,33 +135,72 @@ class _Place:
         return not is_prose and 2 * self.known.link_chars > self.known.chars
 
     def is_template(self) -> bool:
-        """Whether this is a usual part of its parent that always opens with the same words, as a labelled box does."""
-        opening = self.known
-        while opening.children:
-            opening = opening.children[0]
+        """Whether this always opens with the same words, as a labelled box does, and has no prose in or under it."""
+        if self.parent.known.tag in _HEADINGS or not self._opens_with_fixed_text():
+            return False
+        return not (self.known.derived(_has_prose_slots) or self._heads_prose())
+
+    def continues_article(self) -> bool:
+        """Whether something beside the body is prose. Outside ``main``, only real paragraphs are trusted to be."""
+        has_prose = _has_prose_slots if self.in_declared_article else _has_paragraphs
+        return self._heads_prose() or self.known.derived(has_prose)
+
+    def _heads_prose(self) -> bool:
+        if self.known.tag not in _HEADINGS:
+            return False
+        return self.term.grouped or bool(self.following and self.following.known.derived(_has_prose_slots))
+
+    def _opens_with_fixed_text(self) -> bool:
+        opening = self.known.derived(_opening)
         return _is_fixed(opening) and 2 * opening.seen >= self.parent.known.seen
 
 
+def _is_no_furniture(place: _Place) -> bool:
+    return not place.is_furniture()
+
+
 def _is_paragraph(term: Term) -> bool:
     """Prose by its tag, or one of a run of elements that hold only text."""
     return term.tag in _PROSE or term.repeated and all(child.label == TEXT for child in term.children)
 
 
+def _is_record(term: Term) -> bool:
+    """One of a run of like boxes, as comments and teasers are. A list's items count only if some pages have none."""
+    is_box = term.tag in ("article", "div") or term.tag == "li" and term.optional
+    return is_box and term.repeated and not _is_paragraph(term) and not any(x.tag == "h2" for x in term.children)
+
+
+def _is_readable(term: Term) -> bool:
+    return not term.is_furniture and 2 * term.link_chars <= term.chars
+
+
+def _running_text(term: Term) -> Iterator[Term]:
+    return term.walk(lambda each: _is_readable(each) and not _is_record(each))
+
+
+def _has_prose_slots(term: Term) -> bool:
+    return any(each.label == TEXT and not _is_fixed(each) for each in _running_text(term))
+
+
+def _has_paragraphs(term: Term) -> bool:
+    return any(each.tag == "p" and _has_prose_slots(each) for each in _running_text(term))
+
+
+def _opening(term: Term) -> Term:
+    while term.children:
+        term = term.children[0]
+    return term
+
+
 def _has_title(term: Term) -> bool:
     return any(child.tag == "h1" for child in term.children)
 
 
 def _mean_prose(term: Term) -> float:
-    return sum(_prose(child) for child in term.children if _is_paragraph(child)) / term.seen
+    inside = (each for child in term.children if _is_paragraph(child) for each in child.walk(_is_readable))
+    texts = (each for each in inside if each.label == TEXT)
+    return sum((x.chars - x.link_chars) * (_FIXED_TEXT_WEIGHT if _is_fixed(x) else 1) for x in texts) / term.seen
 
 
 def _is_fixed(text: Term) -> bool:
-    return text.literal is not None and text.seen >= _MIN_SIGHTINGS
-
-
-def _prose(term: Term) -> float:
-    if term.is_furniture or 2 * term.link_chars > term.chars:
-        return 0
-    if term.label == TEXT:
-        return (term.chars - term.link_chars) * (_FIXED_TEXT_WEIGHT if _is_fixed(term) else 1)
-    return sum(map(_prose, term.children))
+    return text.literal is not None and text.seen >= MIN_SIGHTINGS

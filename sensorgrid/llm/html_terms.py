@@ -2,6 +2,8 @@
 
 import re
 import zlib
+from collections import Counter
+from collections.abc import Container
 from html import unescape
 
 from sensorgrid.llm.wrappers import TEXT, Term, fold_repeats
@@ -24,9 +26,6 @@ _BREAKS = frozenset("body br head hr html tbody tfoot thead".split())
 _VOID = frozenset("area base col embed img input link meta source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {tag: kin for kin in ({"li"}, {"dt", "dd"}, {"td", "th"}) for tag in kin} | {"tr": {"td", "th", "tr"}}
-# Deeper elements only separate texts.
-_DEEPEST = 100
-_LONGEST_CLASS = 40
 
 # Tags, and words in a class, id or role, by which a page declares that something is not its article.
 _FURNITURE_TAGS = frozenset(
@@ -38,17 +37,38 @@ _FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share
     sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# An id of only these and furniture words names furniture. With other words, as in social-impact, it may be an anchor.
+_LAYOUT_WORDS = frozenset(
+    """area bar block bottom box container form left links list main page panel post posts primary reader right section
+    site thread top user wrap wrapper""".split()
+)
+_TEXT_TAGS = frozenset("h2 h3 h4 h5 h6 dt".split())
+_ANCHOR_TAGS = _TEXT_TAGS | {"article", "blockquote", "figure", "li", "p", "pre", "section"}
+# How sure the markup is that an element is no part of the article. These end its label.
+FURNITURE, SUSPECT = "furniture", "suspect"
 # A class such as has-sidebar or tag-cookies describes the article instead.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with|without)[-_]\S*")
 
 
-def parse_page(html: str) -> Term:
+def element_names(html: str) -> set[str]:
+    """The names that `parse_page` would put in the labels of a page."""
+    tags = {(tag.lower(), attributes) for *_, tag, attributes in _MARKUP.findall(html) if attributes}
+    return {_describe(tag, attributes)[0] for tag, attributes in tags if tag in _BLOCKS}
+
+
+def wrapper_names(wrapper: Term) -> set[str]:
+    """The names in the labels of a wrapper."""
+    return {name for term in wrapper.walk() for name in term.label.split(".")[1:2]}
+
+
+def parse_page(html: str, names: Container[str] | None = None) -> Term:
     """The expression that matches just this page, with its texts.
 
     Scripts, styles and comments are skipped and inline markup is dropped. A text runs from one block tag or line break
     to the next, with character references decoded and white space collapsed. Missing and stray end tags do no harm.
+    An element is labelled by its tag and its first class or id. Given the `names` of a template, others are left out.
     """
-    page = _Page()
+    page = _Page(names)
     parts = iter(_MARKUP.split(html))
     page.add_text(next(parts))
     for _, closing, tag, attributes, text in zip(parts, parts, parts, parts, parts):
@@ -60,22 +80,27 @@ def parse_page(html: str) -> Term:
 
 
 class _Page:
-    def __init__(self) -> None:
-        self._open, self._tags = [Term("page")], [""]
+    def __init__(self, names: Container[str] | None) -> None:
+        self._names = names
+        self._open, self._tags, self._n_open = [Term("page")], [""], Counter()
         self._pieces: list[str] = []
-        self._n_blocks = self._link_chars = self._too_deep = 0
-        self._in_link = False
+        self._n_blocks = self._link_chars = 0
+        self._in_link = self._has_own_words = False
+        # The inline elements, if any are open, that hide their text, and that only call it furniture.
         self._muted_by: str | None = None
+        self._doubted_by: str | None = None
 
     def add_text(self, text: str) -> None:
         if not self._muted_by:
             self._pieces.append(unescape(text))
-            self._link_chars += self._in_link * len(self._pieces[-1].strip())
+            n_chars = len(self._pieces[-1].strip())
+            self._link_chars += self._in_link * n_chars
+            self._has_own_words |= n_chars > 0 and not self._doubted_by
 
     def add_tag(self, tag: str, attributes: str, closing: bool) -> None:
         if tag in _BLOCKS:
             self._end_text()
-            self._muted_by = None
+            self._muted_by = self._doubted_by = None
             if closing:
                 self._end_element(tag)
             else:
@@ -87,8 +112,11 @@ class _Page:
                 self._in_link = not closing and "href" in attributes.lower()
             if closing:
                 self._muted_by = None if tag == self._muted_by else self._muted_by
+                self._doubted_by = None if tag == self._doubted_by else self._doubted_by
             elif not (self._muted_by or tag in _VOID or attributes.endswith("/") or self._tags[-1] == "pre"):
-                self._muted_by = tag if _describe(tag, attributes)[1] else None
+                _, mark, is_hidden = _describe(tag, attributes)
+                self._muted_by = tag if is_hidden or tag in _FURNITURE_TAGS else None
+                self._doubted_by = self._doubted_by or (tag if mark == FURNITURE else None)
 
     def finish(self) -> Term:
         self._end_text()
@@ -100,16 +128,15 @@ class _Page:
     def _start_element(self, tag: str, attributes: str) -> None:
         while self._tags[-1] == "p" or self._tags[-1] in _ENDS.get(tag, ()):
             self._close()
-        if len(self._open) > _DEEPEST:
-            self._too_deep += 1
-        else:
-            self._open.append(Term(*_describe(tag, attributes)))
-            self._tags.append(tag)
+        name, mark, _ = _describe(tag, attributes)
+        if self._names is not None and name not in self._names:
+            name, mark = "", "" if mark == SUSPECT else mark
+        self._open.append(Term(f"{tag}.{name}.{mark}".rstrip("."), bool(mark) or tag in _FURNITURE_TAGS))
+        self._tags.append(tag)
+        self._n_open[tag] += 1
 
     def _end_element(self, tag: str) -> None:
-        if self._too_deep:
-            self._too_deep -= 1
-        elif tag in self._tags:
+        if self._n_open[tag]:
             self._in_link = False
             while self._close() != tag:
                 pass
@@ -119,17 +146,19 @@ class _Page:
         if len(term.children) > 1:
             term.children = fold_repeats(term.children)
         self._append(term)
+        self._n_open[self._tags[-1]] -= 1
         return self._tags.pop()
 
     def _end_text(self) -> None:
+        """A text that is nothing but inline furniture goes. Inside a sentence, such words are part of it."""
         if not self._pieces:
             return
-        text = " ".join("".join(self._pieces).split())
-        if text:
+        if self._has_own_words:
+            text = " ".join("".join(self._pieces).split())
             counts = {"chars": len(text), "link_chars": min(self._link_chars, len(text))}
             self._append(Term(TEXT, literal=zlib.crc32(text.encode()), blocks=[(self._n_blocks, text)], **counts))
             self._n_blocks += 1
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._has_own_words = [], 0, False
 
     def _append(self, term: Term) -> None:
         parent = self._open[-1]
@@ -138,15 +167,29 @@ class _Page:
         parent.link_chars += term.link_chars
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, which is its tag and first class or id without digits, and whether it is furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, str, bool]:
+    """An element's first class or id without digits, its mark as furniture if it has one, and whether it is hidden."""
     attributes = attributes.lower()
     if not any(name in attributes for name in ("class", "id", "role", "style")):
-        return tag, tag in _FURNITURE_TAGS
+        return "", "", False
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    kind, anchor, role = (_DESCRIPTIVE_CLASS.sub("", values.get(name, "")) for name in ("class", "id", "role"))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_declared = tag not in ("main", "h1") and not _FURNITURE_WORDS.isdisjoint(re.split(r"\d*(?:[\W_]+|$)", names))
-    kind = re.sub(r"\d", "", "".join(names.split()[:1]))[:_LONGEST_CLASS]
-    label = ".".join(filter(None, [tag, kind, "furniture" * (is_hidden or is_declared)]))
-    return label, is_hidden or is_declared or tag in _FURNITURE_TAGS
+    name = re.sub(r"[\d.]", "", "".join(f"{kind} {anchor} {role}".split()[:1]))
+    return name, FURNITURE if is_hidden else _mark(tag, _words(f"{kind} {role}"), _words(anchor)), is_hidden
+
+
+def _mark(tag: str, class_words: set[str], id_words: set[str]) -> str:
+    if tag in ("main", "h1"):
+        return ""
+    if class_words & _FURNITURE_WORDS:
+        return FURNITURE
+    if tag in _TEXT_TAGS or not id_words & _FURNITURE_WORDS:
+        return ""
+    if id_words - _FURNITURE_WORDS <= _LAYOUT_WORDS:
+        return FURNITURE
+    return "" if tag in _ANCHOR_TAGS else SUSPECT
+
+
+def _words(names: str) -> set[str]:
+    return {word.rstrip("0123456789") for word in re.split(r"[\W_]+", names)} - {""}

@@ -6,6 +6,7 @@ place with the most changing prose, even on a page where a comment or an advert
 """
 
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -14,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorgrid.llm.article import article_blocks
+from sensorgrid.llm.article import MIN_SIGHTINGS, article_blocks
 from sensorgrid.llm.corpus import decodable
-from sensorgrid.llm.html_terms import parse_page
+from sensorgrid.llm.html_terms import element_names, parse_page, wrapper_names
 from sensorgrid.llm.url_filter import host_of
 from sensorgrid.llm.words import slice_bounds
 from sensorgrid.llm.wrappers import FinishedTerm, Term, generalise
 from sensorgrid.operators.lookup import Lookup
-from sensorgrid.runtime import checkpoint
+from sensorgrid.runtime import checkpoint, materialize
 
 _WRAPPERS = "host string, part long, wrapper string, n_terms long, n_chars long"
 _ARTICLES = "page_id long, url string, text string"
@@ -32,12 +33,15 @@ _PARSED_BYTES = 8 * 2**20
 _SHARE_CHARS = 2**18
 # A host's layouts are merged in a tree with so many parts at each level, so that no task meets all of a large host.
 _PARTS = (4096, 64, 1)
+# A class or id is part of a template if it is on this share of a host's pages, or on a smaller one and on enough pages.
+_SURE_SHARE, _LEAST_SHARE = 0.05, 0.001
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 600) -> DataFrame:
     """Per ``host`` of the pages (``url``, ``html``) its ``wrapper``, which `Term.from_json` reads, and its ``shares``.
 
     Pages with the same layout are summed up where they are read, and a wrapper takes in every layout of its host.
+    Elements with a name of their own, such as an anchor, go by their tag, so a wrapper does not grow with the pages.
     One of up to `max_terms` terms is sent along with each page, and has no shares. For a larger one the host's pages
     are dealt out in so many shares, each of which gets it once. The articles are the same either way.
     """
@@ -47,8 +51,8 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 600) -> DataFrame:
         groups = groupby(rows, itemgetter("host", "parent"))
         return _batches((host, parent, _merged(members)) for (host, parent), members in groups)
 
-    wrappers = pages.select(host_of(F.col("url")).alias("host"), decodable("html")).where(F.col("host") != "")
-    wrappers = wrappers.mapInArrow(_summarise, _WRAPPERS)
+    hosted = pages.select(host_of(F.col("url")).alias("host"), decodable("html")).where(F.col("host") != "")
+    wrappers = _template_names(hosted).attach(hosted, ["host"], "left").mapInArrow(_summarise, _WRAPPERS)
     for parts in _PARTS:
         dealt = wrappers.withColumn("parent", F.col("part") % parts).repartition("host", "parent")
         wrappers = dealt.sortWithinPartitions("host", "parent", "part").mapInArrow(merge, _WRAPPERS)
@@ -85,13 +89,35 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return articles.unionByName(dealt.mapInArrow(_extract_dealt, _ARTICLES))
 
 
+def _template_names(hosted: DataFrame) -> Lookup:
+    """For each ``host`` that also has rare names, the ``names`` of its templates, separated by spaces."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = zip(batch["host"].tolist(), batch["html"])
+            # Every page has the empty name, so its count is that of the host's pages.
+            found = Counter((host, name) for host, html in pages for name in element_names(html.as_py()) | {""})
+            yield pa.record_batch([*map(list, zip(*found)), list(found.values())], ["host", "name", "n"])
+
+    counted = hosted.mapInArrow(count, "host string, name string, n long")
+    counts = materialize(counted.groupBy("host", "name").agg(F.sum("n").alias("n")))
+    n_pages = F.max("n")
+    needed = F.least(n_pages * _SURE_SHARE, F.greatest(n_pages * _LEAST_SHARE, F.lit(MIN_SIGHTINGS))).alias("needed")
+    varied = Lookup.of(counts.groupBy("host").agg(needed, F.min("n").alias("rarest")).where("rarest < needed"))
+    common = varied.attach(counts, ["host"]).where("n >= needed")
+    return Lookup.of(common.groupBy("host").agg(F.array_join(F.collect_list("name"), " ").alias("names")))
+
+
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum up the pages, of any size, that share their host and layout."""
     for batch in batches:
         for rows in slice_bounds(batch["html"], _PARSED_BYTES):
             layouts: dict[tuple[str, str], Term] = {}
-            for host, html in zip(batch["host"][rows].tolist(), batch["html"][rows]):
-                page = parse_page(html.as_py())
+            known_names: dict[str, set[str]] = {}
+            for host, html, names in zip(batch["host"][rows].tolist(), batch["html"][rows], batch["names"][rows]):
+                if names.is_valid and host not in known_names:
+                    known_names[host] = set(names.as_py().split())
+                page = parse_page(html.as_py(), known_names.get(host))
                 known = layouts.setdefault((host, page.expression(slots=False)), page)
                 if known is not page:
                     generalise(known, page)
@@ -126,7 +152,8 @@ def _extract_dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _article(html: pa.StringScalar, wrapper: Term | None) -> str:
-    return "\n".join(article_blocks(parse_page(html.as_py()), wrapper))
+    page = parse_page(html.as_py(), wrapper.derived(wrapper_names) if wrapper else None)
+    return "\n".join(article_blocks(page, wrapper))
 
 
 def _merged(rows: Iterable[dict]) -> Term:

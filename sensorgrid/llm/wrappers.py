@@ -2,12 +2,13 @@
 
 A wrapper starts as one page and is generalised by aligning further pages with it. Text that differs becomes a slot.
 Tags that differ become a repeated group if they restate what came just before, and otherwise an optional one. Elements
-nest, so the expression is kept as a tree and an alignment never crosses an end tag.
+nest, so the expression is kept as a tree and an alignment never crosses an end tag. No walk is recursive, so
+elements may nest to any depth.
 """
 
 import json
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import TypeVar
@@ -17,13 +18,11 @@ TEXT = "#text"
 Value = TypeVar("Value")
 Matches = list[tuple[int, int]]
 
-# A repeated group has at most this many different members.
-_WIDEST_GROUP = 8
 # These tags mean the same whatever they hold.
 _PARAGRAPHS = frozenset({TEXT, "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote"})
 
 
-@dataclass
+@dataclass(eq=False)
 class Term:
     """An element with the terms inside it, or a text, and what the pages behind it held there.
 
@@ -48,9 +47,17 @@ class Term:
         """The label without its class."""
         return self.label.partition(".")[0]
 
+    def walk(self, enters: Callable[["Term"], bool] = bool) -> Iterator["Term"]:
+        """This term and those below it in page order, without any that it never `enters`."""
+        pending = [self]
+        while pending:
+            if enters(term := pending.pop()):
+                yield term
+                pending += reversed(term.children)
+
     def size(self) -> int:
         """The number of terms."""
-        return 1 + sum(child.size() for child in self.children)
+        return sum(1 for _ in self.walk())
 
     def derived(self, compute: Callable[["Term"], Value]) -> Value:
         """A value that depends on this term alone."""
@@ -58,31 +65,41 @@ class Term:
 
     def expression(self, slots: bool = True) -> str:
         """The regular expression, for reading. With `slots`, a text that never differed is told apart as ``#fixed``."""
+        written, pending = [], [self]
+        while pending:
+            if isinstance(part := pending.pop(), str):
+                written.append(part)
+            else:
+                pending += reversed(part._spelled(slots))
+        return "".join(written)
+
+    def _spelled(self, slots: bool) -> list["Term | str"]:
+        """This term's own part of the expression, around its children."""
         if self.label == TEXT:
-            body = "#fixed" if slots and self.literal is not None else TEXT
+            body = ["#fixed" if slots and self.literal is not None else TEXT]
         else:
-            groups: list[list[str]] = []
+            groups: list[list[Term]] = []
             for child in self.children:
-                if not child.grouped:
+                if not (child.grouped and groups):
                     groups.append([])
-                groups[-1].append(child.expression(slots))
-            inner = "".join(group[0] if len(group) == 1 else f"({''.join(group)})+" for group in groups)
-            body = f"<{self.label}>{inner}</>"
+                groups[-1].append(child)
+            inner = (part for group in groups for part in (group if len(group) == 1 else ["(", *group, ")+"]))
+            body = [f"<{self.label}>", *inner, "</>"]
         mark = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({body}){mark}" if mark else body
+        return ["(", *body, f"){mark}"] if mark else body
 
     def to_json(self) -> str:
-        """The wrapper without any page's text."""
-        return json.dumps(self, default=lambda term: list(vars(term).values())[:-1], separators=(",", ":"))
+        """The wrapper without any page's text: its terms in page order, each with the number of its children."""
+        terms = [[*list(vars(term).values())[:-2], len(term.children)] for term in self.walk()]
+        return json.dumps(terms, separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> "Term":
         """The inverse of `to_json`."""
-
-        def build(values: list) -> Term:
-            return cls(*values[:-1], [build(child) for child in values[-1]])
-
-        return build(json.loads(text))
+        built: list[Term] = []
+        for *values, n_children in reversed(json.loads(text)):
+            built.append(cls(*values, [built.pop() for _ in range(n_children)]))
+        return built[0]
 
 
 class FinishedTerm(Term):
@@ -100,39 +117,49 @@ class FinishedTerm(Term):
 
 def generalise(wrapper: Term, sample: Term) -> None:
     """Widen a wrapper, in place, so that it also matches the sample, which is used up."""
+    pending = [(wrapper, sample)]
+    wrapper.grouped |= sample.grouped
+    while pending:
+        pending += _absorb(*pending.pop())
+
+
+def _absorb(wrapper: Term, sample: Term) -> list[tuple[Term, Term]]:
+    """Merge two terms and line up their children. Returns the pairs of those that are still to be merged."""
     wrapper.optional |= sample.optional
     wrapper.repeated |= sample.repeated
-    wrapper.grouped |= sample.grouped
     wrapper.literal = wrapper.literal if wrapper.literal == sample.literal else None
     wrapper.seen += sample.seen
     wrapper.chars += sample.chars
     wrapper.link_chars += sample.link_chars
     wrapper.blocks += sample.blocks
     if not wrapper.children and not sample.children:
-        return
-    merged, in_our_group, in_their_group = [], False, False
+        return []
+    merged, matched, in_our_group, in_their_group = [], [], False, False
     for ours, theirs in reversed(align(wrapper, sample)):
         in_our_group = ours.grouped if ours else in_our_group
         in_their_group = theirs.grouped if theirs else in_their_group
         term = ours or theirs
         if ours and theirs:
-            generalise(ours, theirs)
+            matched.append((ours, theirs))
         else:
             term.optional = True
         term.grouped = in_our_group or in_their_group
         merged.append(term)
     wrapper.children = merged[::-1]
+    return matched
 
 
 def fold_repeats(siblings: list[Term]) -> list[Term]:
-    """Turn the siblings of one page into an expression: one that restates a recent one closes a repeated group."""
+    """Turn the siblings of one page into an expression: one that restates an earlier one closes a repeated group."""
     folded: list[Term] = []
     visits: list[int] = []
+    by_label: dict[str, list[int]] = {}
     for term in siblings:
-        recent = range(len(folded) - 1, max(len(folded) - _WIDEST_GROUP, 0) - 1, -1)
-        place = next((place for place in recent if _restates(folded[place], term)), len(folded))
+        namesakes = by_label.setdefault(term.label, [])
+        place = next((place for place in reversed(namesakes) if _restates(folded[place], term)), len(folded))
         if place == len(folded):
             folded.append(term)
+            namesakes.append(place)
         else:
             generalise(folded[place], term)
             folded[place].repeated |= place == visits[-1]
@@ -158,7 +185,7 @@ def _mark_skipped_members(folded: list[Term], visits: list[int]) -> None:
 
 
 def _restates(earlier: Term, later: Term) -> bool:
-    return earlier.label == later.label and (earlier.tag in _PARAGRAPHS or _likeness(earlier, later) > 0.5)
+    return earlier.tag in _PARAGRAPHS or _likeness(earlier, later) > 0.5
 
 
 def _likeness(one: Term, other: Term) -> float:

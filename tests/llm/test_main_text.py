@@ -9,7 +9,8 @@ from sensorgrid.llm.corpus import read_table
 from sensorgrid.llm.html_terms import parse_page
 from sensorgrid.llm.main_text import extract_main_text, infer_wrappers
 from sensorgrid.llm.reports import page_articles
-from sensorgrid.llm.wrappers import Term, generalise
+from sensorgrid.llm.wrappers import FinishedTerm, Term, generalise
+from sensorgrid.runtime import checkpoint
 from tests.llm.support import prose
 from tests.support.compare import frame, rows
 
@@ -127,7 +128,7 @@ def test_a_host_with_many_layouts_loses_none_of_them(spark, max_terms):
         template, own = slug(n % 60), boxes([100 + n])
         made.append(("varied", f"<div class={template}>{html}<div class=z>{own}</div></div>", text))
     pages = hosted_pages(spark, made).repartition(5)
-    wrappers = infer_wrappers(pages, max_terms).localCheckpoint()
+    wrappers = checkpoint(infer_wrappers(pages, max_terms))
     assert count_wrong(extract_main_text(pages, wrappers), made) == 0
     small, varied = (Term.from_json(stored) for _, stored in rows(wrappers, "host", "wrapper"))
     assert (small.seen, varied.seen) == (10, 300) and varied.size() > 600
@@ -182,6 +183,71 @@ def test_untidy_and_very_long_pages(html, expected):
     assert article_blocks(parse_page(html), None) == expected
 
 
+WHOLE_ARTICLES = {
+    "fixed headings": (
+        "<article><h1>{0}</h1><p>{1}<section class=a><h2>Ingredients</h2><ul><li>{2}</ul></section><section class=b>"
+        "<h2>Method</h2><p>{3}</section><div class=c><h2>Tell a friend</h2><p>Thank you</div></article>",
+        "{0}|{1}|Ingredients|{2}|Method|{3}",
+    ),
+    "one fixed heading": ("<article><h1>{0}</h1><p>{1}<h2>Method</h2><p>{3}</article>", "{0}|{1}|Method|{3}"),
+    "siblings in main": (
+        "<main><h1>{0}</h1><div class=lead>{1}</div><div class=body><p>{3}</div><div class=end><p>{2}</div>"
+        "<div class=u><div class=v><b>someone</b><p>{4}</div><div class=v><b>else</b><p>{4}</div></div></main>",
+        "{0}|{1}|{3}|{2}",
+    ),
+    "siblings of the title": (
+        "<div><h1>{0}</h1><div class=lead><p>{1}</div><div class=body><p>{3}</div><div class=x>{4}</div></div>",
+        "{0}|{1}|{3}",
+    ),
+    "anchors": (
+        "<article><h1>{0}</h1><h2 id=social-impact>{1}</h2><p>{3}<section id=binary-search><p>{2}</section>"
+        "<section id=reader-comments><p>{4}</section><div id=acme-widget><p>{4}</div></article>",
+        "{0}|{1}|{3}|{2}",
+    ),
+    "inline links": (
+        "<article><p>{3} See <a class=related-link href=/>this study</a> for more<p><b class=ad>{4}</b></article>",
+        "{3} See this study for more",
+    ),
+    "a distant title": ("<h1>{0}</h1>" + "<div>" * 9 + "<p>{3}" + "</div>" * 9, "{0}|{3}"),
+    "long classes": (f"<div class={'x' * 40}a><p>{{3}}</div><div class={'x' * 40}b><p>{{4}}</div>", "{3}"),
+    "great depth": (
+        "<div>" * 5000 + "<nav>{4}</nav><article><h1>{0}</h1><p>{3}</article><div class=comments><p>{4}</div>",
+        "{0}|{3}",
+    ),
+}
+
+
+@pytest.mark.parametrize("case", WHOLE_ARTICLES)
+def test_nothing_of_an_article_is_lost_and_nothing_else_is_kept(case):
+    layout, article = WHOLE_ARTICLES[case]
+    texts = [[prose(10 * n + part, size) for part, size in enumerate([5, 20, 30, 90, 15])] for n in range(10)]
+    pages = [f"<nav><a href=/>Home</a></nav>{layout.format(*own)}<footer>The end</footer>" for own in texts]
+    wrapper, *samples = map(parse_page, pages)
+    for sample in samples:
+        generalise(wrapper, sample)
+    stored = FinishedTerm.from_json(wrapper.to_json())
+    assert stored.expression() == wrapper.expression()
+    assert "|".join(article_blocks(parse_page(pages[3]), stored)) == article.format(*texts[3])
+
+
+def test_a_repeated_group_of_any_width_is_folded():
+    assert parse_page(boxes(range(30)) * 4).size() == 1 + 30
+
+
+def test_a_wrapper_does_not_grow_with_the_anchors_of_its_pages(spark):
+    def page(host, n):
+        extra = f"<div id={slug(n)}-search><p>more {n}</div>"
+        html = f"<div class=q>Welcome</div><article><h2 id={slug(n)}>head {n}</h2><p>the text {n}{extra}</article>"
+        return host, html, f"head {n}\nthe text {n}\nmore {n}"
+
+    made = [page(host, n) for host, size in [("large", 5000), ("medium", 100), ("small", 10)] for n in range(size)]
+    pages = hosted_pages(spark, made)
+    wrappers = checkpoint(infer_wrappers(pages))
+    large, medium, _ = (Term.from_json(stored) for _, stored in rows(wrappers, "host", "wrapper"))
+    assert large.seen == 5000 and large.size() == medium.size() < 15
+    assert count_wrong(extract_main_text(pages, wrappers), made) == 0
+
+
 def test_realistic_pages_give_back_the_documents_that_they_show(spark, realistic_corpus):
     texts = {" ".join(text.split()) for (text,) in rows(read_table(spark, realistic_corpus, "documents"), "text")}
     for text, n_chars in rows(page_articles(spark, realistic_corpus), "text", "n_chars"):
