@@ -3,19 +3,21 @@
 A value that passes its format's checks is permuted by a keyed Feistel network among the valid values of that format: a
 card number stays a card number with a right check digit, and a date a real date. The permutation needs no table, so
 equal values stay linked across documents and runs without any shuffle, and different values stay different.
+
+A value may be of any length. Candidates are tried from left to right, also inside one that failed its checks.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from string import ascii_lowercase, ascii_uppercase
-from string import digits as decimal_digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.feistel import Feistel, let
 
+_SCAN = "struct<covered: int, text: string, formats: array<string>>"
+
 
 @dataclass(frozen=True)
 class Format:
@@ -36,26 +38,39 @@ def _weave(gaps: Column, parts: Column) -> Column:
     return F.array_join(F.zip_with(gaps, parts.cast("array<string>"), lambda gap, part: F.concat_ws("", gap, part)), "")
 
 
-def _permute_characters(text: Column, pattern: str, cipher: Feistel, letters: int = 26) -> Column:
-    """Permute the characters that match: digits among digits, and letters among the first so many of their case."""
+# The first and last character of each alphabet within which characters are exchanged.
+_DIGITS = ("09",)
+_HEXADECIMAL = (*_DIGITS, "AF", "af")
+_ALPHANUMERIC = (*_DIGITS, "AZ", "az")
+_INTERNATIONAL = (*_ALPHANUMERIC, "ÀÖ", "ØÞ", "ßß", "àö", "øþ", "ÿɏ", "Ḁỿ", "ΑΡ", "ΣΩ", "άώ", "ЀЯ", "аџ")
+
 
-    def alphabet(character: Column) -> Column:
-        return (
-            F.when(character <= "9", decimal_digits)
-            .when(character <= "Z", ascii_uppercase[:letters])
-            .otherwise(ascii_lowercase[:letters])
-        )
+def _permute_characters(text: Column, pattern: str, cipher: Feistel, alphabets: Sequence[str]) -> Column:
+    """Permute the characters that match, each within its own alphabet."""
+
+    def bounds(code: Column, _: Column) -> Column:
+        ranges = ([ord(first), ord(last)] for first, last in alphabets)
+        return F.coalesce(*(F.when(code.between(*own), F.lit(own)) for own in ranges))
 
     def replace(characters: Column) -> Column:
-        digits = F.transform(characters, lambda character: F.position(character, alphabet(character)) - 1)
-        permuted = cipher.permute(digits, F.transform(characters, lambda character: F.length(alphabet(character))))
-        return F.zip_with(characters, permuted, lambda old, new: F.substring(alphabet(old), (new + 1).cast("int"), 1))
+        codes = _permute_ranges(F.transform(characters, lambda character: F.ascii(character)), bounds, cipher)
+        return F.transform(codes, lambda code: F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE"))
 
     return _rewrite(text, pattern, replace)
 
 
-def _characters(pattern: str, letters: int = 26) -> Callable[[Column, Feistel], Column]:
-    return lambda value, cipher: _permute_characters(value, pattern, cipher, letters)
+def _characters(pattern: str, alphabets: Sequence[str]) -> Callable[[Column, Feistel], Column]:
+    return lambda value, cipher: _permute_characters(value, pattern, cipher, alphabets)
+
+
+_LETTER_OR_DIGIT = "".join(f"{first}-{last}" for first, last in _INTERNATIONAL)
+
+
+def _permute_address(value: Column, cipher: Feistel) -> Column:
+    """The top-level domain stays."""
+    ending = F.substring_index(value, ".", -1)
+    rest = F.left(value, F.length(value) - F.length(ending))
+    return F.concat(_permute_characters(rest, f"[{_LETTER_OR_DIGIT}]", cipher, _INTERNATIONAL), ending)
 
 
 def _luhn_remainder(number: Column) -> Column:
@@ -72,49 +87,29 @@ def _with_luhn_remainder(number: Column, remainder: Column) -> Column:
 
 # The opening digits of the major card networks. No recent year has them, so one before a card is no part of it.
 _CARD_NETWORK = r"(?=2[2-7]|3[04-8]|4|5[0-8]|6[02-7])"
-_CARD_CHARACTERS = 19
-_GROUP_CHARACTERS = 5
-
-
-def _card_start(value: Column) -> Column:
-    """Of five groups of digits the first four are the card, unless they fail the check."""
-    is_led = (F.length(value) > _CARD_CHARACTERS) & (_luhn_remainder(value.substr(1, _CARD_CHARACTERS)) != 0)
-    return F.when(is_led, 1 + _GROUP_CHARACTERS).otherwise(1)
-
-
-def _has_card(value: Column) -> Column:
-    card = F.substring(value, _card_start(value), _CARD_CHARACTERS)
-    return let(card, lambda card: card.rlike(f"^{_CARD_NETWORK}") & (_luhn_remainder(card) == 0))
 
 
 def _permute_card_number(number: Column, cipher: Feistel) -> Column:
-    """The first two digits, which name the network, stay. So do the Luhn sums of the last four digits and of the rest.
+    """The first two digits, which name the network, stay. So does the Luhn sum of every four digits from the right.
 
-    The pseudonym thus passes the check, and makes a card with a number before it only if the original did.
+    The pseudonym thus passes the check, and makes a card with the numbers before it only if the original did.
     """
 
-    def parts(digits: Column) -> Column:
-        return F.array(F.left(digits, F.length(digits) - 4), F.right(digits, F.lit(4)))
+    def groups(digits: Column) -> Column:
+        return F.split(digits, r"(?=(?:\d{4})+$)")
 
-    mixed = let(_permute_characters(number, r"(?<=..)\d(?!(?:\d{4})?$)", cipher), parts)
-    checked = F.zip_with(parts(number), mixed, lambda old, new: _with_luhn_remainder(new, _luhn_remainder(old)))
+    mixed = let(_permute_characters(number, r"(?<=..)\d(?!(?:\d{4})*$)", cipher, _DIGITS), groups)
+    checked = F.zip_with(groups(number), mixed, lambda old, new: _with_luhn_remainder(new, _luhn_remainder(old)))
     return F.array_join(checked, "")
 
 
 def _permute_card(value: Column, cipher: Feistel) -> Column:
-    """Separators and a neighbouring number stay."""
-
-    def replace(digits: Column) -> Column:
-        return F.split(_permute_card_number(F.array_join(digits, ""), cipher), "")
-
-    def from_start(start: Column) -> Column:
-        return F.overlay(value, _rewrite(F.substring(value, start, _CARD_CHARACTERS), r"\d", replace), start)
-
-    return let(_card_start(value), from_start)
+    """Separators stay."""
+    return _rewrite(value, r"\d", lambda digits: F.split(_permute_card_number(F.array_join(digits, ""), cipher), ""))
 
 
 def _iban_check_digits(country: Column, account: Column) -> Column:
-    characters = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"[A-Z\d]"), 0)
+    characters = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
     remainder = F.aggregate(
         characters, F.lit(0), lambda rest, character: F.concat_ws("", rest, F.conv(character, 36, 10)).cast("int") % 97
     )
@@ -127,7 +122,7 @@ def _is_iban(value: Column) -> Column:
 
 def _permute_iban(value: Column, cipher: Feistel) -> Column:
     """The country stays, and the check digits are made anew."""
-    country, account = value.substr(1, 2), _permute_characters(F.substr(value, F.lit(5)), r"[A-Z\d]", cipher)
+    country, account = value.substr(1, 2), _permute_characters(F.substr(value, F.lit(5)), r"\w", cipher, _ALPHANUMERIC)
     return let(account, lambda account: F.concat(country, _iban_check_digits(country, account), account))
 
 
@@ -216,46 +211,93 @@ def _permute_date(value: Column, cipher: Feistel) -> Column:
     return _rewrite(value, r"\d+", lambda parts: let(parts.cast("array<int>"), replace))
 
 
+_MONTHS = "January February March April May June July August September October November December".split()
+
+
+def _named_day(value: Column) -> Column:
+    year, month, day = (F.regexp_extract(value, part, 0) for part in (r"\d{4}", "[A-Z][a-z]{2}", r"\d+"))
+    return F.concat_ws("-", year, F.array_position(F.lit([name[:3] for name in _MONTHS]), month), day).try_cast("date")
+
+
+def _permute_named_date(value: Column, cipher: Feistel) -> Column:
+    """The order of day and month stays. The month is written in full, and the day as a plain number."""
+
+    def written(day: Column) -> Column:
+        parts = F.dayofmonth(day), F.lit(_MONTHS)[F.month(day) - 1], F.year(day)
+        day_first, month_first = (F.format_string(order, *parts) for order in ("%d %s %d", "%2$s %1$d, %3$d"))
+        return F.when(value.rlike(r"^\d"), day_first).otherwise(month_first)
+
+    return let(let(_named_day(value), lambda day: _permute_day(day, cipher)), written)
+
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR = r"(?:19|20)\d\d"
-# A fifth group ends the card if the first was some other number. It is left out where it may open a further value.
-_FIFTH_GROUP = r"(?:[ -]\d{4}(?![\w.%+-]{0,60}@|[./-]\d|(?:[ -]\d{4}){3}| \d{6}[ -]\d))?"
-# The countries whose accounts fill so many groups of four exactly. A number or word that follows is no further group.
-_IBAN_GROUPS = {
-    3: "BE",
-    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
-    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
-    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
-    7: "LC",
+_MONTH = rf"(?=[ADFJMNOS])(?:{'|'.join(_MONTHS)}|(?:{'|'.join(name[:3] for name in _MONTHS)}|Sept)\.?)"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_HEX = r"[\dA-Fa-f]"
+_LOCAL_PART = f"[{_LETTER_OR_DIGIT}_.%+-]"
+_PHONES = (
+    r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}",
+    # An international number ends with the group that holds its tenth digit, whatever number comes next.
+    r"\+[1-9](?:(?:[ .()-]{0,2}\d){9,14}?|(?:[ .()-]{0,2}\d){7,8})",
+    r"0(?:\d\d?[ -]\d{4}[ -]\d{4}|\d{2,3}[ -]\d{3}[ -]\d{4}|\d{3,4} \d{3} ?\d{3}|\d(?:[ .]\d\d){4})",
+)
+# The countries by the length of their account numbers, which tells a last group from a number or word that follows.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
 }
-_EVEN_IBAN = "|".join(rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{n}}}" for n, countries in _IBAN_GROUPS.items())
-_ANY_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
+_SPACED_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}" + rf" [A-Z\d]{{{length % 4}}}" * (length % 4 > 0)
+    for length, countries in _IBAN_LENGTHS.items()
+)
+_IBAN = rf"(?=[A-Z]{{2}}\d\d)(?:[A-Z\d]{{15,34}}|{_SPACED_IBAN})"
+# No value holds any of these, so a passage with candidates can be cut off there and searched by itself.
+_PASSAGE_END = r"""(?=[\n\t;"]|,(?! \d{4}\b)| [a-z]{5}|\z)"""
 
-# The first pattern that fits decides. Repeats have bounds, so that no text makes matching slow.
+# The first pattern that fits decides. Unbounded repeats start only where their run does, so matching stays linear.
 FORMATS = (
     Format(
         "email",
-        r"\w[\w.%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
-        _characters(r"[A-Za-z\d](?=.*\.)"),
+        rf"(?<!{_LOCAL_PART}){_LOCAL_PART}++@[{_LETTER_OR_DIGIT}.-]+\.[{_LETTER_OR_DIGIT[3:]}]{{2,}}+",
+        _permute_address,
     ),
-    Format("hex_secret", r"(?!\d{32,128}+\b)(?![A-Fa-f]{32})[\dA-Fa-f]{32,128}+", _characters(r"\w", letters=6)),
+    Format("hex_secret", rf"(?!\d++\b|[A-Fa-f]{{32}}){_HEX}{{32,}}+", _characters(r"\w", _HEXADECIMAL)),
     Format(
         "access_key",
-        r"(?:AKIA[A-Z\d]{16}|gh[opsur]_[A-Za-z\d]{36}|sk-[A-Za-z\d]{32,128}+)",
-        _characters(r"(?<=....|-)[A-Za-z\d]"),
+        r"(?:AKIA[A-Z\d]{16}|gh[opsur]_[A-Za-z\d]{36,}+|sk-[A-Za-z\d]{32,}+)",
+        _characters(r"(?<=....|-)[A-Za-z\d]", _ALPHANUMERIC),
     ),
-    Format("iban", rf"(?=[A-Z]{{2}}\d\d)(?:{_EVEN_IBAN}|{_ANY_IBAN})", _permute_iban, _is_iban),
+    Format("iban", f"(?:{_IBAN}|{_IBAN.lower()})", _permute_iban, _is_iban),
     Format(
         "card",
-        _CARD_NETWORK + r"(?<!\d\.)\d{4}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5}|(?:[ -]\d{4}){3}" + _FIFTH_GROUP + ")",
+        _CARD_NETWORK + r"(?<!\d\.)\d{4}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5}|(?:[ -]\d{4}){3}(?![./-]\d\d?[./-]\d))",
         _permute_card,
-        _has_card,
+        lambda value: _luhn_remainder(value) == 0,
     ),
     Format("social_security_number", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _permute_social_security_number),
+    Format("phone", f"(?:{'|'.join(_PHONES)})", _characters(r"(?<!\+)(?!^0(?!\d\d[.-]\d{3}[.-]\d{4}$))\d", _DIGITS)),
     Format(
-        "phone",
-        r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,13})",
-        _characters(r"(?<!\+)\d"),
+        "ipv6_address",
+        rf"(?=[A-Fa-f:]{{0,38}}\d){_HEX}{{4}}"
+        rf"(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})",
+        _characters(r"\w", _HEXADECIMAL),
     ),
     Format("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _permute_ip_address),
     Format(
@@ -264,15 +306,24 @@ FORMATS = (
         _permute_date,
         _is_date,
     ),
+    Format(
+        "date",
+        f"(?:{_DAY} {_MONTH}|{_MONTH} {_DAY}),? {_YEAR}",
+        _permute_named_date,
+        lambda value: _named_day(value).isNotNull(),
+    ),
 )
 
 
 def pseudonymize(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Per document: ``doc_id``, its ``text`` with pseudonyms, and the names of the formats ``replaced``, in order.
 
-    Values that fail their checks stay, like all other text. Null and empty texts stay as they are, with nothing
-    replaced. Each repeated row gets its result and other columns are ignored. Whoever has the secret, or the query plan
-    with the keys derived from it, can undo the pseudonyms.
+    Values that fail their checks stay, like all other text. A value gets the same pseudonym whatever stands beside it,
+    unless a number just before it makes a valid value with its first groups, which then wins. Null and empty texts stay
+    as they are, with nothing replaced. Each repeated row gets its result and other columns are ignored. Whoever has the
+    secret, or the query plan with the keys derived from it, can undo the pseudonyms.
+
+    The pattern of a further format must not match a line break, tab, comma, semicolon, quote or words of prose.
     """
     done = docs.select("doc_id", F.inline(F.array(_replaced(F.col("text"), secret, formats, inverse=False))))
     return done.select("doc_id", "text", "replaced")
@@ -284,7 +335,7 @@ def with_pseudonyms(text: Column, secret: str, formats: Sequence[Format] = FORMA
 
 
 def without_pseudonyms(text: Column, secret: str, formats: Sequence[Format] = FORMATS) -> Column:
-    """The original of a pseudonymized text. Days and months come back with two digits."""
+    """The original of a pseudonymized text. Dates come back in the spelling that their pseudonyms have."""
     return _replaced(text, secret, formats, inverse=True)["text"]
 
 
@@ -292,6 +343,7 @@ def _replaced(text: Column, secret: str, formats: Sequence[Format], inverse: boo
     if not secret or not formats:
         raise ValueError("Pseudonyms need a secret and at least one format")
     pattern = rf"(?<!\w)(?:{'|'.join(format.pattern for format in formats)})(?:(?!\w)|(?=T\d\d:))"
+    passage = f"(?={pattern})(?s:.+?){_PASSAGE_END}"
 
     def judged(value: Column) -> Column:
         outcomes = []
@@ -301,11 +353,34 @@ def _replaced(text: Column, secret: str, formats: Sequence[Format], inverse: boo
             if format.is_valid:
                 outcome = F.when(format.is_valid(value), outcome)
             outcomes.append(F.when(value.rlike(f"^(?:{format.pattern})$"), outcome))
-        return F.coalesce(*outcomes, F.struct(F.lit(None).cast("string").alias("format"), value.alias("value")))
+        return F.coalesce(*outcomes)
 
     def assembled(outcomes: Column) -> Column:
-        replaced = F.coalesce(F.array_compact(outcomes["format"]), F.array())
-        rewritten = F.when(F.size(replaced) > 0, _weave(F.split(text, pattern), outcomes["value"])).otherwise(text)
+        replaced = F.coalesce(F.flatten(outcomes["formats"]), F.array())
+        rewritten = F.when(F.size(replaced) > 0, _weave(F.split(text, passage), outcomes["text"])).otherwise(text)
         return F.struct(rewritten.alias("text"), replaced.alias("replaced"))
 
-    return let(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), judged), assembled)
+    passages = F.regexp_extract_all(text, F.lit(passage), 0)
+    return let(F.transform(passages, lambda each: _scanned(each, pattern, judged)), assembled)
+
+
+def _scanned(passage: Column, pattern: str, judged: Callable[[Column], Column]) -> Column:
+    """The new ``text`` of a passage that opens with a candidate, and the ``formats`` that were replaced in it.
+
+    The passage is cut wherever a candidate starts. One that starts in what a replaced value has ``covered`` is skipped.
+    """
+
+    def take(so_far: Column, part: Column) -> Column:
+        def extended(outcome: Column) -> Column:
+            covered = F.when(outcome.isNull(), so_far.covered).otherwise(F.length(part.candidate))
+            return F.struct(
+                F.greatest(covered - F.length(part.piece), F.lit(0)).alias("covered"),
+                F.concat_ws("", so_far.text, outcome.value, F.substr(part.piece, covered + 1)).alias("text"),
+                F.when(outcome.isNull(), so_far.formats).otherwise(F.array_append(so_far.formats, outcome.format)),
+            ).cast(_SCAN)
+
+        return let(F.when(so_far.covered == 0, judged(part.candidate)), extended)
+
+    pieces, candidates = F.split(passage, f"(?={pattern})"), F.regexp_extract_all(passage, F.lit(f"(?=({pattern}))"), 1)
+    parts = F.zip_with(pieces, candidates, lambda piece, own: F.struct(piece.alias("piece"), own.alias("candidate")))
+    return F.aggregate(parts, F.struct(F.lit(0), F.lit(""), F.array()).cast(_SCAN), take)

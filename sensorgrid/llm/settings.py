@@ -2,6 +2,7 @@
 
 import logging
 import os
+import secrets
 
 from pyspark.sql import SparkSession
 
@@ -19,17 +20,17 @@ URL_RULES = {
     "com/de/": BLOCK,
 }
 
-_TRIAL_SECRET = "for trial runs only"
+_SECRET_OF_THIS_RUN = secrets.token_hex(32)
 
 _log = logging.getLogger(__name__)
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
-    """The session's secret. Without one, a trial run gets a public secret and a warning."""
+    """The session's secret. Without one, a random secret is used that lasts as long as this process."""
     secret = spark.conf.get(SECRET_SETTING, None)
     if not secret:
-        _log.warning("%s is not set, so anyone can undo these pseudonyms", SECRET_SETTING)
-    return secret or _TRIAL_SECRET
+        _log.warning("%s is not set, so these pseudonyms match those of no other run", SECRET_SETTING)
+    return secret or _SECRET_OF_THIS_RUN
 
 
 def vocabulary(spark: SparkSession) -> str:
