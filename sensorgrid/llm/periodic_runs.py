@@ -74,7 +74,7 @@ def _runs(words: Words, vocabulary: pa.DictionaryArray, min_words: int) -> np.nd
 
 
 def _harmonic_grid(origins: np.ndarray, n_words: np.ndarray, min_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of places and periods. The places of a period lie as far apart as its shortest run has recurring words."""
+    """Batches of places and periods. A period's places lie as far apart as its shortest run has recurring words."""
     text, period = unroll(n_words // 2)
     period += 1
     spacing = np.maximum(period, min_words - period)

@@ -1,7 +1,7 @@
 """A run-length grammar by recompression (Jeż, 2015), and longest common extensions on it (I, 2017).
 
 Block compression replaces each maximal repeat of one symbol by a rule X -> a^k. Pair compression divides the symbols
-into left and right ones, and replaces each left one with the right one after it by a rule X -> ab. Equal rules get equal
+into left and right ones, and replaces a left one and the right one after it by a rule X -> ab. Equal rules get equal
 names, and both steps decide from direct neighbours alone. So equal stretches are parsed alike except at their edges,
 and comparing two of them takes a constant amount of work on each of the logarithmically many levels.
 """

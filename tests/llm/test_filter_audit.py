@@ -44,7 +44,8 @@ def test_any_filters_are_audited_as_if_each_order_were_run(spark):
         assert row.kept == sum(failed.isdisjoint(order[:step]) for failed, _ in docs)
         assert row.redundant == sum(name in failed and not failed.isdisjoint(earlier) for failed, _ in docs)
         assert row.unique_fails == sum(failed == {name} for failed, _ in docs)
-        assert row.shapley == sum(each.removed for each in found.values() if (each.part, each["filter"]) == (part, name))
+        same_filter = [each for each in found.values() if (each.part, each["filter"]) == (part, name)]
+        assert row.shapley == sum(each.removed for each in same_filter)
 
 
 def test_every_coalition_is_tabulated(spark):
