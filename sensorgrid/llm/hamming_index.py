@@ -77,11 +77,20 @@ class HammingIndex:
         )
 
     def distance(self, signature: str, other: str) -> Column:
-        """Adding all ones to the difference of two symbols carries into the spare bit exactly if they differ."""
-        ones, spare = ((2**self.bits - less) * sum(self._units()) for less in (1, 0))
+        """The distance of the signatures in two columns."""
+        ones, spare = self._carry_masks()
         errors = f"bit_count((({signature}[{{0}}] ^ {other}[{{0}}]) + {ones}L) & {spare}L)"
         return F.expr(" + ".join(map(errors.format, range(self.n_chunks))))
 
+    def distances(self, signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The same for the rows of two matrices."""
+        ones, spare = self._carry_masks()
+        return np.bitwise_count(((signatures ^ others) + ones) & spare).sum(axis=1)
+
+    def _carry_masks(self) -> tuple[int, int]:
+        """Adding all ones to the difference of two symbols carries into the spare bit exactly if they differ."""
+        return (2**self.bits - 1) * sum(self._units()), 2**self.bits * sum(self._units())
+
     def _units(self) -> list[int]:
         """The lowest bit of each symbol in a chunk."""
         return [1 << place * (self.bits + 1) for place in range(self.chunk_symbols)]

@@ -8,12 +8,14 @@
    those within the radius. So no pair under the radius is lost, and only this remainder costs more than linear work.
 
 Crowded buckets are dealt out in blocks of bounded size, and texts are compared in *tiles* of at most two blocks, which
-return only a spanning forest of their links.
+return only a spanning forest of their links. The pairs of a bucket never become rows.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,16 @@ from pyspark.sql import functions as F
 from sensorgrid.llm.components import connected_components
 from sensorgrid.llm.corpus import KEY_TYPE, document_key
 from sensorgrid.llm.hamming_index import HammingIndex
-from sensorgrid.llm.words import as_lists, mix, offsets_of, shingle_sets, text_slices
+from sensorgrid.llm.words import as_lists, mix, offsets_of, shingle_sets, text_slices, unroll
+from sensorgrid.operators.align import stack
 from sensorgrid.operators.lookup import Lookup, never_broadcast
 from sensorgrid.runtime import materialize
 
+Sizes = TypeVar("Sizes", Column, np.ndarray)
+
 _NEAREST_LEADERS = 3
+_PAIRS_AT_ONCE = 2**15
+_SETS_PER_TASK = 2**13
 
 
 @dataclass(frozen=True)
@@ -68,7 +75,7 @@ def minhash_components(
         .groupBy("digest")
         .agg(F.min("node").alias("node"), F.min("key.doc_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    sets = signed.drop("digest").join(never_broadcast(classes), "node", "left_semi")
+    sets = materialize(signed.drop("digest").join(never_broadcast(classes), "node", "left_semi"))
     join = _HammingJoin(index, blocks, width, Fraction(threshold).limit_denominator(10**6))
     return _named_components(signed, classes, join.components(sets, texts))
 
@@ -129,7 +136,8 @@ class _HammingJoin:
 
         A node is the more central the fuller its buckets are. An original so ranks above the edited copies of it.
         """
-        postings = self.index.postings(sets)
+        # A set has over a hundred postings, so tasks are sized by the number of sets and not by their bytes.
+        postings = self.index.postings(sets.select("node", "signature").repartition(sets.count() // _SETS_PER_TASK + 1))
         sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
         members = _dealt(postings, sizes.withColumn("n_blocks", self._signature_blocks("size")), "bucket")
         tie_break = F.pmod(F.xxhash64("node"), F.lit(2**20)) / 2**20
@@ -142,14 +150,17 @@ class _HammingJoin:
         pairs = led.where("node != other_node").select("node", "other_node").distinct()
         pairs = materialize(pairs.join(never_broadcast(sets), "node"))
         followings = pairs.groupBy("other_node").agg(self._text_blocks()).join(_as_other(sets), "other_node")
+        sizes = ("n_shingles", "other_n_shingles")
         by_distance = Window.partitionBy("node").orderBy("distance", "other_node")
         return (
             _dealt(pairs, followings, "other_node")
-            .where(self._is_near())
-            .select("node", "other_node", "block", self._distance().alias("distance"))
+            .where(_may_link(F.least(*sizes), F.greatest(*sizes), self.threshold))
+            .withColumn("distance", self.index.distance("signature", "other_signature"))
+            .where(F.col("distance") <= self.index.radius)
             .withColumn("rank", F.row_number().over(by_distance))
             .where(F.col("rank") <= _NEAREST_LEADERS)
-            .transform(_tile_members, F.xxhash64("other_node", "block"))
+            .selectExpr("xxhash64(other_node, block) AS tile", "explode(array(node, other_node)) AS node")
+            .distinct()
         )
 
     def _contested(self, members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -184,17 +195,19 @@ class _HammingJoin:
         placed = placed.select(*sets.columns, F.xxhash64("cell", "block").alias("place"))
         rows = contested.join(never_broadcast(placed), "node")
 
-        n_shares, own = self._signature_blocks("n_outsiders"), [*placed.columns, "component", "is_outsider"]
-        outsiders = _per_block(rows.where("is_outsider").withColumn("share", F.pmod(F.xxhash64("node"), n_shares)))
-        others = (F.col(name).alias(f"other_{name}") for name in own)
-        everyone = rows.select("bucket", "block", _numbers_below(n_shares).alias("share"), *others)
-        return (
-            outsiders.select("bucket", "block", "share", *own)
-            .join(never_broadcast(everyone), ["bucket", "block", "share"])
-            .where("component != other_component AND (node < other_node OR NOT other_is_outsider)")
-            .where(self._is_near())
-            .transform(_tile_members, F.xxhash64(F.least("place", "other_place"), F.greatest("place", "other_place")))
+        n_shares, member = self._signature_blocks("n_outsiders"), [*placed.columns, "component", "is_outsider"]
+        seekers = rows.where("is_outsider").withColumns(
+            {"block": _numbers_below(F.col("n_blocks")), "share": F.pmod(F.xxhash64("node"), n_shares)}
         )
+        hosts = rows.withColumn("share", _numbers_below(n_shares))
+        sides = [
+            side.select("bucket", "block", "share", F.struct(*member).alias(name))
+            for name, side in (("seekers", seekers), ("hosts", hosts))
+        ]
+        meetings = stack(sides).groupBy("bucket", "block", "share")
+        gathered = meetings.agg(*(F.collect_list(name).alias(name) for name in ("seekers", "hosts")))
+        measure = partial(_near_members, index=self.index, threshold=self.threshold)
+        return gathered.select("seekers", "hosts").mapInArrow(measure, "tile long, node long").distinct()
 
     def _confirmed(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """Links of a ``node`` and an ``other`` that span all pairs in the tiles whose full sets are similar enough."""
@@ -202,15 +215,6 @@ class _HammingJoin:
         by_tile = tiles.join(never_broadcast(texts), "node").groupBy("tile")
         return materialize(by_tile.applyInArrow(lambda tile: _forest(tile, width, threshold), "node long, other long"))
 
-    def _distance(self) -> Column:
-        return self.index.distance("signature", "other_signature")
-
-    def _is_near(self) -> Column:
-        """Whether two signatures lie within the radius, and their sets are close enough in size to link."""
-        smaller, larger = (pick("n_shingles", "other_n_shingles") for pick in (F.least, F.greatest))
-        may_link = smaller * self.threshold.denominator >= larger * self.threshold.numerator
-        return may_link & (self._distance() <= self.index.radius)
-
     def _signature_blocks(self, count: str) -> Column:
         return F.ceil(F.col(count) / self.blocks.signatures)
 
@@ -244,9 +248,48 @@ def _as_other(df: DataFrame) -> DataFrame:
     return never_broadcast(df.toDF(*(f"other_{name}" for name in df.columns)))
 
 
-def _tile_members(pairs: DataFrame, tile: Column) -> DataFrame:
-    """Both ends of the pairs, once per tile. They are reduced to these where they arise, so pairs are never shuffled."""
-    return pairs.select(tile.alias("tile"), F.explode(F.array("node", "other_node")).alias("node")).distinct()
+def _may_link(smaller: Sizes, larger: Sizes, threshold: Fraction) -> Sizes:
+    """Whether sets are close enough in size to reach the threshold."""
+    return smaller * threshold.denominator >= larger * threshold.numerator
+
+
+def _near_members(
+    batches: Iterator[pa.RecordBatch], index: HammingIndex, threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
+    """For rows of ``seekers`` and ``hosts``, the ``tile`` of each ``node`` that is near one of the other side."""
+    for batch in batches:
+        (n_seekers, seekers), (n_hosts, hosts) = _fields(batch["seekers"]), _fields(batch["hosts"])
+        meeting = np.repeat(np.arange(len(batch)), n_seekers)
+        for one, other in _in_ranges(offsets_of(n_hosts)[meeting], n_hosts[meeting]):
+            sizes = seekers["n_shingles"][one], hosts["n_shingles"][other]
+            is_open = (
+                (seekers["component"][one] != hosts["component"][other])
+                & ((seekers["node"][one] < hosts["node"][other]) | ~hosts["is_outsider"][other])
+                & _may_link(np.minimum(*sizes), np.maximum(*sizes), threshold)
+            )
+            one, other = one[is_open], other[is_open]
+            distances = index.distances(seekers["signature"][one], hosts["signature"][other])
+            one, other = (side[distances <= index.radius] for side in (one, other))
+            tile = seekers["place"][one] + hosts["place"][other]
+            ends = {"tile": np.tile(tile, 2), "node": np.append(seekers["node"][one], hosts["node"][other])}
+            yield from pa.table(ends).group_by(["tile", "node"], use_threads=False).aggregate([]).to_batches()
+
+
+def _fields(lists: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The lengths of lists of nodes, and each field of all those nodes end to end. A signature is a row of a matrix."""
+    nodes = lists.flatten()
+    plain = (field.name for field in nodes.type if field.name != "signature")
+    fields = {name: nodes.field(name).to_numpy(zero_copy_only=False) for name in plain}
+    chunks = nodes.field("signature").flatten().to_numpy()
+    return lists.value_lengths().to_numpy(), fields | {"signature": chunks.reshape(max(len(nodes), 1), -1)}
+
+
+def _in_ranges(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The number of each range with every place in it, a bounded batch at a time."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _PAIRS_AT_ONCE, prepend=-1, append=-1))
+    for first, past in zip(cuts, cuts[1:]):
+        number, place = unroll(lengths[first:past])
+        yield first + number, starts[first + number] + place
 
 
 def _forest(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:

@@ -47,13 +47,15 @@ def test_signatures_share_a_bucket_up_to_the_radius_however_errors_are_spread(sp
 
     too_many = np.full(index.n_chunks, index.chunk_errors + 1)
     spreads = [0 * too_many, too_many, *(too_many - (np.arange(index.n_chunks) == n % shape[0]) for n in range(200))]
-    signed = frame(spark, "node long, signature array<long>", list(enumerate(map(signature, spreads))))
+    signatures = list(map(signature, spreads))
+    signed = frame(spark, "node long, signature array<long>", list(enumerate(signatures)))
     postings = index.postings(signed)
     met = postings.join(postings.where("node = 0"), "bucket", "left_semi").select("node").distinct()
     assert rows(met) == [(node,) for node in range(len(spreads)) if node != 1]
-    beside = signed.withColumn("centre", F.lit(signature(spreads[0])).cast("array<long>"))
+    beside = signed.withColumn("centre", F.lit(signatures[0]).cast("array<long>"))
     distances = rows(beside.select("node", index.distance("signature", "centre")))
     assert [distance for _, distance in distances] == [0, index.radius + 1, *[index.radius] * 200]
+    assert list(enumerate(index.distances(np.array(signatures), np.array(signatures[:1])))) == distances
 
 
 def test_signature_distances_follow_the_binomial_law_that_sets_the_radius():
