@@ -67,15 +67,22 @@ class HammingIndex:
         return chunks
 
     def postings(self, signed: DataFrame) -> DataFrame:
-        """Each ``node`` with every ``bucket`` of its ``signature``."""
-        full = 2**self.bits - 1
-        masks = [full * sum(kept) for kept in combinations(self._units(), self.chunk_symbols - self.chunk_errors)]
+        """Each ``node`` with every ``bucket`` of its ``signature``. A bucket's remainder tells its chunk and mask."""
+        masks = self._masks()
+        n_tables, table = self.n_chunks * len(masks), F.col("place") * len(masks) + F.col("choice")
+        hashed = F.shiftright(F.xxhash64(F.col("chunk").bitwiseAND(F.col("mask"))), 1)
         return (
             signed.select("node", F.posexplode("signature").alias("place", "chunk"))
-            .withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
-            .select("node", F.xxhash64("place", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("bucket"))
+            .select("*", F.posexplode(F.lit(masks).cast("array<long>")).alias("choice", "mask"))
+            .select("node", (hashed - F.pmod(hashed, F.lit(n_tables)) + table).alias("bucket"))
         )
 
+    def first_meet_in(self, buckets: np.ndarray, signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether each bucket is the first that two signatures share. A pair that meets in many so counts once."""
+        masks = np.array(self._masks())
+        agrees = ((signatures ^ others)[..., None] & masks == 0).reshape(-1, self.n_chunks * len(masks))
+        return agrees.argmax(axis=1) == buckets % agrees.shape[1]
+
     def distance(self, signature: str, other: str) -> Column:
         """The distance of the signatures in two columns."""
         ones, spare = self._carry_masks()
@@ -87,6 +94,11 @@ class HammingIndex:
         ones, spare = self._carry_masks()
         return np.bitwise_count(((signatures ^ others) + ones) & spare).sum(axis=1)
 
+    def _masks(self) -> list[int]:
+        """The bits of a chunk that remain, for every choice of symbols that are blanked out."""
+        choices = combinations(self._units(), self.chunk_symbols - self.chunk_errors)
+        return [(2**self.bits - 1) * sum(kept) for kept in choices]
+
     def _carry_masks(self) -> tuple[int, int]:
         """Adding all ones to the difference of two symbols carries into the spare bit exactly if they differ."""
         return (2**self.bits - 1) * sum(self._units()), 2**self.bits * sum(self._units())

@@ -6,6 +6,7 @@
    connects nearly all of a group of near copies, however large it is.
 4. In buckets that still hold several components, measure the distance of all nodes that are not yet connected, and try
    those within the radius. So no pair under the radius is lost, and only this remainder costs more than linear work.
+   A *parity* bitmap of each set proves most near misses too different, so that their texts never have to meet.
 
 Crowded buckets are dealt out in blocks of bounded size, and texts are compared in *tiles* of at most two blocks, which
 return only a spanning forest of their links. The pairs of a bucket never become rows.
@@ -33,7 +34,8 @@ from sensorgrid.runtime import materialize
 Sizes = TypeVar("Sizes", Column, np.ndarray)
 
 _NEAREST_LEADERS = 3
-_PAIRS_AT_ONCE = 2**15
+_PARITY_WORDS = 16
+_PAIRS_AT_ONCE = 2**14
 _SETS_PER_TASK = 2**13
 
 
@@ -81,7 +83,7 @@ def minhash_components(
 
 
 def _signed(texts: DataFrame, width: int, index: HammingIndex) -> DataFrame:
-    """Per document the size of its set, a 128-bit digest of it, and its signature."""
+    """Per document the size of its set, a 128-bit digest of it, its signature and its parity bitmap."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -92,11 +94,20 @@ def _signed(texts: DataFrame, width: int, index: HammingIndex) -> DataFrame:
                 "n_shingles": sizes,
                 "digest": pa.StructArray.from_arrays(halves, ["low", "high"]),
                 "signature": as_lists(np.full(len(sizes), index.n_chunks), index.sign(sizes, shingles).ravel()),
+                "parity": as_lists(np.full(len(sizes), _PARITY_WORDS), _parities(sizes, shingles)),
             }
             yield pa.record_batch(columns)
 
-    schema = f"key {KEY_TYPE}, n_shingles long, digest struct<low: long, high: long>, signature array<long>"
-    return texts.mapInArrow(sign, schema)
+    summaries = "digest struct<low: long, high: long>, signature array<long>, parity array<long>"
+    return texts.mapInArrow(sign, f"key {KEY_TYPE}, n_shingles long, {summaries}")
+
+
+def _parities(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Every shingle flips one bit, so two sets differ in at least as many shingles as their bitmaps do in bits."""
+    words = np.zeros(len(sizes) * _PARITY_WORDS, np.uint64)
+    word = np.repeat(np.arange(0, len(words), _PARITY_WORDS), sizes) + (shingles % _PARITY_WORDS).view(np.int64)
+    np.bitwise_xor.at(words, word, np.uint64(1) << (shingles >> 58))
+    return words.view(np.int64)
 
 
 def _named_components(signed: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -127,7 +138,7 @@ class _HammingJoin:
         own_texts = Lookup.of(sets.select("key", "node")).attach(texts, ["key"]).select("node", "text")
         texts, sets = materialize(own_texts.dropDuplicates(["node"])), sets.drop("key")
 
-        roots = connected_components(self._confirmed(self._tiles_around_leaders(members, sets), texts))
+        roots = connected_components(self._confirmed(self._tiles_around_leaders(members, sets.drop("parity")), texts))
         further = self._confirmed(self._tiles_across_components(self._contested(members, roots), sets), texts)
         return connected_components(further.union(roots))
 
@@ -207,7 +218,7 @@ class _HammingJoin:
         meetings = stack(sides).groupBy("bucket", "block", "share")
         gathered = meetings.agg(*(F.collect_list(name).alias(name) for name in ("seekers", "hosts")))
         measure = partial(_near_members, index=self.index, threshold=self.threshold)
-        return gathered.select("seekers", "hosts").mapInArrow(measure, "tile long, node long").distinct()
+        return gathered.drop("block", "share").mapInArrow(measure, "tile long, node long").distinct()
 
     def _confirmed(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """Links of a ``node`` and an ``other`` that span all pairs in the tiles whose full sets are similar enough."""
@@ -248,18 +259,18 @@ def _as_other(df: DataFrame) -> DataFrame:
     return never_broadcast(df.toDF(*(f"other_{name}" for name in df.columns)))
 
 
-def _may_link(smaller: Sizes, larger: Sizes, threshold: Fraction) -> Sizes:
-    """Whether sets are close enough in size to reach the threshold."""
-    return smaller * threshold.denominator >= larger * threshold.numerator
+def _may_link(common: Sizes, union: Sizes, threshold: Fraction) -> Sizes:
+    """Whether two sets can reach the threshold with at most so much in `common`, and at least such a `union`."""
+    return common * threshold.denominator >= union * threshold.numerator
 
 
 def _near_members(
     batches: Iterator[pa.RecordBatch], index: HammingIndex, threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:
-    """For rows of ``seekers`` and ``hosts``, the ``tile`` of each ``node`` that is near one of the other side."""
+    """For a ``bucket``'s ``seekers`` and ``hosts``, the ``tile`` of each ``node`` that may link across."""
     for batch in batches:
         (n_seekers, seekers), (n_hosts, hosts) = _fields(batch["seekers"]), _fields(batch["hosts"])
-        meeting = np.repeat(np.arange(len(batch)), n_seekers)
+        meeting, buckets = np.repeat(np.arange(len(batch)), n_seekers), batch["bucket"].to_numpy()
         for one, other in _in_ranges(offsets_of(n_hosts)[meeting], n_hosts[meeting]):
             sizes = seekers["n_shingles"][one], hosts["n_shingles"][other]
             is_open = (
@@ -268,20 +279,28 @@ def _near_members(
                 & _may_link(np.minimum(*sizes), np.maximum(*sizes), threshold)
             )
             one, other = one[is_open], other[is_open]
-            distances = index.distances(seekers["signature"][one], hosts["signature"][other])
-            one, other = (side[distances <= index.radius] for side in (one, other))
+            total = seekers["n_shingles"][one] + hosts["n_shingles"][other]
+            apart = np.bitwise_count((seekers["parity"][one] ^ hosts["parity"][other]).view(np.uint64)).sum(1, np.int64)
+            may_link = _may_link(total - apart, total + apart, threshold)
+            one, other = one[may_link], other[may_link]
+            signatures, bucket = (seekers["signature"][one], hosts["signature"][other]), buckets[meeting[one]]
+            is_new = (index.distances(*signatures) <= index.radius) & index.first_meet_in(bucket, *signatures)
+            one, other = one[is_new], other[is_new]
             tile = seekers["place"][one] + hosts["place"][other]
             ends = {"tile": np.tile(tile, 2), "node": np.append(seekers["node"][one], hosts["node"][other])}
             yield from pa.table(ends).group_by(["tile", "node"], use_threads=False).aggregate([]).to_batches()
 
 
 def _fields(lists: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The lengths of lists of nodes, and each field of all those nodes end to end. A signature is a row of a matrix."""
+    """The lengths of lists of nodes, and each field of all those nodes end to end. An array is a row of a matrix."""
+
+    def values(field: pa.Array) -> np.ndarray:
+        if pa.types.is_nested(field.type):
+            return field.flatten().to_numpy().reshape(max(len(field), 1), -1)
+        return field.to_numpy(zero_copy_only=False)
+
     nodes = lists.flatten()
-    plain = (field.name for field in nodes.type if field.name != "signature")
-    fields = {name: nodes.field(name).to_numpy(zero_copy_only=False) for name in plain}
-    chunks = nodes.field("signature").flatten().to_numpy()
-    return lists.value_lengths().to_numpy(), fields | {"signature": chunks.reshape(max(len(nodes), 1), -1)}
+    return lists.value_lengths().to_numpy(), {field.name: values(nodes.field(field.name)) for field in nodes.type}
 
 
 def _in_ranges(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
