@@ -1,8 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 A fixed cutoff on word length or punctuation suits one kind of text and discards another. Here each signal is sketched
-per language and source, and a document fails where it lies far outside the quartiles of its own group. Unlike a cut at
-a fixed percentile, such a fence removes nothing from a group that has no outliers.
+per language and source, and a document fails where it lies far outside the middle two thirds of its own group. Unlike
+a cut at a fixed percentile, such a fence removes nothing from a group that has no outliers.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,7 +25,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 _REPEAT_WINDOW = 8
-_QUARTILES = {"lower": 0.25, "median": 0.5, "upper": 0.75}
+# What a sixth of a group's texts do is its habit. What fewer do may be junk, and so has no say in the fences.
+_QUANTILES = {"lower": 1 / 6, "median": 0.5, "upper": 5 / 6}
 # Code points are counted by their first bytes.
 _CHARACTER_COUNTS = {
     "word_chars": byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]"),
@@ -40,14 +41,13 @@ COUNTS = ("n_words", *_CHARACTER_COUNTS, "n_lines", "n_dup_lines", "n_repeat_wor
 class Rule:
     """A ratio of two `COUNTS` that must not be unusually high, nor unusually low if it is `two_sided`.
 
-    `min_spread` stands in for a smaller distance between the quartiles. For a signal that most of a group's texts lack,
-    the spread of those that have it stands in if it is smaller. A larger one does not, as those texts may all be junk.
+    `least_count` is the smallest that the count can be without being zero.
     """
 
     name: str
     count: str
     per: str
-    min_spread: float
+    least_count: int = 1
     two_sided: bool = False
 
     def value(self) -> Column:
@@ -56,12 +56,12 @@ class Rule:
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 0.75, two_sided=True),
-    Rule("symbols", "n_symbols", "n_words", 0.03),
-    Rule("punctuation", "n_punctuation", "word_chars", 0.03),
-    Rule("capitals", "n_capitals", "word_chars", 0.05),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.17),
-    Rule("repeated_words", "n_repeat_words", "n_words", 0.1),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("punctuation", "n_punctuation", "word_chars"),
+    Rule("capitals", "n_capitals", "word_chars"),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines"),
+    Rule("repeated_words", "n_repeat_words", "n_words", least_count=2 * _REPEAT_WINDOW),
 )
 
 
@@ -76,9 +76,12 @@ def judge_quality(
 
     A text of under 20 words, or with over 30% of its words in repeated runs of eight, fails outright and takes no part
     in the thresholds; null and empty texts are among these. Any other fails a rule by lying more than `fence` times the
-    distance between its group's quartiles beyond them, so a tie with the threshold passes. A group of fewer than
-    `min_group` texts takes the merged sketches of its wider group, found by leaving off the last of `groups`, and in
-    the end those of the corpus. Null is a group like any other. Repeated rows all count and other columns are ignored.
+    width of its group's middle two thirds beyond them, so a tie with the threshold passes. That width is at least what
+    one occurrence means in a text of the group's median size. It grows for shorter texts, as their sampling error does.
+
+    A group of fewer than `min_group` texts takes the merged sketches of its wider group, found by leaving off the last
+    of `groups`, and in the end those of the corpus. Null is a group like any other. Repeated rows all count and other
+    columns are ignored.
     """
     judged = _judged(docs, groups, rules, fence, min_group)
     return judged.select("key.doc_id", *COUNTS, "base_failed", "failed_rules", "kept")
@@ -102,56 +105,41 @@ def _judged(docs: DataFrame, groups: Sequence[str], rules: Sequence[Rule], fence
     measured = materialize(docs.select(document_key(), group, "text").mapInArrow(_measure, schema))
     measured = measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
-    limits = Lookup.of(_limits(measured.where(~F.col("base_failed")), len(groups), rules, fence, min_group))
+    limits = Lookup.of(_limits(measured.where(~F.col("base_failed")), len(groups), rules, min_group))
     depths = range(len(groups), -1, -1)
     for depth in depths:
         scoped = measured.withColumn("scope", F.slice("group", 1, depth))
         measured = limits.attach(scoped, ["scope"], "left").withColumnRenamed("limits", f"limits_{depth}")
     own = F.coalesce(*(f"limits_{depth}" for depth in depths))
-    broken = [F.when(~rule.value().between(own[rule.name]["low"], own[rule.name]["high"]), rule.name) for rule in rules]
+
+    def is_broken(rule: Rule) -> Column:
+        usual, median_size = own[rule.name], own[rule.per]["median"]
+        width = F.greatest(usual["upper"] - usual["lower"], F.try_divide(F.lit(rule.least_count), median_size))
+        margin = fence * width * F.sqrt(F.greatest(F.try_divide(median_size, rule.per), F.lit(1.0)))
+        is_high, is_low = rule.value() > usual["upper"] + margin, rule.value() < usual["lower"] - margin
+        return is_high | is_low if rule.two_sided else is_high
+
+    broken = [F.when(is_broken(rule), rule.name) for rule in rules]
     judged = measured.withColumn("failed_rules", F.array_compact(F.array(*broken)))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
-def _limits(measured: DataFrame, depth: int, rules: Sequence[Rule], fence: float, min_group: int) -> DataFrame:
-    """For each ``scope`` with enough texts, which is a group or the start of one, a map from rule to its limits."""
-    signals = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), rule.value())))
-    values = measured.select("group", F.explode(signals).alias("rule", "value"))
-    finest = checkpoint(quantile_sketch.sketch(values, ["group", "rule"], "value"))
+def _limits(measured: DataFrame, depth: int, rules: Sequence[Rule], min_group: int) -> DataFrame:
+    """For each ``scope`` with enough texts, which is a group or the start of one, the quantiles of ratios and sizes."""
+    signals = {rule.name: rule.value() for rule in rules} | {rule.per: F.col(rule.per) for rule in rules}
+    by_name = F.create_map(*(part for name, value in signals.items() for part in (F.lit(name), value)))
+    values = measured.select("group", F.explode(by_name).alias("signal", "value"))
+    finest = checkpoint(quantile_sketch.sketch(values, ["group", "signal"], "value"))
     scoped = reduce(DataFrame.union, (finest.withColumn("scope", F.slice("group", 1, n)) for n in range(depth + 1)))
-    keys = ["scope", "rule"]
-    sketches = quantile_sketch.merge(scoped, keys)
-    quartiles = _with_nonzero_spread(quantile_sketch.quantiles(sketches, keys, _QUARTILES), sketches, depth, min_group)
-
-    min_spread = F.create_map(*(F.lit(part) for rule in rules for part in (rule.name, rule.min_spread)))[F.col("rule")]
-    stand_in = F.least(min_spread, F.when(F.col("median") == 0, F.col("nonzero_spread")))
-    margin = fence * F.greatest(F.col("upper") - F.col("lower"), stand_in)
-    two_sided = F.col("rule").isin([rule.name for rule in rules if rule.two_sided])
-    limits = F.struct(
-        F.when(two_sided, F.col("lower") - margin).otherwise(0.0).alias("low"), (F.col("upper") + margin).alias("high")
-    )
+    keys = ["scope", "signal"]
     return (
-        quartiles.where((F.col("n") >= min_group) | (F.size("scope") == 0))
+        quantile_sketch.quantiles(quantile_sketch.merge(scoped, keys), keys, _QUANTILES)
+        .where((F.col("n") >= min_group) | (F.size("scope") == 0))
         .groupBy("scope")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rule", limits))).alias("limits"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("signal", F.struct(*_QUANTILES)))).alias("limits"))
     )
 
 
-def _with_nonzero_spread(scopes: DataFrame, sketches: DataFrame, depth: int, min_group: int) -> DataFrame:
-    """Add the median of each signal's non-zero values, or the distance between their quartiles if that is larger.
-
-    They are those of the narrowest scope that has `min_group` of them. If none has, ``nonzero_spread`` is null.
-    """
-    nonzero = quantile_sketch.quantiles(sketches.where(F.col("bucket") > 0), ["scope", "rule"], _QUARTILES)
-    spread = F.greatest("median", F.col("upper") - F.col("lower")).alias("spread")
-    spreads = Lookup.of(nonzero.where(F.col("n") >= min_group).select(F.col("scope").alias("wider"), "rule", spread))
-    lengths = range(depth, -1, -1)
-    for n in lengths:
-        widened = scopes.withColumn("wider", F.slice("scope", 1, n))
-        scopes = spreads.attach(widened, ["wider", "rule"], "left").withColumnRenamed("spread", f"spread_{n}")
-    return scopes.withColumn("nonzero_spread", F.coalesce(*(f"spread_{n}" for n in lengths)))
-
-
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = Words(batch["text"], NON_SPACE)

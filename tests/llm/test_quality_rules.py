@@ -5,7 +5,7 @@ import pytest
 
 from sensorgrid.llm import quantile_sketch
 from sensorgrid.llm.corpus import read_table
-from sensorgrid.llm.quality_rules import judge_quality, keep_good_quality
+from sensorgrid.llm.quality_rules import RULES, judge_quality, keep_good_quality
 from sensorgrid.llm.reports import quality_verdicts
 from tests.llm.support import prose, with_clashes
 from tests.support.compare import frame, rows
@@ -33,7 +33,7 @@ def test_a_text_is_judged_by_its_own_group_or_else_by_a_wider_one(spark):
     strays = [(tabular(99), *group) for group in [("de", None), ("de", "small"), ("en", "news"), ("fr", "small")]]
     docs = frame(spark, DOCUMENTS, [(number, *row) for number, row in enumerate(groups + strays)])
     found = rows(judge_quality(docs).where("NOT kept"), "doc_id", "base_failed", "failed_rules")
-    assert found == [(number, False, ["symbols", "punctuation"]) for number in (242, 243)]
+    assert found == [(number, False, ["word_length", "symbols", "punctuation"]) for number in (242, 243)]
     kept = keep_good_quality(with_clashes(docs))
     assert rows(kept) == rows(with_clashes(docs.where("doc_id < 242")))
 
@@ -66,6 +66,30 @@ def test_ties_with_the_fixed_limits_pass_and_very_long_texts_are_counted_whole(s
     ]
 
 
+def test_groups_with_different_habits_for_symbols_get_different_limits(spark):
+    def text(seed, n_symbols):
+        return prose(seed, 400).replace(" ", "% ", n_symbols)
+
+    habits = {"novels": 0, "finance": 8}
+    groups = [(text(n, usual * (n % 3)), "en", source) for source, usual in habits.items() for n in range(60)]
+    strays = [(text(99, 20), "en", source) for source in habits]
+    docs = frame(spark, DOCUMENTS, [(number, *row) for number, row in enumerate(groups + strays)])
+    assert rows(judge_quality(docs).where("array_contains(failed_rules, 'symbols')"), "doc_id") == [(120,)]
+
+
+def test_verdicts_are_those_of_exact_quantiles_within_the_error_of_the_sketch(spark, realistic_corpus):
+    judged = judge_quality(read_table(spark, realistic_corpus, "documents"), groups=()).where("NOT base_failed")
+    found, excess = judged.toPandas(), []
+    for rule in RULES:
+        sizes, values = found[rule.per], found[rule.count] / found[rule.per]
+        lower, upper = np.quantile(values, [1 / 6, 5 / 6], method="inverted_cdf")
+        margin = 3 * max(upper - lower, rule.least_count / sizes.median()) * np.sqrt((sizes.median() / sizes).clip(1))
+        excess.append(np.maximum(values - upper, (lower - values) * rule.two_sided) / margin)
+    worst = np.max(excess, axis=0)
+    is_clear = np.abs(worst - 1) > 0.1
+    assert is_clear.mean() > 0.98 and (found["kept"] == (worst <= 1))[is_clear].all() and (worst > 1).sum() > 20
+
+
 def test_verdicts_agree_with_the_ratings(spark, realistic_corpus):
     rated = quality_verdicts(spark, realistic_corpus).join(read_table(spark, realistic_corpus, "labels"), "doc_id")
     kept = rated.where("NOT base_failed").toPandas().groupby("quality")["kept"].mean()
