@@ -85,13 +85,15 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), settings.SEQUENCE_LENGTH)
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, folder: str, *, articles: DataFrame | None = None) -> DataFrame:
     """Allow or block each page's URL.
 
-    Ratings belong to documents, so a page is labelled where its article is the text of a rated document.
+    Ratings belong to documents, so a page is labelled where its article is the text of a rated document. Stored
+    `articles` (``url``, ``text``) spare extracting them again.
     """
     pages = read_table(spark, folder, "pages")
-    return judge_urls(pages, _page_outcomes(pages, _rated_documents(spark, folder)), settings.URL_RULES)
+    articles = extract_main_text(pages) if articles is None else articles
+    return judge_urls(pages, _page_outcomes(articles, _rated_documents(spark, folder)), settings.URL_RULES)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +165,7 @@ def _rated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return Lookup.of(labels.groupBy("doc_id").agg(bad)).attach(docs, ["doc_id"])
 
 
-def _page_outcomes(pages: DataFrame, rated: DataFrame) -> DataFrame:
+def _page_outcomes(articles: DataFrame, rated: DataFrame) -> DataFrame:
     """Match articles, with or without their title line, to rated texts, ignoring white space."""
 
     def digest(text: Column) -> Column:
@@ -172,5 +174,4 @@ def _page_outcomes(pages: DataFrame, rated: DataFrame) -> DataFrame:
     text = F.col("text")
     ratings = rated.where(text.rlike(r"\S")).groupBy(digest(text).alias("digest")).agg(F.bool_or("bad").alias("bad"))
     digests = F.array_distinct(F.array(digest(text), digest(F.substr(text, F.instr(text, "\n") + 1))))
-    articles = extract_main_text(pages).select("url", F.explode(digests).alias("digest"))
-    return Lookup.of(ratings).attach(articles, ["digest"])
+    return Lookup.of(ratings).attach(articles.select("url", F.explode(digests).alias("digest")), ["digest"])

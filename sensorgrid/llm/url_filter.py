@@ -23,6 +23,9 @@ PUBLIC_SUFFIXES = (
     *("com.br", "com.cn", "com.mx", "com.tr", "github.io", "gov.uk", "net.au", "org.au", "org.uk", "wordpress.com"),
 )
 
+# Most countries also register names below these, such as com.sg and co.il.
+_COUNTRY_CATEGORY = r"\.(ac|co|com|edu|go|gob|gov|mil|ne|net|or|org)\.[a-z]{2}$"
+
 _LEVELS = ("suffix", "domain", "name")
 _URL = r"://([^/?#]*)([^?#]*)"
 # A prior counts as at least and at most so many labelled pages.
@@ -116,6 +119,7 @@ def _with_levels(hosts: DataFrame, public_suffixes: Sequence[str]) -> DataFrame:
     name = F.col("name")
     depths = sorted({suffix.count(".") + 1 for suffix in public_suffixes}, reverse=True)
     listed = [F.when(F.substring_index(name, ".", -depth).isin(*public_suffixes), depth) for depth in depths]
+    listed.append(F.when(name.rlike(_COUNTRY_CATEGORY), 2))
     depth, is_address = F.coalesce(*listed, F.lit(1)), name.rlike(r"^(\[.*|[\d.]+)$")
 
     def ending(labels: Column) -> Column:

@@ -71,3 +71,14 @@ def test_without_outcomes_only_rules_block_and_a_tie_goes_to_the_longer_host(spa
 def test_pages_inherit_the_ratings_of_their_texts(spark, realistic_corpus):
     labelled = sum(dict(rows(url_verdicts(spark, realistic_corpus), "host", "n_labelled")).values())
     assert 0.3 < labelled / read_table(spark, realistic_corpus, "pages").count() < 0.6
+
+
+def test_sites_below_a_country_s_category_do_not_share_a_reputation(spark):
+    def pages(host, bad):
+        return [(f"http://{part}.{host}/{number}", bad) for part in "ab" for number in range(20)]
+
+    known = pages("spam.com.sg", True) + [page for number in range(20) for page in pages(f"site{number}.org", False)]
+    hosts = frame(spark, "host string", [("new.spam.com.sg",), ("shop.com.sg",)])
+    outcomes = frame(spark, "url string, bad boolean", known)
+    bounds = dict(rows(host_reputation(hosts, outcomes), "host", "bad_share_bound"))
+    assert bounds["shop.com.sg"] < 0.5 < bounds["new.spam.com.sg"]
