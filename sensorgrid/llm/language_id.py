@@ -61,13 +61,16 @@ def learn_languages(labelled: DataFrame) -> DataFrame:
     return totals.attach(counts, ["lang", "width"]).select("width", "feature", "lang", frequency)
 
 
-def predicted_language(model: DataFrame, text: str = "text") -> Column:
+def predicted_language(model: DataFrame, text: str = "text", broadcast_rows: int = BROADCAST_ROWS) -> Column:
     """A struct of the likeliest ``lang`` of a text and a ``score`` from 0 to 1: its odds per word against all others.
 
     Ties go to the first language by name. A null text or one without letters is ``und`` with score 0, and so is every
-    text if the model is empty. Every task gets the whole model; `identify_languages` takes one of any size.
+    text if the model is empty. Every task gets the whole model, so one beyond `broadcast_rows` is refused.
     """
-    return _predictor(_Model.of(model), text)
+    measured = _Model.of(model)
+    if measured.n_rows > broadcast_rows:
+        raise ValueError(f"A model of {measured.n_rows} rows is too large for every task; use identify_languages")
+    return _predictor(measured, text)
 
 
 def identify_languages(docs: DataFrame, model: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -335,7 +335,10 @@ def with_pseudonyms(text: Column, secret: str, formats: Sequence[Format] = FORMA
 
 
 def without_pseudonyms(text: Column, secret: str, formats: Sequence[Format] = FORMATS) -> Column:
-    """The original of a pseudonymized text. Dates come back in the spelling that their pseudonyms have."""
+    """The original of a pseudonymized text. Dates come back in the spelling that their pseudonyms have.
+
+    One case is ambiguous: a value inside a failed account number may get a pseudonym that makes that number valid.
+    """
     return _replaced(text, secret, formats, inverse=True)["text"]
 
 

@@ -83,6 +83,8 @@ def test_a_joined_model_scores_like_a_broadcast_one(spark, model, broadcast_rows
     texts = [None, "", "12 — € \u0301", "ЭТО словами", "汉字", "ελληνικά", "keitsch" * 500, "thsch thsch z"]
     texts += [f"{prose(seed, 40)} {prose(seed, 10 * seed, 'de')}" for seed in range(10)]
     docs = with_clashes(documents(spark, [*enumerate(texts), (9, texts[9]), (9, texts[17]), (None, texts[10])]))
+    with pytest.raises(ValueError, match="too large"):
+        predicted_language(model, broadcast_rows=10)
     whole = rows(docs.select("doc_id", predicted_language(model).alias("found")), "doc_id", "found.*")
     joined = rows(identify_languages(docs, model, broadcast_rows))
     assert [row[:2] for row in joined] == [row[:2] for row in whole]
