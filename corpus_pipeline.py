@@ -23,12 +23,18 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of repeated rows, copies and near copies (five-word shingles, 0.8 alike)."""
+    """Keep the smallest id of each group of repeated rows, copies and near copies (five-word shingles, 0.8 alike).
+
+    A null or empty text, or any other without words, is in no group, so all such rows stay, even repeated ones.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item, or hold all of a shorter one."""
+    """Drop documents that share ten consecutive words with a benchmark item, or hold all of a shorter one.
+
+    Null and empty texts stay, items without words match nothing, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from sensorgrid import StoredTable
 from sensorgrid.cli import main
+from sensorgrid.functions.time import bucket_number
 from sensorgrid.jobs import all_jobs
 from tests.support.compare import assert_same_rows, rows
 
@@ -20,7 +21,8 @@ def test_options_reach_the_job_and_its_result_is_stored(spark, awkward, tmp_path
 
 
 def test_a_live_job_takes_its_pace_from_options(spark, awkward, tmp_path):
-    main(f"stream_sensor_sessions {awkward.folder} --output {tmp_path} --files-per-batch 1 --slice-hours 6".split())
-    sessions = StoredTable(spark, tmp_path / "sessions")
-    assert sessions.slice_by.endswith("/ 6)")
-    assert_same_rows(sessions.read(), awkward.expected("stream_sensor_sessions"))
+    pace = "--files-per-batch 1 --partition-hours 6"
+    main(f"stream_sensor_sessions {awkward.folder} --output {tmp_path} {pace}".split())
+    sessions = spark.read.parquet(str(tmp_path / "sessions"))
+    assert sessions.where(sessions.stretch != bucket_number("session_end", 6 * 60)).isEmpty()
+    assert_same_rows(sessions.drop("stretch", "batch"), awkward.expected("stream_sensor_sessions"))
