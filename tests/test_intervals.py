@@ -53,7 +53,6 @@ def test_ranges_cover_the_validation_periods_also_for_a_room_without_training_da
         known = changes.query("split == 'train' and target_name == @target").groupby("horizon")["change"]
         simple = (rows["current_value"] + rows["horizon"].map(known.quantile(share)) for share in (0.05, 0.95))
         ratio = score(rows["actual"], rows["lower_bound"], rows["upper_bound"]) / score(rows["actual"], *simple)
-        print(target, is_held.mean(), ratio)
         reported = report[report["target_name"] == target]
         assert ratio <= 0.6
         assert np.average(reported["coverage"], weights=reported["n_rows"]) == pytest.approx(is_held.mean())
