@@ -1,8 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 A fixed cutoff on word length or punctuation suits one kind of text and discards another. Here each signal is sketched
-per language and source, and a document fails where it lies far outside the middle two thirds of its own group. Unlike
-a cut at a fixed percentile, such a fence removes nothing from a group that has no outliers.
+per language and source, and a document fails where it lies far outside the middle three fifths of its own group.
+Unlike a cut at a fixed percentile, such a fence removes nothing from a group that has no outliers.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,8 +25,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 _REPEAT_WINDOW = 8
-# What a sixth of a group's texts do is its habit. What fewer do may be junk, and so has no say in the fences.
-_QUANTILES = {"lower": 1 / 6, "median": 0.5, "upper": 5 / 6}
+# What a fifth of a group's texts do is its habit. What fewer do may be junk, and so has no say in the fences.
+_QUANTILES = {"lower": 0.2, "median": 0.5, "upper": 0.8}
 # Code points are counted by their first bytes.
 _CHARACTER_COUNTS = {
     "word_chars": byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]"),
@@ -76,8 +76,8 @@ def judge_quality(
 
     A text of under 20 words, or with over 30% of its words in repeated runs of eight, fails outright and takes no part
     in the thresholds; null and empty texts are among these. Any other fails a rule by lying more than `fence` times the
-    width of its group's middle two thirds beyond them, so a tie with the threshold passes. That width is at least what
-    one occurrence means in a text of the group's median size. It grows for shorter texts, as their sampling error does.
+    width of its group's middle three fifths beyond them, so a tie with the threshold passes. That width is at least
+    what one occurrence means in a text of the group's median size. It grows for shorter texts, like their noise.
 
     A group of fewer than `min_group` texts takes the merged sketches of its wider group, found by leaving off the last
     of `groups`, and in the end those of the corpus. Null is a group like any other. Repeated rows all count and other

@@ -33,7 +33,8 @@ def test_a_text_is_judged_by_its_own_group_or_else_by_a_wider_one(spark):
     strays = [(tabular(99), *group) for group in [("de", None), ("de", "small"), ("en", "news"), ("fr", "small")]]
     docs = frame(spark, DOCUMENTS, [(number, *row) for number, row in enumerate(groups + strays)])
     found = rows(judge_quality(docs).where("NOT kept"), "doc_id", "base_failed", "failed_rules")
-    assert found == [(number, False, ["word_length", "symbols", "punctuation"]) for number in (242, 243)]
+    bars = ["symbols", "punctuation"]
+    assert found == [(242, False, ["word_length", *bars]), (243, False, bars)]
     kept = keep_good_quality(with_clashes(docs))
     assert rows(kept) == rows(with_clashes(docs.where("doc_id < 242")))
 
@@ -82,7 +83,7 @@ def test_verdicts_are_those_of_exact_quantiles_within_the_error_of_the_sketch(sp
     found, excess = judged.toPandas(), []
     for rule in RULES:
         sizes, values = found[rule.per], found[rule.count] / found[rule.per]
-        lower, upper = np.quantile(values, [1 / 6, 5 / 6], method="inverted_cdf")
+        lower, upper = np.quantile(values, [0.2, 0.8], method="inverted_cdf")
         margin = 3 * max(upper - lower, rule.least_count / sizes.median()) * np.sqrt((sizes.median() / sizes).clip(1))
         excess.append(np.maximum(values - upper, (lower - values) * rule.two_sided) / margin)
     worst = np.max(excess, axis=0)
