@@ -22,23 +22,29 @@ class Island:
     capacity: int
     random: np.random.Generator
 
-    def evolve(self, packings: list[np.ndarray], generations: int) -> list[np.ndarray]:
-        """The fittest packings, best first, after breeding from these. Without any, the island founds its own."""
-        if not packings:
-            nothing = np.full(len(self.lengths), _UNPLACED)
-            packings = [self.best_fit(nothing), self.fill_tightly(nothing)]
-        population = {self.cost(packing): packing for packing in packings}
-        fewest_possible = max(-(-self.lengths.sum() // self.capacity), (2 * self.lengths > self.capacity).sum())
-        for _ in range(generations):
+    def founders(self) -> list[np.ndarray]:
+        """Two greedy packings to breed from: best-fit decreasing, and bins filled as tightly as possible."""
+        nothing = np.full(len(self.lengths), _UNPLACED)
+        return [self.best_fit(nothing), self.fill_tightly(nothing)]
+
+    def evolve(
+        self, packings: list[np.ndarray], generations: int, gather_room: bool = False
+    ) -> tuple[list[np.ndarray], int]:
+        """The fittest packings, best first, after breeding from these, and how many generations were bred.
+
+        Breeding stops once no packing can have fewer bins. To `gather_room`, it goes on until one bin holds all that
+        is free, which pays where the room of several shards can add up to a bin.
+        """
+        population, bred = {self.cost(packing): packing for packing in packings}, 0
+        while bred < generations and not self._is_unbeatable(population[min(population)], gather_room):
             fittest = sorted(population)[:_POPULATION]
-            if fittest[0][0] <= fewest_possible:
-                break
             first, second, donor = self.random.integers(len(fittest), size=3)
             parent = population[fittest[min(first, second)]]
             child = self.crossover(parent, population[fittest[donor]])
             for offspring in (child, self.mutate(min(child, parent, key=self.cost))):
                 population[self.cost(offspring)] = offspring
-        return [population[cost] for cost in sorted(population)[:_POPULATION]]
+            bred += 1
+        return [population[cost] for cost in sorted(population)[:_POPULATION]], bred
 
     def cost(self, packing: np.ndarray) -> tuple[int, int]:
         """Fewer bins are better, and then uneven ones, because a nearly empty bin is close to being saved."""
@@ -48,14 +54,16 @@ class Island:
     def crossover(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """Inject whole well-filled bins of the donor, remove the bins that held their items, and best-fit the rest.
 
-        Bins are likelier to be chosen the more their items gain in fill by the move.
+        Bins are likelier to be chosen the more their items gain in fill by the move. Best-fit alone seldom matches the
+        tight bins that it replaces, so the displaced items may then trade places.
         """
         gain = np.bincount(donor, self._loads(donor)[donor] - self._loads(receiver)[receiver])
-        chosen = np.argsort(gain * self.random.random(len(gain)))[-_INJECTED_BINS:]
+        n_injected = self.random.integers(1, _INJECTED_BINS, endpoint=True)
+        chosen = np.argsort(gain * self.random.random(len(gain)))[-n_injected:]
         injected = np.isin(donor, chosen)
         child = np.where(np.isin(receiver, receiver[injected]), _UNPLACED, receiver)
         child[injected] = donor[injected] + receiver.max() + 1
-        return self.best_fit(child)
+        return self._traded(self.best_fit(child), np.flatnonzero(child == _UNPLACED))
 
     def mutate(self, packing: np.ndarray) -> np.ndarray:
         """Empty a few bins with much room and a few at random, and pack their items anew."""
@@ -90,6 +98,25 @@ class Island:
             new_bin += 1
         return _renumbered(packing)
 
+    def _traded(self, packing: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Swap each of these items with the one in another part-filled bin that lowers the cost most, if any does."""
+        packing, loads = packing.copy(), self._loads(packing)
+        others = np.flatnonzero(loads[packing] < self.capacity)
+        for item in np.intersect1d(items, others):
+            own, theirs, moved = packing[item], packing[others], self.lengths[others] - self.lengths[item]
+            fits = (theirs != own) & (np.maximum(loads[own] + moved, loads[theirs] - moved) <= self.capacity)
+            gains = np.where(fits, moved * (loads[own] + moved - loads[theirs]), 0)
+            if gains[best := gains.argmax()] > 0:
+                loads[[own, theirs[best]]] += moved[best], -moved[best]
+                packing[[item, others[best]]] = theirs[best], own
+        return packing
+
+    def _is_unbeatable(self, packing: np.ndarray, gather_room: bool) -> bool:
+        loads = self._loads(packing)
+        if gather_room:
+            return np.count_nonzero(loads < self.capacity) <= 1
+        return len(loads) <= max(-(-self.lengths.sum() // self.capacity), (2 * self.lengths > self.capacity).sum())
+
     def _loads(self, packing: np.ndarray) -> np.ndarray:
         return np.bincount(packing + 1, self.lengths)[1:].astype(np.int64)
 

@@ -2,10 +2,16 @@
 
 Pieces are dealt at random over shards, so that each shard has the corpus's mix of lengths. Several islands breed
 packings of one shard side by side (see `island`), and between epochs a shuffle sends each island's best to the next.
-Only lengths take part; the tokens move once, when sequences are assembled.
+Full sequences are then settled. The part-filled ones of all shards are dealt over fewer shards and bred again, so that
+the room left in each shard adds up to whole sequences. Only lengths take part; the tokens move once, when sequences
+are assembled.
 """
 
+import itertools
+import logging
 import math
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +22,9 @@ from sensorgrid.llm.island import Island
 from sensorgrid.operators.lookup import never_broadcast
 from sensorgrid.runtime import materialize, over_all_cores
 
-_PACKINGS = "shard long, island int, rank int, n_bins int, lengths array<int>, bins array<int>"
+_PACKINGS = "shard long, island int, rank int, cost array<long>, generations int, lengths array<int>, bins array<long>"
+
+_log = logging.getLogger(__name__)
 
 
 def pack_pieces(
@@ -32,7 +40,8 @@ def pack_pieces(
 
     A shard has about `shard_pieces` pieces, and never takes more sequences than best-fit decreasing would. Each
     repeated row is packed, and equal lengths go in the order in which they were read. Other columns are passed on,
-    except for the two that are replaced. A length that is null or not from 1 to `capacity` is an error.
+    except for the two that are replaced. A length that is null or not from 1 to `capacity` is an error. Each level
+    of shards logs how many generations its islands bred.
     """
     if min(shard_pieces, islands, epochs) < 1:
         raise ValueError("Packing needs at least one piece per shard, one island and one epoch")
@@ -48,21 +57,8 @@ def pack_pieces(
     if n_misfits:
         raise ValueError(f"{n_misfits} pieces do not have a length from 1 to {capacity}")
 
-    shard = F.pmod(F.xxhash64("row"), F.lit(max(math.ceil(n_short / shard_pieces), 1))).alias("shard")
-    items = F.sort_array(F.collect_list(F.struct("row", "length"))).alias("items")
-    shards = materialize(numbered.where(~is_full).groupBy(shard).agg(items))
-    best = _best_packings(shards, capacity, islands, epochs, generations, seed)
-
-    sequence = Window.partitionBy("shard", "bins").orderBy("items.row")
-    places = (
-        shards.join(best, "shard")
-        .select("shard", F.inline(F.arrays_zip("items", "bins")))
-        .select(
-            "items.row",
-            F.first("items.row").over(sequence).alias("sequence_id"),
-            (F.sum("items.length").over(sequence) - F.col("items.length")).alias("offset"),
-        )
-    )
+    search = _Search(capacity, shard_pieces, islands, epochs, generations, seed)
+    places = search.places(numbered.where(~is_full).select("row", "length"), n_short)
     short = numbered.where(~is_full).join(never_broadcast(places), "row").select("piece.*", "sequence_id", "offset")
     return short.union(numbered.where(is_full).select("piece.*", "row", F.lit(0)))
 
@@ -75,41 +71,104 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(parts).select("sequence_id", ids, *origins)
 
 
-def _best_packings(
-    shards: DataFrame, capacity: int, islands: int, epochs: int, generations: int, seed: int
-) -> DataFrame:
-    """Per shard, the ``bins`` of its items in the best packing that any island ends with."""
-    packings = shards.select(
-        "shard",
-        F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"),
-        F.col("items.length").alias("lengths"),
-        F.lit(None).cast("array<int>").alias("bins"),
-    )
-    for epoch in range(epochs):
-        if epoch:
-            neighbour = F.when(F.col("rank") == 0, (F.col("island") + 1) % islands)
-            packings = packings.withColumn("island", F.explode(F.array_compact(F.array("island", neighbour))))
-        packings = _bred(packings, capacity, generations, [seed, epoch])
-    return packings.groupBy("shard").agg(F.min_by("bins", F.struct("n_bins", "rank", "island")).alias("bins"))
-
-
-def _bred(packings: DataFrame, capacity: int, generations: int, seeds: list[int]) -> DataFrame:
-    """One epoch on every island. A rerun task breeds the same packings, in whatever order its rows arrive."""
-
-    def breed(rows: pa.Table) -> pa.Table:
-        shard, number = rows["shard"][0].as_py(), rows["island"][0].as_py()
-        lengths = rows["lengths"].drop_null()[0].values.to_numpy()
-        island = Island(lengths, capacity, np.random.default_rng([*seeds, shard, number]))
-        parents = sorted((bins.values.to_numpy() for bins in rows["bins"].drop_null()), key=np.ndarray.tobytes)
-        evolved = island.evolve(parents, generations)
-        columns = {
-            "shard": pa.array([shard] * len(evolved), pa.int64()),
-            "island": pa.array([number] * len(evolved), pa.int32()),
-            "rank": pa.array(range(len(evolved)), pa.int32()),
-            "n_bins": pa.array([island.cost(packing)[0] for packing in evolved], pa.int32()),
-            "lengths": pa.array([lengths] + [None] * (len(evolved) - 1), pa.list_(pa.int32())),
-            "bins": pa.array([packing.astype(np.int32) for packing in evolved], pa.list_(pa.int32())),
-        }
-        return pa.table(columns)
-
-    return over_all_cores(packings, ["shard", "island"]).groupBy("shard", "island").applyInArrow(breed, _PACKINGS)
+@dataclass(frozen=True)
+class _Search:
+    """The settings of `pack_pieces`, and the search that they steer."""
+
+    capacity: int
+    shard_pieces: int
+    islands: int
+    epochs: int
+    generations: int
+    seed: int
+
+    def places(self, pieces: DataFrame, n_pieces: int) -> DataFrame:
+        """The ``sequence_id`` and ``offset`` of each ``row``.
+
+        Part-filled sequences are packed again until they meet in one shard, or a further level fails to halve the
+        shards. A shard has two of them or more on average, however many tiny pieces those hold.
+        """
+        waiting, settled = pieces.withColumn("sequence_id", F.col("row")), []
+        n_shards = max(math.ceil(n_pieces / self.shard_pieces), 1)
+        for level in itertools.count():
+            placed = materialize(self._repacked(waiting, n_shards, level))
+            waiting = placed.where(F.col("load") < self.capacity)
+            n_pieces, n_sequences = waiting.select(F.count("*"), F.count_if(F.col("offset") == 0)).first()
+            n_next = min(math.ceil(n_pieces / self.shard_pieces), n_sequences // 2)
+            if n_shards == 1 or not n_next or (level and 2 * n_next > n_shards):
+                return reduce(DataFrame.union, settled, placed).select("row", "sequence_id", "offset")
+            settled.append(placed.where(F.col("load") == self.capacity))
+            n_shards = n_next
+
+    def _repacked(self, pieces: DataFrame, n_shards: int, level: int) -> DataFrame:
+        """Deal whole sequences over shards, and place their pieces as the best packing of any island does."""
+        shard = F.pmod(F.xxhash64("sequence_id", F.lit(level)), F.lit(n_shards)).alias("shard")
+        items = F.sort_array(F.collect_list(F.struct("row", "length", "sequence_id"))).alias("items")
+        shards = materialize(pieces.groupBy(shard).agg(items))
+        packings = shards.select(
+            "shard",
+            F.explode(F.sequence(F.lit(0), F.lit(self.islands - 1))).alias("island"),
+            F.lit(0).alias("generations"),
+            F.col("items.length").alias("lengths"),
+            F.col("items.sequence_id").alias("bins"),
+        )
+        for epoch in range(self.epochs):
+            parents = _with_migrants(packings, self.islands) if epoch else packings
+            packings = self._bred(parents, level, epoch, gather_room=n_shards > 1)
+
+        fittest = F.min_by("bins", F.struct("cost", "island")).alias("bins")
+        best = materialize(packings.groupBy("shard").agg(fittest, F.sum("generations").alias("generations")))
+        n_bred = best.select(F.sum("generations")).first()[0] or 0
+        _log.info("Packing level %d bred %d generations on %d shards", level, n_bred, n_shards)
+
+        sequence, length = Window.partitionBy("shard", "bins"), F.col("items.length")
+        return (
+            shards.join(best, "shard")
+            .select("shard", F.inline(F.arrays_zip("items", "bins")))
+            .select(
+                "items.row",
+                length,
+                F.min("items.row").over(sequence).alias("sequence_id"),
+                (F.sum(length).over(sequence.orderBy("items.row")) - length).alias("offset"),
+                F.sum(length).over(sequence).alias("load"),
+            )
+        )
+
+    def _bred(self, packings: DataFrame, level: int, epoch: int, gather_room: bool) -> DataFrame:
+        """One epoch on every island. A rerun task breeds the same packings, in whatever order its rows arrive.
+
+        In the first, the founders join the packing that the shard came with, so a level never takes more sequences.
+        An island's best row carries the lengths, and the generations that it has bred so far.
+        """
+        capacity, generations, seed = self.capacity, self.generations, self.seed
+
+        def breed(rows: pa.Table) -> pa.Table:
+            shard, number = rows["shard"][0].as_py(), rows["island"][0].as_py()
+            lengths = rows["lengths"].drop_null()[0].values.to_numpy()
+            island = Island(lengths, capacity, np.random.default_rng([seed, epoch, shard, number, level]))
+            given = (np.unique(bins.values.to_numpy(), return_inverse=True)[1] for bins in rows["bins"])
+            parents = sorted(given, key=np.ndarray.tobytes)
+            if not epoch:
+                parents = (parents if level else []) + island.founders()
+            evolved, n_bred = island.evolve(parents, generations, gather_room)
+            n_others = len(evolved) - 1
+            columns = {
+                "shard": pa.array([shard] * len(evolved), pa.int64()),
+                "island": pa.array([number] * len(evolved), pa.int32()),
+                "rank": pa.array(range(len(evolved)), pa.int32()),
+                "cost": pa.array(map(island.cost, evolved), pa.list_(pa.int64())),
+                "generations": pa.array([sum(rows["generations"].to_pylist()) + n_bred] + [0] * n_others, pa.int32()),
+                "lengths": pa.array([lengths] + [None] * n_others, pa.list_(pa.int32())),
+                "bins": pa.array(evolved, pa.list_(pa.int64())),
+            }
+            return pa.table(columns)
+
+        return over_all_cores(packings, ["shard", "island"]).groupBy("shard", "island").applyInArrow(breed, _PACKINGS)
+
+
+def _with_migrants(packings: DataFrame, islands: int) -> DataFrame:
+    """Send a copy of each island's best packing to the next island of the ring."""
+    neighbour = F.when(F.col("rank") == 0, (F.col("island") + 1) % islands)
+    homes = F.posexplode(F.array_compact(F.array("island", neighbour))).alias("moves", "island")
+    sent = packings.select("shard", homes, "generations", "lengths", "bins")
+    return sent.withColumn("generations", F.when(F.col("moves") == 0, F.col("generations")).otherwise(0))

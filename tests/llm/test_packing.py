@@ -1,5 +1,7 @@
 """Packed sequences give back every token, and are as few as they can be."""
 
+import logging
+import math
 import random
 import zlib
 from collections import defaultdict
@@ -12,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from sensorgrid.llm import packing
 from sensorgrid.llm.corpus import read_table
 from sensorgrid.llm.island import Island
 from sensorgrid.llm.packing import assemble_sequences, pack_pieces
@@ -95,7 +98,43 @@ def test_crossover_passes_on_whole_bins_and_loses_no_item():
 def test_breeding_improves_on_the_founders():
     island = Island(np.array(triplets(100)), 1000, np.random.default_rng(0))
     founder = island.best_fit(np.full(300, -1))
-    assert island.cost(island.evolve([founder], 45)[0])[0] <= island.cost(founder)[0] - 5
+    (best, *_), n_bred = island.evolve([founder], 45)
+    assert island.cost(best)[0] <= island.cost(founder)[0] - 5 and n_bred == 45
+
+
+def test_breeding_stops_at_the_fewest_bins_unless_room_is_to_be_gathered():
+    island, spread = Island(np.array([6, 3, 4, 2]), 10, np.random.default_rng(0)), np.array([0, 0, 1, 1])
+    assert island.evolve([spread], 20)[1] == 0
+    (best, *_), n_bred = island.evolve([spread], 20, gather_room=True)
+    assert sorted(np.bincount(best, island.lengths)) == [5, 10] and 0 < n_bred < 20
+
+
+def fewest_bins(lengths, capacity, loads=()):
+    """Try each item in every bin that has room for it, and in a new one."""
+    if not lengths:
+        return len(loads)
+    grown = {tuple(sorted([*loads[:n], load + lengths[0], *loads[n + 1 :]])) for n, load in enumerate([*loads, 0])}
+    return min(fewest_bins(lengths[1:], capacity, each) for each in grown if each[-1] <= capacity)
+
+
+def test_small_packings_nearly_always_take_as_few_bins_as_an_exhaustive_search():
+    excess = []
+    for seed in range(150):
+        chance = np.random.default_rng(seed)
+        island = Island(chance.integers(18, 55, 8), 100, chance)
+        (best, *_), _ = island.evolve(island.founders(), 45)
+        excess.append(island.cost(best)[0] - fewest_bins(island.lengths.tolist(), 100))
+    assert set(excess) <= {0, 1} and sum(excess) <= 3
+
+
+def test_the_room_left_in_many_shards_adds_up_to_whole_sequences(spark, caplog):
+    lengths = np.random.default_rng(0).integers(1, 400, 4000).tolist()
+    with caplog.at_level(logging.INFO, packing.__name__):
+        packed = pack_pieces(frame(spark, "length long", [(n,) for n in lengths]), 1000, shard_pieces=100)
+    assert count_gapless_sequences(packed, 1000) == math.ceil(sum(lengths) / 1000)
+    assert rows(packed, "length") == sorted((n,) for n in lengths)
+    first, *_, last = (record.args[-1] for record in caplog.records)
+    assert (first, last) == (40, 1)
 
 
 def test_islands_beat_best_fit_and_repeat_their_result(spark):
@@ -107,6 +146,29 @@ def test_islands_beat_best_fit_and_repeat_their_result(spark):
     assert rows(packed) == rows(pack_pieces(pieces, 1000, islands=3))
 
 
+def test_crossover_saves_sequences_of_hard_documents_and_migrants_take_part(spark, tmp_path, monkeypatch):
+    # Mutation is off throughout, since it finds similar gains and would hide theirs.
+    class CrossingOnly(Island):
+        def mutate(self, packing):
+            return packing
+
+    class Barren(CrossingOnly):
+        def crossover(self, receiver, donor):
+            return receiver
+
+    def cost(island, migration):
+        monkeypatch.setattr(packing, "Island", island)
+        monkeypatch.setattr(packing, "_with_migrants", migration)
+        loads = [load for _, load in rows(packed_documents(spark, str(tmp_path)).groupBy("sequence_id").sum("length"))]
+        return len(loads), -sum(load**2 for load in loads)
+
+    texts = ["a " * length for length in np.random.default_rng(0).integers(399, 1099, 300)]
+    documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    bred = cost(CrossingOnly, packing._with_migrants)
+    assert bred[0] <= cost(Barren, packing._with_migrants)[0] - 2
+    assert bred != cost(CrossingOnly, lambda packings, islands: packings)
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(ValueError, match="length from 1 to 10"):
