@@ -3,7 +3,8 @@
 1. Count which shingles are frequent, and give every set its prefix signatures (see `prefix_signatures`).
 2. Let one set stand for all that equal it, and drop sets that share too few signatures with all others together.
 3. Put each remaining set in the *cell* of its most common signature, so that many near copies fall in few cells.
-4. Pair up cells that share a quorum of signatures. Cut cells into blocks, and verify those (see `verification`).
+   Sets that are unlike the others of their cell move on to smaller ones (see `cells`).
+4. Pair up near cells that share a quorum of signatures. Cut cells into blocks, and verify those (see `verification`).
 5. Each task returns only a spanning forest of its links, and the forests are joined into components.
 
 So pairs of documents never become rows, and no task holds more than two blocks, however large a group is.
@@ -17,15 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorgrid.llm.cells import cell_pairs, landmarks, tighten_cells
 from sensorgrid.llm.components import connected_components
 from sensorgrid.llm.corpus import KEY_TYPE, document_key, keyed_rows
-from sensorgrid.llm.prefix_signatures import PrefixScheme, frequency_rank, has_frequent_tokens, level_of
+from sensorgrid.llm.parity import parity_bitmaps
+from sensorgrid.llm.prefix_signatures import PrefixScheme, frequency_rank, has_frequent_tokens, is_frequent, level_of
 from sensorgrid.llm.verification import Verifier
 from sensorgrid.llm.words import as_lists, mix, offsets_of, shingle_sets, text_slices
-from sensorgrid.operators.lookup import Lookup, never_broadcast
+from sensorgrid.operators.lookup import Lookup
 from sensorgrid.runtime import materialize
 
 _COUNTING_SLICE_BYTES = 4 * 2**20
+_SLOTS_PER_HEAVY_HITTER = 8
 
 
 def similarity_groups(
@@ -99,10 +103,13 @@ def _grouped(
     sets = members.where(F.col("node") == F.col("row"))
 
     candidates = materialize(_candidates(sets, scheme))
-    in_cells = Lookup.of(candidates.select("node", "cell")).attach(sets, ["node"])
+    sketches = sets.select("node", "n_shingles", "parity", "landmarks")
+    cells = tighten_cells(Lookup.of(candidates.select("node", "cell")).attach(sketches, ["node"]), scheme.threshold)
+    in_cells = Lookup.of(cells.select("node", "cell")).attach(sets, ["node"])
+    pairs = cell_pairs(cells, candidates.select("node", "signatures"), scheme)
     verifier = Verifier(texts, width, scheme.threshold, block_shingles)
     verify = verifier.all_links if count_links else verifier.connecting_links
-    forests = verify(in_cells.select("key", "node", "copies", "n_shingles", "cell"), _cell_pairs(candidates, scheme))
+    forests = verify(in_cells.select("key", "node", "copies", "n_shingles", "cell"), pairs)
 
     degrees = forests.select("node", "n_links", F.col("node").alias("root"))
     roots = connected_components(forests).withColumn("n_links", F.lit(0))
@@ -120,30 +127,42 @@ def _grouped(
 
 
 def _frequency_ranks(texts: DataFrame, width: int, slot_bits: int) -> np.ndarray:
-    """Rank hash slots by how often documents that were read together share a shingle in them.
+    """Rank hash slots by how often documents that were read together share the most frequent shingle in them.
 
     Leaving out what occurs once in a slice spares the shuffle nearly all rare shingles, and misses no frequent one.
+    Only the heaviest hitters are entered, so most slots stay empty and rare shingles rare, however large the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _COUNTING_SLICE_BYTES):
             shingles, counts = np.unique(shingle_sets(batch["text"], width)[1], return_counts=True)
-            yield pa.record_batch({"slot": _slots(shingles[counts > 1], 2**slot_bits), "n": counts[counts > 1]})
+            yield pa.record_batch({"shingle": shingles[counts > 1].view(np.int64), "n": counts[counts > 1]})
 
-    counted = texts.select("text").mapInArrow(count, "slot long, n long")
-    by_slot = counted.groupBy(F.col("slot").cast("int").alias("slot"))
-    filled = by_slot.agg(frequency_rank(F.sum("n")).alias("rank")).toArrow()
+    counted = texts.select("text").mapInArrow(count, "shingle long, n long")
+    slot = F.shiftrightunsigned("shingle", 64 - slot_bits).cast("int").alias("slot")
+    ranked = materialize(counted.groupBy("shingle").agg(frequency_rank(F.sum("n")).alias("rank")).select(slot, "rank"))
+    heavy = ranked.where(F.col("rank") >= _lowest_fitting_rank(ranked, 2**slot_bits // _SLOTS_PER_HEAVY_HITTER))
+    filled = heavy.groupBy("slot").agg(F.max("rank").alias("rank")).toArrow()
     ranks = np.zeros(2**slot_bits, np.int8)
     ranks[filled["slot"].to_numpy()] = filled["rank"].to_numpy()
     return ranks
 
 
+def _lowest_fitting_rank(ranked: DataFrame, room: int) -> int:
+    """The lowest rank that at most `room` shingles reach. A rank is one byte, so their histogram is small."""
+    for rank, n_shingles in sorted(ranked.groupBy("rank").count().collect(), reverse=True):
+        room -= n_shingles
+        if room < 0:
+            return rank + 1
+    return 0
+
+
 def _slots(shingles: np.ndarray, n_slots: int) -> np.ndarray:
     return (shingles >> (65 - n_slots.bit_length())).view(np.int64)
 
 
 def _signed(texts: DataFrame, width: int, scheme: PrefixScheme, ranks: np.ndarray) -> DataFrame:
-    """Per document the size of its set, a 128-bit digest of it, and its signatures."""
+    """Per document the size of its set, a 128-bit digest of it, its signatures, and what `cells` compares it by."""
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,11 +176,13 @@ def _signed(texts: DataFrame, width: int, scheme: PrefixScheme, ranks: np.ndarra
                 "n_shingles": sizes,
                 "digest": pa.StructArray.from_arrays(sums, ["low", "high"]),
                 "signatures": as_lists(np.fromiter(map(len, found), np.int64), np.concatenate(found).view(np.int64)),
+                "parity": parity_bitmaps(sizes, shingles),
+                "landmarks": landmarks(sizes, shingles, is_frequent(own_ranks)),
             }
             yield pa.record_batch(columns)
 
-    schema = f"key {KEY_TYPE}, n_shingles long, digest struct<low: long, high: long>, signatures array<long>"
-    return texts.mapInArrow(sign, schema)
+    lists = "signatures array<long>, parity array<long>, landmarks array<long>"
+    return texts.mapInArrow(sign, f"key {KEY_TYPE}, n_shingles long, digest struct<low: long, high: long>, {lists}")
 
 
 def _candidates(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
@@ -186,16 +207,3 @@ def _candidates(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     return by_level.groupBy("node").agg(
         F.max("commonest")["signature"].alias("cell"), F.flatten(F.collect_list("signatures")).alias("signatures")
     )
-
-
-def _cell_pairs(candidates: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """The pairs of different cells that share a quorum of signatures."""
-    index = candidates.select("cell", F.explode("signatures").alias("signature")).distinct()
-    return (
-        index.join(never_broadcast(index.withColumnRenamed("cell", "other_cell")), "signature")
-        .where(F.col("cell") < F.col("other_cell"))
-        .groupBy("cell", "other_cell", level_of(F.col("signature")).alias("level"))
-        .count()
-        .where(F.col("count") >= scheme.quorum(F.col("level")))
-        .select("cell", "other_cell")
-    )

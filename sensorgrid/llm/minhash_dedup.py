@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from sensorgrid.llm.components import connected_components
 from sensorgrid.llm.corpus import KEY_TYPE, document_key
 from sensorgrid.llm.hamming_index import HammingIndex
+from sensorgrid.llm.parity import parity_bitmaps
 from sensorgrid.llm.words import as_lists, mix, offsets_of, shingle_sets, text_slices, unroll
 from sensorgrid.operators.align import stack
 from sensorgrid.operators.lookup import Lookup, never_broadcast
@@ -34,7 +35,6 @@ from sensorgrid.runtime import materialize
 Sizes = TypeVar("Sizes", Column, np.ndarray)
 
 _NEAREST_LEADERS = 3
-_PARITY_WORDS = 16
 _PAIRS_AT_ONCE = 2**14
 _SETS_PER_TASK = 2**13
 
@@ -94,7 +94,7 @@ def _signed(texts: DataFrame, width: int, index: HammingIndex) -> DataFrame:
                 "n_shingles": sizes,
                 "digest": pa.StructArray.from_arrays(halves, ["low", "high"]),
                 "signature": as_lists(np.full(len(sizes), index.n_chunks), index.sign(sizes, shingles).ravel()),
-                "parity": as_lists(np.full(len(sizes), _PARITY_WORDS), _parities(sizes, shingles)),
+                "parity": parity_bitmaps(sizes, shingles),
             }
             yield pa.record_batch(columns)
 
@@ -102,14 +102,6 @@ def _signed(texts: DataFrame, width: int, index: HammingIndex) -> DataFrame:
     return texts.mapInArrow(sign, f"key {KEY_TYPE}, n_shingles long, {summaries}")
 
 
-def _parities(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """Every shingle flips one bit, so two sets differ in at least as many shingles as their bitmaps do in bits."""
-    words = np.zeros(len(sizes) * _PARITY_WORDS, np.uint64)
-    word = np.repeat(np.arange(0, len(words), _PARITY_WORDS), sizes) + (shingles % _PARITY_WORDS).view(np.int64)
-    np.bitwise_xor.at(words, word, np.uint64(1) << (shingles >> 58))
-    return words.view(np.int64)
-
-
 def _named_components(signed: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
     """Name each component after its smallest id. Documents without any partner pass through no lookup's rows."""
     linked = roots.union(roots.select("root", "root").distinct())

@@ -39,6 +39,11 @@ def frequency_rank(frequency: Column) -> Column:
     return F.least(F.floor(4 * F.log2(frequency) + 1e-9), F.lit(127)).cast("byte")
 
 
+def is_frequent(ranks: np.ndarray) -> np.ndarray:
+    """Which of the tokens with these ranks are too frequent to sign alone."""
+    return ranks >= _PAIR_RANK
+
+
 def level_of(signature: Column) -> Column:
     """The level at which a signature was made."""
     return signature.bitwiseAND(_LEVELS - 1).cast("int")
