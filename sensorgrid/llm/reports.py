@@ -18,7 +18,7 @@ from sensorgrid.llm.license_templates import KEY_PHRASES, NOTICES
 from sensorgrid.llm.licenses import scan_licenses
 from sensorgrid.llm.main_text import extract_main_text
 from sensorgrid.llm.minhash_dedup import minhash_components
-from sensorgrid.llm.packing import pack_pieces
+from sensorgrid.llm.packing import assemble_sequences, pack_pieces
 from sensorgrid.llm.periodic_runs import find_periodic_runs
 from sensorgrid.llm.pseudonyms import pseudonymize
 from sensorgrid.llm.quality_rules import judge_quality
@@ -85,6 +85,12 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), settings.SEQUENCE_LENGTH)
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The documents as a trainer reads them: each sequence's token ``ids``, and where its documents begin."""
+    pieces = tokenize_pieces(docs, settings.vocabulary(docs.sparkSession), settings.SEQUENCE_LENGTH)
+    return assemble_sequences(pack_pieces(pieces, settings.SEQUENCE_LENGTH))
+
+
 def url_verdicts(spark: SparkSession, folder: str, *, articles: DataFrame | None = None) -> DataFrame:
     """Allow or block each page's URL.
 
