@@ -4,6 +4,8 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 return the columns that they were given, whatever those are. An empty table passes through them all.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from sensorgrid.llm.decontamination import drop_contaminated
 from sensorgrid.llm.jaccard_join import drop_near_duplicates
 from sensorgrid.llm.language_id import keep_identified, learn_languages
 from sensorgrid.llm.pseudonyms import with_pseudonyms
-from sensorgrid.llm.reports import packing_plan
-from sensorgrid.runtime import materialize
+from sensorgrid.llm.reports import packing_plan, training_sequences
+from sensorgrid.runtime import output_folder, releasing_intermediates
+from sensorgrid.sources.filesystem import FileSystem
+from sensorgrid.sources.sinks import write_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +64,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    return _result_of(STAGES, spark, sf_dir)
+
+
+def store_sequences(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like `run`, but store the token sequences themselves at `output`, in place of earlier ones, and return them."""
+    with releasing_intermediates(spark):
+        return write_table(training_sequences(_result_of(STAGES[:-1], spark, sf_dir)), output)
+
+
+def _result_of(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Once a stage's result is stored, its working tables and the result before it are removed."""
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
+    for name, stage in stages:
+        folder = output_folder(spark, None, name)
+        with releasing_intermediates(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        if earlier:
+            FileSystem(spark).remove_own(earlier)
+        docs, earlier = spark.read.schema(result.schema).parquet(folder), folder
     return docs
