@@ -1,6 +1,7 @@
 """Small corpora for the tests. Every text, address and number in them is made up."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -39,6 +40,12 @@ def edited(text: str, n_edits: int, chance: random.Random) -> str:
     return " ".join(words)
 
 
+def passes_luhn(number: str) -> bool:
+    """Whether a card number has the right check digit."""
+    digits = [int(digit) for digit in reversed(re.sub(r"\D", "", number))]
+    return sum(digits[::2] + [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]) % 10 == 0
+
+
 def documents(spark: SparkSession, texts: list) -> DataFrame:
     """Documents from texts, which are numbered from 0, or from pairs of id and text."""
     values = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(texts)]

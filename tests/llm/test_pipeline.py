@@ -1,11 +1,18 @@
 """Each stage copes with odd rows by itself, and the decisions of all stages reach the packed result."""
 
 from collections import Counter
+from pathlib import Path
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sensorgrid.llm.corpus import read_table
+from sensorgrid.llm.settings import vocabulary
+from sensorgrid.llm.tokenization import ID_TYPE
+from sensorgrid.runtime import shared_folder
+from tests.llm.support import prose, write_corpus
 from tests.support.compare import rows
 from tests.support.running import started
 
@@ -46,3 +53,32 @@ def test_only_what_every_stage_keeps_is_packed(spark, odd_corpus):
 def test_an_empty_corpus_passes_through(spark, empty_corpus):
     packed = corpus_pipeline.run(spark, empty_corpus)
     assert packed.count() == 0 and "sequence_id" in packed.columns
+
+
+def test_packing_by_itself_places_every_token_of_every_odd_row(spark, odd_corpus):
+    docs, tokenizer = read_table(spark, odd_corpus, "documents"), Tokenizer.from_file(vocabulary(spark))
+    unplaced, filled = Counter(), Counter()
+    for doc_id, text in rows(docs, "doc_id", "text"):
+        unplaced[doc_id] += len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
+    packed = STAGES["packing"](spark, docs, odd_corpus)
+    for sequence, offset, length, doc_id in rows(packed, "sequence_id", "offset", "length", "doc_id"):
+        assert offset == filled[sequence] <= 2048 - length
+        filled[sequence] += length
+        unplaced[doc_id] -= length
+    assert not any(unplaced.values())
+
+
+def test_stored_sequences_hold_very_long_texts_and_no_working_table_is_left(spark, tmp_path):
+    long, item, card = prose(1, 50_000), prose(2, 12), "4111 1111 1111 1111"
+    texts = [f"{long} {card}", f"{long} ing", f"{prose(3, 50_000)} {item}", None]
+    tables = {"documents": [(n, text, "en") for n, text in enumerate(texts)], "benchmark": [(0, item)]}
+    shared, tokenizer = Path(shared_folder(spark)), Tokenizer.from_file(vocabulary(spark))
+    before = set(shared.glob("*/_SUCCESS"))
+    stored = corpus_pipeline.store_sequences(spark, write_corpus(tmp_path, tables), str(tmp_path / "sequences"))
+    assert [left.parent.name.split("-")[0] for left in set(shared.glob("*/_SUCCESS")) - before] == ["pseudonyms"]
+
+    assert rows(stored.select("doc_ids").distinct()) == [([0],)]
+    *full, last = sorted((np.frombuffer(ids, ID_TYPE).tolist() for (ids,) in rows(stored, "ids")), key=len)[::-1]
+    original = [*tokenizer.encode(texts[0], add_special_tokens=False).ids, 0]
+    *unchanged, with_card = (original[start : start + 2048] for start in range(0, len(original), 2048))
+    assert sorted(full) == sorted(unchanged) and last[:10] == with_card[:10] and last != with_card and last[-1] == 0
