@@ -105,8 +105,8 @@ def _grouped(
     candidates = materialize(_candidates(sets, scheme))
     sketches = sets.select("node", "n_shingles", "parity", "landmarks")
     cells = tighten_cells(Lookup.of(candidates.select("node", "cell")).attach(sketches, ["node"]), scheme.threshold)
-    in_cells = Lookup.of(cells.select("node", "cell")).attach(sets, ["node"])
-    pairs = cell_pairs(cells, candidates.select("node", "signatures"), scheme)
+    cells, pairs = cell_pairs(cells, candidates.select("node", "signatures"), scheme)
+    in_cells = Lookup.of(cells).attach(sets, ["node"])
     verifier = Verifier(texts, width, scheme.threshold, block_shingles)
     verify = verifier.all_links if count_links else verifier.connecting_links
     forests = verify(in_cells.select("key", "node", "copies", "n_shingles", "cell"), pairs)

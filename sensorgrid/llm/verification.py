@@ -1,7 +1,8 @@
 """Verify candidate shingle sets in *tiles* of two blocks, so that no task holds more, however large a group is.
 
 Counting every link of n near copies takes (n / block) squared tiles. Finding their group does not: a few tiles per
-block connect them, and sets that are already connected need not be compared.
+block connect them, and sets that are already connected need not be compared. Small cells around one group are
+pooled first, so that a tile is about full and does not stand for a single pair of sets.
 """
 
 import math
@@ -24,6 +25,8 @@ _SET_WEIGHT = 256
 _MATRIX_CELLS = 2**21
 # A pair of cells is *wide* if both have more blocks than this. Any other takes a number of tiles linear in its size.
 _FEW_BLOCKS = 8
+# A small cell is pooled with others if its partners have more sets than this.
+_FEW_PARTNER_SETS = 8
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,7 @@ class Verifier:
 
     def all_links(self, sets: DataFrame, pairs: DataFrame) -> DataFrame:
         """Compare all candidates, so that each link is counted exactly once at both ends."""
+        sets, pairs = self._pooled(sets, pairs)
         placed = self._in_blocks(sets)
         return self._verified(placed, _all_tiles(placed, _with_crowded_cells(pairs, placed)))
 
@@ -50,6 +54,7 @@ class Verifier:
         Wide pairs are probed with a few tiles per block and then regrouped, for as long as that halves the tiles that
         they would take. Whatever is still apart after that is compared in full.
         """
+        sets, pairs = self._pooled(sets, pairs)
         placed = self._in_blocks(sets)
         pairs, forests, open_before = _with_crowded_cells(pairs, placed), [], math.inf
         is_wide, verifier = F.least("n_blocks", "other_n_blocks") > _FEW_BLOCKS, self
@@ -66,6 +71,37 @@ class Verifier:
             placed, pairs = self._regrouped(placed, wide, connected_components(reduce(DataFrame.union, forests)))
             open_before = open_tiles
 
+    def _pooled(self, sets: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Merge the small cells that have the same *hub*: of a cell and its partners, that which meets most.
+
+        Pools pair wherever their cells did, so every candidate is still compared, and only once. A pool weighs about a
+        block, or twice what its cells meet anyway, so cells that share nothing but a hub do not all meet each other.
+        """
+        pairs = materialize(pairs.distinct())
+        sizes = materialize(sets.groupBy("cell").agg(_weight().alias("weight"), F.count("*").alias("n_sets")))
+        partners = pairs.union(pairs.select("other_cell", "cell"))
+        met = partners.join(_as_other(sizes), "other_cell").groupBy("cell")
+        met = met.agg(F.sum("other_weight").alias("reach"), F.sum("other_n_sets").alias("n_met")).join(sizes, "cell")
+        met = materialize(met.withColumn("reach", F.col("reach") + F.col("weight")))
+        busy = met.where((F.col("weight") < self.block_shingles) & (F.col("n_met") > _FEW_PARTNER_SETS))
+        if busy.isEmpty():
+            return sets, pairs
+
+        theirs = F.struct(F.col("other_reach").alias("reach"), F.col("other_cell").alias("cell"))
+        around = busy.join(partners, "cell").join(_as_other(met), "other_cell").groupBy("cell", "weight", "reach")
+        members = around.agg(F.max(F.greatest(F.struct("reach", "cell"), theirs))["cell"].alias("hub"))
+        n_pools = F.ceil(F.sum("weight") / F.greatest(2 * F.avg("reach"), F.lit(self.block_shingles)))
+        members = members.join(members.groupBy("hub").agg(n_pools.alias("n_pools")), "hub")
+        pools = Lookup.of(members.select("cell", F.xxhash64("hub", F.pmod(F.hash("cell"), "n_pools")).alias("pool")))
+
+        def moved(df: DataFrame, cell: str) -> DataFrame:
+            found = pools.narrowed(lambda rows: rows.toDF(cell, "pool")).attach(df, [cell], "left")
+            return found.withColumn(cell, F.coalesce("pool", cell)).select(df.columns)
+
+        apart = moved(moved(pairs, "cell"), "other_cell").where("cell != other_cell")
+        ordered = apart.selectExpr("least(cell, other_cell) AS cell", "greatest(cell, other_cell) AS other_cell")
+        return moved(sets, "cell"), ordered
+
     def _with_texts_of(self, sets: DataFrame) -> "Verifier":
         """Set the texts of these sets aside, so that several passes read the corpus only once."""
         return replace(self, texts=materialize(Lookup.of(sets.select("key")).attach(self.texts, ["key"], "left_semi")))
