@@ -74,13 +74,13 @@ class PartitionedTable:
         ranges = spans.groupBy(self.partition_of(first)).agg(F.max(until)).collect()
         return self.read([number for number in known if any(low <= number <= high for low, high in ranges)])
 
-    def _write(self, df: DataFrame, batch: int, emptied: Iterable[int] = ()) -> None:
+    def _write(self, df: DataFrame, batch: int, emptied: Iterable[int] = (), gathered: bool = False) -> None:
         """Once the draft is staged under its number, the batch counts as applied."""
         if self.has_applied(batch):
             return
         draft, staged = f"{self.path}/_drafts/{uuid.uuid4().hex}", f"{self.path}/_staged/{batch}"
         placed = df.withColumns({"stretch": self.partition_of(self.clock), "batch": F.lit(batch)})
-        placed.hint("rebalance", "stretch").write.partitionBy("stretch", "batch").parquet(draft)
+        (placed if gathered else placed.hint("rebalance", "stretch")).write.partitionBy("stretch", "batch").parquet(draft)
         for number in set(emptied) - set(self._numbers_in(draft)):
             self._files.make_folder(f"{draft}/stretch={number}")
         if self._layout is None:
@@ -121,9 +121,9 @@ class PartitionedTable:
 class BatchTable(PartitionedTable):
     """What every batch brought, such as its totals, kept as it came."""
 
-    def add(self, df: DataFrame, batch: int) -> None:
-        """Add a batch, unless it is in the table already."""
-        self._write(df, batch)
+    def add(self, df: DataFrame, batch: int, gathered: bool = False) -> None:
+        """Add a batch, unless it is in the table already. Rows that come `gathered` by partition are not shuffled."""
+        self._write(df, batch, (), gathered)
 
 
 class ResultTable(PartitionedTable):
