@@ -27,10 +27,10 @@ def as_totals(readings: DataFrame, measures: Sequence[str], counter: str = "n_re
     )
 
 
-def add_totals(totals: DataFrame, key: str = "room") -> DataFrame:
-    """One row per key and time. Columns named ``*_max`` keep their maximum; the others are summed."""
-    values = [name for name in totals.columns if name not in (key, "ts")]
-    return totals.groupBy(key, "ts").agg(
+def add_totals(totals: DataFrame, key: str = "room", within: Sequence[str] = ()) -> DataFrame:
+    """One row per key and time of each `within` group. Columns ``*_max`` keep their maximum; others are summed."""
+    values = [name for name in totals.columns if name not in (*within, key, "ts")]
+    return totals.groupBy(*within, key, "ts").agg(
         *((F.max if name.endswith("_max") else F.sum)(name).alias(name) for name in values)
     )
 

@@ -60,10 +60,12 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the others are not opened."""
+        chosen = (f"{self.path}/stretch={number}" for number in sorted(partitions or ()))
+        return self._scan([self.path] if partitions is None else filter(self._files.exists, chosen))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         if self._layout is None:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
-        chosen = (f"{self.path}/stretch={number}" for number in sorted(partitions or ()))
-        folders = [self.path] if partitions is None else filter(self._files.exists, chosen)
         reader = self.spark.read.schema(StructType.fromJson(self._layout["schema"]))
         return reader.parquet(*folders, recursiveFileLookup=True)
 
@@ -125,6 +127,10 @@ class BatchTable(PartitionedTable):
         """Add a batch, unless it is in the table already. Rows that come `gathered` by partition are not shuffled."""
         self._write(df, batch, (), gathered)
 
+    def read_last(self) -> DataFrame:
+        """The rows that the last batch brought."""
+        return self._scan(f"{self.path}/stretch={number}/batch={self.last_batch}" for number in self.touched)
+
 
 class ResultTable(PartitionedTable):
     """Rows that are computed from a feed. A batch replaces whole partitions, and a replayed one does nothing."""

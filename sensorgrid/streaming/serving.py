@@ -19,6 +19,7 @@ from sensorgrid.operators.features import HORIZON_STEPS, with_targets
 from sensorgrid.operators.impute import count_gaps
 from sensorgrid.operators.lookup import Lookup
 from sensorgrid.operators.ordered import carry
+from sensorgrid.operators.pieces import PIECE, in_pieces
 from sensorgrid.operators.resample import densify, resample
 from sensorgrid.operators.runs import merge_runs
 from sensorgrid.periods import TRAINING, Period
@@ -89,8 +90,11 @@ def stream_feature_table(
     def apply(batch: DataFrame, number: int) -> None:
         if extents.has_applied(number):
             return
-        arrived = materialize(add_totals(_link_remaining(job.data, batch)))
-        _, changed = concurrently(spark, [lambda: totals.add(arrived, number), lambda: materialize(_pooled(arrived))])
+        if not totals.has_applied(number):
+            linked, partition = _link_remaining(job.data, batch), totals.partition_of(totals.clock)
+            arrived = in_pieces(linked, partition, ["room"], lambda dealt: add_totals(dealt, within=[PIECE]))
+            totals.add(arrived.drop(PIECE), number, gathered=True)
+        changed = materialize(_bucketed(totals.read_last()))
         before = extents.read() if extents.exists else None
         after = checkpoint(_extents(changed, before))
 
@@ -135,8 +139,13 @@ def _link_remaining(data: SensorData, batch: DataFrame) -> DataFrame:
 
 
 def _pooled(totals: DataFrame) -> DataFrame:
+    return _bucketed(add_totals(totals))
+
+
+def _bucketed(instants: DataFrame) -> DataFrame:
+    """The features per bucket, from totals that have one row per room and instant, as those of one batch do."""
     pooled = {name: F.max(f"{name}_max") if flag else F.avg(mean_of_totals(name)) for name, flag in _IS_FLAG.items()}
-    return resample(add_totals(totals), pooled)
+    return resample(instants, pooled)
 
 
 def _extents(buckets: DataFrame, before: DataFrame | None) -> DataFrame:
