@@ -18,7 +18,7 @@ from sensorgrid.models.ridge import Design, RoomModel
 from sensorgrid.models.short_term import Target
 from sensorgrid.operators.align import stack
 from sensorgrid.operators.lookup import Lookup
-from sensorgrid.runtime import concurrently, materialize, output_folder
+from sensorgrid.runtime import concurrently, output_folder
 from sensorgrid.sources.sensor_data import SensorData, Tables
 from sensorgrid.sources.sinks import write_table
 from sensorgrid.sources.stored_table import StoredTable
@@ -76,15 +76,16 @@ class RangeModel:
         """Learn from training samples, and store ``model``, ``spread_model`` and ``calibration`` in the folder.
 
         Held-out samples are also forecast as if their room were unknown, to calibrate the wider ranges of new rooms.
+        Each sample is forecast where it is needed, which costs far less than storing it with all its inputs.
         """
         model, spread_model, calibration = self._tables(samples, folder)
         is_held_out = F.pmod(bucket_number("ts", DAY_MINUTES), F.lit(CALIBRATION_EVERY)) == 0
         RoomModel.fit(samples.where(~is_held_out), self.target.design, model)
-        rooms = F.when(is_held_out, F.array("room", F.lit(None))).otherwise(F.array("room"))
-        forecast = materialize(self._with_forecast(samples.withColumn("room", F.explode(rooms)), model))
         error = F.col("actual") - F.col("forecast")
-        RoomModel.fit(forecast.where(~is_held_out).withColumn("actual", F.abs(error)), self.spread_design, spread_model)
-        held_out = self._with_spread(forecast.where(is_held_out), spread_model)
+        missed = self._with_forecast(samples.where(~is_held_out), model).withColumn("actual", F.abs(error))
+        RoomModel.fit(missed, self.spread_design, spread_model)
+        both_ways = samples.where(is_held_out).withColumn("room", F.explode(F.array("room", F.lit(None))))
+        held_out = self._with_spread(self._with_forecast(both_ways, model), spread_model)
         scores = held_out.select("room", "horizon", (error / F.col("spread")).alias("score"))
         calibration.replace(conformal_limits(scores, coverage, min_samples))
 
