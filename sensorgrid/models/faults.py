@@ -1,19 +1,21 @@
 """Find devices that disagree with what the other instruments around them say."""
 
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.stats import correlation, varies
-from sensorgrid.functions.time import BUCKET_MINUTES, minutes, month_start
+from sensorgrid.functions.time import BUCKET_MINUTES, DAY_MINUTES, bucket_number, minutes, month_start
 from sensorgrid.functions.values import as_measure, temperature_drop, window_state_flag
 from sensorgrid.models.inputs import OUTDOOR_CO2, PLAUSIBLE
 from sensorgrid.models.ridge import Design, RoomModel
 from sensorgrid.operators.align import stack
 from sensorgrid.operators.entities import attach_room, share_across_rooms
 from sensorgrid.operators.ordered import Frame, with_neighbours
+from sensorgrid.operators.pieces import PIECE, in_pieces
 from sensorgrid.operators.resample import resample
 from sensorgrid.periods import TRAINING, Period
 from sensorgrid.runtime import concurrently, materialize, output_folder
@@ -74,6 +76,12 @@ FREEZE_BUCKETS = 12
 _HALF_HOUR = 3
 
 _CHANNEL = ["bron", "device_id", "room", "measure_name"]
+_CHANNEL_MONTH = [*_CHANNEL, "month_start"]
+
+# While readings are shuffled, a ``measure`` is known by its place in this list.
+_MEASURES = [(source, name) for source, names in WATCHED.items() for name in names]
+_QUANTITIES = [WATCHED[source][name] for source, name in _MEASURES]
+_MOST_MEASURES = max(map(len, WATCHED.values()))
 
 
 def detect_sensor_faults(
@@ -96,10 +104,11 @@ def detect_sensor_faults(
     * 'none': it was compared and nothing was found. ``drift`` is null if no normal offset could be learned.
     """
     data, folder = SensorData.open(spark, tables), output_folder(spark, output, "sensor-faults")
-    buckets = stack(concurrently(spark, (partial(_device_buckets, data, source) for source in WATCHED)))
+    readings = stack(concurrently(spark, (partial(_room_readings, data, source) for source in WATCHED)))
+    buckets = _described(in_pieces(readings, bucket_number("ts", DAY_MINUTES), ["room"], _device_buckets))
     model = StoredTable(spark, f"{folder}/people_from_co2")
     buckets = _with_implied_people(materialize(_with_expected(buckets)), training, model)
-    months = materialize(_monthly_evidence(_with_freezes(buckets), training))
+    months = materialize(_monthly_evidence(buckets, training).join(_freezes(buckets), _CHANNEL_MONTH, "left"))
     normal = write_table(_normal_behaviour(months), f"{folder}/normal_behaviour")
 
     drift = F.col("offset") - F.col("normal_offset")
@@ -125,48 +134,79 @@ def detect_sensor_faults(
     )
 
 
-def _device_buckets(data: SensorData, source: Source) -> DataFrame:
-    """Per device, room, measure and bucket: the mean plausible ``value`` and, if it has one, its own ``witness``."""
-    witnesses = {"delta_t": temperature_drop("aanvoer_temp", "retour_temp"), "raamopen": window_state_flag("raamstand")}
-    summaries = []
-    for name, quantity in WATCHED[source].items():
-        raw = as_measure(name)
-        is_plausible = raw.between(quantity.low, quantity.high)
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("measure_name"),
-                F.lit(None if name in witnesses else quantity.name).cast("string").alias("quantity"),
-                F.lit(quantity.tolerance).alias("tolerance"),
-                F.lit(quantity.swing).alias("swing"),
-                F.count(raw).alias("n_readings"),
-                F.count_if(~is_plausible).alias("n_implausible"),
-                F.avg(F.when(is_plausible, raw)).alias("value"),
-                F.min(F.when(is_plausible, raw)).alias("lowest"),
-                F.max(F.when(is_plausible, raw)).alias("highest"),
-                F.avg(F.when(is_plausible, witnesses.get(name)).cast("double")).alias("witness"),
-            )
-        )
+def _witnesses() -> dict[str, Column]:
+    return {"delta_t": temperature_drop("aanvoer_temp", "retour_temp"), "raamopen": window_state_flag("raamstand")}
+
+
+def _of_measure(values: Iterable) -> Column:
+    """Of one value for each of the `_MEASURES`, that of a row's ``measure``."""
+    return F.get(F.lit(list(values)), "measure")
+
+
+def _room_readings(data: SensorData, source: Source) -> DataFrame:
+    """Each reading once per room, with a ``raw_<n>`` and maybe a ``witness_<n>`` from its ``first_measure`` on."""
     readings = data.table(source.name).withColumnsRenamed({source.device: "device_id", "tijdstip": "ts"})
-    buckets = resample(readings, {"summaries": F.array(*summaries)}, ["device_id"])
     if source is WEATHER:
-        linked = share_across_rooms(buckets.withColumn("site", F.col("device_id")), data.site_rooms())
+        linked = share_across_rooms(readings.withColumn("site", F.col("device_id")), data.site_rooms())
     elif source is WINDOWS:
-        linked = attach_room(buckets, data.contact_links(readings))
+        linked = attach_room(readings, data.contact_links(readings))
     else:
-        linked = attach_room(buckets, data.bridge_links(source))
-    cells = linked.selectExpr(f"'{source.name}' AS bron", "STRING(device_id)", "room", "ts", "inline(summaries)")
-    return cells.where(F.col("n_readings") > 0)
+        linked = attach_room(readings, data.bridge_links(source))
+    names, witnesses = list(WATCHED[source]), _witnesses()
+    return linked.select(
+        F.lit(_MEASURES.index((source, names[0]))).alias("first_measure"),
+        F.col("device_id").cast("string"),
+        "room",
+        "ts",
+        *(as_measure(name).alias(f"raw_{n}") for n, name in enumerate(names)),
+        *(witnesses[name].cast("double").alias(f"witness_{n}") for n, name in enumerate(names) if name in witnesses),
+    )
+
+
+def _device_buckets(readings: DataFrame) -> DataFrame:
+    """Per device, room, measure and bucket: the mean plausible ``value`` and, if it has one, its own ``witness``."""
+    places, place, raw = range(_MOST_MEASURES), F.col("place"), F.col("raw")
+    cells = readings.select("*", F.posexplode(F.array(*(f"raw_{n}" for n in places))).alias("place", "raw"))
+    cells = cells.where(raw.isNotNull()).withColumn("measure", F.col("first_measure") + place)
+    witnesses = (F.when(place == n, F.col(f"witness_{n}")) for n in places if f"witness_{n}" in readings.columns)
+    low, high = _of_measure(each.low for each in _QUANTITIES), _of_measure(each.high for each in _QUANTITIES)
+    is_plausible = raw.between(low, high)
+    summaries = {
+        "n_readings": F.count("*"),
+        "n_implausible": F.count_if(~is_plausible),
+        "value": F.avg(F.when(is_plausible, raw)),
+        "lowest": F.min(F.when(is_plausible, raw)),
+        "highest": F.max(F.when(is_plausible, raw)),
+        "witness": F.avg(F.when(is_plausible, F.coalesce(*witnesses))),
+    }
+    buckets = resample(cells, summaries, [PIECE, "device_id", "room", "measure"])
+    still_at = F.when(F.col("lowest") == F.col("highest"), F.col("lowest"))
+    return buckets.withColumn("still_at", still_at).drop("lowest", "highest")
+
+
+def _described(buckets: DataFrame) -> DataFrame:
+    """Spell out what each ``measure`` is. One that has a witness shares its ``quantity`` with no other."""
+    witnesses = _witnesses()
+    shared = (None if name in witnesses else WATCHED[source][name].name for source, name in _MEASURES)
+    described = {
+        "bron": _of_measure(source.name for source, _ in _MEASURES),
+        "measure_name": _of_measure(name for _, name in _MEASURES),
+        "quantity": _of_measure(shared),
+        "tolerance": _of_measure(each.tolerance for each in _QUANTITIES),
+        "swing": _of_measure(each.swing for each in _QUANTITIES),
+    }
+    return buckets.withColumns(described).drop("measure")
 
 
 def _with_expected(buckets: DataFrame) -> DataFrame:
     """Add what each device should have read. A group is one bucket of the few instruments in one room."""
-    peers = Window.partitionBy("room", "ts", "quantity")
+    peers = Window.partitionBy("ts", "room", "quantity", PIECE)
     shared = F.when(F.col("quantity").isNotNull(), F.col("value"))
     polled = buckets.withColumns({"median": F.median(shared).over(peers), "votes": F.count(shared).over(peers)})
     median, votes = F.col("median"), F.col("votes")
     consensus = F.when(votes > 2, median).when(votes == 2, 2 * median - F.col("value"))
     expected = F.when(F.col("value").isNotNull(), F.coalesce("witness", consensus))
-    return polled.withColumn("expected", expected).drop("median", "votes", "witness")
+    return polled.withColumn("expected", expected).drop("median", "votes", "witness", PIECE)
 
 
 def _with_implied_people(buckets: DataFrame, training: Period, model: StoredTable) -> DataFrame:
@@ -188,10 +228,13 @@ def _with_implied_people(buckets: DataFrame, training: Period, model: StoredTabl
     return buckets.where(~is_counter).unionByName(counters.select(*buckets.columns))
 
 
-def _with_freezes(buckets: DataFrame) -> DataFrame:
-    """Mark with ``ends_freeze`` each bucket that ends two hours of one unchanging value which should have changed."""
+def _freezes(buckets: DataFrame) -> DataFrame:
+    """Per channel and month, ``frozen_from``: the start of the first two hours of one value that should have changed.
+
+    A freeze belongs to the month in which it ends. Only buckets that are ``still_at`` one value can be part of it.
+    """
     first = 1 - FREEZE_BUCKETS
-    frames = {"n_seen": F.count("value"), "run_low": F.min("lowest"), "run_high": F.max("highest")}
+    frames = {"n_seen": F.count("still_at"), "run_low": F.min("still_at"), "run_high": F.max("still_at")}
     frames = {name: Frame(aggregate, first, 0) for name, aggregate in frames.items()}
     for name, start in (("early", first), ("late", 1 - _HALF_HOUR)):
         frames[f"{name}_low"] = Frame(F.min("expected"), start, start + _HALF_HOUR - 1)
@@ -199,21 +242,21 @@ def _with_freezes(buckets: DataFrame) -> DataFrame:
     moved = F.greatest(F.col("late_low") - F.col("early_high"), F.col("early_low") - F.col("late_high"))
     should_change = (moved > F.col("swing")) | (F.col("quantity") == _CO2.name)
     is_still = (F.col("n_seen") == FREEZE_BUCKETS) & (F.col("run_low") == F.col("run_high"))
-    return with_neighbours(buckets, frames, _CHANNEL).withColumn("ends_freeze", is_still & should_change)
+    ends = with_neighbours(buckets.dropna(subset="still_at"), frames, _CHANNEL).where(is_still & should_change)
+    frozen_from = F.min("ts") + minutes(first * BUCKET_MINUTES)
+    return ends.groupBy(*_CHANNEL, month_start("ts").alias("month_start")).agg(frozen_from.alias("frozen_from"))
 
 
 def _monthly_evidence(buckets: DataFrame, training: Period) -> DataFrame:
     value = F.when(F.col("expected").isNotNull(), F.col("value"))
     offset = value - F.col("expected")
     learned = F.when(training.contains(), offset)
-    freeze_length = minutes((FREEZE_BUCKETS - 1) * BUCKET_MINUTES)
     return buckets.groupBy(*_CHANNEL, "tolerance", month_start("ts").alias("month_start")).agg(
         F.sum("n_readings").alias("n_readings"),
         F.sum("n_implausible").alias("n_implausible"),
         F.count(offset).alias("n_compared"),
         F.avg(offset).alias("offset"),
         varies(value).alias("changes"),
-        (F.min(F.when(F.col("ends_freeze"), F.col("ts"))) - freeze_length).alias("frozen_from"),
         F.stddev_pop("expected").alias("expected_spread"),
         # About how many buckets make up that spread, which is 1 if it all comes from a spike.
         (F.count(offset) / (F.kurtosis("expected") + 3)).alias("n_moving"),
