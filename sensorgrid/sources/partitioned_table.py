@@ -82,7 +82,8 @@ class PartitionedTable:
             return
         draft, staged = f"{self.path}/_drafts/{uuid.uuid4().hex}", f"{self.path}/_staged/{batch}"
         placed = df.withColumns({"stretch": self.partition_of(self.clock), "batch": F.lit(batch)})
-        (placed if gathered else placed.hint("rebalance", "stretch")).write.partitionBy("stretch", "batch").parquet(draft)
+        placed = placed if gathered else placed.hint("rebalance", "stretch")
+        placed.write.partitionBy("stretch", "batch").parquet(draft)
         for number in set(emptied) - set(self._numbers_in(draft)):
             self._files.make_folder(f"{draft}/stretch={number}")
         if self._layout is None:
