@@ -25,6 +25,8 @@ _ROUNDS = 2**_ROUND_BITS
 _LANDMARK_SHINGLES = 3
 # Sets that are about this similar to a centre share its cell.
 _CLOSE = Fraction(3, 5)
+# A signature of more cells than this has a leader.
+_FEW_CELLS = 8
 
 
 def landmarks(sizes: np.ndarray, shingles: np.ndarray, is_frequent: np.ndarray) -> pa.ListArray:
@@ -58,10 +60,12 @@ def tighten_cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return reduce(DataFrame.union, settled)
 
 
-def cell_pairs(cells: DataFrame, signatures: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """Each ``cell`` and greater ``other_cell`` that share a quorum of their nodes' `signatures`, and are near enough.
+def cell_pairs(cells: DataFrame, signatures: DataFrame, scheme: PrefixScheme) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with its final ``cell``, and each ``cell`` and greater ``other_cell`` that may hold a link.
 
-    By the triangle inequality, two sets are at least as far apart as their centres, less the radius of both cells.
+    Those share a quorum of their nodes' `signatures`, and are near enough: by the triangle inequality, two sets are at
+    least as far apart as their centres, less the radius of both cells. Cells that pair with the same leader become one,
+    so a group that is scattered over many cells does not form all their pairs.
     """
     by_cell = cells.groupBy("cell", "centre")
     extents = by_cell.agg(F.max("distance").alias("radius"), F.max("n_shingles").alias("largest"))
@@ -72,22 +76,48 @@ def cell_pairs(cells: DataFrame, signatures: DataFrame, scheme: PrefixScheme) ->
     # Only a signature of several cells is worth carrying a bitmap.
     contested = never_broadcast(postings.groupBy("signature").count().where("count > 1"))
     index = materialize(postings.join(contested, "signature", "left_semi").join(never_broadcast(extents), "cell"))
-    index = index.withColumns(words).drop("centre")
+    merged = materialize(_leaders(index, scheme))
+    index = materialize(_with_leaders(index, merged)).withColumns(words).drop("centre")
 
     others = index.withColumnsRenamed({name: f"other_{name}" for name in index.columns if name != "signature"})
     centres_apart = bits_apart(map(F.col, words), (F.col(f"other_{name}") for name in words))
+    meetings = index.join(never_broadcast(others), "signature").where(F.col("cell") < F.col("other_cell"))
+    pairs = _may_link(meetings, centres_apart, scheme).select("cell", "other_cell")
+    return _with_leaders(cells.select("node", "cell"), merged), pairs
+
+
+def _may_link(meetings: DataFrame, centres_apart: Column, scheme: PrefixScheme) -> DataFrame:
+    """Of cells that meet on signatures, those that are near and have a quorum, with the ``other_radius``."""
     least_apart = centres_apart - F.col("radius") - F.col("other_radius")
     return (
-        index.join(never_broadcast(others), "signature")
-        .where(F.col("cell") < F.col("other_cell"))
-        .where(least_apart <= _most_different(scheme.threshold, "largest", "other_largest"))
+        meetings.where(least_apart <= _most_different(scheme.threshold, "largest", "other_largest"))
         .groupBy("cell", "other_cell", level_of(F.col("signature")).alias("level"))
-        .count()
+        .agg(F.count("*").alias("count"), F.max("other_radius").alias("other_radius"))
         .where(F.col("count") >= scheme.quorum(F.col("level")))
-        .select("cell", "other_cell")
     )
 
 
+def _leaders(index: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """The widest cell of a crowded signature leads it. A ``cell`` takes the widest ``leader`` with a like centre.
+
+    If that one follows a leader itself, so does the cell. Longer chains would merge cells that have little in common.
+    """
+    widest = F.max_by(F.struct("cell", "centre", "radius", "largest"), F.struct("radius", "cell")).alias("widest")
+    crowded = index.groupBy("signature").agg(F.count("*").alias("n_cells"), widest).where(F.col("n_cells") > _FEW_CELLS)
+    theirs = (F.col("widest")[name].alias(f"other_{name}") for name in ("cell", "centre", "radius", "largest"))
+    meetings = index.join(never_broadcast(materialize(crowded.select("signature", *theirs))), "signature")
+    apart = bits_apart(words_of("centre"), words_of("other_centre"))
+    alike = meetings.where(apart <= _most_different(scheme.threshold, "largest", "other_largest"))
+    near = _may_link(alike, F.lit(0), scheme)
+    chosen = near.groupBy("cell").agg(F.max(F.struct("other_radius", "other_cell"))["other_cell"].alias("leader"))
+    followed = chosen.join(chosen.toDF("leader", "next"), "leader", "left")
+    return followed.select("cell", F.coalesce("next", "leader").alias("leader"))
+
+
+def _with_leaders(df: DataFrame, leaders: DataFrame) -> DataFrame:
+    return df.join(leaders, "cell", "left").withColumn("cell", F.coalesce("leader", "cell")).select(df.columns)
+
+
 def _with_centres(sets: DataFrame, landmark: Column) -> DataFrame:
     """A cell's centre is a set with its commonest landmark, and so belongs to its largest group of near copies."""
     first = F.min_by(F.struct(F.col("parity").alias("centre"), F.col("n_shingles").alias("centre_size")), "node")
