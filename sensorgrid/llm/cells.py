@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorgrid.llm.parity import PARITY_BITS, bits_apart, expected_bits_apart, words_of
+from sensorgrid.llm.parity import PARITY_BITS, bits_apart, expected_bits_apart, majority, words_of
 from sensorgrid.llm.prefix_signatures import PrefixScheme, level_of
 from sensorgrid.llm.words import as_lists
 from sensorgrid.operators.lookup import never_broadcast
@@ -27,6 +27,10 @@ _LANDMARK_SHINGLES = 3
 _CLOSE = Fraction(3, 5)
 # A signature of more cells than this has a leader.
 _FEW_CELLS = 8
+# So many sets are drawn to decide each bit of a centre.
+_DRAWS = 5
+# Up to so many sets may share a landmark by chance. A majority would blur them, so the first one is their centre.
+_FEW_VOTES = 32
 
 
 def landmarks(sizes: np.ndarray, shingles: np.ndarray, is_frequent: np.ndarray) -> pa.ListArray:
@@ -68,22 +72,26 @@ def cell_pairs(cells: DataFrame, signatures: DataFrame, scheme: PrefixScheme) ->
     so a group that is scattered over many cells does not form all their pairs.
     """
     by_cell = cells.groupBy("cell", "centre")
-    extents = by_cell.agg(F.max("distance").alias("radius"), F.max("n_shingles").alias("largest"))
+    extents = materialize(by_cell.agg(F.max("distance").alias("radius"), F.max("n_shingles").alias("largest")))
     # Plain columns keep the code generated for the join small enough to be compiled.
     words = {f"word{number}": F.coalesce(word, F.lit(0)) for number, word in enumerate(words_of("centre"))}
     postings = signatures.join(never_broadcast(cells.select("node", "cell")), "node")
     postings = postings.select("cell", F.explode("signatures").alias("signature")).distinct()
     # Only a signature of several cells is worth carrying a bitmap.
     contested = never_broadcast(postings.groupBy("signature").count().where("count > 1"))
-    index = materialize(postings.join(contested, "signature", "left_semi").join(never_broadcast(extents), "cell"))
-    merged = materialize(_leaders(index, scheme))
-    index = materialize(_with_leaders(index, merged)).withColumns(words).drop("centre")
+    postings = materialize(postings.join(contested, "signature"))
+    crowded = materialize(postings.where(F.col("count") > _FEW_CELLS).join(never_broadcast(extents), "cell"))
+    leaders = materialize(_leaders(crowded, scheme))
+    # However many cells became one, it meets the others on a signature only once.
+    index = postings.join(never_broadcast(materialize(_merged_extents(extents, leaders))), "cell")
+    index = index.select("signature", F.col("leader").alias("cell"), "centre", "radius", "largest").distinct()
+    index = materialize(index).withColumns(words).drop("centre")
 
     others = index.withColumnsRenamed({name: f"other_{name}" for name in index.columns if name != "signature"})
     centres_apart = bits_apart(map(F.col, words), (F.col(f"other_{name}") for name in words))
     meetings = index.join(never_broadcast(others), "signature").where(F.col("cell") < F.col("other_cell"))
     pairs = _may_link(meetings, centres_apart, scheme).select("cell", "other_cell")
-    return _with_leaders(cells.select("node", "cell"), merged), pairs
+    return _with_leaders(cells, leaders).select("node", F.col("leader").alias("cell")), pairs
 
 
 def _may_link(meetings: DataFrame, centres_apart: Column, scheme: PrefixScheme) -> DataFrame:
@@ -97,15 +105,15 @@ def _may_link(meetings: DataFrame, centres_apart: Column, scheme: PrefixScheme)
     )
 
 
-def _leaders(index: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """The widest cell of a crowded signature leads it. A ``cell`` takes the widest ``leader`` with a like centre.
+def _leaders(crowded: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """The widest cell of a `crowded` signature leads it. A ``cell`` takes the widest ``leader`` with a like centre.
 
     If that one follows a leader itself, so does the cell. Longer chains would merge cells that have little in common.
     """
     widest = F.max_by(F.struct("cell", "centre", "radius", "largest"), F.struct("radius", "cell")).alias("widest")
-    crowded = index.groupBy("signature").agg(F.count("*").alias("n_cells"), widest).where(F.col("n_cells") > _FEW_CELLS)
     theirs = (F.col("widest")[name].alias(f"other_{name}") for name in ("cell", "centre", "radius", "largest"))
-    meetings = index.join(never_broadcast(materialize(crowded.select("signature", *theirs))), "signature")
+    leading = materialize(crowded.groupBy("signature").agg(widest).select("signature", *theirs))
+    meetings = crowded.join(never_broadcast(leading), "signature")
     apart = bits_apart(words_of("centre"), words_of("other_centre"))
     alike = meetings.where(apart <= _most_different(scheme.threshold, "largest", "other_largest"))
     near = _may_link(alike, F.lit(0), scheme)
@@ -115,16 +123,36 @@ def _leaders(index: DataFrame, scheme: PrefixScheme) -> DataFrame:
 
 
 def _with_leaders(df: DataFrame, leaders: DataFrame) -> DataFrame:
-    return df.join(leaders, "cell", "left").withColumn("cell", F.coalesce("leader", "cell")).select(df.columns)
+    """Add the ``leader`` of each ``cell``, which is the cell itself if it follows none."""
+    return df.join(leaders, "cell", "left").withColumn("leader", F.coalesce("leader", "cell"))
+
+
+def _merged_extents(extents: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Per ``cell`` its ``leader``, that one's ``centre``, and a ``radius`` and ``largest`` that cover all it leads."""
+    centres = extents.select(F.col("cell").alias("leader"), "centre")
+    members = _with_leaders(extents, leaders).withColumnRenamed("centre", "own_centre")
+    members = members.join(never_broadcast(centres), "leader")
+    reach = F.col("radius") + bits_apart(words_of("own_centre"), words_of("centre"))
+    covering = members.groupBy("leader").agg(F.max(reach).alias("radius"), F.max("largest").alias("largest"))
+    return members.select("cell", "leader", "centre").join(never_broadcast(covering), "leader")
 
 
 def _with_centres(sets: DataFrame, landmark: Column) -> DataFrame:
-    """A cell's centre is a set with its commonest landmark, and so belongs to its largest group of near copies."""
-    first = F.min_by(F.struct(F.col("parity").alias("centre"), F.col("n_shingles").alias("centre_size")), "node")
-    votes = sets.groupBy("cell", landmark.alias("landmark")).agg(F.count("*").alias("votes"), first.alias("first"))
-    centres = votes.groupBy("cell").agg(F.max_by("first", F.struct("votes", "landmark")).alias("first"))
+    """A cell's centre is the majority of a few sets with its commonest landmark, so of its largest group of copies.
+
+    That outvotes the edits of each. A single copy is twice as far from the others as their original is, and would
+    scatter a fixed share of a group over cells of their own, which then all pair with each other.
+    """
+    sketch = F.struct("parity", "n_shingles")
+    draws = F.array(*(F.min_by(sketch, F.xxhash64("node", F.lit(draw))) for draw in range(_DRAWS)))
+    drawn = F.when(F.count("*") > _FEW_VOTES, draws).otherwise(F.array_repeat(F.min_by(sketch, "node"), _DRAWS))
+    by_landmark = sets.groupBy("cell", landmark.alias("landmark"))
+    votes = by_landmark.agg(F.count("*").alias("votes"), drawn.alias("drawn"))
+    centres = votes.groupBy("cell").agg(F.max_by("drawn", F.struct("votes", "landmark")).alias("drawn"))
+    centre = majority([F.col("drawn")[draw]["parity"] for draw in range(_DRAWS)]).alias("centre")
+    centre_size = F.sort_array("drawn.n_shingles")[_DRAWS // 2].alias("centre_size")
     # Stored, the centres make a plain join, in which adaptive execution splits a hot cell.
-    centres = never_broadcast(materialize(centres.select("cell", "first.*")))
+    centres = never_broadcast(materialize(centres.select("cell", centre, centre_size)))
     return sets.join(centres, "cell").withColumn("distance", bits_apart(words_of("parity"), words_of("centre")))
 
 

@@ -3,7 +3,9 @@
 Every shingle flips one bit, so two sets differ in at least as many shingles as their bitmaps do in bits.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,16 @@ def bits_apart(words: Iterable[Column], other_words: Iterable[Column]) -> Column
     return sum(F.bit_count(word.bitwiseXOR(other)) for word, other in zip(words, other_words, strict=True))
 
 
+def majority(bitmaps: Sequence[Column]) -> Column:
+    """The bitmap of the bits that more than half of these have."""
+
+    def word(_: Column, place: Column) -> Column:
+        majorities = combinations([F.get(bitmap, place) for bitmap in bitmaps], len(bitmaps) // 2 + 1)
+        return reduce(Column.bitwiseOR, (reduce(Column.bitwiseAND, words) for words in majorities))
+
+    return F.transform(bitmaps[0], word)
+
+
 def expected_bits_apart(n_different: Column) -> Column:
     """The mean of `bits_apart` for sets that differ in so many shingles, some of which flip the same bit."""
     return -PARITY_BITS / 2 * F.expm1(-2 * n_different / PARITY_BITS)
