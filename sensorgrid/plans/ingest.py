@@ -1,5 +1,6 @@
 """Load delivered CSV files into typed tables, and keep what cannot be loaded."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +23,12 @@ from sensorgrid.sources.csv_exports import (
 )
 from sensorgrid.sources.sensor_data import SensorData, Tables
 from sensorgrid.sources.sinks import write_table
-from sensorgrid.sources.stored_table import SlicedTable, StoredTable
+from sensorgrid.sources.stored_table import DEALT_BY, SlicedTable, StoredTable
 
 # Row ids rise with time, so a corrected export touches few blocks of ids. Blocks share a fixed number of slices.
 _ID_SLICES = f"pmod(id DIV {2**22}, 1024)"
+# Neighbouring rows compress well together, so short runs of ids stay in one file.
+_ID_RUNS = "id DIV 256"
 
 
 def load_sensor_exports(spark: SparkSession, tables: Tables, *, output: str | None = None) -> DataFrame:
@@ -131,24 +134,30 @@ def upsert_climate_exports(spark: SparkSession, tables: Tables, *, output: str |
     else:
         without_nan = {name: F.when(~F.isnan(name), F.col(name)) for name in CLIMATE.measures}
         touched, current = set(), data.table(CLIMATE.name).withColumns(without_nan | {"was_stored": F.lit(True)})
-    stored.replace_slices(_upserted(current, winners), touched)
+    stored.replace_slices(_upserted(stored, current, winners), touched)
 
     origin = F.when(F.col("export_id").isNull(), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
     return stored.read().select(*CLIMATE.columns, origin.alias("origin"), "export_id")
 
 
-def _upserted(current: DataFrame, winners: Lookup) -> DataFrame:
-    """While the delivered ids are few enough to broadcast, the rows that they leave alone bypass the shuffle."""
+def _upserted(stored: SlicedTable, current: DataFrame, winners: Lookup) -> DataFrame:
+    """The new rows, dealt over the tasks that write them.
+
+    While the delivered ids are few enough to broadcast, the rows that they leave alone bypass the merge. Beyond that,
+    rows are dealt first, so that one shuffle and one sort serve both the merge and the write.
+    """
+    candidates, runs = stack([winners.rows, current]), F.expr(_ID_RUNS)
     if not winners.fits_broadcast:
-        return _newest_per_id(stack([winners.rows, current]))
+        return _newest_per_id(stored.deal(candidates, runs, sized_like=candidates), within=DEALT_BY)
     ids = winners.narrowed(lambda rows: rows.select("id"))
     contested, left_alone = (ids.attach(current, ["id"], how) for how in ("left_semi", "left_anti"))
-    return stack([_newest_per_id(stack([winners.rows, contested])), left_alone])
+    merged = stack([_newest_per_id(stack([winners.rows, contested])), left_alone])
+    return stored.deal(merged, runs, sized_like=candidates)
 
 
-def _newest_per_id(rows: DataFrame) -> DataFrame:
+def _newest_per_id(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Original rows have no export, and nulls sort first, so any record wins over them."""
     precedence = ["exported_at", "export_id", "line_no"]
     newest = F.max(F.struct(*precedence, *(name for name in CLIMATE.columns if name != "id")))
-    merged = rows.groupBy("id").agg(newest.alias("newest"), F.max("was_stored").alias("was_stored"))
-    return merged.select("id", "newest.*", "was_stored").select(*CLIMATE.columns, *precedence, "was_stored")
+    merged = rows.groupBy(*within, "id").agg(newest.alias("newest"), F.max("was_stored").alias("was_stored"))
+    return merged.select("*", "newest.*").select(*within, *CLIMATE.columns, *precedence, "was_stored")
