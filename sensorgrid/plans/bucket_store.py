stream_room_buckets: merge stored instants only where loads meet

Symptom: The job shuffled 326 MB for 0.06 GB of input.
Evidence: All 3.2 million stored instants were shuffled again by room and time (77 MB) without any row merging, which also scattered each bucket's instants before they were averaged.
Fix: Add totals up again only in partitions that hold several loads; the others are reduced to buckets where they are read. refresh_room_buckets shares this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 705 -> 755 s, shuffle 3.43 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.15 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 3500 -> 3451 s, shuffle 26.85 -> 17.59 GB, spill 3.82 -> 0.00 GB, read 5.67 -> 7.99 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 690 -> 720 s, shuffle 3.43 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.15 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -1,6 +1,6 @@
 """Stored 10-minute buckets that stay exact as new and late readings are added."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +40,17 @@ def mean_of_totals(measure: str) -> Column:
     return F.try_divide(f"{measure}_sum", f"{measure}_count")
 
 
+class _InstantTotals(BatchTable):
+    """Totals per room and instant, of which each load brings one row at most."""
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """One row per room and instant. Only the partitions that several loads have reached are shuffled for that."""
+        chosen = set(self.partitions if partitions is None else partitions)
+        shared = {number for number in chosen if len(self._files.names(f"{self.path}/stretch={number}")) > 1}
+        complete = super().read(chosen - shared)
+        return complete.unionByName(add_totals(super().read(shared))) if shared else complete
+
+
 class BucketStore:
     """A bucket is the mean of its instants' means, and a late reading may belong to an instant already seen.
 
@@ -48,7 +59,7 @@ class BucketStore:
 
     def __init__(self, spark: SparkSession, folder: str, measures: Sequence[str], partition_hours: int) -> None:
         self.measures = measures
-        self.instants = BatchTable(spark, f"{folder}/instants", wall_seconds("ts"), partition_hours)
+        self.instants = _InstantTotals(spark, f"{folder}/instants", wall_seconds("ts"), partition_hours)
         self.buckets = ResultTable(spark, f"{folder}/buckets", wall_seconds("ts"), partition_hours)
         # An earlier run may have stopped between the two tables.
         self.buckets.recompute(self.instants, self._bucket)
@@ -61,7 +72,7 @@ class BucketStore:
     def _bucket(self, instants: DataFrame) -> DataFrame:
         means = {name: F.avg(mean_of_totals(name)) for name in self.measures}
         counts = {"n_readings": F.sum("n_readings"), "n_instants": F.count("*")}
-        return resample(add_totals(instants), means | counts)
+        return resample(instants, means | counts)
 
 
 def refresh_room_buckets(
