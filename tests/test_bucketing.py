@@ -1,5 +1,6 @@
 """A source is bucketed in as many tasks as its readings call for."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorgrid import SensorData
@@ -7,7 +8,7 @@ from sensorgrid.operators.pieces import TASK_ROWS_SETTING
 from sensorgrid.plans.cleaning import RECIPES, bucket_source
 from sensorgrid.sources.catalog import CLIMATE
 from tests.support.awkward import write_tables
-from tests.support.compare import after, rows
+from tests.support.compare import after, frame, rows
 
 
 def test_a_long_history_of_one_room_is_bucketed_in_small_tasks(spark, tmp_path):
@@ -22,3 +23,34 @@ def test_a_long_history_of_one_room_is_bucketed_in_small_tasks(spark, tmp_path):
     buckets = bucket_source(SensorData.open(session, write_tables(tmp_path, tables)), RECIPES[CLIMATE]).buckets
     assert rows(buckets, "ts", "klimaat_co2") == [(after(start), 700) for start in starts]
     assert max(n_buckets for _, n_buckets in buckets.groupBy(F.input_file_name()).count().collect()) <= 100
+
+
+@pytest.mark.parametrize("task_rows, passes", [(100, 2), (3, 3)])
+def test_readings_are_counted_in_a_pass_of_their_own_only_if_a_room_may_flood_a_task(
+    spark, tmp_path, task_rows, passes
+):
+    session, seen = spark.newSession(), spark.sparkContext.accumulator(0)
+    session.conf.set(TASK_ROWS_SETTING, task_rows)
+    register = {"lokalen": [("r1", "s", 0)], "lokalen_sensoren": [("r1", "klimaat", "k"), ("r1", "klimaat", "l")]}
+    readings = [
+        (1, "k", after(0), 400),
+        (1, "k", after(0), 400),
+        (2, "l", after(0), 700),
+        (3, "l", after(5), 900),
+        (4, "k", after(1440), None),
+        (5, None, after(0), 1),
+        (6, "unlisted", after(0), 1),
+        (7, "k", None, 1),
+    ]
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    table = frame(session, "id long, sensor_id string, tijdstip timestamp_ntz, co2 float", readings)
+    data, recipe = SensorData.open(session, write_tables(tmp_path, register)), RECIPES[CLIMATE].choosing(["co2"])
+    source = bucket_source(data, recipe, table.mapInArrow(counted, table.schema))
+    assert rows(source.buckets) == [("r1", after(0), 700), ("r1", after(1440), None)]
+    assert seen.value == passes * len(readings)
+    assert rows(bucket_source(data, recipe, table.limit(0)).buckets) == []
