stream_room_buckets: add up and store a load in one shuffle

Symptom: The job shuffled 202 MB for 0.06 GB of input.
Evidence: A load's 3.2 million instants were shuffled twice: by room and time to add them up (75 MB), then by day to write them (78 MB).
Fix: Deal the readings once by day, room and hour, over as many tasks as their number calls for, and add them up and write them there. refresh_room_buckets shares this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 705 -> 755 s, shuffle 3.43 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.15 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 3500 -> 3451 s, shuffle 26.85 -> 17.59 GB, spill 3.82 -> 0.00 GB, read 5.67 -> 7.99 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 690 -> 720 s, shuffle 3.43 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.15 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -59,6 +59,12 @@ def in_pieces(
     return merge(placed.repartition(n_tasks, PIECE))
 
 
+def weighted_counts(df: DataFrame, period: Column, keys: Sequence[str], weight: int) -> RowCounts:
+    """Bounds that make `in_pieces` use `weight` times the tasks, for a step that holds so many times its rows."""
+    total, largest_period, largest_group = (size or 0 for size in _count_rows(df, period, keys))
+    return RowCounts(weight * total, weight * largest_period, largest_group)
+
+
 def _count_rows(df: DataFrame, period: Column, keys: Sequence[str]) -> RowCounts:
     groups = df.groupBy(period.alias("_period"), *keys).agg(F.count("*").alias("_rows"))
     periods = groups.groupBy("_period").agg(F.sum("_rows").alias("total"), F.max("_rows").alias("most"))

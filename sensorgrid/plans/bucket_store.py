@@ -6,7 +6,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.time import wall_seconds
+from sensorgrid.functions.time import HOUR_MINUTES, bucket_number, wall_seconds
+from sensorgrid.operators.pieces import PIECE, in_pieces, weighted_counts
 from sensorgrid.operators.resample import resample
 from sensorgrid.runtime import output_folder, releasing_intermediates
 from sensorgrid.sources.catalog import RADIATORS
@@ -14,11 +15,16 @@ from sensorgrid.sources.partitioned_table import PARTITION_HOURS, BatchTable, Re
 from sensorgrid.sources.sensor_data import SensorData, Tables
 
 _BEFORE_ALL_IDS = -(2**63)
+# Totals are twice as wide as readings, and a task holds them three times: as partial sums, as sums, and sorted.
+_TOTALS_WEIGHT = 2 * 3
 
 
-def as_totals(readings: DataFrame, measures: Sequence[str], counter: str = "n_readings") -> DataFrame:
+def as_totals(
+    readings: DataFrame, measures: Sequence[str], counter: str = "n_readings", within: Sequence[str] = ()
+) -> DataFrame:
     """Room readings as totals of one: a sum and a count per measure. Unlike means, totals can be added up later."""
     return readings.select(
+        *within,
         "room",
         "ts",
         F.lit(1).cast("long").alias(counter),
@@ -66,9 +72,19 @@ class BucketStore:
 
     def add(self, readings: DataFrame, progress: int) -> None:
         """Apply a numbered load of room readings. A load that was applied before changes nothing."""
-        self.instants.add(add_totals(as_totals(readings, self.measures)), progress)
+        if not self.instants.has_applied(progress):
+            # Dealt by partition, readings are added up and written by the same task, after a single shuffle.
+            # The hour lets several tasks share a busy room.
+            hourly = readings.withColumn("hour", bucket_number("ts", HOUR_MINUTES))
+            partition, keys = self.instants.partition_of(self.instants.clock), ["room", "hour"]
+            sizes = weighted_counts(hourly, partition, keys, _TOTALS_WEIGHT)
+            totals = in_pieces(hourly, partition, keys, self._per_instant, sizes)
+            self.instants.add(totals.drop(PIECE), progress, gathered=True)
         self.buckets.recompute(self.instants, self._bucket)
 
+    def _per_instant(self, readings: DataFrame) -> DataFrame:
+        return add_totals(as_totals(readings, self.measures, within=[PIECE]), within=[PIECE])
+
     def _bucket(self, instants: DataFrame) -> DataFrame:
         means = {name: F.avg(mean_of_totals(name)) for name in self.measures}
         counts = {"n_readings": F.sum("n_readings"), "n_instants": F.count("*")}

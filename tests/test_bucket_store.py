@@ -1,5 +1,9 @@
-"""Stored instants are added up again only where several loads meet."""
+"""A load's instants are shuffled once, and added up again only where several loads meet."""
 
+import pyarrow.parquet as pq
+import pytest
+
+from sensorgrid.operators.pieces import TASK_ROWS_SETTING
 from sensorgrid.plans.bucket_store import BucketStore
 from tests.support.compare import after, frame, rows
 from tests.support.work import rows_made
@@ -23,3 +27,40 @@ def test_only_partitions_with_several_loads_are_merged_again(spark, tmp_path):
         ("r1", after(1440), 600, 100, 100),
         (None, after(0), None, 1, 1),
     ]
+
+
+def test_a_load_is_added_up_and_stored_with_one_shuffle(spark, tmp_path, monkeypatch):
+    readings = frame(spark, READINGS, [("r1", after(minute), 400) for minute in range(20)])
+    plans, writer = [], type(readings).write
+
+    def recording(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return writer.fget(df)
+
+    monkeypatch.setattr(type(readings), "write", property(recording))
+    BucketStore(spark, str(tmp_path), ["co2"], 24).add(readings, 0)
+    assert plans[0].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("task_rows", [10, 6000])
+def test_repeated_and_incomplete_readings_count_alike_with_or_without_a_flood(spark, tmp_path, task_rows):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, task_rows)
+    odd = [("r1", after(5), 900), ("r1", after(6), None), (None, after(0), 500)]
+    store = BucketStore(session, str(tmp_path), ["co2"], 24)
+    store.add(frame(session, READINGS, []), 0)
+    assert rows(store.buckets.read()) == []
+    for _ in range(2):
+        store.add(frame(session, READINGS, [("r1", after(0), 400)] * 30 + odd), 1)
+    with pytest.raises(ValueError):
+        store.add(frame(session, READINGS, [("r1", None, 400)]), 2)
+    assert rows(store.buckets.read()) == [("r1", after(0), 650, 32, 3), (None, after(0), 500, 1, 1)]
+
+
+def test_a_busy_day_of_one_room_is_shared_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, 600)
+    readings = frame(session, READINGS, [("r1", after(minute), 400) for minute in range(1440)])
+    BucketStore(session, str(tmp_path), ["co2"], 24).add(readings, 0)
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "instants").rglob("*.parquet")]
+    assert sum(sizes) == 1440 and max(sizes) <= 600
